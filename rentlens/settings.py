@@ -1,7 +1,11 @@
 """What is particular to the city being analysed."""
 
+from __future__ import annotations
+
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -19,5 +23,10 @@ class City:
     area_qualifier: str = "(Qld)"
     expected_suburbs: int = 155
 
+    @classmethod
+    def from_file(cls, path: str) -> City:
+        """Read the settings from a JSON object; those it leaves out keep their defaults."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
 
 DEFAULT_CITY = City()
