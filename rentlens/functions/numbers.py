@@ -15,21 +15,23 @@ def is_decimal(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Parse as a bigint, halves rounding away from zero; junk and overflow give null."""
-    return _parse(text, _half_away)
+    return _parse(text, lambda short: F.floor(short + 0.5), _half_away)
 
 
 def whole_number_half_even(text: Column) -> Column:
     """Parse as a bigint, halves rounding to the even neighbour; junk and overflow give null."""
-    return _parse(text, _half_even)
+    return _parse(text, lambda short: F.rint(short).try_cast("bigint"), _half_even)
 
 
-def _parse(text: Column, rounding: Callable[[Column], Column]) -> Column:
-    # Values near zero are settled as doubles: a decimal cast of '1e-999999999' would not finish.
+def _parse(text: Column, round_double: Callable[[Column], Column], round_text: Callable[[Column], Column]) -> Column:
+    # A double rounds up to 15 digits exactly, which spares nearly all figures the slower decimal route.
+    # It also settles values near zero, as a decimal cast of '1e-999999999' would not finish.
+    approximate = text.try_cast("double")
     return (
-        F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("bigint"))
+        F.when(text.rlike(r"\A\d{1,9}(?:\.\d{1,6})?\z"), round_double(approximate))
         .when(~is_decimal(text), None)
-        .when(F.abs(text.try_cast("double")) < 0.25, 0)
-        .otherwise(rounding(text))
+        .when(F.abs(approximate) < 0.25, 0)
+        .otherwise(round_text(text))
     )
 
 

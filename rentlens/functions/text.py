@@ -4,13 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word starts after ASCII white space or punctuation, except apostrophe, backtick and '='.
-_WORD_START = r"(?<=[\s\p{Punct}&&[^'`=]])"
+_WORD_END = r"[\s\p{Punct}&&[^'`=]]"
 
 
 def title_case(text: Column) -> Column:
     """Trim spaces and capitalise each word. Unlike `initcap`, 'ELDA-ON-SEA' gives 'Elda-On-Sea'."""
-    words = F.split(F.lower(F.trim(text)), _WORD_START)
-    return F.array_join(F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1)), "")
+    trimmed = F.trim(text)
+    words = F.split(F.lower(trimmed), f"(?<={_WORD_END})")
+    by_word = F.array_join(F.transform(words, lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1)), "")
+    # The built-in is faster, and agrees on ASCII text whose words all follow a space.
+    return F.when(text.rlike(rf"\P{{ASCII}}|[{_WORD_END}&&[^ ]][A-Za-z]"), by_word).otherwise(F.initcap(trimmed))
 
 
 def strip_white_space(text: Column) -> Column:

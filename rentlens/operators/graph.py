@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.joins import null_safe_join
+from rentlens.operators.joins import null_safe_join, splittable_join
 from rentlens.sources.storage import materialize, replace_table, work_folder
 
 # Ship the task code with the job, so that executors need not have the package installed.
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = levels.pop()
     for labels in reversed(levels):
-        merged = labels.join(components.toDF("component", "merged"), "component", "left")
+        merged = splittable_join(labels, components.toDF("component", "merged"), ["component"], "left")
         components = materialize(merged.select("node", F.coalesce("merged", "component").alias("component")), "labels")
     return components
 

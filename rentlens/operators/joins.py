@@ -1,13 +1,46 @@
-"""Join helpers."""
+"""Equi-joins that survive a hot key.
 
-from collections.abc import Sequence
+Adaptive execution spreads a hot key over many tasks, but only if both sides come straight from shuffles
+that nothing else relies on. That fails for a join to a lookup grouped by the same keys, or before another
+step on them. These joins add a hash of the keys to the condition, which gives them shuffles of their own.
+A side that proves small is still broadcast. Inner joins split on both sides, left-sided ones on the left.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.columns import union_all
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left-sided equi-join in which null keys match each other."""
+    """An inner or left-sided join in which null keys match each other."""
     renamed = {key: f"right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    # Seeded by the right side's columns, so that successive joins on the same keys differ too.
+    seed = F.lit(",".join(right.columns))
+
+    def route(columns: Iterable[str]) -> Column:
+        return F.xxhash64(seed, *columns)
+
+    condition = [route(keys) == route(renamed.values()), *(F.expr(f"{a} <=> {b}") for a, b in renamed.items())]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left-sided join in which, as in SQL, a null key matches nothing."""
+    return null_safe_join(left, right.dropna(subset=list(keys)), keys, how)
+
+
+def pad_unmatched(left: DataFrame, rights: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """Each of `rights` plus one row of nulls for every key of `left` that it lacks.
+
+    An inner `null_safe_join` to a padded side gives the rows of a left join, and unlike a left join it can
+    be split when the hot key is on the right. One pre-aggregated pass over the keys serves all sides.
+    """
+    flagged = (side.select(*keys, F.lit(1 << bit).alias("sides")) for bit, side in enumerate([left, *rights]))
+    census = union_all(flagged).groupBy(*keys).agg(F.bit_or("sides").alias("sides"))
+    return [
+        union_all([right, census.where(f"getbit(sides, 0) > getbit(sides, {bit})").select(*keys)])
+        for bit, right in enumerate(rights, 1)
+    ]

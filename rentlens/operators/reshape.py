@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from rentlens.functions.periods import Quarter, calendar_at, quarters_in
 
 
-def quarter_array(sheet: DataFrame, quarters: Sequence[Quarter], template: str = "{0}") -> Column:
-    """An array with one element per quarter: the SQL `template` applied to that quarter's column.
-
-    A quarter that the sheet lacks counts as null, and only the columns asked for are read.
-    """
+def quarter_cells(sheet: DataFrame, quarters: Sequence[Quarter]) -> list[str]:
+    """SQL for a wide sheet's figure in each quarter; null for a quarter that the sheet lacks."""
     held = set(quarters_in(sheet.columns))
-    cells = (f"try_cast({quarter.column if quarter in held else 'null'} as bigint)" for quarter in quarters)
-    elements = ", ".join(template.format(cell) for cell in cells)
-    return F.expr(f"array({elements})" if quarters else "cast(array() as array<bigint>)")
+    return [f"try_cast({quarter.column if quarter in held else 'null'} as bigint)" for quarter in quarters]
+
+
+def array_of(elements: Sequence[str]) -> Column:
+    """An array of SQL expressions; an empty one is an array of bigint."""
+    return F.expr(f"array({', '.join(elements)})" if elements else "cast(array() as array<bigint>)")
+
+
+def quarter_array(sheet: DataFrame, quarters: Sequence[Quarter], template: str = "{0}") -> Column:
+    """An array with one element per quarter: the SQL `template` applied to that quarter's figure."""
+    return array_of([template.format(cell) for cell in quarter_cells(sheet, quarters)])
 
 
 def unpivot_quarters(series: DataFrame, quarters: Sequence[Quarter], measures: Sequence[str]) -> DataFrame:

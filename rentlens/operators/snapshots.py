@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +21,26 @@ def time_literal(moment: datetime) -> Column:
 def newest_snapshot(rows: DataFrame, cutoff: datetime | None = None) -> DataFrame:
     """The rows with the greatest snapshot_ts, at or before `cutoff` if one is given.
 
-    Spark pushes the subquery's value into the Parquet scan, so older snapshots are skipped unread.
+    The time is looked up at once, so that every later use is a plain filter. Spark cannot skip Parquet row
+    groups by a timestamp without a zone, so older snapshots stay unread only if the table is partitioned
+    by snapshot_ts or, like the loader's tables, by load_batch.
     """
-    eligible = rows if cutoff is None else rows.where(F.col("snapshot_ts") <= time_literal(cutoff))
-    return rows.where(F.col("snapshot_ts") == eligible.select(F.max("snapshot_ts")).scalar())
+    moment = F.col("snapshot_ts")
+    eligible = rows if cutoff is None else rows.where(moment <= time_literal(cutoff))
+    newest = eligible.agg(F.max(moment)).first()[0]
+    if newest is None:
+        return rows.limit(0)
+    snapshot = rows.where(moment == time_literal(newest))
+    if "load_batch" in rows.columns:
+        first, last = snapshot.agg(F.min("load_batch"), F.max("load_batch")).first()
+        return snapshot.where(F.col("load_batch").between(first, last))
+    return snapshot
 
 
 def previous_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of the snapshot before the newest; none if there is only one."""
-    earlier = rows.where(F.col("snapshot_ts") < rows.select(F.max("snapshot_ts")).scalar())
-    return rows.where(F.col("snapshot_ts") == earlier.select(F.max("snapshot_ts")).scalar())
+    newest = rows.agg(F.max("snapshot_ts")).first()[0]
+    return newest_snapshot(rows, newest - datetime.resolution) if newest else rows
 
 
 def release_times(rows: DataFrame) -> list[datetime]:
@@ -39,11 +50,10 @@ def release_times(rows: DataFrame) -> list[datetime]:
 
 def release_calendar(rows: DataFrame) -> DataFrame:
     """Each snapshot_ts with its previous_ts and next_ts. MAX_RELEASES makes it safe to broadcast."""
-    times = ",".join(moment.isoformat() for moment in release_times(rows))
-    calendar = F.array_remove(F.split(F.lit(times), ","), "").cast("array<timestamp_ntz>")
-    releases = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(calendar).alias("at", "snapshot_ts"))
-    around = {"previous_ts": F.get(calendar, F.col("at") - 1), "next_ts": F.get(calendar, F.col("at") + 1)}
-    return F.broadcast(releases.withColumns(around).drop("at"))
+    times = pa.array([None, *release_times(rows), None], pa.timestamp("us"))
+    calendar = pa.table({"snapshot_ts": times[1:-1], "previous_ts": times[:-2], "next_ts": times[2:]})
+    schema = ", ".join(f"{name} timestamp_ntz" for name in calendar.column_names)
+    return F.broadcast(rows.sparkSession.createDataFrame(calendar, schema))
 
 
 def with_download_name(files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.geo import cartesian_km, great_circle_km
+from rentlens.operators.joins import splittable_join
 
 _CELL = ["x", "y", "z"]
 
@@ -23,7 +24,7 @@ def pairs_within(points: DataFrame, radius_km: float, points_per_shard: int = 50
 
     homes = points.withColumns({axis: cube(position) for axis, position in axes.items()})
     crowding = homes.groupBy(*_CELL).agg(F.ceil(F.count("*") / points_per_shard).alias("shards"))
-    residents = homes.join(crowding, _CELL).select(
+    residents = splittable_join(homes, crowding, _CELL).select(
         *_CELL,
         F.pmod(F.xxhash64("name"), "shards").alias("shard"),
         F.col("name").alias("other"),
@@ -33,7 +34,8 @@ def pairs_within(points: DataFrame, radius_km: float, points_per_shard: int = 50
     visitors = points
     for axis, position in axes.items():
         visitors = visitors.withColumn(axis, F.explode(F.sequence(cube(position - reach), cube(position + reach))))
-    visitors = visitors.join(crowding, _CELL).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    visitors = splittable_join(visitors, crowding, _CELL).withColumn("shard", every_shard)
 
     distance = great_circle_km(*map(F.col, ("longitude", "latitude", "other_longitude", "other_latitude")))
     return (

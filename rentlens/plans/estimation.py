@@ -160,7 +160,11 @@ def _with_logs(series: DataFrame, rents: str) -> DataFrame:
     """Add `typical`, the log of a middle rent of the array, and `logs`, its log rents without gross errors."""
     ordered = F.col("ordered")
     middle = F.get(ordered, F.shiftright(F.size(ordered) - 1, 1))
-    plausible = F.transform(rents, lambda rent: F.when(F.abs(F.log(rent) - F.col("typical")) <= _GROSS_ERROR, F.log(rent)))
+    plausible = F.zip_with(
+        rents,
+        F.array_repeat(F.col("typical"), F.size(rents)),
+        lambda rent, typical: F.when(F.abs(F.log(rent) - typical) <= _GROSS_ERROR, F.log(rent)),
+    )
     return (
         series.withColumn("ordered", F.sort_array(F.array_compact(rents)))
         .withColumn("typical", F.log(middle))

@@ -84,8 +84,8 @@ def projection_revisions(raw: RawTables, city: City = DEFAULT_CITY) -> DataFrame
     key = ["sa2_area", "occupation_group_code", "year"]
 
     def side(snapshot: DataFrame, name: str) -> DataFrame:
-        staged = staging.unpivot_years(snapshot, city).select(*key, F.col("projected_workers").alias(name))
-        return staged.dropna()
+        staged = staging.unpivot_years(staging.clean_occupations(snapshot, city), **{name: "sc2"})
+        return staged.select(*key, name).dropna()
 
     old, new = F.col("old_workers"), F.col("new_workers")
     return (

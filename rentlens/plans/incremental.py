@@ -24,14 +24,21 @@ def published_quarters(quarters: Sequence[Quarter], release: datetime | None) ->
     return [quarter for quarter in quarters if release is None or quarter < Quarter.containing(release)]
 
 
-def high_water_mark(stored: DataFrame) -> str:
-    """The greatest stored quarter, or '' for an empty table, above which every quarter lies."""
-    return stored.agg(F.max("quarter")).first()[0] or ""
+class StoredFact(RefreshableTable):
+    """The stored housing fact, partitioned by quarter."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by="quarter")
+
+    def high_water_mark(self) -> str:
+        """The greatest stored quarter, found without reading rows; '' lies below all if there is none."""
+        stored = (table.partitions(batch) for table, batches in self.live_parts() for batch in batches)
+        return max((quarter for quarters in stored for quarter in quarters), default="")
 
 
 def append_new_quarters(
     raw: RawTables,
-    table: RefreshableTable,
+    table: StoredFact,
     city: City = DEFAULT_CITY,
     release: datetime | None = None,
     full_refresh: bool = False,
@@ -43,7 +50,7 @@ def append_new_quarters(
     rows are stamped with it. Raises SchemaError before writing if the fact's columns have changed.
     """
     rebuild = full_refresh or not table.exists()
-    mark = "" if rebuild else high_water_mark(table.read())
+    mark = "" if rebuild else table.high_water_mark()
     quarters = [quarter for quarter in published_quarters(sheet_quarters(raw), release) if quarter.label > mark]
     rows = housing_fact(raw.as_of(release) if release else raw, city, quarters)
     if release:
@@ -58,7 +65,7 @@ def append_new_quarters(
 
 def append_releases(spark: SparkSession, raw: RawTables, path: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Bring the append-only fact at `path` through every rent release, oldest first, and return it."""
-    table = RefreshableTable(spark, path)
+    table = StoredFact(spark, path)
     # Without any release, one run on nothing still creates the empty table.
     for release in release_times(raw.history("sub_rents")) or [datetime.min]:
         append_new_quarters(raw, table, city, release)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators.checks import null_profile
 from rentlens.operators.columns import union_all, upper_case_columns
+from rentlens.operators.joins import splittable_join
 from rentlens.operators.snapshots import latest_downloads, with_download_name
 from rentlens.session import run_together
 from rentlens.sources import feeds
@@ -55,7 +56,7 @@ def ingest_workbooks(
     """Write one dataset per sheet from the newest readable, complete workbook of each publisher."""
     books = decode_workbooks(_downloads(spark, f"{landing_dir}/workbooks"), layout.datasets)
     chosen = _choose(books.files, raw_dir, "workbooks", strict)
-    rows = materialize(wide_tables(books.cells.join(chosen, "file_name", "left_semi"), layout), "sheets")
+    rows = materialize(wide_tables(splittable_join(books.cells, chosen, ["file_name"]), layout), "sheets")
     writes = {
         name: partial(write_dataset, rows.where(F.col("dataset") == name), raw_dir, name)
         for name in layout.datasets.values()
@@ -72,7 +73,7 @@ def ingest_feed(
     present = feeds.fields_present(feed).alias("fields_present")
     pages = materialize(parsed.select("file_name", "malformed", "records", present), "pages")
     fetches = pages.groupBy("file_name").agg(F.when(F.bool_or("malformed"), "malformed page").alias("problem"))
-    chosen = pages.join(_choose(fetches, raw_dir, feed.name, strict), "file_name", "left_semi")
+    chosen = splittable_join(pages, _choose(fetches, raw_dir, feed.name, strict), ["file_name"])
     feeds.require_fields(chosen, feed)
     records = feeds.feed_records(chosen, feed, ["file_name"]).drop("record_no")
     return {feed.dataset: write_dataset(records, raw_dir, feed.dataset)}

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from rentlens.functions.labels import table_name
 from rentlens.functions.text import quoted
 from rentlens.operators.columns import conform, lower_case_columns, union_all
+from rentlens.operators.joins import splittable_join
 from rentlens.operators.snapshots import time_literal
 from rentlens.session import run_together
 from rentlens.sources import extracts
@@ -55,22 +56,22 @@ class RawStore:
         """One row per file ever seen: 'LOADED', 'SKIPPED' or 'FAILED', its rows and any problem."""
         batches = self._ledger.batches()
         if not batches:
-            return self.spark.createDataFrame([], f"{_LEDGER}, batch int").limit(0)
+            return self.spark.createDataFrame([], f"{_LEDGER}, load_batch int").limit(0)
         return self._ledger.read_batches(batches)
 
     def tables(self) -> dict[str, DataFrame]:
         """The raw tables by name; `_file_id` and `_landed_at` trace each row to its delivery."""
-        loaded = self._loaded().groupBy("table_name").agg(F.collect_set("batch"))
-        return {name: self._table(name).read_batches(sorted(batches)).drop("batch") for name, batches in _per_table(loaded)}
+        return {name: rows.drop("load_batch") for name, rows in self._batched_tables().items()}
 
     def raw_tables(self) -> RawTables:
         """The tables as the models read them, each delivery being one snapshot."""
-        tables = self.tables()
+        tables = self._batched_tables()
 
         def snapshots(name: str) -> DataFrame:
             if name.upper() not in tables:
                 raise FileNotFoundError(f"No table {name.upper()} has been loaded into {self.root}")
-            return lower_case_columns(tables[name.upper()]).withColumnRenamed("_landed_at", "snapshot_ts")
+            rows = tables[name.upper()].drop("_file_id").withColumnRenamed("_landed_at", "snapshot_ts")
+            return lower_case_columns(rows)
 
         return RawTables(snapshots)
 
@@ -89,14 +90,18 @@ class RawStore:
         """The first half of a load; None if there is nothing new."""
         deliveries = extracts.parquet_deliveries(scan_landing(self.spark, inbox))
         unseen = deliveries.join(self.ledger().select("file_id"), "file_id", "left_anti")
-        files = materialize(extracts.inspect_extracts(unseen), "extracts")
-        if files.isEmpty():
+        waiting, oldest = unseen.agg(F.count("*"), F.min("landed_at")).first()
+        if not waiting:
             log.warning("No new Parquet files in %s", inbox)
             return None
+        # Files that landed before the oldest new one are not even opened, however long the inbox's history.
+        recent = F.col("landed_at").isNull() | (F.col("landed_at") >= time_literal(oldest or datetime.max))
+        deliveries = deliveries.where(recent)
+        files = materialize(extracts.inspect_extracts(unseen.where(recent)), "extracts")
 
         batch, schemas = self._ledger.next_batch(), self._schemas()
         first_copy = F.min_by("file_id", F.struct(*extracts.LOAD_ORDER)).alias("file_id")
-        new_content = files.where(F.col("problem").isNull()).join(self._loaded(), _CONTENT, "left_anti")
+        new_content = splittable_join(files.where("problem is null"), self._loaded(), _CONTENT, "left_anti")
         attempts = materialize(new_content.groupBy(*_CONTENT).agg(first_copy).select("file_id"), "attempts")
 
         def append(name: str, schema: StructType) -> DataFrame:
@@ -152,6 +157,10 @@ class RawStore:
     def _loaded(self) -> DataFrame:
         return self.ledger().where(F.col("status") == "LOADED")
 
+    def _batched_tables(self) -> dict[str, DataFrame]:
+        loaded = self._loaded().groupBy("table_name").agg(F.collect_set("load_batch"))
+        return {name: self._table(name).read_batches(sorted(batches)) for name, batches in _per_table(loaded)}
+
     def _schemas(self) -> dict[str, StructType]:
         return {name: rows.drop(*extracts.LINEAGE.names).schema for name, rows in self.tables().items()}
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.labels import bedroom_key
 from rentlens.functions.periods import Quarter
+from rentlens.operators.joins import null_safe_join, pad_unmatched
 from rentlens.operators.reshape import repeat_rows, unpivot_quarters
 from rentlens.plans import staging
 from rentlens.plans.staging import SERIES
@@ -35,11 +36,11 @@ def housing_fact(raw: RawTables, city: City = DEFAULT_CITY, quarters: Sequence[Q
     four are made afterwards, so neither quarters nor copies are shuffled.
     """
     quarters = staging.sheet_quarters(raw) if quarters is None else quarters
-    rents = staging.sheet_series(raw, "sub_rents", quarters, city)
-    series = with_match_key(staging.with_list_entries(rents, staging.list_entries(raw)))
-    for table in BOND_TABLES:
-        bonds = with_match_key(staging.sheet_series(raw, table, quarters, city)).drop("bedrooms")
-        series = series.join(bonds, MATCH_KEY, "left")
+    sheets = {table: with_match_key(staging.sheet_series(raw, table, quarters, city)) for table in SHEET_MEASURES}
+    bonds = [sheets[table].drop("bedrooms").dropna(subset="dwelling_type") for table in BOND_TABLES]
+    series = staging.with_list_entries(sheets["sub_rents"], staging.list_entries(raw))
+    for padded in pad_unmatched(sheets["sub_rents"], bonds, MATCH_KEY):
+        series = null_safe_join(series, padded, MATCH_KEY)
 
     series = repeat_rows(series, F.col("list_entries"))
     matched_bonds = [F.col(f"{SHEET_MEASURES[table]}_series").isNotNull() for table in BOND_TABLES]
@@ -48,15 +49,15 @@ def housing_fact(raw: RawTables, city: City = DEFAULT_CITY, quarters: Sequence[Q
     return unpivot_quarters(staging.with_scope(series), quarters, MEASURES).select(*HOUSING_COLUMNS)
 
 
-def rented_suburbs(raw: RawTables, city: City = DEFAULT_CITY) -> DataFrame:
-    """Each listed `suburb` of the rent sheet once per spelling, with the name it is `listed_as`."""
-    names = staging.clean_sheet(raw.current("sub_rents"), city).select("suburb").distinct()
-    return staging.with_list_entries(names, staging.list_entries(raw)).select("suburb", "listed_as")
-
-
 def suburb_dimension(raw: RawTables, city: City = DEFAULT_CITY) -> DataFrame:
     """Suburbs with rent rows. Coordinates need the exact spelling, so 'McTarlo' misses 'Mctarlo'."""
-    return rented_suburbs(raw, city).select("suburb").join(staging.stage_suburbs(raw), "suburb", "left")
+    entries = staging.stage_suburbs(raw).selectExpr("suburb as listed_as", "true as exact", "longitude", "latitude")
+    # Other spellings meet one blank entry per name; as an inner join, a much repeated entry can be split.
+    blanks = entries.selectExpr("listed_as", "false as exact").distinct()
+    spellings = staging.clean_sheet(raw.current("sub_rents").dropna(subset="suburb"), city).select("suburb").distinct()
+    names = staging.with_listed_name(spellings).withColumn("exact", F.col("suburb") == F.col("listed_as"))
+    matched = null_safe_join(names, entries.unionByName(blanks, allowMissingColumns=True), ["listed_as", "exact"])
+    return matched.select("suburb", "longitude", "latitude")
 
 
 def occupation_fact(raw: RawTables, city: City = DEFAULT_CITY, years: Sequence[int] | None = None) -> DataFrame:

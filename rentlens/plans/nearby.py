@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import percent_of
 from rentlens.operators.graph import connected_components, spread_values
-from rentlens.operators.joins import null_safe_join
+from rentlens.operators.joins import null_safe_join, splittable_join
 from rentlens.operators.ranking import first_per_group
 from rentlens.operators.reshape import unpivot_quarters
 from rentlens.operators.spatial import pairs_within
@@ -92,8 +92,7 @@ def rent_zones(panel: Panel, located: DataFrame, tolerance_pct: int = 5, quarter
     zones = members.groupBy("component").agg(
         F.min("suburb").alias("zone"), F.count("*").alias("zone_size"), F.avg("median_rent").alias("zone_rent")
     )
-    # Joined as a stored table, so that adaptive execution is free to split a very large zone.
-    return members.join(materialize(zones, "zones"), "component").drop("component")
+    return splittable_join(members, zones, ["component"]).drop("component")
 
 
 def fill_from_neighbours(panel: Panel, pairs: DataFrame, quarter: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.labels import ALL_DWELLINGS
 from rentlens.functions.periods import Quarter
-from rentlens.operators.reshape import quarter_array, unpivot_quarters
+from rentlens.operators.reshape import array_of, quarter_cells, unpivot_quarters
 from rentlens.plans import staging
 from rentlens.plans.marts import BOND_TABLES, HOUSING_COLUMNS, MATCH_KEY, MEASURES, with_match_key
 from rentlens.plans.staging import SERIES
@@ -22,7 +22,7 @@ from rentlens.sources.tables import SHEET_MEASURES, RawTables
 LEAST_VALID = {"median_rent": 1, "total_bonds": 0, "new_bonds": 0}
 
 
-def greatest_valid(measure: str, cell: str = "{0}") -> str:
+def greatest_valid(measure: str, cell: str) -> str:
     """SQL for the aggregate that settles repeated figures: the greatest, if it is plausible."""
     return f"if(max({cell}) >= {LEAST_VALID[measure]}, max({cell}), null)"
 
@@ -39,24 +39,34 @@ class Panel:
     quarters: tuple[Quarter, ...]
 
     @classmethod
-    def from_raw(cls, raw: RawTables, city: City = DEFAULT_CITY, quarters: Sequence[Quarter] | None = None) -> Panel:
-        """Build the panel straight from the sheets.
-
-        Each sheet is reduced to its grain before any join, so repeats never multiply, and Spark drops
-        the scan and join of a bond sheet whose measure an analysis does not use.
+    def from_raw(
+        cls,
+        raw: RawTables,
+        city: City = DEFAULT_CITY,
+        quarters: Sequence[Quarter] | None = None,
+        bonds: Sequence[str] = ("total_bonds", "new_bonds"),
+    ) -> Panel:
+        """Build the panel straight from the sheets, with the rents and the measures named in `bonds`.
+
+        Each sheet is reduced to its grain before any join, so repeats never multiply. The arrays are made
+        last, which lets Spark read and shuffle only the quarters that an analysis looks at.
         """
         quarters = tuple(staging.sheet_quarters(raw) if quarters is None else quarters)
+        tables = ["sub_rents", *(table for table in BOND_TABLES if SHEET_MEASURES[table] in bonds)]
+        figures = {table: [f"{table}_{quarter.column}" for quarter in quarters] for table in tables}
 
         def reduced(table: str, keys: list[str]) -> DataFrame:
-            sheet, measure = raw.current(table), SHEET_MEASURES[table]
-            figures = quarter_array(sheet, quarters, greatest_valid(measure)).alias(f"{measure}_series")
-            cleaned = staging.clean_sheet(sheet.where(F.col("dwelling").isNotNull()), city)
-            return with_match_key(cleaned).groupBy(*keys).agg(figures)
+            sheet = raw.current(table).where(F.col("dwelling").isNotNull())
+            cells = zip(quarter_cells(sheet, quarters), figures[table])
+            greatest = (F.expr(f"{greatest_valid(SHEET_MEASURES[table], cell)} as {name}") for cell, name in cells)
+            grouped = with_match_key(staging.clean_sheet(sheet, city)).groupBy(*keys)
+            return grouped.agg(*greatest) if quarters else grouped.agg({})
 
         series = with_match_key(staging.with_list_entries(reduced("sub_rents", SERIES), staging.list_entries(raw)))
-        for table in BOND_TABLES:
+        for table in tables[1:]:
             series = series.join(reduced(table, MATCH_KEY), MATCH_KEY, "left")
-        return cls(series.select(*SERIES, *(f"{measure}_series" for measure in MEASURES)), quarters)
+        arrays = (array_of(names).alias(f"{SHEET_MEASURES[table]}_series") for table, names in figures.items())
+        return cls(series.select(*SERIES, *arrays), quarters)
 
     @classmethod
     def from_fact(cls, fact: DataFrame) -> Panel:

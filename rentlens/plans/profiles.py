@@ -46,9 +46,10 @@ def similar_areas(staged: DataFrame, count: int = 5, probes: int = 12, year: int
     and each is compared only with the areas under its `probes` nearest centres, or more if those hold
     too few. Similarities are exact, while the choice of areas is approximate.
     """
-    profiles, _ = area_profiles(staged, DETAIL_CODE, year)
-    unit = F.transform("profile", lambda share: share / F.col("norm"))
-    areas = profiles.withColumn("norm", _length(F.col("profile"))).select("sa2_area", unit.alias("unit"))
+    profiles, codes = area_profiles(staged, DETAIL_CODE, year)
+    norms = F.array_repeat(_length(F.col("profile")), len(codes))
+    unit = F.zip_with("profile", norms, lambda share, norm: share / norm)
+    areas = materialize(profiles.select("sa2_area", unit.alias("unit")), "areas")
     # Areas with one and the same profile tie everywhere, so count + 1 of them answer for all.
     members = materialize(first_per_group(areas, ["unit"], ["sa2_area"], count + 1).drop("place"), "members")
     total = members.count()

@@ -11,7 +11,8 @@ from rentlens.functions import labels
 from rentlens.functions.numbers import whole_number
 from rentlens.functions.periods import Quarter, quarters_in
 from rentlens.functions.text import title_case
-from rentlens.operators.reshape import quarter_array, repeat_rows, unpivot_quarters
+from rentlens.operators.joins import splittable_join
+from rentlens.operators.reshape import quarter_array, unpivot_quarters
 from rentlens.settings import DEFAULT_CITY, City
 from rentlens.sources.tables import SHEET_MEASURES, RawTables
 
@@ -35,8 +36,8 @@ def with_listed_name(rows: DataFrame) -> DataFrame:
 
 
 def with_list_entries(rows: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up each row's suburb in `list_entries` ignoring case; the row keeps its own spelling."""
-    return with_listed_name(rows).join(entries, "listed_as", how)
+    """Match each row's suburb to the entries `listed_as` it in any case; the row keeps its own spelling."""
+    return splittable_join(with_listed_name(rows), entries, ["listed_as"], how)
 
 
 def clean_sheet(sheet: DataFrame, city: City = DEFAULT_CITY) -> DataFrame:
@@ -79,8 +80,9 @@ def stage_sheet(raw: RawTables, table: str, city: City = DEFAULT_CITY) -> DataFr
     A sheet row is emitted once per list entry of its suburb. Only rents carry a quarter_date.
     """
     measure, quarters = SHEET_MEASURES[table], sheet_quarters(raw, table)
-    listed = with_list_entries(sheet_series(raw, table, quarters, city), list_entries(raw))
-    rows = unpivot_quarters(repeat_rows(with_scope(listed), F.col("list_entries")), quarters, [measure])
+    every_entry = stage_suburbs(raw).select(F.col("suburb").alias("listed_as"))
+    listed = with_list_entries(sheet_series(raw, table, quarters, city), every_entry)
+    rows = unpivot_quarters(with_scope(listed), quarters, [measure])
     dated = ["quarter_date"] if table == "sub_rents" else []
     return rows.select(*SERIES, "dwelling_scope", "quarter", *dated, measure)
 
@@ -108,17 +110,27 @@ def projection_years(columns: Sequence[str]) -> list[int]:
     return sorted(int(name[-4:]) for name in columns if re.fullmatch(r"sc2_[0-9]{4}", name.lower()))
 
 
-def unpivot_years(snapshot: DataFrame, city: City = DEFAULT_CITY, years: Sequence[int] | None = None) -> DataFrame:
-    """Raw occupation rows as a cleaned row per projection year. Counts that are junk become null."""
+def clean_occupations(snapshot: DataFrame, city: City = DEFAULT_CITY, years: Sequence[int] | None = None) -> DataFrame:
+    """Raw occupation rows with cleaned labels and whole numbers in `sc2_<year>`; junk counts become null."""
     years = years or projection_years(snapshot.columns)
     if not years:
         raise SchemaError("raw_occupations has no projection columns")
-    counts = {f"in_{year}": whole_number(F.trim(F.col(f"sc2_{year}").cast("string"))) for year in years}
-    wide = snapshot.withColumns(counts).select(*place_labels(city), *occupation_labels(), *counts)
-    pairs = ", ".join(f"struct({year}L as year, in_{year} as projected_workers)" for year in years)
-    return wide.selectExpr("*", f"inline(array({pairs}))").drop(*counts)
+    counts = (whole_number(F.expr(f"trim(string(sc2_{year}))")).alias(f"sc2_{year}") for year in years)
+    return snapshot.select(*place_labels(city), *occupation_labels(), *counts)
+
+
+def unpivot_years(wide: DataFrame, **measures: str) -> DataFrame:
+    """A row per projection year, nulls kept. Each measure is read from the columns `<its prefix>_<year>`."""
+    years = projection_years(wide.columns)
+
+    def figures(year: int) -> str:
+        return ", ".join(f"{prefix}_{year} as {measure}" for measure, prefix in measures.items())
+
+    per_year = ", ".join(f"struct({year}L as year, {figures(year)})" for year in years)
+    used = (f"{prefix}_{year}" for prefix in measures.values() for year in years)
+    return wide.selectExpr("*", f"inline(array({per_year}))").drop(*used)
 
 
 def stage_occupations(raw: RawTables, city: City = DEFAULT_CITY, years: Sequence[int] | None = None) -> DataFrame:
     """The newest occupation projections, long. Naming `years` spares reading the other years' columns."""
-    return unpivot_years(raw.current("raw_occupations"), city, years)
+    return unpivot_years(clean_occupations(raw.current("raw_occupations"), city, years), projected_workers="sc2")

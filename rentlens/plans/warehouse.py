@@ -12,13 +12,12 @@ from rentlens.errors import SchemaError, StepsFailedError
 from rentlens.operators.checks import check_report
 from rentlens.operators.columns import union_all
 from rentlens.plans import marts, staging
-from rentlens.plans.incremental import append_new_quarters
+from rentlens.plans.incremental import StoredFact, append_new_quarters
 from rentlens.plans.ingest import ingest_all
 from rentlens.plans.load import RawStore
 from rentlens.plans.quality import failed_rules, mart_rules
 from rentlens.session import run_together
 from rentlens.settings import DEFAULT_CITY, City
-from rentlens.sources.batches import RefreshableTable
 from rentlens.sources.storage import replace_table
 from rentlens.sources.tables import RawTables
 
@@ -64,7 +63,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.city = city
-        self.housing = RefreshableTable(spark, f"{root}/fct_housing")
+        self.housing = StoredFact(spark, f"{root}/fct_housing")
 
     def mart(self, name: str) -> DataFrame:
         """A stored mart, in any session."""

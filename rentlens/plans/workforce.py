@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators.columns import restrict_to
 from rentlens.operators.ranking import with_share_and_rank
+from rentlens.plans.staging import projection_years, unpivot_years
 from rentlens.sources.storage import materialize
 
 CURRENT_YEAR = 2026
@@ -55,21 +56,27 @@ def top_region_details(fact: DataFrame, occupations: DataFrame, geography: DataF
     )
 
 
-def rollup(staged: DataFrame) -> DataFrame:
-    """Workers per year at all nine pairings of place level and occupation level, for drill-down."""
+def rollup(cleaned: DataFrame) -> DataFrame:
+    """Workers per year at all nine pairings of place level and occupation level, for drill-down.
+
+    Takes the wide rows of `clean_occupations`, so that all years share one pass through the nine groupings.
+    """
     places, occupations = ["sa4_area", "sa2_area"], [GROUP_CODE, DETAIL_CODE]
-    pairings = [["year", *places[:place], *occupations[:job]] for place in range(3) for job in range(3)]
+    pairings = [[*places[:place], *occupations[:job]] for place in range(3) for job in range(3)]
+    years = projection_years(cleaned.columns)
 
     def level(columns: list[str], coarse: str, fine: str) -> Column:
         return F.when(F.grouping(columns[1]) == 0, fine).when(F.grouping(columns[0]) == 0, coarse).otherwise("all")
 
-    totals = staged.groupingSets(pairings, "year", *places, *occupations).agg(
+    totals = cleaned.groupingSets(pairings, *places, *occupations).agg(
         level(places, "region", "area").alias("place_level"),
         level(occupations, "group", "detail").alias("occupation_level"),
-        F.sum("projected_workers").alias("workers"),
-        F.count_if(F.col("projected_workers").isNull()).alias("missing_counts"),
+        *(F.sum(f"sc2_{year}").alias(f"sc2_{year}") for year in years),
+        *(F.count_if(F.isnull(f"sc2_{year}")).alias(f"missing_{year}") for year in years),
+    )
+    return unpivot_years(totals, workers="sc2", missing_counts="missing").select(
+        "year", "place_level", "occupation_level", *places, *occupations, "workers", "missing_counts"
     )
-    return totals.select("year", "place_level", "occupation_level", *places, *occupations, "workers", "missing_counts")
 
 
 def growth(staged: DataFrame, start: int = 2021, end: int = 2036) -> DataFrame:

@@ -25,12 +25,12 @@ def rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwelling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which property types dominate each suburb, by bonds held."""
-    return demand.dwelling_mix(_panel(spark, data_dir))
+    return demand.dwelling_mix(_panel(spark, data_dir, "total_bonds"))
 
 
 def rental_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """New tenancies against the stock, per suburb and quarter."""
-    return demand.rental_demand(_panel(spark, data_dir))
+    return demand.rental_demand(_panel(spark, data_dir, "total_bonds", "new_bonds"))
 
 
 def rent_by_dwelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def rent_by_dwelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-on-year change in each suburb's bonds held."""
-    return demand.market_growth(_panel(spark, data_dir))
+    return demand.market_growth(_panel(spark, data_dir, "total_bonds"))
 
 
 def cheapest_dearest_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +55,17 @@ def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suburb_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored dashboard row per suburb."""
-    return materialize(dashboard.scorecard(_panel(spark, data_dir).stored()), "scorecard")
+    return materialize(dashboard.scorecard(_panel(spark, data_dir, "total_bonds", "new_bonds").stored()), "scorecard")
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market each quarter by segment, by type and in total."""
-    return demand.market_rollup(_panel(spark, data_dir))
+    return demand.market_rollup(_panel(spark, data_dir, "total_bonds", "new_bonds"))
 
 
 def annual_housing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series by year, with the flow of new bonds summed and the stock taken at its close."""
-    return demand.annual_summary(_panel(spark, data_dir))
+    return demand.annual_summary(_panel(spark, data_dir, "total_bonds", "new_bonds"))
 
 
 def rent_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def approx_rent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chained_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A like-for-like rent index per dwelling type."""
-    return rents.chained_index(_panel(spark, data_dir))
+    return rents.chained_index(_panel(spark, data_dir, "total_bonds"))
 
 
 def rent_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter of the year in which new tenancies peak in each suburb."""
-    return demand.seasonality(_panel(spark, data_dir))
+    return demand.seasonality(_panel(spark, data_dir, "new_bonds"))
 
 
 def suburb_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,25 +106,25 @@ def suburb_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def suburb_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each suburb's rents beside those of its nearest neighbour."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.compare_suburbs(Panel.from_raw(raw), nearby.nearest_neighbours(_neighbours(raw)))
+    return nearby.compare_suburbs(Panel.from_raw(raw, bonds=()), nearby.nearest_neighbours(_neighbours(raw)))
 
 
 def cheaper_nearby_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three nearby suburbs where the same kind of dwelling rents for less."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.cheaper_neighbours(Panel.from_raw(raw), _neighbours(raw))
+    return nearby.cheaper_neighbours(Panel.from_raw(raw, bonds=()), _neighbours(raw))
 
 
 def rent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjoining suburbs with similar rents, grouped into zones."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.rent_zones(Panel.from_raw(raw), nearby.locate_suburbs(marts.suburb_dimension(raw)))
+    return nearby.rent_zones(Panel.from_raw(raw, bonds=()), nearby.locate_suburbs(marts.suburb_dimension(raw)))
 
 
 def rent_neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppressed current rents, estimated from the suburbs around."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.fill_from_neighbours(Panel.from_raw(raw), _neighbours(raw))
+    return nearby.fill_from_neighbours(Panel.from_raw(raw, bonds=()), _neighbours(raw))
 
 
 def rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +146,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_extracts(RawTables.in_folder(spark, data_dir), work_folder(spark, "dashboards"))
 
 
-def _panel(spark: SparkSession, data_dir: str) -> Panel:
-    return Panel.from_raw(RawTables.in_folder(spark, data_dir))
+def _panel(spark: SparkSession, data_dir: str, *bonds: str) -> Panel:
+    return Panel.from_raw(RawTables.in_folder(spark, data_dir), bonds=bonds)
 
 
 def _neighbours(raw: RawTables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.plans import marts, places, profiles, workforce
 from rentlens.plans.panel import Panel
-from rentlens.plans.staging import stage_occupations
+from rentlens.plans.staging import clean_occupations, stage_occupations
 from rentlens.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def top_region_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workforce_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected workers along the place and occupation hierarchies."""
-    return workforce.rollup(stage_occupations(RawTables.in_folder(spark, data_dir)))
+    return workforce.rollup(clean_occupations(RawTables.in_folder(spark, data_dir).current("raw_occupations")))
 
 
 def occupation_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def region_rent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def suburb_neighbour_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each suburb's current rent beside what its residents mostly work in."""
     raw = RawTables.in_folder(spark, data_dir)
-    return places.neighbour_careers(Panel.from_raw(raw), _links(raw), _current(raw))
+    return places.neighbour_careers(Panel.from_raw(raw, bonds=()), _links(raw), _current(raw))
 
 
 def _current(raw: RawTables) -> DataFrame:
@@ -76,4 +76,4 @@ def _current(raw: RawTables) -> DataFrame:
 
 
 def _links(raw: RawTables) -> DataFrame:
-    return places.area_links(marts.rented_suburbs(raw), marts.geography_dimension(raw))
+    return places.area_links(marts.suburb_dimension(raw), marts.geography_dimension(raw))

@@ -1,6 +1,6 @@
 """Parquet tables that grow in restartable batches.
 
-Each batch is an ordinary Spark write to `<table>/batch=<n>`. It counts once Spark has left its
+Each batch is an ordinary Spark write to `<table>/load_batch=<n>`. It counts once Spark has left its
 `_SUCCESS` marker there, so readers never see half a batch and a restarted job just writes it again.
 """
 
@@ -14,41 +14,54 @@ from rentlens.sources.storage import matching_paths
 
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table, whose batches may be partitioned further by one column."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.partition_by = partition_by
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
-        markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        markers = matching_paths(self.spark, f"{self.path}/load_batch=*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix("load_batch=")) for marker in markers)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Write one batch, replacing whatever an earlier attempt at it left."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        if self.partition_by:
+            # Partitioned files lack the partition column, and without rows there are no files at all.
+            rows.limit(0).write.parquet(f"{self.path}/columns/{batch}", mode="overwrite")
+        rows.write.parquet(f"{self.path}/load_batch={batch}", mode="overwrite", partitionBy=self.partition_by)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with a `batch` column."""
+        """The rows of the given batches, with a `load_batch` column."""
         if not batches:
             raise FileNotFoundError(f"Nothing is stored at {self.path}")
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        folders = [f"{self.path}/load_batch={batch}" for batch in batches]
+        reader = self.spark.read.option("basePath", self.path)
+        if not self.partition_by:
+            return reader.parquet(*folders)
+        schema = self.spark.read.parquet(f"{self.path}/columns/{batches[0]}").withColumn("load_batch", F.lit(0)).schema
+        return reader.schema(schema).parquet(*folders).select(*schema.names)
+
+    def partitions(self, batch: int) -> list[str]:
+        """The values of the partition column in a batch, from folder names alone."""
+        folders = matching_paths(self.spark, f"{self.path}/load_batch={batch}/{self.partition_by}=*")
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def read(self) -> DataFrame:
-        return self.read_batches(self.batches()).drop("batch")
+        return self.read_batches(self.batches()).drop("load_batch")
 
 
 class RefreshableTable:
     """A table of a complete version plus the batches added since; a new version supersedes both."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.versions = BatchTable(spark, f"{path}/versions")
-        self.additions = BatchTable(spark, f"{path}/additions")
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.versions = BatchTable(spark, f"{path}/versions", partition_by)
+        self.additions = BatchTable(spark, f"{path}/additions", partition_by)
 
     def next_batch(self) -> int:
         return max(self.versions.next_batch(), self.additions.next_batch())
@@ -63,19 +76,19 @@ class RefreshableTable:
         return [(table, batches) for table, batches in ((self.versions, version), (self.additions, later)) if batches]
 
     def read_live(self) -> DataFrame:
-        """The stored rows, with the `batch` that wrote each."""
+        """The stored rows, with the `load_batch` that wrote each."""
         parts = [table.read_batches(batches) for table, batches in self.live_parts()]
         if not parts:
             raise FileNotFoundError(f"Nothing is stored at {self.additions.path}")
         return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
 
     def read(self) -> DataFrame:
-        return self.read_live().drop("batch")
+        return self.read_live().drop("load_batch")
 
     def require_columns_of(self, rows: DataFrame) -> None:
         """Raise SchemaError if the rows' columns differ from the stored ones."""
         if self.exists():
-            require_same_columns(self.read_live().drop("batch").schema, rows.schema)
+            require_same_columns(self.read_live().drop("load_batch").schema, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         self.additions.write(self.next_batch(), rows)
@@ -96,7 +109,7 @@ class KeyedTable(RefreshableTable):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        precedence: Sequence[str] = ("batch",),
+        precedence: Sequence[str] = ("load_batch",),
         compact_every: int = 16,
     ):
         super().__init__(spark, path)
@@ -106,7 +119,7 @@ class KeyedTable(RefreshableTable):
 
     def read(self) -> DataFrame:
         rows = self.read_live()
-        columns = [name for name in rows.columns if name != "batch"]
+        columns = [name for name in rows.columns if name != "load_batch"]
         values = [name for name in columns if name not in self.keys]
         standing = F.max_by(F.struct(*values), F.struct(*self.precedence)).alias("standing")
         return rows.groupBy(*self.keys).agg(standing).select(*self.keys, "standing.*").select(*columns)

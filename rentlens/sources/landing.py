@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.errors import RejectedInputError
-from rentlens.sources.storage import path_exists
+from rentlens.sources.storage import listed_files, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.format("binaryFile").load(folder)
     files = _stored_files(scan)
     # Spark lists files of zero bytes but does not scan them, and an empty download must be noticed.
-    listed = pa.array([path.rpartition("/")[2] for path in scan.inputFiles()], pa.string())
+    listed = pa.array([path.rpartition("/")[2] for path in listed_files(scan)], pa.string())
     empty = (
         spark.createDataFrame(pa.table({"stored_as": listed}))
         .join(files.select("stored_as").distinct(), "stored_as", "left_anti")
@@ -50,8 +50,9 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 1000
 
 
 def _stored_files(scan: DataFrame) -> DataFrame:
+    """Names and times come from `_metadata`, so a filter on them drops files before they are opened."""
     stored_as = F.substring_index("_metadata.file_path", "/", -1)
-    return scan.select(stored_as.alias("stored_as"), "modificationTime", "content")
+    return scan.select(stored_as.alias("stored_as"), "_metadata.file_modification_time", "content")
 
 
 def _deliveries(files: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def _deliveries(files: DataFrame) -> DataFrame:
 
     landed_at = tag("$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz")
     return files.select(
-        F.coalesce(tag("$1").try_cast("bigint"), F.xxhash64(name, "modificationTime")).alias("file_id"),
+        F.coalesce(tag("$1").try_cast("bigint"), F.xxhash64(name, "file_modification_time")).alias("file_id"),
         F.coalesce(F.try_url_decode(tag("$8")), name).alias("file_name"),
-        F.coalesce(landed_at, F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
+        F.coalesce(landed_at, F.col("file_modification_time").cast("timestamp_ntz")).alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
 

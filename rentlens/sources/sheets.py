@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.numbers import is_decimal, whole_number_half_even
 from rentlens.functions.periods import Quarter, quarter_label
 from rentlens.functions.text import column_label, scrub_cell, strip_white_space
+from rentlens.operators.joins import splittable_join
 
 # The tabs of the bond workbook, and the raw dataset that each becomes.
 BOND_SHEETS = {"4 sub-rents": "sub_rents", "5 sub-new-bonds": "sub_new_bonds", "6 sub-all-bonds": "sub_all_bonds"}
@@ -89,7 +90,8 @@ def wide_tables(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> DataFram
     names = _leftmost(flatten_header(region, layout))
     positions = names.groupBy(*_SHEET).agg(_as_map("column_name", "col_no").alias("positions"))
     figures = [F.expr(f"cells[positions['{q.column.upper()}']].figure as {q.column}") for q in layout.quarters]
-    return _sheet_rows(region, layout).join(positions, _SHEET, "left").select(*_row_labels(layout), *figures)
+    rows = splittable_join(_sheet_rows(region, layout), positions, _SHEET, "left")
+    return rows.select(*_row_labels(layout), *figures)
 
 
 def long_figures(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> DataFrame:
@@ -103,8 +105,7 @@ def long_figures(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> DataFra
     names = _leftmost(flatten_header(region, layout).withColumn("column_name", name).dropna(subset="column_name"))
     positions = names.groupBy(*_SHEET).agg(_as_map("column_name", "col_no").alias("positions"))
     return (
-        _sheet_rows(region, layout)
-        .join(positions, _SHEET)
+        splittable_join(_sheet_rows(region, layout), positions, _SHEET)
         .select(*_row_labels(layout), "cells", F.explode("positions").alias("quarter", "col_no"))
         .withColumn("figure", F.expr("cells[col_no].figure"))
         .where(~F.col("quarter").isin("SUBURB", "DWELLING") & F.col("figure").isNotNull())
@@ -128,10 +129,9 @@ def rejected_cells(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> DataF
         .when(~is_decimal(text), "not_a_number")
         .when(whole_number_half_even(text).isNull(), "too_large")
     )
+    filled = _body(region, layout).where(F.col("col_no").isin(*layout.quarter_names) & text.isNotNull())
     return (
-        _body(region, layout)
-        .where(F.col("col_no").isin(*layout.quarter_names) & text.isNotNull())
-        .join(known, [*_SHEET, "col_no"], "left")
+        splittable_join(filled, known, [*_SHEET, "col_no"], "left")
         .select(*_SHEET, "row_no", "col_no", "cell_text", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -49,6 +49,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def listed_files(scan: DataFrame) -> list[str]:
+    """`scan.inputFiles()`, fetched from the JVM in one call instead of one per file."""
+    paths = scan.sparkSession._jvm.scala.collection.mutable.ArraySeq.make(scan._jdf.inputFiles())
+    return paths.mkString("\n").split()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -30,30 +30,34 @@ class RawTables:
     """Binds raw table names to DataFrames, for example `RawTables(spark.table)`.
 
     Every load appends a full snapshot, so models read `current`: the newest snapshot, or with
-    `as_of` the newest at that time.
+    `as_of` the newest at that time. It is fixed at first use, so all models of a run see the same data.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], cutoff: datetime | None = None):
         self._open_table = open_table
+        self._cutoff = cutoff
         self._opened: dict[str, DataFrame] = {}
-        self.cutoff: datetime | None = None
+        self._current: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> RawTables:
         return cls(lambda name: read_table(spark, data_dir, name))
 
     def as_of(self, cutoff: datetime) -> RawTables:
-        earlier = RawTables(self.history)
-        earlier.cutoff = cutoff
-        return earlier
+        return RawTables(self._table, cutoff)
 
     def history(self, name: str) -> DataFrame:
         """All snapshots of a table; SchemaError if it lacks a required column."""
+        return self._table(name).drop("load_batch")
+
+    def current(self, name: str) -> DataFrame:
+        if name not in self._current:
+            self._current[name] = newest_snapshot(self._table(name), self._cutoff)
+        return self._current[name]
+
+    def _table(self, name: str) -> DataFrame:
         if name not in self._opened:
             table = self._open_table(name)
             require_columns(table, (*REQUIRED_COLUMNS[name], "snapshot_ts"), name)
             self._opened[name] = table
         return self._opened[name]
-
-    def current(self, name: str) -> DataFrame:
-        return newest_snapshot(self.history(name), self.cutoff)

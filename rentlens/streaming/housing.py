@@ -41,8 +41,8 @@ class LatestRents:
         held = quarters_in(rents.columns)
         quarters = held[0].through(held[-1])
         standing = quarter_array(rents, quarters, "max(if({0} > 0, struct(snapshot_ts, {0} as rent), null))")
-        listed = with_list_entries(clean_sheet(rents.dropna(subset="dwelling"), self.city), self.entries)
-        series = listed.groupBy(*SERIES).agg(standing.alias("standing"))
+        cleaned = clean_sheet(rents.dropna(subset="dwelling"), self.city)
+        series = with_list_entries(cleaned.groupBy(*SERIES).agg(standing.alias("standing")), self.entries)
 
         position = F.array_max(F.transform("standing", lambda figure, at: F.when(figure.isNotNull(), at)))
         latest, year_ago = F.get("standing", F.col("position")), F.get("standing", F.col("position") - 4)
@@ -78,7 +78,7 @@ class HeadlineFact:
     def start(self, sheets: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
         """Consume the streams 'sub_rents', 'sub_all_bonds' and 'sub_new_bonds'."""
         figures = union_all(_headline_figures(sheets[table], measure) for table, measure in SHEET_MEASURES.items())
-        listed = with_match_key(with_list_entries(clean_sheet(figures, self.city), self.entries))
+        releases = with_match_key(clean_sheet(figures, self.city)).groupBy("snapshot_ts", "quarter", *MATCH_KEY)
 
         def figure(condition: str) -> Column:
             return F.expr(greatest_valid("median_rent", f"if({condition}, median_rent, null)"))
@@ -97,8 +97,7 @@ class HeadlineFact:
         ]
         bonds = [F.expr(greatest_valid(measure, measure)).alias(measure) for measure in ("total_bonds", "new_bonds")]
         rows = (
-            listed.groupBy("snapshot_ts", "quarter", *MATCH_KEY)
-            .agg(F.array(*rent_series).alias("rent_series"), *bonds)
+            with_list_entries(releases.agg(F.array(*rent_series).alias("rent_series"), *bonds), self.entries)
             .select("*", F.inline("rent_series"))
             .where("has_rent_row")
             .select("snapshot_ts", *SERIES, "quarter", *SHEET_MEASURES.values())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rentlens.operators.joins import splittable_join
 from rentlens.operators.snapshots import with_download_name
 from rentlens.sources.batches import BatchTable, KeyedTable
 from rentlens.sources.sheets import BOND_LAYOUT, SheetLayout, long_figures
@@ -37,5 +38,5 @@ class WorkbookIngest:
         sound = F.col("problem").isNull()
         self.quarantine.write(batch, verdicts.where(~sound).select("file_name", "problem"))
         figures = long_figures(books.cells, self.layout).dropna(subset=["suburb", "dwelling"])
-        dated = figures.join(verdicts.where(sound), "file_name")
+        dated = splittable_join(figures, verdicts.where(sound), ["file_name"])
         self.table.upsert(dated.select("prefix", *_FIGURE, "figure", "snapshot_ts"), batch)

@@ -75,6 +75,12 @@ def test_hand_computed_cases(spark, function):
     assert dict(zip(cases, evaluate(spark, function, list(cases)))) == cases
 
 
+def test_title_case_is_the_same_with_icu_case_mappings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.icu.caseMappings.enabled", "true")
+    test_hand_computed_cases(session, text.title_case)
+
+
 def test_postcode_is_the_first_digit_run(spark):
     kept = ["A (4000)", "A (4179)", "A", None, "A (" + "0" * 30 + "4100)"]
     dropped = ["A (3999)", "A (4180)", "7 Hills (4170)", "A (" + "9" * 30 + ")"]

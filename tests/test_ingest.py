@@ -182,7 +182,7 @@ def test_refresh_loads_only_what_changed(spark, landing, tmp_path):
     deliver(landing / "suburbs", 2, "suburbs_a_20260601_060000.json", page({**ELDA, "geo_point_2d": {"lon": 1, "lat": 2}}))
     built, report = warehouse.refresh(spark, str(landing), root)
     ledger = RawStore(spark, f"{root}/store").ledger()
-    assert_same_rows(ledger.groupBy("batch", "status").count(), [(0, "LOADED", 5), (1, "LOADED", 1), (1, "SKIPPED", 4)])
+    assert_same_rows(ledger.groupBy("load_batch", "status").count(), [(0, "LOADED", 5), (1, "LOADED", 1), (1, "SKIPPED", 4)])
     assert_same_rows(built.mart("dim_suburbs"), [("Elda", 1.0, 2.0)])
     assert (built.mart("fct_housing").count(), report.count()) == (21, 17)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentlens.errors import SchemaError, StepsFailedError
 from rentlens.operators import checks
-from rentlens.plans import dashboard, demand, incremental, marts, nearby, quality, rents, staging, workforce
+from rentlens.plans import dashboard, demand, incremental, marts, nearby, quality, rents, workforce
 from rentlens.plans.panel import Panel
 from rentlens.plans.warehouse import Warehouse
 from rentlens.sources.batches import KeyedTable, RefreshableTable
@@ -166,13 +166,13 @@ def test_appending_ignores_revisions_until_a_full_refresh(spark, releases, tmp_p
     for _ in range(2):
         fact = incremental.append_releases(spark, releases, path)
         assert_same_rows(fact.groupBy("median_rent", "snapshot_ts").count(), expected)
-    table = RefreshableTable(spark, path)
+    table = incremental.StoredFact(spark, path)
     incremental.append_new_quarters(releases, table, release=JANUARY, full_refresh=True)
     assert_same_rows(table.read().groupBy("median_rent").count(), [(410, 20), (300, 20)])
 
 
 def test_a_new_quarter_column_is_appended_and_an_empty_table_is_filled(spark, raw, tmp_path):
-    table = RefreshableTable(spark, str(tmp_path / "fact"))
+    table = incremental.StoredFact(spark, str(tmp_path / "fact"))
     incremental.append_new_quarters(altered(raw, "sub_rents", lambda rows: rows.limit(0)), table)
     incremental.append_new_quarters(raw, table)
     assert table.read().count() == 84
@@ -186,7 +186,7 @@ def test_a_run_stopped_in_mid_write_restarts_to_the_same_rows(spark, releases, t
     october = altered(releases, "sub_rents", lambda rows: rows.where("month(snapshot_ts) = 10"))
     replay(spark, october, str(tmp_path / "stopped"))
     # Made up for the test: the remains of a write that never finished.
-    unfinished = tmp_path / "stopped/additions/batch=1"
+    unfinished = tmp_path / "stopped/additions/load_batch=1/quarter=2025-Q4"
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"PAR1 cut off")
     assert RefreshableTable(spark, str(tmp_path / "stopped")).read().count() == 19
@@ -202,7 +202,7 @@ def test_a_run_stopped_in_mid_write_restarts_to_the_same_rows(spark, releases, t
     ],
 )
 def test_changed_columns_fail_before_anything_is_written(spark, raw, tmp_path, change, message):
-    table = RefreshableTable(spark, str(tmp_path / "fact"))
+    table = incremental.StoredFact(spark, str(tmp_path / "fact"))
     table.replace(change(marts.housing_fact(raw).where("year < 2026")))
     with pytest.raises(SchemaError, match=message):
         incremental.append_new_quarters(raw, table)

@@ -1,6 +1,8 @@
 """Every query that SQL can state, against that SQL: on the sample tables, on awkward rows and on no rows."""
 
 import random
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -94,17 +96,33 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def checked_together(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Small queries spend their time on planning in one thread, so several are checked at once."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
+def comparisons(request, spark) -> dict[str, Future]:
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    return checked_together(compare, STATED)
+
+
+@pytest.fixture(scope="module")
+def sizes_without_input(spark, empty_dir) -> dict[str, Future]:
+    return checked_together(lambda name: len(QUERIES[name](spark, empty_dir).collect()), QUERIES)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_no_rows(spark, empty_dir, name):
+def test_no_rows(sizes_without_input, name):
     always = {"mart_test_report": 17, "build_warehouse": 10, "dashboard_refresh": 10}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == always.get(name, 0)
+    assert sizes_without_input[name].result() == always.get(name, 0)
