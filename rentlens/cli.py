@@ -30,11 +30,7 @@ def named_queries() -> dict[str, Callable]:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn landed workbooks and feed pages into five Parquet datasets."""
-    written = ingest.ingest_all(spark, args.landing, f"{args.project}/raw", args.strict)
-    for name, preview in written.previews().items():
-        print(name)
-        preview.show()
-    written.profile().show(200)
+    ingest.ingest_all(spark, args.landing, f"{args.project}/raw", args.strict).validate().show(200)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -58,23 +58,29 @@ def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def spread_values(nodes: DataFrame, edges: DataFrame, layer: Sequence[str]) -> DataFrame:
+def spread_values(rows: DataFrame, edges: DataFrame, layer: Sequence[str]) -> DataFrame:
     """Fill null values outward along the edges (node, other), separately within each `layer`.
 
-    `nodes` has node, the layer columns and value. At each step a node without a value takes the mean
-    of its neighbours valued before. The result adds `step`: 0 if given, null if never reached. Only
-    the last step's nodes can reach new ones, so each step joins just that frontier.
+    `rows` has node, the layer columns and value, and a node may have many rows. At each step a row without
+    a value takes the mean of the rows valued before at its node's neighbours. The result adds `step`: 0 if
+    given, null if never reached. Only the last step's rows can reach new ones, so each step joins just that
+    frontier, summed per node.
     """
-    spark, key = nodes.sparkSession, ["node", *layer]
-    given = nodes.where(F.col("value").isNotNull()).select(*key, "value", F.lit(0).alias("step"))
-    missing = nodes.where(F.col("value").isNull()).select(*key)
-    waiting = all_waiting = materialize(missing.join(edges, "node"), "waiting")
+    spark, key, value = rows.sparkSession, ["node", *layer], F.col("value")
+    tallies = F.sum(value).alias("total"), F.count(value).alias("weight"), F.count_if(value.isNull()).alias("gaps")
+    nodes = rows.groupBy(*key).agg(*tallies)
+    waiting = all_waiting = materialize(nodes.where("gaps > 0").select(*key, "gaps").join(edges, "node"), "waiting")
+    frontier = nodes.where("weight > 0").drop("gaps")
     folder = work_folder(spark, "spread")
-    frontier = given
     for step in count(1):
         offers = null_safe_join(waiting, frontier.withColumnRenamed("node", "other"), ["other", *layer])
-        frontier = replace_table(offers.groupBy(*key).agg(F.avg("value").alias("value")), f"{folder}/step={step}")
-        reached = spark.read.schema(given.schema).parquet(folder)
-        if frontier.isEmpty():
-            return given.unionByName(null_safe_join(missing, reached, key, "left"))
-        waiting = null_safe_join(all_waiting, reached, key, "left_anti")
+        means = offers.groupBy(*key, "gaps").agg((F.sum("total") / F.sum("weight")).alias("mean"))
+        filled = replace_table(means, f"{folder}/step={step}")
+        reached = spark.read.schema(filled.schema).parquet(folder)
+        if filled.isEmpty():
+            break
+        frontier = filled.selectExpr(*key, "mean * gaps as total", "gaps as weight")
+        waiting = null_safe_join(all_waiting, reached.select(*key), key, "left_anti")
+
+    outcome = {"value": F.coalesce(value, "mean"), "step": F.when(value.isNull(), F.col("step")).otherwise(0)}
+    return null_safe_join(rows, reached, key, "left").withColumns(outcome).drop("gaps", "mean")

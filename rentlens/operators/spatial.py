@@ -10,12 +10,13 @@ _CELL = ["x", "y", "z"]
 
 
 def pairs_within(points: DataFrame, radius_km: float, points_per_shard: int = 500) -> DataFrame:
-    """Every ordered pair (name, other, distance_km) of points (name, longitude, latitude) in reach.
+    """Every ordered pair (name, other, distance_km) in reach of (name, longitude, latitude) rows, (a, a) too.
 
     Space is cut into cubes twice the radius wide. A point lives in one and looks into the eight that
     its radius touches, so the work follows the number of near pairs. A crowded cube is split into
     shards, each visited separately, so that it does not fall to one task.
     """
+    points = points.toDF("name", "longitude", "latitude")
     reach = radius_km + 1e-6
     axes = cartesian_km(F.col("longitude"), F.col("latitude"))
 
@@ -41,5 +42,5 @@ def pairs_within(points: DataFrame, radius_km: float, points_per_shard: int = 50
     return (
         visitors.join(residents, [*_CELL, "shard"])
         .select("name", "other", distance.alias("distance_km"))
-        .where((F.col("name") != F.col("other")) & (F.col("distance_km") <= radius_km))
+        .where(F.col("distance_km") <= radius_km)
     )

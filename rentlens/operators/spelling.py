@@ -11,13 +11,16 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     share a key exactly when they are one edit apart, so the equi-join meets no unrelated pairs.
     """
     (name,), (other,) = left.columns, right.columns
-    pairs = _gap_keys(left, name).join(_gap_keys(right, other), "gap").select(name, other).distinct()
+    pairs = _gap_keys(left, right).join(_gap_keys(right, left), "gap").select(name, other).distinct()
     return pairs.where(F.levenshtein(F.lower(name), F.lower(other), 1) == 1)
 
 
-def _gap_keys(names: DataFrame, name: str) -> DataFrame:
+def _gap_keys(names: DataFrame, partners: DataFrame) -> DataFrame:
+    """The keys of the names short enough to have a partner, which spares footnotes that stand as labels."""
+    (name,), (partner,) = names.columns, partners.columns
     return (
         names.withColumn("folded", F.lower(name))
+        .where(F.length("folded") <= partners.select(F.max(F.length(F.lower(partner))) + 1).scalar())
         .withColumn("before", F.explode(F.sequence(F.lit(0), F.length("folded"))))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .where(F.col("before") + F.col("width") <= F.length("folded"))

@@ -83,17 +83,30 @@ def merge_release(raw: RawTables, table: KeyedTable, release: datetime, city: Ci
     changes = panel.long().select(*HOUSING_KEY, *MEASURES).withColumns(tracking)
     if table.exists():
         table.require_columns_of(changes)
-        stored = table.read().select(*HOUSING_KEY, F.struct(*MEASURES).alias("figures"), F.struct(*tracking).alias("was"))
         changes = (
-            null_safe_join(changes, stored, HOUSING_KEY, "left")
-            .where(~F.col("figures").eqNullSafe(F.struct(*MEASURES)))
-            .withColumn("first_seen_ts", F.coalesce("was.first_seen_ts", "first_seen_ts"))
-            .withColumn("revisions", F.coalesce(F.col("was.revisions") + 1, "revisions"))
-            .drop("figures", "was")
+            _beside_stored(panel, table)
+            .where(~F.col("stored.figures").eqNullSafe(F.struct(*MEASURES)))
+            .withColumns(tracking)
+            .withColumn("first_seen_ts", F.coalesce("stored.first_seen_ts", "first_seen_ts"))
+            .withColumn("revisions", F.coalesce(F.col("stored.revisions") + 1, "revisions"))
+            .select(*changes.columns)
         )
     table.upsert(changes, table.next_batch())
 
 
+def _beside_stored(panel: Panel, table: KeyedTable) -> DataFrame:
+    """The panel's rows, each with the `stored` row of its key or null.
+
+    The two meet as whole series, which shuffles far less than a join by quarter. A series has at most one
+    stored row per quarter and batch since the table was last compacted.
+    """
+    version = F.struct("load_batch", "quarter", F.struct(*MEASURES).alias("figures"), "first_seen_ts", "revisions")
+    newest_first = F.sort_array(F.collect_list(version), asc=False).alias("versions")
+    series = null_safe_join(panel.series, table.read_live().groupBy(*SERIES).agg(newest_first), SERIES, "left")
+    rows = Panel(series.withColumn("stored_quarters", F.col("versions.quarter")), panel.quarters).long()
+    return rows.withColumn("stored", F.expr("get(versions, int(array_position(stored_quarters, quarter)) - 1)"))
+
+
 def merge_releases(spark: SparkSession, raw: RawTables, path: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Merge into the table at `path` every rent release after its last change, and return it."""
     table = KeyedTable(spark, path, HOUSING_KEY)

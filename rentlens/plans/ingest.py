@@ -5,6 +5,7 @@ newest sound one is taken, so a broken download leaves the one before it in forc
 are named in a warning and listed under `<raw folder>/rejected/`; a `strict` run fails on them instead.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +23,8 @@ from rentlens.sources.sheets import BOND_LAYOUT, SheetLayout, wide_tables
 from rentlens.sources.storage import materialize, replace_table
 from rentlens.sources.xlsx import decode_workbooks
 
+log = logging.getLogger(__name__)
+
 # Columns that only trace a row to its download.
 ORIGIN_COLUMNS = ("FILE_NAME", "DATASET", "ROW_NO")
 
@@ -43,6 +46,12 @@ class Ingested:
         """The first rows of each dataset, for a look at what was written."""
         return {name: dataset.limit(rows) for name, dataset in self.datasets.items()}
 
+    def validate(self) -> DataFrame:
+        """Log each dataset's column types and preview, and return the profile."""
+        for name, preview in self.previews().items():
+            log.info("%s: %s\n%s", name, preview.schema.toDDL(), "\n".join(str(row[:]) for row in preview.collect()))
+        return self.profile()
+
 
 def write_dataset(rows: DataFrame, raw_dir: str, name: str) -> DataFrame:
     """Replace `<raw_dir>/<name>.parquet`, with upper-case column names, and read it back."""

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -126,7 +128,8 @@ class RawStore:
         """Load each `<name>.parquet` dataset of an ingest as one snapshot, and return the ledger.
 
         Spark reads a dataset of any size in parallel. One with the same rows as its table's latest load
-        is skipped, and a failure leaves all tables as they were.
+        is skipped. A failed one does not stop the others, is named in a RejectedInputError at the end, and
+        is tried again by the next run.
         """
         if not path_exists(self.spark, raw_dir):
             raise FileNotFoundError(f"No raw folder at {raw_dir}")
@@ -139,12 +142,20 @@ class RawStore:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
 
         def append(path: str) -> tuple:
-            rows, file_name = self.spark.read.parquet(path), path.rpartition("/")[2]
-            file_id, name, count, digest = _describe_dataset(rows, file_name, batch)
-            if latest.get(name) == digest:
-                return file_id, file_name, name, "SKIPPED", 0, now, digest, None
+            file_name = path.rpartition("/")[2]
+            file_id, name = _identify_dataset(self.spark, file_name, batch)
             lineage = {"_file_id": F.lit(file_id).cast("bigint"), "_landed_at": time_literal(now)}
-            self._write_batch(name, batch, (conform(rows, schemas[name]) if name in schemas else rows).withColumns(lineage))
+            try:
+                rows = self.spark.read.parquet(path)
+                count, digest = _measure_dataset(rows)
+                if latest.get(name) == digest:
+                    return file_id, file_name, name, "SKIPPED", 0, now, digest, None
+                matched = conform(rows, schemas[name]) if name in schemas else rows
+                self._table(name).write(batch, matched.withColumns(lineage))
+            except (PySparkException, Py4JJavaError) as error:
+                log.debug("Could not load %s", path, exc_info=True)
+                reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+                return file_id, file_name, name, "FAILED", 0, now, None, str(reason).partition("\n")[0]
             return file_id, file_name, name, "LOADED", count, now, digest, None
 
         outcomes = run_together(self.spark, {path: partial(append, path) for path in paths})
@@ -186,12 +197,16 @@ def _outcomes(files: DataFrame) -> DataFrame:
     )
 
 
-def _describe_dataset(rows: DataFrame, file_name: str, batch: int) -> tuple[int, str, int, str]:
-    """An id, the table name, the row count, and a digest that ignores row order and file layout."""
-    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+def _identify_dataset(spark: SparkSession, file_name: str, batch: int) -> tuple[int, str]:
+    """The file_id and table_name of a dataset in one run."""
     name = F.lit(file_name)
-    digest = F.sha2(F.concat_ws(":", F.count("*"), content), 256)
-    return tuple(rows.agg(F.xxhash64(name, F.lit(batch)), table_name(name), F.count("*"), digest).first())
+    return tuple(spark.sql("VALUES (0)").select(F.xxhash64(name, F.lit(batch)), table_name(name)).first())
+
+
+def _measure_dataset(rows: DataFrame) -> tuple[int, str]:
+    """The row count, and a digest that ignores row order and file layout."""
+    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    return tuple(rows.agg(F.count("*"), F.sha2(F.concat_ws(":", F.count("*"), content), 256)).first())
 
 
 def _schema_of(columns: list) -> StructType:

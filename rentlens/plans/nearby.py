@@ -1,4 +1,8 @@
-"""Comparing suburbs with those around them."""
+"""Comparing suburbs with those around them. `located` is the result of `locate_suburbs`.
+
+Many suburbs may share one point, such as a geocoder's default. Only `neighbours`, whose rows are the pairs,
+pairs them all. The other analyses pair distinct sites and reduce each site's suburbs first, exactly.
+"""
 
 from collections.abc import Sequence
 
@@ -19,27 +23,25 @@ NEIGHBOURHOOD_KM = 3.0
 
 
 def locate_suburbs(dimension: DataFrame) -> DataFrame:
-    """One valid point per suburb of the suburb dimension: the least longitude, then the least latitude."""
+    """One valid point per suburb, the least longitude and then latitude, and the `site` that names it."""
     valid = dimension.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90))
     points = valid.groupBy("suburb").agg(F.min(F.struct("longitude", "latitude")).alias("point"))
-    return materialize(points.select("suburb", "point.*"), "points")
-
-
-def neighbour_pairs(located: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
-    """Every (suburb, neighbour, distance_km) within the radius, in both directions."""
-    points = located.select(F.col("suburb").alias("name"), "longitude", "latitude")
-    return pairs_within(points, radius_km).toDF("suburb", "neighbour", "distance_km")
+    return materialize(points.select("suburb", "point.*", F.col("point").cast("string").alias("site")), "points")
 
 
-def with_nearness(pairs: DataFrame) -> DataFrame:
-    """Number each suburb's neighbours from the nearest outward."""
-    return pairs.withColumn("nearness", F.row_number().over(Window.partitionBy("suburb").orderBy(*_nearest_first())))
+def neighbours(located: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
+    """Every suburb's neighbours within the radius, numbered by `nearness`."""
+    pairs = pairs_within(located.select("suburb", "longitude", "latitude"), radius_km)
+    others = pairs.toDF("suburb", "neighbour", "distance_km").where(F.col("suburb") != F.col("neighbour"))
+    return others.withColumn("nearness", F.row_number().over(Window.partitionBy("suburb").orderBy(*_nearest_first())))
 
 
-def nearest_neighbours(pairs: DataFrame) -> DataFrame:
+def nearest_neighbours(located: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
     """Each suburb with its nearest neighbour, as (suburb, other_suburb)."""
-    nearest = first_per_group(pairs, ["suburb"], _nearest_first(), 1)
-    return nearest.select("suburb", F.col("neighbour").alias("other_suburb"))
+    # Two candidates serve all suburbs of a site, as at most one of them is the suburb itself.
+    candidates = _best_around(located.select("suburb", "site"), _site_pairs(located, radius_km), [], [], 2)
+    others = splittable_join(located, candidates, ["site"]).where(F.col("suburb") != F.col("neighbour"))
+    return others.groupBy("suburb").agg(F.min_by("neighbour", "choice").alias("other_suburb"))
 
 
 def compare_suburbs(panel: Panel, pairs: DataFrame | Sequence[tuple[str, str]]) -> DataFrame:
@@ -58,51 +60,67 @@ def compare_suburbs(panel: Panel, pairs: DataFrame | Sequence[tuple[str, str]])
     )
 
 
-def cheaper_neighbours(panel: Panel, pairs: DataFrame, choices: int = 3, quarter: str | None = None) -> DataFrame:
+def cheaper_neighbours(
+    panel: Panel, located: DataFrame, choices: int = 3, quarter: str | None = None, radius_km: float = NEIGHBOURHOOD_KM
+) -> DataFrame:
     """For each series, the neighbouring suburbs where that kind of dwelling rents for least, if for less."""
-    rents = panel.at(quarter).select(*SERIES, "median_rent").dropna(subset="median_rent")
-    others = rents.toDF("neighbour", *SEGMENT, "neighbour_rent")
-    offers = null_safe_join(rents.join(pairs, "suburb"), others, ["neighbour", *SEGMENT])
-    cheaper = offers.where(F.col("neighbour_rent") < F.col("median_rent"))
+    rents = panel.at(quarter).join(located, "suburb").select(*SERIES, "site", "median_rent")
+    rents = rents.dropna(subset="median_rent")
+    offers = rents.withColumnRenamed("median_rent", "neighbour_rent")
+    cheapest = _best_around(offers, _site_pairs(located, radius_km), SEGMENT, ["neighbour_rent"], choices)
     return (
-        first_per_group(cheaper, SERIES, ["neighbour_rent", *_nearest_first()], choices, "choice")
+        null_safe_join(rents, cheapest, ["site", *SEGMENT])
         .select(*SERIES, "choice", "median_rent", "neighbour", "neighbour_rent", "distance_km")
         .withColumn("weekly_saving", F.col("median_rent") - F.col("neighbour_rent"))
+        .where(F.col("weekly_saving") > 0)
     )
 
 
-def rent_zones(panel: Panel, located: DataFrame, tolerance_pct: int = 5, quarter: str | None = None) -> DataFrame:
+def rent_zones(
+    panel: Panel,
+    located: DataFrame,
+    tolerance_pct: int = 5,
+    quarter: str | None = None,
+    radius_km: float = NEIGHBOURHOOD_KM,
+) -> DataFrame:
     """Contiguous market areas: chains of neighbours whose overall rents are within the tolerance.
 
     A zone is named after its first suburb, and an unlinked suburb is a zone by itself.
     """
     rents = panel.overall().at(quarter).select("suburb", "median_rent").dropna(subset="median_rent")
-    taken = materialize(rents.join(located, "suburb"), "zone-members")
-    rents = taken.select("suburb", "median_rent")
-    rent, other = (F.col(name).cast("decimal(20,0)") for name in ("median_rent", "neighbour_rent"))
-    links = (
-        neighbour_pairs(taken)
-        .join(rents, "suburb")
-        .join(rents.toDF("neighbour", "neighbour_rent"), "neighbour")
-        .where(100 * F.abs(rent - other) <= tolerance_pct * F.least(rent, other))
-    )
-    components = connected_components(links.select(F.col("suburb").alias("node"), F.col("neighbour").alias("other")))
-    members = rents.join(components.withColumnRenamed("node", "suburb"), "suburb", "left")
-    members = members.withColumn("component", F.coalesce("component", "suburb"))
+    taken = materialize(rents.join(located, "suburb").withColumn("node", F.concat("site", "median_rent")), "members")
+    nodes = taken.select(F.struct("node", "median_rent").alias("name"), "longitude", "latitude").distinct()
+    rent, other = (F.col(f"{end}.median_rent").cast("decimal(20,0)") for end in ("name", "other"))
+    links = pairs_within(nodes, radius_km).where(100 * F.abs(rent - other) <= tolerance_pct * F.least(rent, other))
+    components = connected_components(links.selectExpr("name.node", "other.node as other"))
+    members = splittable_join(taken.select("suburb", "median_rent", "node"), components, ["node"])
     zones = members.groupBy("component").agg(
         F.min("suburb").alias("zone"), F.count("*").alias("zone_size"), F.avg("median_rent").alias("zone_rent")
     )
-    return splittable_join(members, zones, ["component"]).drop("component")
+    return splittable_join(members, zones, ["component"]).drop("node", "component")
 
 
-def fill_from_neighbours(panel: Panel, pairs: DataFrame, quarter: str | None = None) -> DataFrame:
+def fill_from_neighbours(
+    panel: Panel, located: DataFrame, quarter: str | None = None, radius_km: float = NEIGHBOURHOOD_KM
+) -> DataFrame:
     """Estimate suppressed rents by spreading known ones outward, suburb by suburb, within each segment."""
-    nodes = panel.at(quarter).select(
-        F.col("suburb").alias("node"), *SEGMENT, F.col("median_rent").cast("double").alias("value")
-    )
-    edges = pairs.select(F.col("suburb").alias("node"), F.col("neighbour").alias("other"))
-    spread = spread_values(materialize(nodes, "rents"), edges, SEGMENT)
-    return spread.withColumnsRenamed({"node": "suburb", "value": "estimated_rent", "step": "fill_round"})
+    placed = panel.at(quarter).join(located, "suburb", "left")
+    rents = materialize(placed.selectExpr(*SERIES, "site as node", "double(median_rent) as value"), "rents")
+    spread = spread_values(rents, _site_pairs(located, radius_km).selectExpr("site node", "near_site other"), SEGMENT)
+    return spread.selectExpr(*SERIES, "value as estimated_rent", "step as fill_round")
+
+
+def _site_pairs(located: DataFrame, radius_km: float) -> DataFrame:
+    """Every (site, near_site, distance_km) within the radius, each site being near itself."""
+    sites = located.select("site", "longitude", "latitude").distinct()
+    return pairs_within(sites, radius_km).toDF("site", "near_site", "distance_km")
+
+
+def _best_around(offers: DataFrame, site_pairs: DataFrame, kind: list[str], order: list[str], count: int) -> DataFrame:
+    """Per site and kind, the first `count` offers in reach as `neighbour` and `choice`, ties to the nearest."""
+    per_site = first_per_group(offers, ["site", *kind], [*order, "suburb"], count).drop("place")
+    around = site_pairs.join(per_site.withColumnsRenamed({"site": "near_site", "suburb": "neighbour"}), "near_site")
+    return first_per_group(around, ["site", *kind], [*order, *_nearest_first()], count, "choice")
 
 
 def _nearest_first() -> list[Column]:

@@ -100,31 +100,31 @@ def demand_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suburb_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suburbs within 3 km of each suburb with rent data, nearest first."""
-    return nearby.with_nearness(_neighbours(RawTables.in_folder(spark, data_dir)))
+    return nearby.neighbours(_located(RawTables.in_folder(spark, data_dir)))
 
 
 def suburb_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each suburb's rents beside those of its nearest neighbour."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.compare_suburbs(Panel.from_raw(raw, bonds=()), nearby.nearest_neighbours(_neighbours(raw)))
+    return nearby.compare_suburbs(Panel.from_raw(raw, bonds=()), nearby.nearest_neighbours(_located(raw)))
 
 
 def cheaper_nearby_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three nearby suburbs where the same kind of dwelling rents for less."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.cheaper_neighbours(Panel.from_raw(raw, bonds=()), _neighbours(raw))
+    return nearby.cheaper_neighbours(Panel.from_raw(raw, bonds=()), _located(raw))
 
 
 def rent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjoining suburbs with similar rents, grouped into zones."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.rent_zones(Panel.from_raw(raw, bonds=()), nearby.locate_suburbs(marts.suburb_dimension(raw)))
+    return nearby.rent_zones(Panel.from_raw(raw, bonds=()), _located(raw))
 
 
 def rent_neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppressed current rents, estimated from the suburbs around."""
     raw = RawTables.in_folder(spark, data_dir)
-    return nearby.fill_from_neighbours(Panel.from_raw(raw, bonds=()), _neighbours(raw))
+    return nearby.fill_from_neighbours(Panel.from_raw(raw, bonds=()), _located(raw))
 
 
 def rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,5 +150,5 @@ def _panel(spark: SparkSession, data_dir: str, *bonds: str) -> Panel:
     return Panel.from_raw(RawTables.in_folder(spark, data_dir), bonds=bonds)
 
 
-def _neighbours(raw: RawTables) -> DataFrame:
-    return nearby.neighbour_pairs(nearby.locate_suburbs(marts.suburb_dimension(raw)))
+def _located(raw: RawTables) -> DataFrame:
+    return nearby.locate_suburbs(marts.suburb_dimension(raw))

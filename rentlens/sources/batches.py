@@ -100,8 +100,9 @@ class RefreshableTable:
 class KeyedTable(RefreshableTable):
     """A table with one row per key, where a batch holds only the rows that changed.
 
-    The row with the greatest `precedence` columns stands, by default the one written last. An upsert
-    so costs what its batch costs, and every `compact_every` batches are folded into a new version.
+    The row with the greatest `precedence` columns stands, by default the one written last; rows that tie
+    in them must be equal. An upsert so costs what its batch costs, and every `compact_every` batches are
+    folded into a new version.
     """
 
     def __init__(
@@ -120,9 +121,9 @@ class KeyedTable(RefreshableTable):
     def read(self) -> DataFrame:
         rows = self.read_live()
         columns = [name for name in rows.columns if name != "load_batch"]
-        values = [name for name in columns if name not in self.keys]
-        standing = F.max_by(F.struct(*values), F.struct(*self.precedence)).alias("standing")
-        return rows.groupBy(*self.keys).agg(standing).select(*self.keys, "standing.*").select(*columns)
+        order = F.struct(*self.precedence) if len(self.precedence) > 1 else F.col(*self.precedence)
+        standing = (F.max_by(name, order).alias(name) for name in columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*standing).select(*columns)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the changed rows; repeating a batch is harmless. Fits `foreachBatch` as it is."""

@@ -163,6 +163,18 @@ def test_a_missing_inbox_fails_and_an_empty_one_warns(spark, tmp_path, caplog):
     assert "No new Parquet files" in caplog.text
 
 
+def test_a_failed_dataset_does_not_stop_the_others(spark, tmp_path):
+    store, raw = RawStore(spark, str(tmp_path / "store")), tmp_path / "raw"
+    raw.mkdir()
+    (raw / "a.parquet").write_bytes(parquet_bytes(N=[1]))
+    store.load_datasets(str(raw))
+    for name, content in {"a": parquet_bytes(n=["2", "n.a."]), "b": b"PAR1 cut off", "c": parquet_bytes(N=[3])}.items():
+        (raw / f"{name}.parquet").write_bytes(content)
+    with pytest.raises(RejectedInputError, match="a.parquet.*b.parquet"):
+        store.load_datasets(str(raw))
+    assert {name: [row.N for row in rows.collect()] for name, rows in store.tables().items()} == {"A": [1], "C": [3]}
+
+
 def test_schema_drift(spark, inbox):
     assert_same_rows(
         monitoring.schema_drift(scan_landing(spark, str(inbox))).drop("table_name").where("file_id < 7"),
@@ -187,7 +199,9 @@ def test_refresh_loads_only_what_changed(spark, landing, tmp_path):
     assert (built.mart("fct_housing").count(), report.count()) == (21, 17)
 
 
-def test_command_line(spark, landing, tmp_path, data_dir, capsys):
+def test_command_line(spark, landing, tmp_path, data_dir, capsys, caplog):
+    caplog.set_level("INFO", "rentlens")
+
     def run(*argv) -> int:
         return cli.run(spark, cli.build_parser().parse_args(list(map(str, argv))))
 
@@ -195,7 +209,7 @@ def test_command_line(spark, landing, tmp_path, data_dir, capsys):
     city.write_text('{"expected_suburbs": 1}')
     assert run("build", project) == 1
     assert [run("ingest", landing, project), run("load", project), run("build", project)] == [0, 0, 0]
-    assert "Elda (4010)" in capsys.readouterr().out
+    assert "Elda (4010)" in caplog.text
     assert run("test", project, "--city", city) == 0
     assert capsys.readouterr().out.count("|pass") == 17
     assert run("query", data_dir, "stg_suburbs", "--output", tmp_path / "result") == 0

@@ -28,7 +28,7 @@ def test_radius_search_at_the_pole_the_date_line_and_in_a_crowd(spark):
         ends = [(math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)) for lon, lat in angles]
         return 2 * 6371 * math.asin(math.dist(*ends) / 2)
 
-    expected = [(a[0], b[0], distance(a, b)) for a, b in itertools.permutations(points, 2) if distance(a, b) <= 3]
+    expected = [(a[0], b[0], distance(a, b)) for a in points for b in points if distance(a, b) <= 3]
     frame = spark.createDataFrame(points, "name string, longitude double, latitude double")
     assert_same_rows(pairs_within(frame, 3.0, points_per_shard=4), expected)
 

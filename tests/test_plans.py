@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.plans import marts, staging
+from rentlens.functions.periods import Quarter
+from rentlens.plans import marts, nearby, staging
+from rentlens.plans.panel import Panel
 from rentlens.queries import housing, occupations
 from rentlens.sources import sheets
 from rentlens.sources.landing import scan_landing
 from rentlens.sources.tables import RawTables
+from tests.compare import assert_same_rows
 from tests.samples import deliver
 
 # Nothing is small enough to broadcast, and a partition of a few kilobytes counts as skewed.
@@ -100,3 +103,24 @@ def test_one_huge_sheet_is_split(spark, capsys, as_if_huge):
     )
     stored = cells.checkpoint()
     assert "skew=true" in executed_plan_of(sheets.wide_tables(stored), capsys)
+
+
+def test_suburbs_on_one_point_are_not_paired_with_each_other(spark):
+    """Pairing these would give ten billion rows."""
+    crowd = spark.range(100_000).selectExpr(
+        "format_string('%06d', id) as suburb",
+        "'All Dwellings' as dwelling_type",
+        "bigint(null) as bedrooms",
+        "array(if(id % 2 = 0, 400 + id % 4, null)) as median_rent_series",
+        "153.0D as longitude",
+        "-27.0D as latitude",
+    )
+    panel, located = Panel(crowd.drop("longitude", "latitude"), (Quarter(2026, 1),)), nearby.locate_suburbs(crowd)
+    nearest = nearby.nearest_neighbours(located).groupBy("other_suburb")
+    assert_same_rows(nearest.count(), [("000000", 99_999), ("000001", 1)])
+    cheaper = nearby.cheaper_neighbours(panel, located).groupBy("choice", "neighbour")
+    assert_same_rows(cheaper.count(), [(1, "000000", 25_000), (2, "000004", 25_000), (3, "000008", 25_000)])
+    zones = nearby.rent_zones(panel, located).groupBy("zone", "zone_size", "zone_rent")
+    assert_same_rows(zones.count(), [("000000", 50_000, 401.0, 50_000)])
+    filled = nearby.fill_from_neighbours(panel, located).where("fill_round > 0").groupBy("estimated_rent", "fill_round")
+    assert_same_rows(filled.count(), [(401.0, 1, 50_000)])
