@@ -40,7 +40,8 @@ def with_share_and_rank(totals: DataFrame, keys: Sequence[str], measure: str, ra
     """Add each category's `share` of its group and its rank there, to totals of one row per category."""
     ordered = Window.partitionBy(*keys).orderBy(F.desc(measure))
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return totals.withColumns({"share": F.try_divide(measure, F.sum(measure).over(group)), rank: F.rank().over(ordered)})
+    share = F.try_divide(measure, F.sum(measure).over(group))
+    return totals.withColumns({"share": share, rank: F.rank().over(ordered)})
 
 
 def bounded_values(rows: DataFrame, column: str, limit: int) -> list:

@@ -18,19 +18,20 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def newest_snapshot(rows: DataFrame, cutoff: datetime | None = None) -> DataFrame:
-    """The rows with the greatest snapshot_ts, at or before `cutoff` if one is given.
+def newest_time(rows: DataFrame) -> datetime | None:
+    """The greatest snapshot_ts; None for an empty table."""
+    return rows.agg(F.max("snapshot_ts")).first()[0]
 
-    The time is looked up at once, so that every later use is a plain filter. Spark cannot skip Parquet row
-    groups by a timestamp without a zone, so older snapshots stay unread only if the table is partitioned
-    by snapshot_ts or, like the loader's tables, by load_batch.
+
+def snapshot_at(rows: DataFrame, moment: datetime | None) -> DataFrame:
+    """The rows of one snapshot, or none for no time.
+
+    Spark cannot skip Parquet row groups by a timestamp without a zone. Other snapshots stay unread only if
+    the table is partitioned by snapshot_ts or, like the loader's tables, by load_batch.
     """
-    moment = F.col("snapshot_ts")
-    eligible = rows if cutoff is None else rows.where(moment <= time_literal(cutoff))
-    newest = eligible.agg(F.max(moment)).first()[0]
-    if newest is None:
+    if moment is None:
         return rows.limit(0)
-    snapshot = rows.where(moment == time_literal(newest))
+    snapshot = rows.where(F.col("snapshot_ts") == time_literal(moment))
     if "load_batch" in rows.columns:
         first, last = snapshot.agg(F.min("load_batch"), F.max("load_batch")).first()
         return snapshot.where(F.col("load_batch").between(first, last))
@@ -39,8 +40,8 @@ def newest_snapshot(rows: DataFrame, cutoff: datetime | None = None) -> DataFram
 
 def previous_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of the snapshot before the newest; none if there is only one."""
-    newest = rows.agg(F.max("snapshot_ts")).first()[0]
-    return newest_snapshot(rows, newest - datetime.resolution) if newest else rows
+    earlier = rows.where(F.col("snapshot_ts") < rows.select(F.max("snapshot_ts")).scalar())
+    return snapshot_at(rows, newest_time(earlier))
 
 
 def release_times(rows: DataFrame) -> list[datetime]:

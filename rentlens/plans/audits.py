@@ -116,8 +116,9 @@ def subtotal_mismatches(raw: RawTables, city: City = DEFAULT_CITY) -> DataFrame:
         .groupBy("measure", "suburb")
         .agg(F.expr(f"array({sums('All')}) as subtotal_series"), F.expr(f"array({sums('Detailed')}) as detail_series"))
     )
+    listed = staging.with_list_entries(suburbs, staging.list_entries(raw))
     return (
-        unpivot_quarters(staging.with_list_entries(suburbs, staging.list_entries(raw)), quarters, ["subtotal", "detail"])
+        unpivot_quarters(listed, quarters, ["subtotal", "detail"])
         .select("measure", "suburb", "quarter", "subtotal", F.coalesce("detail", F.lit(0)).alias("detail_sum"))
         .withColumn("difference", F.col("subtotal") - F.col("detail_sum"))
         .where(F.col("difference") != 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.periods import Quarter
 from rentlens.operators.joins import null_safe_join
-from rentlens.operators.snapshots import release_times, time_literal
+from rentlens.operators.snapshots import time_literal
 from rentlens.plans.marts import MEASURES, housing_fact
 from rentlens.plans.panel import Panel
 from rentlens.plans.staging import SERIES, sheet_quarters
@@ -67,7 +67,7 @@ def append_releases(spark: SparkSession, raw: RawTables, path: str, city: City =
     """Bring the append-only fact at `path` through every rent release, oldest first, and return it."""
     table = StoredFact(spark, path)
     # Without any release, one run on nothing still creates the empty table.
-    for release in release_times(raw.history("sub_rents")) or [datetime.min]:
+    for release in raw.releases("sub_rents") or [datetime.min]:
         append_new_quarters(raw, table, city, release)
     return table.read()
 
@@ -111,7 +111,7 @@ def merge_releases(spark: SparkSession, raw: RawTables, path: str, city: City =
     """Merge into the table at `path` every rent release after its last change, and return it."""
     table = KeyedTable(spark, path, HOUSING_KEY)
     merged = table.read_live().agg(F.max("last_changed_ts")).first()[0] if table.exists() else None
-    for release in release_times(raw.history("sub_rents")) or [datetime.min]:
+    for release in raw.releases("sub_rents") or [datetime.min]:
         if merged is None or release > merged:
             merge_release(raw, table, release, city)
     return table.read()

@@ -101,7 +101,8 @@ def snapshot_coverage(raw: RawTables, precision: int = 14) -> DataFrame:
         "series": F.when(has_place & F.col("part").isNotNull(), F.xxhash64("place", "part")),
     }
     sketches = keys.groupBy("table_name", "snapshot_ts").agg(
-        F.count("*").alias("row_count"), *(F.hll_sketch_agg(key, precision).alias(name) for name, key in counted.items())
+        F.count("*").alias("row_count"),
+        *(F.hll_sketch_agg(key, precision).alias(name) for name, key in counted.items()),
     )
     to_date = Window.partitionBy("table_name").orderBy("snapshot_ts")
     return sketches.select(

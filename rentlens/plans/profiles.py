@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rentlens.operators.ranking import bounded_values, first_per_group
@@ -26,6 +26,9 @@ MAX_CELLS = 4096
 # A task compares at most about this many areas with as many others.
 BLOCK_SIZE = 2000
 
+_MATCH = "sa2_area string, similar_area string, similarity double"
+_SIMILAR = ("sa2_area", "place", "similar_area", "similarity")
+
 
 def area_profiles(staged: DataFrame, code: str, year: int = CURRENT_YEAR) -> tuple[DataFrame, list[str]]:
     """Per sa2_area a `profile`: each code's share of its workers. Also the codes, in that order."""
@@ -54,7 +57,7 @@ def similar_areas(staged: DataFrame, count: int = 5, probes: int = 12, year: int
     members = materialize(first_per_group(areas, ["unit"], ["sa2_area"], count + 1).drop("place"), "members")
     total = members.count()
     if total < 2:
-        return staged.sparkSession.createDataFrame([], "sa2_area string, place int, similar_area string, similarity double")
+        return staged.sparkSession.createDataFrame([], f"{_MATCH}, place int").select(*_SIMILAR)
 
     members = members.withColumn("features", array_to_vector(F.col("unit")))
     cells = min(MAX_CELLS, max(2, math.isqrt(total)))
@@ -64,16 +67,16 @@ def similar_areas(staged: DataFrame, count: int = 5, probes: int = 12, year: int
 
     visits = materialize(_nearest_cells(areas, model.clusterCenters(), sizes, probes, count + 1), "visits")
     # Busy cells are cut into blocks on both sides; this has a row per cell, so at most MAX_CELLS.
-    blocks = F.broadcast(_blocks_per_cell(visits, "visit_blocks").join(_blocks_per_cell(filed, "member_blocks"), "cell"))
+    blocks = F.broadcast(_blocks_per_cell(visits, "visit").join(_blocks_per_cell(filed, "member"), "cell"))
     left = _in_blocks(visits.join(blocks, "cell"), own="visit", other="member")
     right = _in_blocks(filed.join(blocks, "cell"), own="member", other="visit")
 
     def best_in_block(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         return _best_matches(visitors, residents, count + 1)
 
-    matches = left.cogroup(right).applyInPandas(best_in_block, "sa2_area string, similar_area string, similarity double")
+    matches = left.cogroup(right).applyInPandas(best_in_block, _MATCH)
     best = first_per_group(matches, ["sa2_area"], [F.desc("similarity"), "similar_area"], count)
-    return best.select("sa2_area", "place", "similar_area", "similarity")
+    return best.select(*_SIMILAR)
 
 
 def _nearest_cells(areas: DataFrame, centres: list, sizes: dict[int, int], probes: int, needed: int) -> DataFrame:
@@ -94,11 +97,11 @@ def _nearest_cells(areas: DataFrame, centres: list, sizes: dict[int, int], probe
     return areas.mapInPandas(visit, "sa2_area string, unit array<double>, cell int")
 
 
-def _blocks_per_cell(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias(name))
+def _blocks_per_cell(rows: DataFrame, side: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias(f"{side}_blocks"))
 
 
-def _in_blocks(rows: DataFrame, own: str, other: str):
+def _in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
     """Group rows so that each of a cell's blocks on this side meets each block of the other side."""
     return (
         rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("sa2_area"), f"{own}_blocks"))
@@ -139,7 +142,7 @@ def neighbourhood_types(
     profiles, codes = area_profiles(staged, GROUP_CODE, year)
     total = profiles.count()
     # Seeded k-means repeats itself only if the rows lie in the same partitions and order.
-    ordered = profiles.repartition(1 + total // 500_000, "sa2_area").sortWithinPartitions("sa2_area")
+    ordered = profiles.repartition(8 + total // 500_000, "sa2_area").sortWithinPartitions("sa2_area")
     points = ordered.withColumn("features", array_to_vector(F.col("profile"))).persist()
     try:
         assigned = points.withColumn("cluster", F.lit(0))

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators.columns import require_columns
-from rentlens.operators.snapshots import newest_snapshot
+from rentlens.operators.snapshots import newest_time, release_times, snapshot_at
+from rentlens.sources.feeds import OCCUPATION_FIELDS
+from rentlens.sources.sheets import BOND_LAYOUT
 
 # The three bond sheets, and the measure that each holds.
 SHEET_MEASURES = {"sub_rents": "median_rent", "sub_all_bonds": "total_bonds", "sub_new_bonds": "new_bonds"}
 
-# What the models need of each table, besides snapshot_ts and the period columns found by name.
+# What the models need of each table besides snapshot_ts. Further quarters and years are found by name.
 REQUIRED_COLUMNS = {
-    **dict.fromkeys(SHEET_MEASURES, ("suburb", "dwelling")),
+    **dict.fromkeys(SHEET_MEASURES, ("suburb", "dwelling", *(quarter.column for quarter in BOND_LAYOUT.quarters))),
     "raw_suburbs": ("suburb_name", "longitude", "latitude"),
-    "raw_occupations": ("sa4_name", "sa2_name", "code_1", "name_1", "code_2", "name_2"),
+    "raw_occupations": tuple(name for name in OCCUPATION_FIELDS if name != "sa3_name"),
 }
 
 
@@ -29,35 +32,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class RawTables:
     """Binds raw table names to DataFrames, for example `RawTables(spark.table)`.
 
-    Every load appends a full snapshot, so models read `current`: the newest snapshot, or with
-    `as_of` the newest at that time. It is fixed at first use, so all models of a run see the same data.
+    Every load appends a full snapshot, so models read only the `current` one: the newest, unless
+    `choose_time` picks another. It is fixed at first use, so all models of a run see the same data.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], cutoff: datetime | None = None):
-        self._open_table = open_table
-        self._cutoff = cutoff
-        self._opened: dict[str, DataFrame] = {}
-        self._current: dict[str, DataFrame] = {}
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], choose_time: Callable[[str], datetime | None] | None = None
+    ):
+        def checked(name: str) -> DataFrame:
+            table = open_table(name)
+            require_columns(table, (*REQUIRED_COLUMNS[name], "snapshot_ts"), name)
+            return table
+
+        def snapshot(name: str) -> DataFrame:
+            table = self._table(name)
+            return snapshot_at(table, choose_time(name) if choose_time else newest_time(table))
+
+        self._table = cache(checked)
+        self._snapshot = cache(snapshot)
+        self._releases = cache(lambda name: release_times(self._table(name)))
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> RawTables:
         return cls(lambda name: read_table(spark, data_dir, name))
 
     def as_of(self, cutoff: datetime) -> RawTables:
-        return RawTables(self._table, cutoff)
+        """The tables as they stood at a time; one without a snapshot by then is empty."""
+        return RawTables(self._table, lambda name: max((t for t in self.releases(name) if t <= cutoff), default=None))
 
     def history(self, name: str) -> DataFrame:
         """All snapshots of a table; SchemaError if it lacks a required column."""
         return self._table(name).drop("load_batch")
 
     def current(self, name: str) -> DataFrame:
-        if name not in self._current:
-            self._current[name] = newest_snapshot(self._table(name), self._cutoff)
-        return self._current[name]
+        return self._snapshot(name)
 
-    def _table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            table = self._open_table(name)
-            require_columns(table, (*REQUIRED_COLUMNS[name], "snapshot_ts"), name)
-            self._opened[name] = table
-        return self._opened[name]
+    def releases(self, name: str) -> list[datetime]:
+        """The times of a table's snapshots, oldest first."""
+        return self._releases(name)

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.sources.storage import materialize
+from rentlens.sources.storage import replace_table, work_folder
 
 # Ship the decoder with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,8 +37,11 @@ class Workbooks:
     files: DataFrame
 
 
-def decode_workbooks(files: DataFrame, sheets: Collection[str]) -> Workbooks:
-    """Decode the named sheets of each (file_name, file_bytes) row once. A damaged file gives no cells."""
+def decode_workbooks(files: DataFrame, sheets: Collection[str], folder: str | None = None) -> Workbooks:
+    """Decode the named sheets of each (file_name, file_bytes) row. A damaged file gives no cells.
+
+    Decoding is costly, so it is done once, into `folder` or a new work folder.
+    """
     wanted = tuple(sheets)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +49,8 @@ def decode_workbooks(files: DataFrame, sheets: Collection[str]) -> Workbooks:
             for name, content in zip(batch["file_name"], batch["file_bytes"]):
                 yield from _decode_file(name.as_py(), content.as_py(), wanted)
 
-    decoded = materialize(files.select("file_name", "file_bytes").mapInArrow(decode, _DECODED), "cells")
+    rows = files.select("file_name", "file_bytes").mapInArrow(decode, _DECODED)
+    decoded = replace_table(rows, folder or work_folder(files.sparkSession, "cells"))
     return Workbooks(
         cells=decoded.where(F.col("sheet_name").isNotNull()).drop("problem"),
         files=decoded.where(F.col("sheet_name").isNull()).select("file_name", "problem"),

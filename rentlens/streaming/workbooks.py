@@ -32,7 +32,7 @@ class WorkbookIngest:
         return start_stream(files, self._write_batch, self.folder, every)
 
     def _write_batch(self, files: DataFrame, batch: int) -> None:
-        books = decode_workbooks(files, self.layout.datasets)
+        books = decode_workbooks(files, self.layout.datasets, f"{self.folder}/decoded")
         problem = F.coalesce("problem", F.when(F.col("snapshot_ts").isNull(), "name does not parse"))
         verdicts = with_download_name(books.files).withColumn("problem", problem)
         sound = F.col("problem").isNull()

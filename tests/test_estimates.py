@@ -63,8 +63,9 @@ def test_snapshot_coverage_is_within_five_percent(spark, folder):
         for row in assurance.approx_snapshot_coverage(spark, folder).collect():
             place, part = ("sa2_name", "code_2") if row.table_name == "raw_occupations" else ("suburb", "dwelling")
             counts = f"SELECT count(*), count(DISTINCT {place}), count(DISTINCT {place} || '|' || {part})"
+            counts += f" FROM {row.table_name}"
             now, to_date = (
-                connection.sql(f"{counts} FROM {row.table_name} WHERE snapshot_ts {test} '{row.snapshot_ts}'").fetchall()[0]
+                connection.sql(f"{counts} WHERE snapshot_ts {test} '{row.snapshot_ts}'").fetchall()[0]
                 for test in ("=", "<=")
             )
             assert row.row_count == now[0]
@@ -158,6 +159,7 @@ def test_suppressed_rents_beat_the_segment_mean_without_seeing_the_test(spark, d
     unseen = "(length(suburb) + 2021 + at div 4 + at % 4 + 1 + coalesce(bedrooms, 0)) % 5 = 0"
     unseen += " or dwelling_type = 'All Dwellings'"
     shifted = F.expr(f"transform(median_rent_series, (rent, at) -> if({unseen}, rent + 100, rent))")
-    again = estimation.estimate_suppressed(Panel(panel.series.withColumn("median_rent_series", shifted), panel.quarters))
+    changed = Panel(panel.series.withColumn("median_rent_series", shifted), panel.quarters)
+    again = estimation.estimate_suppressed(changed)
     columns = [*SERIES, "quarter", "estimated_rent"]
     assert_same_rows(again.where("role != 'train'").select(*columns), rows_of(estimates.select(*columns)))

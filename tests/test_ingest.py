@@ -62,7 +62,8 @@ def test_awkward_file_names_survive_landing(spark, tmp_path):
         deliver(tmp_path, number, name, "x" * number)
     (tmp_path / "plain +1%.json").write_text("abc")
     files = scan_landing(spark, str(tmp_path))
-    assert_same_rows(files.select("file_name", "file_bytes"), list(zip([*names, "plain +1%.json"], [b"", b"x", b"xx", b"abc"])))
+    expected = [*zip(names, [b"", b"x", b"xx"]), ("plain +1%.json", b"abc")]
+    assert_same_rows(files.select("file_name", "file_bytes"), expected)
     assert files.where("file_id = 1").first().landed_at == datetime(2026, 5, 1)
 
 
@@ -137,7 +138,8 @@ def test_each_file_loads_once_and_failures_are_named_at_the_end(spark, inbox, tm
         store.load_folder(str(inbox))
     assert_same_rows(store.load_folder(str(inbox)).select("file_id", "status", "rows_loaded"), OUTCOMES)
     tables = store.tables()
-    assert {name: rows.columns[:-2] for name, rows in tables.items()} == {"SUB_RENTS": ["NAME", "RENT"], "ROWLESS": ["a b.c"]}
+    columns = {name: rows.columns[:-2] for name, rows in tables.items()}
+    assert columns == {"SUB_RENTS": ["NAME", "RENT"], "ROWLESS": ["a b.c"]}
     assert_same_rows(tables["SUB_RENTS"].drop("_landed_at"), RENT_ROWS)
 
     deliver(inbox, 20, "sub_rents.parquet", parquet_bytes(NAME=["a", "a"], RENT=[1, 1]), day=20)
@@ -191,10 +193,11 @@ def test_schema_drift(spark, inbox):
 def test_refresh_loads_only_what_changed(spark, landing, tmp_path):
     root = str(tmp_path / "project")
     warehouse.refresh(spark, str(landing), root)
-    deliver(landing / "suburbs", 2, "suburbs_a_20260601_060000.json", page({**ELDA, "geo_point_2d": {"lon": 1, "lat": 2}}))
+    moved = {**ELDA, "geo_point_2d": {"lon": 1, "lat": 2}}
+    deliver(landing / "suburbs", 2, "suburbs_a_20260601_060000.json", page(moved))
     built, report = warehouse.refresh(spark, str(landing), root)
-    ledger = RawStore(spark, f"{root}/store").ledger()
-    assert_same_rows(ledger.groupBy("load_batch", "status").count(), [(0, "LOADED", 5), (1, "LOADED", 1), (1, "SKIPPED", 4)])
+    outcomes = RawStore(spark, f"{root}/store").ledger().groupBy("load_batch", "status")
+    assert_same_rows(outcomes.count(), [(0, "LOADED", 5), (1, "LOADED", 1), (1, "SKIPPED", 4)])
     assert_same_rows(built.mart("dim_suburbs"), [("Elda", 1.0, 2.0)])
     assert (built.mart("fct_housing").count(), report.count()) == (21, 17)
 

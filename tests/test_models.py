@@ -176,7 +176,8 @@ def test_a_new_quarter_column_is_appended_and_an_empty_table_is_filled(spark, ra
     incremental.append_new_quarters(altered(raw, "sub_rents", lambda rows: rows.limit(0)), table)
     incremental.append_new_quarters(raw, table)
     assert table.read().count() == 84
-    incremental.append_new_quarters(altered(raw, "sub_rents", lambda rows: rows.withColumn("jun_2026", F.lit(9))), table)
+    with_june = altered(raw, "sub_rents", lambda rows: rows.withColumn("jun_2026", F.lit(9)))
+    incremental.append_new_quarters(with_june, table)
     assert_same_rows(table.read().where("quarter > '2026-Q1'").groupBy("median_rent").count(), [(9, 4)])
 
 

@@ -56,8 +56,9 @@ def test_values_spread_one_step_at_a_time_within_their_layer(spark):
         spark.createDataFrame(edges, "node string, other string"),
         ["layer"],
     )
-    reached = [("a", 100.0, 0), ("b", 100.0, 1), ("c", 150.0, 2), ("d", 200.0, 1), ("e", 200.0, 0), ("island", None, None)]
-    assert_same_rows(spread, [(node, None, value, step) for node, value, step in reached] + [("b", 1, None, None)])
+    reached = [("a", 100.0, 0), ("b", 100.0, 1), ("c", 150.0, 2), ("d", 200.0, 1), ("e", 200.0, 0)]
+    cut_off = [("island", None, None, None), ("b", 1, None, None)]
+    assert_same_rows(spread, [(node, None, value, step) for node, value, step in reached] + cut_off)
 
 
 def test_one_edit_pairs(spark):

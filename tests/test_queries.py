@@ -28,9 +28,9 @@ COUNTS = ["10", "12.5", "40", "7", " 3 ", "-4", "0", "1e2", "n.p.", "1,204", "",
 CELLS = ["450", "$1,050", "460.5", "461.5", "-", " ", "5d", "9" * 24, " 7\t", "Elda", "", None]
 HEADERS = ["Suburb", "Dwelling", "Mar 2021", " mar 2021 ", "Jun 2021", "Dec 2019", "Apr 2021", "Jun", "", None]
 BODIES = ['{"total_count": 2, "results": [{}, {"a": [1]}]}', '{"results": null, "total_count": 0}', "{}", "[]", "null"]
-BODIES += ['{"results": [{}]} junk', '{"results": [{}]}{}', "{},{}", '{"results": [1]}', '{"results": [null]}', "", None]
+BODIES += ['{"results": [{}]} junk', '{"results": [{}]}{}', "{},{}", '{"results": [1]}', '{"results": [null]}']
 BODIES += ['{"results": {}}', '{"results": ""}', '{"results": [[]]}', "{'results': []}", '{"results": [{', "3"]
-BODIES += ['{"results": [""]}', '{"total_count": 1.5}', '[{"results": []}]', ' {"results":\n[{}]}\n']
+BODIES += ['{"results": [""]}', '{"total_count": 1.5}', '[{"results": []}]', ' {"results":\n[{}]}\n', "", None]
 
 
 @pytest.fixture(scope="module")

@@ -33,7 +33,8 @@ def fetched(offset: int, body: str | None, landed_at: datetime = datetime(2026,
 
 def test_workbooks(spark, tmp_path):
     inbox, job = tmp_path / "inbox", WorkbookIngest(spark, str(tmp_path / "job"))
-    deliver(inbox, 1, "a_20260601_000000.xlsx", bond_workbook(("Elda", "Flat 1", "400", "n.a."), ("", "Flat 1", "1", "")))
+    newest = bond_workbook(("Elda", "Flat 1", "400", "n.a."), ("", "Flat 1", "1", ""))
+    deliver(inbox, 1, "a_20260601_000000.xlsx", newest)
     deliver(inbox, 2, "a_20260701_000000.xlsx", "not a workbook")
     job.start(stream_landing(spark, str(inbox))).awaitTermination()
     forget_first_commit(job)
@@ -82,7 +83,8 @@ def test_late_rents_count_but_displace_nothing(spark, tmp_path):
 
 
 def test_sheets_meet_in_any_order_and_releases_never_mix(spark, tmp_path):
-    job = HeadlineFact(spark, str(tmp_path / "job"), list_entries(raw_tables(spark, tmp_path, raw_suburbs=[listed("ELDA")])))
+    entries = list_entries(raw_tables(spark, tmp_path, raw_suburbs=[listed("ELDA")]))
+    job = HeadlineFact(spark, str(tmp_path / "job"), entries)
 
     def run(**sheets: list[dict]) -> None:
         streams = {table: arrive(spark, tmp_path, table, *sheets.get(table, [])) for table in SHEET_MEASURES}
