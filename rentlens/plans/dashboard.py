@@ -11,7 +11,7 @@ from rentlens.operators.columns import restrict_to, union_all
 from rentlens.operators.ranking import first_per_group, with_share_and_rank
 from rentlens.plans import demand, marts, nearby, rents, staging
 from rentlens.plans.panel import Panel
-from rentlens.plans.workforce import workers_by
+from rentlens.plans.workforce import DETAIL_CODE, GROUP_CODE, workers_by
 from rentlens.session import run_together
 from rentlens.settings import DEFAULT_CITY, City
 from rentlens.sources.storage import materialize, replace_table
@@ -65,15 +65,13 @@ def refresh_extracts(
 ) -> DataFrame:
     """Write one extract per visual to `<folder>/<dashboard>/<extract>`, and list them with their sizes.
 
-    The panel and the workforce totals are computed once and shared by all visuals. Visuals of a single
+    The panel and the staged occupations are computed once and shared by all visuals. Visuals of a single
     quarter show the latest one selected.
     """
     spark = raw.history("sub_rents").sparkSession
-    grain = ["sa4_area", "sa2_area", "year", "occupation_group", "occupation_detail"]
-    totals = staging.stage_occupations(raw, city, selection.years).groupBy(*grain)
-    totals = totals.agg(F.sum("projected_workers").alias("projected_workers"))
+    staged = staging.stage_occupations(raw, city, selection.years).drop(GROUP_CODE, DETAIL_CODE)
     shared = run_together(
-        spark, {"panel": Panel.from_raw(raw, city).stored, "workforce": partial(materialize, totals, "workforce")}
+        spark, {"panel": Panel.from_raw(raw, city).stored, "workforce": partial(materialize, staged, "workforce")}
     )
     panel, workforce = shared["panel"], shared["workforce"]
     quarter = max(selection.quarters) if selection.quarters else None

@@ -5,7 +5,7 @@ Like SQL, the marts keep repeats: they are reported by the assertions, not silen
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.labels import bedroom_key
@@ -68,11 +68,18 @@ def occupation_fact(raw: RawTables, city: City = DEFAULT_CITY, years: Sequence[i
 
 def occupation_dimension(raw: RawTables) -> DataFrame:
     """The distinct pairs of occupation group and detailed occupation; a code with two names gives two."""
-    names = raw.current("raw_occupations").select("code_1", "name_1", "code_2", "name_2").distinct()
-    return names.select(*staging.occupation_labels()).distinct()
+    names = raw.current("raw_occupations").select("code_1", "name_1", "code_2", "name_2")
+    return _distinct_members(names, staging.occupation_labels())
 
 
 def geography_dimension(raw: RawTables, city: City = DEFAULT_CITY) -> DataFrame:
-    """The distinct pairs of region and area. Raw names are reduced first, so each is cleaned only once."""
-    names = raw.current("raw_occupations").select("sa4_name", "sa2_name").distinct()
-    return names.select(*staging.place_labels(city)).distinct()
+    """The distinct pairs of region and area; an area under two regions gives two."""
+    return _distinct_members(raw.current("raw_occupations").select("sa4_name", "sa2_name"), staging.place_labels(city))
+
+
+def _distinct_members(names: DataFrame, cleaned: Sequence[Column]) -> DataFrame:
+    """The distinct cleaned rows, cleaning each raw spelling once.
+
+    Without the generator, Spark would merge the two steps and push later filters through, cleaning every row.
+    """
+    return names.distinct().select(F.inline(F.array(F.struct(*cleaned)))).distinct()

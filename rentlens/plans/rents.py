@@ -130,17 +130,17 @@ def fill_gaps(panel: Panel) -> DataFrame:
 def outliers(panel: Panel, min_quarters: int = 8, deviations: float = 6, min_share: float = 0.25) -> DataFrame:
     """Rents far from their own series' median, both in median deviations and as a share of that median."""
     known, middle = F.col("known"), F.col("series_median")
-    spread = sorted_median(F.sort_array(F.transform(known, lambda rent: F.abs(rent - middle))))
+    distances = F.zip_with(known, F.array_repeat(middle, F.size(known)), lambda rent, centre: F.abs(rent - centre))
     series = (
         panel.series.withColumn("known", F.sort_array(F.array_compact("median_rent_series")))
         .withColumn("series_median", F.when(F.size(known) >= min_quarters, sorted_median(known)))
-        .withColumn("deviation_median", spread)
+        .withColumn("deviation_median", sorted_median(F.sort_array(distances)))
     )
     gap = F.col("median_rent") - middle
     return (
         Panel(series, panel.quarters)
         .long()
-        .where((F.abs(gap) > deviations * F.col("deviation_median")) & (F.abs(gap) > min_share * middle))
+        .where(F.abs(gap) > F.greatest(deviations * F.col("deviation_median"), min_share * middle))
         .select(*SERIES, "quarter", "median_rent", "series_median", "deviation_median")
         .withColumn("direction", F.when(gap > 0, "high").otherwise("low"))
     )
