@@ -215,5 +215,7 @@ def test_command_line(spark, landing, tmp_path, data_dir, capsys, caplog):
     assert "Elda (4010)" in caplog.text
     assert run("test", project, "--city", city) == 0
     assert capsys.readouterr().out.count("|pass") == 17
+    assert run("dashboard", project, "--suburbs", "Elda", "--quarters", "2021-Q1") == 0
+    assert spark.read.parquet(str(project / "dashboards/housing/rent_by_dwelling")).first().rent_2_bed == 1050
     assert run("query", data_dir, "stg_suburbs", "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["suburb", "longitude", "latitude"]
