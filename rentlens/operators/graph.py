@@ -16,24 +16,27 @@ from rentlens.sources.storage import materialize, replace_table, work_folder
 # Ship the task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_PER_BATCH = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` of the undirected string edges (node, other).
+    """A `component` label for each `node` of the undirected edges (node, other), which should be stored.
 
-    Each pass merges what is connected within one Arrow batch into a randomly chosen root. Nodes that
+    Each pass merges what is connected within one batch of edges into a randomly chosen root. Nodes that
     got several roots link those roots, and the next pass works on that much smaller graph. No task
     holds more than a batch, however large a component is.
     """
-    levels = []
+    kind, levels, remaining = edges.schema["node"].dataType.simpleString(), [], edges.count()
     for seed in count():
         ranked = edges.select("node", "other", *(F.xxhash64(end, F.lit(seed)) for end in ("node", "other")))
-        ranked = ranked.toDF("node", "other", "node_rank", "other_rank").sortWithinPartitions("node")
-        roots = materialize(ranked.mapInPandas(_local_roots, "node string, root string"), "roots")
+        ranked = ranked.toDF("node", "other", "node_rank", "other_rank").coalesce(remaining // EDGES_PER_BATCH + 1)
+        merged = ranked.sortWithinPartitions("node").mapInPandas(_local_roots, f"node {kind}, root {kind}")
+        roots = materialize(merged, "roots")
         labels = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(labels)
         links = roots.join(labels, "node").where(F.col("root") != F.col("component"))
         edges = materialize(links.select("component", "root").toDF("node", "other").distinct(), "links")
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
 
     components = levels.pop()
@@ -43,9 +46,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _gathered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The frames, joined into batches of about EDGES_PER_BATCH rows."""
+    held = []
+    for frame in frames:
+        held.append(frame)
+        if sum(map(len, held)) >= EDGES_PER_BATCH:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each node of a batch of edges, the lowest-ranked node that the batch connects it to."""
-    for edges in batches:
+    for edges in _gathered(batches):
         ends = pd.concat([edges["node"], edges["other"]], ignore_index=True)
         ranks = np.concatenate([edges["node_rank"], edges["other_rank"]])
         nodes = pd.Index(ends.iloc[np.argsort(ranks, kind="stable")].unique())
