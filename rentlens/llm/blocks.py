@@ -52,11 +52,16 @@ class TextBlock:
     """Texts end to end in `data`, each followed by a terminator byte. Null counts as empty."""
 
     def __init__(self, texts: pa.Array, terminator: bytes = b"\n"):
+        self._texts = texts
         nothing, terminator = (pa.scalar(value, pa.large_binary()) for value in (b"", terminator))
         ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(nothing), nothing, terminator)
         self.offsets = np.frombuffer(ended.buffers()[1], np.int64, len(texts) + 1)
         self.data = np.frombuffer(ended.buffers()[2], np.uint8, self.offsets[-1])
 
+    def lowered(self) -> "TextBlock":
+        """The block with A-Z in lower case, which moves no byte."""
+        return TextBlock(pc.ascii_lower(self._texts))
+
     def tokens(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The runs of a byte class as (starts, ends, bounds); text i has tokens bounds[i] to bounds[i + 1]."""
         starts, ends = true_runs(members.take(self.data))

@@ -32,19 +32,29 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 40)
     stays null, with no lines, and texts of any length are read whole. Null and repeated ids follow
     `unique_documents`, other columns are ignored, and no documents give no rows.
     """
-    docs = unique_documents(docs.select("doc_id", "text"))
+    return _cleaned(docs.select("doc_id", "text"), min_lines, min_chars).select("doc.*", "n_lines", "n_removed", "runs")
+
+
+def without_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+    """The documents with all their own columns, whatever those are named, and the text of `drop_repeated_runs`."""
+    return _cleaned(docs, min_lines, min_chars).select("doc.*")
+
+
+def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    docs = unique_documents(docs)
     run = F.struct("line_no", F.col("longest").alias("n_lines"))
     verdicts = _judged_lines(docs, min_lines, min_chars).groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("is_copy"), F.col("line_no"))).alias("copies"),
         F.sort_array(F.collect_list(F.when(F.col("starts_run"), run))).alias("runs"),
     )
-    joined = docs.join(stored(verdicts, "line-verdicts").hint("shuffle_hash"), "doc_id", "left")
+    packed = docs.select("doc_id", F.struct("*").alias("doc"))
+    joined = packed.join(stored(verdicts, "line-verdicts").hint("shuffle_hash"), "doc_id", "left")
     lists = {name: F.coalesce(name, F.array()) for name in ("copies", "runs")}
-    joined = joined.withColumns({"lines": F.split("text", "\n"), **lists})
+    joined = joined.withColumns({"lines": F.split("doc.text", "\n"), **lists})
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "copies")
+    text = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
     return joined.select(
-        "doc_id",
-        F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n").alias("text"),
+        F.col("doc").withField("text", text).alias("doc"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.size("copies").cast("long").alias("n_removed"),
         "runs",

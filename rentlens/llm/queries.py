@@ -5,10 +5,35 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.decontamination import contamination
 from rentlens.llm.jaccard import near_duplicate_groups
+from rentlens.llm.language import LanguageModel, identify_languages
 from rentlens.llm.lines import drop_repeated_runs
+from rentlens.llm.mixing import document_profiles, mix
+from rentlens.llm.quality import judge_quality
 from rentlens.llm.repeats import MaximalRepeats
+from rentlens.llm.secret_examples import planted_examples
+from rentlens.llm.secret_scan import PATTERNS, SecretTagger, scan_secrets
+from rentlens.llm.toxicity import ToxicityModel, score_toxicity
+from rentlens.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from rentlens.sources.tables import read_table
 
+TOXIC_FROM = 0.7
+
+# Decisions on parts of the web that go before the general blocklist.
+SITE_POLICY = (
+    UrlRule(ALLOW, "org/"),
+    UrlRule(BLOCK, "example.org/es/"),
+    UrlRule(BLOCK, "example.org/en/1"),
+    UrlRule(ALLOW, "com/fr/"),
+    UrlRule(BLOCK, "com/de/"),
+)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether it passes rules calibrated per language on the labels."""
+    judged = judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "stratum", "level", "failed_rules")
+
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group under links of 75% Jaccard similarity on five-word shingles."""
@@ -28,6 +53,26 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of training."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _in_fold(2, of=4)
+    found = identify_languages(docs, LanguageModel.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score. The labels of a third of the documents are held out of training."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _in_fold(1, of=3)
+    scored = score_toxicity(docs, ToxicityModel.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def balanced_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many copies of each document go into a mix of half the tokens that evens out source, language and topic."""
+    return mix(document_profiles(read_table(spark, tables_dir, "documents")))
+
+
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each text without the later copies of repeated runs of lines."""
     return drop_repeated_runs(read_table(spark, tables_dir, "documents"))
@@ -48,5 +93,32 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the site policy and failing that by the blocklist."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), SITE_POLICY)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a digest of those that the fixed patterns find."""
+    docs = read_table(spark, tables_dir, "documents")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scan_secrets(docs, SecretTagger.fit(planted_examples(docs))).select(
+        "doc_id",
+        *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
