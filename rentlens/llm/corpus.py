@@ -1,11 +1,15 @@
 """Table steps that the corpus operators share. All are built-in DataFrame operations."""
 
 import string
+import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.sources.storage import materialize
+from rentlens.sources.storage import replace_table, scratch_folder, work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -13,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:
@@ -26,15 +31,32 @@ def ascii_lower(text: Column) -> Column:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to shared storage and free the shuffle files behind them, which nothing reads again."""
-    settings = rows.sparkSession.conf
+    settings, folder = rows.sparkSession.conf, _scratch.get()
+    path = f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else work_folder(rows.sparkSession, purpose)
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, purpose)
+        return replace_table(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def self_cleaning(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step so that its result is `stored`, and the tables that it stored on the way are removed."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        with scratch_folder(rows.sparkSession) as folder:
+            outer = _scratch.set(folder)
+            try:
+                result = step(rows, *args, **options)
+            finally:
+                _scratch.reset(outer)
+            return stored(result, step.__name__.strip("_"))
+
+    return run
+
+
 def broadcast_within(table: DataFrame, rows: int) -> DataFrame:
     """The table, marked for broadcast only if `rows`, a counted bound on its size, is small enough."""
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.llm.corpus import ascii_lower, broadcast_within, stored, unique_documents, words_of
+from rentlens.llm.corpus import ascii_lower, broadcast_within, self_cleaning, stored, unique_documents, words_of
 from rentlens.operators.joins import splittable_join
 
 # Runs of digits, lower-case ASCII letters and characters beyond ASCII.
@@ -83,6 +83,7 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " ")))).distinct()
 
 
+@self_cleaning
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 2) -> DataFrame:
     """Per document: doc_id, n_words, hit_positions, item_ids and near_item_ids, each list sorted.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.blocks import ranges
-from rentlens.llm.corpus import stored, unique_documents
+from rentlens.llm.corpus import self_cleaning, stored, unique_documents
 from rentlens.llm.rtree import CountTree, reaches
 from rentlens.llm.shingles import bundled, shingle_sets
 from rentlens.operators.graph import connected_components
@@ -30,6 +30,7 @@ _SET_LOAD = 256
 _CROWD, _FIRST_TRIES = 16, 3
 
 
+@self_cleaning
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Per document: doc_id, n_shingles, class_id and component_id.
 

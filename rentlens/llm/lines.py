@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.llm.corpus import WORD, stored, unique_documents
+from rentlens.llm.corpus import WORD, self_cleaning, stored, unique_documents
 from rentlens.operators.joins import splittable_join
 
 # Running values over the suffix array are taken within blocks of this many rows, and carried from block to block.
@@ -42,13 +42,8 @@ def without_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int =
 
 def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     docs = unique_documents(docs)
-    run = F.struct("line_no", F.col("longest").alias("n_lines"))
-    verdicts = _judged_lines(docs, min_lines, min_chars).groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("is_copy"), F.col("line_no"))).alias("copies"),
-        F.sort_array(F.collect_list(F.when(F.col("starts_run"), run))).alias("runs"),
-    )
     packed = docs.select("doc_id", F.struct("*").alias("doc"))
-    joined = packed.join(stored(verdicts, "line-verdicts").hint("shuffle_hash"), "doc_id", "left")
+    joined = packed.join(_line_verdicts(docs, min_lines, min_chars).hint("shuffle_hash"), "doc_id", "left")
     lists = {name: F.coalesce(name, F.array()) for name in ("copies", "runs")}
     joined = joined.withColumns({"lines": F.split("doc.text", "\n"), **lists})
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "copies")
@@ -61,6 +56,16 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
 
 
+@self_cleaning
+def _line_verdicts(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Per document with a repeated line: the numbers of the lines that are later `copies`, and its maximal `runs`."""
+    run = F.struct("line_no", F.col("longest").alias("n_lines"))
+    return _judged_lines(docs, min_lines, min_chars).groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("is_copy"), F.col("line_no"))).alias("copies"),
+        F.sort_array(F.collect_list(F.when(F.col("starts_run"), run))).alias("runs"),
+    )
+
+
 def _judged_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each repeated line with `longest`, the longest repeated run from there, `starts_run` and `is_copy`."""
     lines = _segment_lines(docs, min_lines, min_chars)

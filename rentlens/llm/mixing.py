@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.corpus import WORD, broadcast_within, stored, uniform, words_of
+from rentlens.llm.corpus import WORD, broadcast_within, self_cleaning, stored, uniform, words_of
 from rentlens.operators.joins import null_safe_join
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def document_profiles(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "source", "lang", lexical_topic(F.col("text")).alias("topic"), tokens), "profiles")
 
 
+@self_cleaning
 def rake(cells: DataFrame, targets: Mapping[str, Target], tolerance: float, max_sweeps: int) -> DataFrame:
     """The cells (the dimensions and positive `tokens`) with `share`, their fitted part of the mix.
 

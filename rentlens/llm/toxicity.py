@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.blocks import TextBlock, block_slices, byte_class, map_blocks
-from rentlens.llm.corpus import bounded_sample, broadcast_within, stored
+from rentlens.llm.corpus import bounded_sample, broadcast_within, self_cleaning, stored
 
 # The model has at most 2^22 weights. Feature 0 is in every text and carries the intercept.
 FEATURE_BITS = 22
@@ -79,21 +79,8 @@ class ToxicityModel:
         """
         known = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).dropna()
         chosen = broadcast_within(bounded_sample(known, max_examples), max_examples)
-        examples = stored(docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(chosen, "doc_id"), "examples")
-        shards = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
-
-        def train_shard(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by([("doc_id", "ascending"), ("text", "descending")])
-            shard = shard.take(np.unique(shard["doc_id"].to_numpy(), return_index=True)[1])
-            texts = shard["text"].combine_chunks()
-            features = [present for rows in block_slices(texts) for present in hashed_features(texts[rows])]
-            weights = ftrl.train(features, shard["toxic"].to_numpy())
-            kept = np.flatnonzero(weights)
-            return pa.table({"feature": kept, "weight": weights[kept].astype(np.float64)})
-
-        dealt = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartitionByRange(shards, "shard")
-        learned = dealt.groupBy("shard").applyInArrow(train_shard, "feature long, weight double")
-        averaged = learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow()
+        examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(chosen, "doc_id")
+        averaged = _averaged_weights(examples, ftrl).toArrow()
         return cls(averaged["feature"].to_numpy(), averaged["weight"].to_numpy())
 
     def score(self, spark: SparkSession, text: Column) -> Column:
@@ -113,6 +100,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", model.score(docs.sparkSession, F.col("text")).alias("score"))
 
 
+@self_cleaning
+def _averaged_weights(examples: DataFrame, ftrl: Ftrl) -> DataFrame:
+    """(feature, weight): the mean over the shards of the examples (doc_id, text, toxic)."""
+    examples = stored(examples, "examples")
+    shards = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
+
+    def train_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("doc_id", "ascending"), ("text", "descending")])
+        shard = shard.take(np.unique(shard["doc_id"].to_numpy(), return_index=True)[1])
+        texts = shard["text"].combine_chunks()
+        features = [present for rows in block_slices(texts) for present in hashed_features(texts[rows])]
+        weights = ftrl.train(features, shard["toxic"].to_numpy())
+        kept = np.flatnonzero(weights)
+        return pa.table({"feature": kept, "weight": weights[kept].astype(np.float64)})
+
+    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartitionByRange(shards, "shard")
+    learned = dealt.groupBy("shard").applyInArrow(train_shard, "feature long, weight double")
+    return learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
+
+
 def hashed_features(texts: pa.Array) -> list[np.ndarray]:
     """The distinct features of each text in ascending order."""
     block = TextBlock(pc.utf8_lower(texts))
