@@ -18,6 +18,8 @@ from rentlens.operators.joins import splittable_join
 SCAN_ROWS = 1 << 16
 # monotonically_increasing_id keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
+# Different suffixes seldom share more lines than this, so from here on it pays to test whether the ranks have settled.
+_LONG_RUN = 64
 
 
 def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
@@ -68,29 +70,28 @@ def _line_verdicts(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame
 
 def _judged_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each repeated line with `longest`, the longest repeated run from there, `starts_run` and `is_copy`."""
-    lines = _segment_lines(docs, min_lines, min_chars)
+    lines = _segment_lines(docs, min_chars)
     place = F.struct("doc_id", "line_no")
-    suffixes = lines.groupBy("segment", "offset", "line_id", "remaining", "needed")
-    suffixes, ranks = _ranked_suffixes(suffixes.agg(F.min(place).alias("earliest"), F.count("*").alias("copies")))
-    array = _suffix_array(suffixes, ranks)
-    verdicts = _interval_verdicts(array, _common_prefixes(array, suffixes))
+    suffixes = lines.groupBy("segment", "offset", "line_id", "remaining")
+    suffixes = _ranked_suffixes(suffixes.agg(F.min(place).alias("earliest"), F.count("*").alias("copies")))
+    array = _suffix_array(suffixes)
+    verdicts = _interval_verdicts(array, _common_prefixes(array, suffixes), {"first_line": 1, "first_run": min_lines})
     by_suffix = splittable_join(suffixes.select("segment", "offset", "rank"), verdicts, ["rank"])
-    judged = lines.join(stored(by_suffix, "suffix-verdicts"), ["segment", "offset"])
+    judged = lines.join(by_suffix, ["segment", "offset"])
 
     in_order = Window.partitionBy("doc_id").orderBy("position")
-    later = (F.col("remaining") >= F.col("needed")) & (place > F.col("original"))
-    deleted_to = F.max(F.when(later, F.col("position") + F.col("needed")).otherwise(0)).over(in_order)
-    starts_run = F.lag("longest", 1, 0).over(in_order) <= F.col("longest")
-    return judged.withColumns({"is_copy": deleted_to > F.col("position"), "starts_run": starts_run})
+    later_run = (F.col("remaining") >= min_lines) & (place > F.col("first_run"))
+    deleted_to = F.max(F.when(later_run, F.col("position") + min_lines).otherwise(0)).over(in_order)
+    is_copy = (deleted_to > F.col("position")) | (F.col("is_long") & (place > F.col("first_line")))
+    return judged.withColumns({"is_copy": is_copy, "starts_run": F.lag("longest", 1, 0).over(in_order) <= F.col("longest")})
 
 
-def _segment_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines that occur twice or more, placed in segments. `needed` is the shortest run from there that counts."""
+def _segment_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The lines that occur twice or more, each with its segment, its offset there and the lines `remaining`."""
 
     def described(line: Column, number: Column) -> Column:
-        needed = F.when(F.length(line) >= min_chars, 1).otherwise(min_lines)
-        fields = number.alias("line_no"), F.unhex(F.md5(line)).alias("line_id"), needed.alias("needed")
-        return F.when(line.rlike(WORD), F.struct(*fields))
+        is_long = (F.length(line) >= min_chars).alias("is_long")
+        return F.when(line.rlike(WORD), F.struct(number.alias("line_no"), F.unhex(F.md5(line)).alias("line_id"), is_long))
 
     filled = F.array_compact(F.transform(F.split("text", "\n"), described))
     lines = docs.select("doc_id", F.posexplode(filled).alias("position", "line"))
@@ -106,42 +107,38 @@ def _segment_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     return stored(placed.select("doc_id", "segment", "offset", remaining, "line.*"), "segments")
 
 
-def _ranked_suffixes(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Prefix doubling: the suffixes with `history`, whose entry k ranks their first 2^k lines, and the final ranks.
+def _ranked_suffixes(suffixes: DataFrame) -> DataFrame:
+    """Prefix doubling: add `history`, whose entry k ranks a suffix's first 2^k lines, and the last entry as `rank`.
 
-    Ranks keep the order but have gaps. The rounds end when one splits no rank, and then only equal suffixes tie.
+    Ranks keep the order but have gaps. In the end only equal suffixes tie: the rounds stop when they span the
+    longest segment, or, if that is far off, when one splits no rank.
     """
-    start = {"prefix": F.col("line_id"), "history": F.array().cast("array<long>")}
-    suffixes, step, classes = stored(suffixes.withColumns(start).drop("line_id"), "suffixes"), 1, -1
     longest = suffixes.agg(F.max("remaining")).first()[0] or 0
+    start = {"prefix": F.col("line_id"), "history": F.array().cast("array<long>")}
+    suffixes, step = suffixes.withColumns(start).drop("line_id"), 1
     in_segment = Window.partitionBy("segment").orderBy("offset")
+    settled = F.count_distinct(F.element_at("history", -2)) == F.count_distinct("rank")
     while True:
-        prefixes = suffixes.select("prefix").distinct().orderBy("prefix")
-        refined = stored(prefixes.withColumn("rank", F.monotonically_increasing_id()), "ranks")
-        if classes == (classes := refined.count()):
-            break
-        ranks = refined
+        ranks = suffixes.select("prefix").distinct().orderBy("prefix").withColumn("rank", F.monotonically_increasing_id())
         doubled = F.struct(F.col("rank").alias("head"), F.lead("rank", step, -1).over(in_segment).alias("tail"))
         ranked = suffixes.drop("rank").join(ranks, "prefix")
         history = F.array_append("history", F.col("rank"))
         suffixes = stored(ranked.withColumns({"prefix": doubled, "history": history}), "suffixes")
-        if step >= longest:
-            break
+        if step >= longest or (_LONG_RUN <= step < longest / 4 and suffixes.agg(settled).first()[0]):
+            return suffixes
         step *= 2
-    return suffixes, ranks
 
 
-def _suffix_array(suffixes: DataFrame, ranks: DataFrame) -> DataFrame:
+def _suffix_array(suffixes: DataFrame) -> DataFrame:
     """One row per distinct suffix, with its `slot` in sorted order, counted from 0 without gaps."""
-    part = F.shiftright("rank", _ROW_BITS)
-    sizes = ranks.groupBy(part.alias("part")).count()
-    firsts = sizes.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("first_slot"))
-    example = F.min(F.struct("earliest", "segment", "offset", "remaining", "needed", "history"))
+    part, row = F.shiftright("rank", _ROW_BITS), F.col("rank") % (1 << _ROW_BITS)
+    sizes = suffixes.groupBy(part.alias("part")).agg((F.max(row) + 1).alias("rows"))
+    firsts = sizes.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("first_slot"))
+    example = F.min(F.struct("earliest", "segment", "offset", "remaining", "history"))
     distinct = suffixes.groupBy("rank").agg(example.alias("example"), F.sum("copies").alias("copies"))
     # The broadcast has one row per shuffle partition.
     numbered = distinct.withColumn("part", part).join(F.broadcast(firsts), "part")
-    slot = F.col("first_slot") + F.col("rank") % (1 << _ROW_BITS)
-    return stored(numbered.select(slot.alias("slot"), "rank", "copies", "example.*"), "suffix-array")
+    return stored(numbered.select((F.col("first_slot") + row).alias("slot"), "rank", "copies", "example.*"), "suffix-array")
 
 
 def _common_prefixes(array: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -164,22 +161,24 @@ def _common_prefixes(array: DataFrame, suffixes: DataFrame) -> DataFrame:
         pairs = pairs.join(suffixes.select(*own), own[:2]).join(suffixes.select(*own).toDF(*other), other[:2])
 
 
-def _interval_verdicts(array: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Per rank: the `longest` repeated run, and the `original`, the earliest place in its LCP interval.
+def _interval_verdicts(array: DataFrame, prefixes: DataFrame, depths: dict[str, int]) -> DataFrame:
+    """Per rank: the `longest` repeated run, and for each named depth the earliest place in its LCP interval.
 
-    The interval is that of the suffixes which share the shortest run that counts.
+    That interval holds the suffixes that share so many lines, and a new one opens wherever the LCP is less.
     """
     following = prefixes.select((F.col("slot") - 1).alias("slot"), F.col("lcp").alias("next_lcp"))
     rows = array.join(prefixes, "slot", "left").join(following, "slot", "left").fillna(0, ["lcp", "next_lcp"])
     longest = F.when(F.col("copies") > 1, F.col("remaining")).otherwise(F.greatest("lcp", "next_lcp"))
     rows = rows.withColumns({"block": F.floor(F.col("slot") / SCAN_ROWS), "longest": longest})
-    opening = F.when(F.col("lcp") < F.col("needed"), F.col("slot"))
-    opened = F.max(opening).over(Window.partitionBy("block").orderBy("slot")).alias("opened")
-    rows = stored(rows.select("block", "rank", "longest", "earliest", opened), "intervals")
-
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    lasts = rows.groupBy("block").agg(F.max("opened").alias("opened"))
-    carried = lasts.select("block", F.max("opened").over(earlier_blocks).alias("carried"))
-    rows = rows.join(carried, "block").withColumn("interval", F.coalesce("opened", "carried"))
-    originals = rows.groupBy("interval").agg(F.min("earliest").alias("original"))
-    return splittable_join(rows, originals, ["interval"]).select("rank", "longest", "original")
+    rows = rows.withColumn("depth", F.explode(F.lit(sorted(set(depths.values())))))
+    opening = F.when(F.col("lcp") < F.col("depth"), F.col("slot"))
+    opened = F.max(opening).over(Window.partitionBy("depth", "block").orderBy("slot")).alias("opened")
+    rows = stored(rows.select("depth", "block", "rank", "longest", "earliest", opened), "intervals")
+
+    earlier_blocks = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = rows.groupBy("depth", "block").agg(F.max("opened").alias("opened"))
+    carried = lasts.select("depth", "block", F.max("opened").over(earlier_blocks).alias("carried"))
+    rows = rows.join(carried, ["depth", "block"]).withColumn("interval", F.coalesce("opened", "carried"))
+    originals = rows.groupBy("depth", "interval").agg(F.min("earliest").alias("original"))
+    named = (F.min(F.when(F.col("depth") == depth, F.col("original"))).alias(name) for name, depth in depths.items())
+    return splittable_join(rows, originals, ["depth", "interval"]).groupBy("rank", "longest").agg(*named)
