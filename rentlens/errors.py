@@ -1,12 +1,18 @@
 """Failures that a job reports to its caller."""
 
+from pyspark.sql import DataFrame
+
 
 class SchemaError(ValueError):
     """A table lacks a required column, or its columns differ from the stored ones."""
 
 
 class RejectedInputError(RuntimeError):
-    """A strict run met files that it could not use."""
+    """A strict run met files that it could not use; `rejected` is the stored table of them all."""
+
+    def __init__(self, message: str, rejected: DataFrame):
+        self.rejected = rejected
+        super().__init__(message)
 
 
 class StepsFailedError(RuntimeError):

@@ -25,11 +25,11 @@ def whole_number_half_even(text: Column) -> Column:
 
 def _parse(text: Column, round_double: Callable[[Column], Column], round_text: Callable[[Column], Column]) -> Column:
     # A double rounds up to 15 digits exactly, which spares nearly all figures the slower decimal route.
-    # It also settles values near zero, as a decimal cast of '1e-999999999' would not finish.
+    # It also settles extreme exponents, on which a decimal cast would fail or not finish.
     approximate = text.try_cast("double")
     return (
         F.when(text.rlike(r"\A\d{1,9}(?:\.\d{1,6})?\z"), round_double(approximate))
-        .when(~is_decimal(text), None)
+        .when(~is_decimal(text) | (F.abs(approximate) > 1e19), None)
         .when(F.abs(approximate) < 0.25, 0)
         .otherwise(round_text(text))
     )

@@ -1,6 +1,7 @@
 """Data assertions and profiles.
 
 A rule picks its `suspect` rows, lists its `violations` (none means it passes) and counts its `failures`.
+In a report, a row of a weighted table counts as all the rows that it stands for.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.text import quoted
 from rentlens.operators.columns import union_all
+from rentlens.operators.reshape import COPIES, copies_of
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ Rule = NotNull | Unique | AcceptedValues | ExactRowCount
 
 
 def suspect_values(rows: DataFrame, rules: Sequence[Rule], *keep: Column | str) -> DataFrame:
-    """In one pass, a (rule_no, column_name, value) for each row and each rule that must look at it."""
+    """In one pass, a (COPIES, rule_no, column_name, value) for each row and each rule that must look at it."""
     entries = [
         F.struct(
             F.lit(number).alias("rule_no"),
@@ -109,7 +111,8 @@ def suspect_values(rows: DataFrame, rules: Sequence[Rule], *keep: Column | str)
         for number, rule in enumerate(rules)
     ]
     any_suspect = F.array_contains(F.array(*(rule.suspect() for rule in rules)), True)
-    return rows.where(any_suspect).select(*keep, F.inline(F.array(*entries))).where("suspect").drop("suspect")
+    looked_at = rows.where(any_suspect).select(*keep, copies_of(rows).alias(COPIES), F.inline(F.array(*entries)))
+    return looked_at.where("suspect").drop("suspect")
 
 
 def check_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
@@ -122,7 +125,7 @@ def check_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Data
 
 def _table_report(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     # A rule's `failures` is an aggregate over the occurrence counts of its distinct suspect values.
-    counts = suspect_values(rows, rules).groupBy("rule_no", "value").count()
+    counts = suspect_values(rows, rules).groupBy("rule_no", "value").agg(F.sum(COPIES).alias("count"))
     outcomes = [
         F.struct(
             F.lit(rule.table).alias("table_name"),

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from rentlens.errors import SchemaError
 from rentlens.functions.text import quoted
@@ -37,13 +37,18 @@ def require_same_columns(stored: StructType, incoming: StructType) -> None:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Match columns to a schema by name; missing ones are null, and a value that does not convert fails."""
-    present = {name.lower() for name in rows.columns}
+    """Match columns to a schema by name. Missing ones are null, and a value that would be lost or changed fails."""
+    present = {field.name.lower(): field.dataType for field in rows.schema}
     columns = []
     for field in schema:
-        value = F.col(quoted(field.name)) if field.name.lower() in present else F.lit(None)
-        failure = F.when(value.isNotNull(), F.raise_error(F.lit(f"A value of {field.name} does not convert")))
-        columns.append(F.coalesce(value.try_cast(field.dataType), failure).alias(field.name))
+        source = present.get(field.name.lower())
+        value = F.lit(None) if source is None else F.col(quoted(field.name))
+        converted = value.try_cast(field.dataType)
+        if source not in (None, field.dataType):
+            intact = converted.isNotNull() if isinstance(source, StringType) else converted.try_cast(source) == value
+            failure = F.raise_error(F.lit(f"A value of {field.name} does not convert"))
+            converted = F.when(value.isNull() | intact, converted).otherwise(failure)
+        columns.append(converted.alias(field.name))
     return rows.select(*columns)
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.operators.joins import null_safe_join
+
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str = "place"
@@ -44,9 +46,18 @@ def with_share_and_rank(totals: DataFrame, keys: Sequence[str], measure: str, ra
     return totals.withColumns({"share": share, rank: F.rank().over(ordered)})
 
 
-def bounded_values(rows: DataFrame, column: str, limit: int) -> list:
-    """The sorted distinct values of a code list or calendar; ValueError if there are more than `limit`."""
-    found = rows.select(column).dropna().distinct().orderBy(column).take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return [row[0] for row in found]
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group: the `total` of rows and the exact `median` of a positive value that seldom repeats.
+
+    Rows are counted by bands a thousandth wide, and only the values in the middle band are sorted.
+    """
+    below, ties, total = F.col("below"), F.col("ties"), F.col("total")
+    middle = (2 * below <= total) & (2 * (below + ties) >= total)
+    banded = rows.withColumn("band", F.floor(1000 * F.log(value)))
+    by_band, by_value = Window.partitionBy(*keys).orderBy("band"), Window.partitionBy(*keys, "band").orderBy(value)
+    running = {"below": F.sum(ties).over(by_band) - ties, "total": F.sum(ties).over(Window.partitionBy(*keys))}
+    bands = banded.groupBy(*keys, "band").agg(F.count("*").alias("ties")).withColumns(running).where(middle)
+    central = null_safe_join(banded, bands.drop("ties"), [*keys, "band"])
+    values = central.groupBy(*keys, "band", "below", "total", value).agg(F.count("*").alias("ties"))
+    placed = values.withColumn("below", below + F.sum(ties).over(by_value) - ties)
+    return placed.where(middle).groupBy(*keys, "total").agg(F.avg(value).alias("median"))

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.periods import Quarter, calendar_at, quarters_in
 
+# A weighted table has this column, the number of equal rows that each of its rows stands for.
+COPIES = "row_copies"
+# The most pieces that one task cuts a row into.
+_CHUNKS = 4096
+
 
 def quarter_cells(sheet: DataFrame, quarters: Sequence[Quarter]) -> list[str]:
     """SQL for a wide sheet's figure in each quarter; null for a quarter that the sheet lacks."""
@@ -40,6 +45,22 @@ def unpivot_quarters(series: DataFrame, quarters: Sequence[Quarter], measures: S
     return series.withColumn("position", F.explode(positions)).withColumns(calendar_at(quarters, position) | values)
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Emit each row `times` times, which must be at least 1."""
-    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), times))).drop("copy_no")
+def copies_of(rows: DataFrame) -> Column:
+    """How many equal rows each row stands for: its COPIES, or one in a table without that column."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).cast("bigint")
+
+
+def repeat_rows(rows: DataFrame, most: int) -> DataFrame:
+    """Emit each row COPIES times, which is from 1 to `most`.
+
+    If that can be many, the copies are first cut into chunks, and the chunks dealt out over all tasks.
+    """
+    chunk, copies = 1, F.col(COPIES)
+    while chunk * _CHUNKS < most:
+        chunk *= _CHUNKS
+    while chunk > 1:
+        rows = rows.withColumn("done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(chunk))))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.withColumn(COPIES, F.least(copies - F.col("done"), F.lit(chunk))).drop("done").repartition(tasks)
+        chunk //= _CHUNKS
+    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop("copy_no", COPIES)

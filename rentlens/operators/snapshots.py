@@ -2,15 +2,10 @@
 
 from datetime import datetime
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.labels import download_prefix, download_time
-from rentlens.operators.ranking import bounded_values
-
-# Releases grow with time, not with the data: this allows a daily one for over two centuries.
-MAX_RELEASES = 100_000
 
 
 def time_literal(moment: datetime) -> Column:
@@ -27,15 +22,13 @@ def snapshot_at(rows: DataFrame, moment: datetime | None) -> DataFrame:
     """The rows of one snapshot, or none for no time.
 
     Spark cannot skip Parquet row groups by a timestamp without a zone. Other snapshots stay unread only if
-    the table is partitioned by snapshot_ts or, like the loader's tables, by load_batch.
+    the table is partitioned by snapshot_ts.
     """
-    if moment is None:
-        return rows.limit(0)
-    snapshot = rows.where(F.col("snapshot_ts") == time_literal(moment))
-    if "load_batch" in rows.columns:
-        first, last = snapshot.agg(F.min("load_batch"), F.max("load_batch")).first()
-        return snapshot.where(F.col("load_batch").between(first, last))
-    return snapshot
+    return rows.limit(0) if moment is None else rows.where(F.col("snapshot_ts") == time_literal(moment))
+
+
+def newest_snapshot(rows: DataFrame) -> DataFrame:
+    return snapshot_at(rows, newest_time(rows))
 
 
 def previous_snapshot(rows: DataFrame) -> DataFrame:
@@ -45,16 +38,15 @@ def previous_snapshot(rows: DataFrame) -> DataFrame:
 
 
 def release_times(rows: DataFrame) -> list[datetime]:
-    """A table's distinct snapshot times, oldest first."""
-    return bounded_values(rows, "snapshot_ts", MAX_RELEASES)
+    """A table's distinct snapshot times, oldest first, for jobs that run once per release."""
+    return sorted(row.snapshot_ts for row in rows.select("snapshot_ts").distinct().toLocalIterator())
 
 
 def release_calendar(rows: DataFrame) -> DataFrame:
-    """Each snapshot_ts with its previous_ts and next_ts. MAX_RELEASES makes it safe to broadcast."""
-    times = pa.array([None, *release_times(rows), None], pa.timestamp("us"))
-    calendar = pa.table({"snapshot_ts": times[1:-1], "previous_ts": times[:-2], "next_ts": times[2:]})
-    schema = ", ".join(f"{name} timestamp_ntz" for name in calendar.column_names)
-    return F.broadcast(rows.sparkSession.createDataFrame(calendar, schema))
+    """Each snapshot_ts with its previous_ts and next_ts."""
+    in_time = Window.orderBy("snapshot_ts")
+    around = {"previous_ts": F.lag("snapshot_ts").over(in_time), "next_ts": F.lead("snapshot_ts").over(in_time)}
+    return rows.select("snapshot_ts").distinct().withColumns(around)
 
 
 def with_download_name(files: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.labels import ALL_DWELLINGS
 from rentlens.operators.columns import restrict_to, union_all
 from rentlens.operators.ranking import first_per_group, with_share_and_rank
 from rentlens.plans import demand, marts, nearby, rents, staging
@@ -42,22 +43,24 @@ def scorecard(panel: Panel, quarter: str | None = None) -> DataFrame:
 
     It reads the panel several times, so pass a stored one.
     """
-    movement = panel.overall().at(quarter).select(
-        "suburb",
+    return _scorecards(panel.at(quarter)).drop("quarter")
+
+
+def _scorecards(rows: DataFrame) -> DataFrame:
+    """The scorecard for each quarter of the given panel rows."""
+    key, is_overall = ["suburb", "quarter"], F.col("dwelling_type") == ALL_DWELLINGS
+    overall = _with_market_gaps(rows.where(is_overall)).select(
+        *key,
+        "median_rent",
+        "gap_pct",
         rents.change_pct("median_rent", 4).alias("year_change_pct"),
         demand.turnover().alias("turnover"),
         "total_bonds",
         rents.change_pct("total_bonds", 4).alias("growth_pct"),
     )
-    leading = first_per_group(demand.dwelling_mix(panel, quarter), ["suburb"], ["type_rank", "dwelling_type"], 1)
-    leading = leading.selectExpr("suburb", "dwelling_type as top_dwelling_type", "share as top_type_share")
-    return (
-        panel.series.select("suburb")
-        .distinct()
-        .join(rents.rent_vs_market(panel, quarter).select("suburb", "median_rent", "gap_pct"), "suburb", "left")
-        .join(movement, "suburb", "left")
-        .join(leading, "suburb", "left")
-    )
+    leading = first_per_group(demand.type_shares(rows.where(~is_overall)), key, ["type_rank", "dwelling_type"], 1)
+    leading = leading.selectExpr(*key, "dwelling_type as top_dwelling_type", "share as top_type_share")
+    return rows.select(*key).distinct().join(overall, key, "left").join(leading, key, "left")
 
 
 def refresh_extracts(
@@ -65,8 +68,8 @@ def refresh_extracts(
 ) -> DataFrame:
     """Write one extract per visual to `<folder>/<dashboard>/<extract>`, and list them with their sizes.
 
-    The panel and the staged occupations are computed once and shared by all visuals. Visuals of a single
-    quarter show the latest one selected.
+    The panel and the staged occupations are computed once and shared by all visuals. Every housing extract
+    has the rows of every selected quarter.
     """
     spark = raw.history("sub_rents").sparkSession
     staged = staging.stage_occupations(raw, city, selection.years).drop(GROUP_CODE, DETAIL_CODE)
@@ -74,21 +77,23 @@ def refresh_extracts(
         spark, {"panel": Panel.from_raw(raw, city).stored, "workforce": partial(materialize, staged, "workforce")}
     )
     panel, workforce = shared["panel"], shared["workforce"]
-    quarter = max(selection.quarters) if selection.quarters else None
+    overall, detailed, every = (
+        restrict_to(part.long(), "quarter", selection.quarters) for part in (panel.overall(), panel.detailed(), panel)
+    )
 
     def suburb_map() -> DataFrame:
         located = nearby.locate_suburbs(marts.suburb_dimension(raw, city))
-        return scorecard(panel, quarter).join(located, "suburb", "left")
+        return _scorecards(every).join(located.drop("site"), "suburb", "left")
 
     def mix(place: str, occupation: str) -> DataFrame:
         return with_share_and_rank(workers_by(workforce, place, "year", occupation), [place, "year"], "workers", "rank")
 
     visuals: dict[str, Callable[[], DataFrame]] = {
         "housing/suburb_map": suburb_map,
-        "housing/rent_vs_market": partial(_market_gaps, panel),
+        "housing/rent_vs_market": partial(_with_market_gaps, overall.select("suburb", "quarter", "median_rent")),
         "housing/rent_trend": partial(rents.rent_trend, panel),
-        "housing/rent_by_dwelling": partial(rents.rent_by_dwelling, panel, quarter),
-        "housing/dwelling_mix": partial(demand.dwelling_mix, panel, quarter),
+        "housing/rent_by_dwelling": partial(rents.bedroom_rents, detailed),
+        "housing/dwelling_mix": partial(demand.type_shares, detailed),
         "housing/rental_demand": partial(demand.rental_demand, panel),
         "housing/market_growth": partial(demand.market_growth, panel),
         "occupation/area_groups": partial(mix, "sa2_area", "occupation_group"),
@@ -106,11 +111,11 @@ def refresh_extracts(
             F.count("*").alias("row_count"),
         )
 
-    return union_all(run_together(spark, {name: partial(publish, name) for name in visuals}).values())
+    written = run_together(spark, {name: partial(publish, name) for name in visuals})
+    return materialize(union_all(written.values()), "extracts")
 
 
-def _market_gaps(panel: Panel) -> DataFrame:
-    """Each suburb's overall rent against the market mean, in every quarter."""
-    rows = panel.overall().long().select("suburb", "quarter", "median_rent")
-    per_quarter = rows.groupBy("quarter").agg(F.avg("median_rent").alias("market_rent"))
-    return rents.with_market_gap(rows.join(F.broadcast(per_quarter), "quarter"))
+def _with_market_gaps(overall: DataFrame) -> DataFrame:
+    """Add each overall rent's gap to the market mean of its quarter. The broadcast has one row per quarter."""
+    per_quarter = overall.groupBy("quarter").agg(F.avg("median_rent").alias("market_rent"))
+    return rents.with_market_gap(overall.join(F.broadcast(per_quarter), "quarter"))

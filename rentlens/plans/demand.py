@@ -35,9 +35,14 @@ def market_totals() -> list[Column]:
 
 def dwelling_mix(panel: Panel, quarter: str | None = None, suburbs: Sequence[str] | None = None) -> DataFrame:
     """Each property type's bonds held in each suburb, with its share and rank there."""
-    rows = restrict_to(panel.detailed().at(quarter), "suburb", suburbs).dropna(subset="total_bonds")
-    totals = rows.groupBy("suburb", "dwelling_type").agg(F.sum("total_bonds").alias("bonds_held"))
-    return with_share_and_rank(totals, ["suburb"], "bonds_held", "type_rank")
+    return type_shares(restrict_to(panel.detailed().at(quarter), "suburb", suburbs)).drop("quarter")
+
+
+def type_shares(detailed: DataFrame) -> DataFrame:
+    """`dwelling_mix` for each quarter of the given detailed panel rows."""
+    types = detailed.dropna(subset="total_bonds").groupBy("suburb", "quarter", "dwelling_type")
+    totals = types.agg(F.sum("total_bonds").alias("bonds_held"))
+    return with_share_and_rank(totals, ["suburb", "quarter"], "bonds_held", "type_rank")
 
 
 def rental_demand(panel: Panel, suburbs: Sequence[str] | None = None) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.periods import Quarter
 from rentlens.operators.joins import null_safe_join
+from rentlens.operators.reshape import copies_of
 from rentlens.operators.snapshots import time_literal
 from rentlens.plans.marts import MEASURES, housing_fact
 from rentlens.plans.panel import Panel
 from rentlens.plans.staging import SERIES, sheet_quarters
 from rentlens.settings import DEFAULT_CITY, City
 from rentlens.sources.batches import KeyedTable, RefreshableTable
-from rentlens.sources.tables import RawTables
+from rentlens.sources.tables import SHEET_MEASURES, RawTables
 
 HOUSING_KEY = [*SERIES, "quarter"]
 
@@ -49,10 +50,12 @@ def append_new_quarters(
     history wait for a `full_refresh`. With a `release`, the sources are taken as they stood then and the
     rows are stamped with it. Raises SchemaError before writing if the fact's columns have changed.
     """
+    raw = raw.as_of(release) if release else raw
+    raw.pin(*SHEET_MEASURES, "raw_suburbs")
     rebuild = full_refresh or not table.exists()
     mark = "" if rebuild else table.high_water_mark()
     quarters = [quarter for quarter in published_quarters(sheet_quarters(raw), release) if quarter.label > mark]
-    rows = housing_fact(raw.as_of(release) if release else raw, city, quarters)
+    rows = housing_fact(raw, city, quarters)
     if release:
         rows = rows.withColumn("snapshot_ts", time_literal(release))
     if rebuild:
@@ -77,7 +80,8 @@ def merge_release(raw: RawTables, table: KeyedTable, release: datetime, city: Ci
 
     Keys that the release lacks stay. Raises SchemaError before writing if the columns have changed.
     """
-    panel = Panel.from_raw(raw.as_of(release), city, published_quarters(sheet_quarters(raw), release))
+    raw = raw.as_of(release)
+    panel = Panel.from_raw(raw, city, published_quarters(sheet_quarters(raw), release))
     moment = time_literal(release)
     tracking = {"first_seen_ts": moment, "last_changed_ts": moment, "revisions": F.lit(0).cast("bigint")}
     changes = panel.long().select(*HOUSING_KEY, *MEASURES).withColumns(tracking)
@@ -118,13 +122,13 @@ def merge_releases(spark: SparkSession, raw: RawTables, path: str, city: City =
 
 
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rows that a stored fact and a full rebuild hold in different numbers."""
-    columns = [*HOUSING_KEY, *MEASURES]
-    is_stored = F.col("is_stored")
+    """The rows that a stored fact and a full rebuild, which may be weighted, hold in different numbers."""
+    columns, counts = [*HOUSING_KEY, *MEASURES], ("stored_rows", "rebuilt_rows")
     return (
-        stored.select(*columns, F.lit(True).alias("is_stored"))
-        .unionByName(rebuilt.select(*columns, F.lit(False).alias("is_stored")))
+        stored.select(*columns, copies_of(stored), F.lit(0))
+        .union(rebuilt.select(*columns, F.lit(0), copies_of(rebuilt)))
+        .toDF(*columns, *counts)
         .groupBy(*columns)
-        .agg(F.count_if(is_stored).alias("stored_rows"), F.count_if(~is_stored).alias("rebuilt_rows"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .where(F.col("stored_rows") != F.col("rebuilt_rows"))
     )

@@ -3,6 +3,9 @@
 The landing folder holds `workbooks/`, `suburbs/` and `occupations/`. Of each source's downloads the
 newest sound one is taken, so a broken download leaves the one before it in force. Rejected downloads
 are named in a warning and listed under `<raw folder>/rejected/`; a `strict` run fails on them instead.
+
+Each download's verdict is kept under `<raw folder>/verdicts/`, so a run opens only the downloads that are new
+or changed and the newest sound one of each source, however long the archive grows.
 """
 
 import logging
@@ -18,8 +21,9 @@ from rentlens.operators.joins import splittable_join
 from rentlens.operators.snapshots import latest_downloads, with_download_name
 from rentlens.session import run_together
 from rentlens.sources import feeds
-from rentlens.sources.landing import report_rejected, scan_landing
-from rentlens.sources.sheets import BOND_LAYOUT, SheetLayout, wide_tables
+from rentlens.sources.batches import RefreshableTable, publish
+from rentlens.sources.landing import list_landing, open_files, report_rejected
+from rentlens.sources.sheets import BOND_LAYOUT, SheetLayout, quarters_by_header, wide_tables
 from rentlens.sources.storage import materialize, replace_table
 from rentlens.sources.xlsx import decode_workbooks
 
@@ -63,9 +67,11 @@ def ingest_workbooks(
     spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = False, layout: SheetLayout = BOND_LAYOUT
 ) -> dict[str, DataFrame]:
     """Write one dataset per sheet from the newest readable, complete workbook of each publisher."""
-    books = decode_workbooks(_downloads(spark, f"{landing_dir}/workbooks"), layout.datasets)
-    chosen = _choose(books.files, raw_dir, "workbooks", strict)
-    rows = materialize(wide_tables(splittable_join(books.cells, chosen, ["file_name"]), layout), "sheets")
+    archive = _Archive(spark, landing_dir, raw_dir, "workbooks", ",".join(layout.datasets))
+    books = decode_workbooks(archive.open_candidates(), layout.datasets)
+    cells = splittable_join(books.cells, archive.choose(books.files, strict), ["file_name"])
+    steps = {"rows": lambda: materialize(wide_tables(cells, layout), "sheets")}
+    rows = run_together(spark, steps | {"headers": partial(_warn_of_later_quarters, cells, layout)})["rows"]
     writes = {
         name: partial(write_dataset, rows.where(F.col("dataset") == name), raw_dir, name)
         for name in layout.datasets.values()
@@ -77,32 +83,56 @@ def ingest_feed(
     spark: SparkSession, landing_dir: str, raw_dir: str, feed: feeds.Feed, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Write a feed's dataset from the newest fetch without a malformed page of each publisher."""
-    files = _downloads(spark, f"{landing_dir}/{feed.name}")
+    archive = _Archive(spark, landing_dir, raw_dir, feed.name, ",".join(feed.fields))
+    files = archive.open_candidates()
     parsed = feeds.parse_pages(files.select("file_name", F.col("file_bytes").cast("string").alias("body")), feed)
     present = feeds.fields_present(feed).alias("fields_present")
     pages = materialize(parsed.select("file_name", "malformed", "records", present), "pages")
     fetches = pages.groupBy("file_name").agg(F.when(F.bool_or("malformed"), "malformed page").alias("problem"))
-    chosen = splittable_join(pages, _choose(fetches, raw_dir, feed.name, strict), ["file_name"])
+    chosen = splittable_join(pages, archive.choose(fetches, strict), ["file_name"])
     feeds.require_fields(chosen, feed)
     records = feeds.feed_records(chosen, feed, ["file_name"]).drop("record_no")
     return {feed.dataset: write_dataset(records, raw_dir, feed.dataset)}
 
 
-def ingest_all(spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = False) -> Ingested:
+def ingest_all(
+    spark: SparkSession, landing_dir: str, raw_dir: str, strict: bool = False, layout: SheetLayout = BOND_LAYOUT
+) -> Ingested:
     """Run the three ingests side by side. StepsFailedError names any that failed."""
-    steps = {"workbooks": partial(ingest_workbooks, spark, landing_dir, raw_dir, strict)}
+    steps = {"workbooks": partial(ingest_workbooks, spark, landing_dir, raw_dir, strict, layout)}
     for feed in (feeds.SUBURB_FEED, feeds.OCCUPATION_FEED):
         steps[feed.name] = partial(ingest_feed, spark, landing_dir, raw_dir, feed, strict)
     return Ingested({name: rows for written in run_together(spark, steps).values() for name, rows in written.items()})
 
 
-def _downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed files whose names parse; the others are never opened."""
-    return with_download_name(scan_landing(spark, folder)).where(F.col("snapshot_ts").isNotNull())
-
-
-def _choose(downloads: DataFrame, raw_dir: str, source: str, strict: bool) -> DataFrame:
-    """Report the downloads with a `problem`, and return the newest file_name per prefix among the rest."""
-    sound = F.col("problem").isNull()
-    report_rejected(replace_table(downloads.where(~sound), f"{raw_dir}/rejected/{source}"), source, strict)
-    return materialize(latest_downloads(downloads.where(sound)), "chosen")
+def _warn_of_later_quarters(cells: DataFrame, layout: SheetLayout) -> None:
+    later = [] if layout.open_ended else [q.label for q in quarters_by_header(cells, layout) if q not in layout.quarters]
+    if later:
+        log.warning("The workbooks also hold %s; an open-ended layout (--new-quarters) takes them in", ", ".join(later))
+
+
+class _Archive:
+    """One source's downloads whose names parse, and what earlier runs found wrong with them under the same `rules`."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, raw_dir: str, source: str, rules: str):
+        self.source, self.raw_dir = source, raw_dir
+        self.files = with_download_name(list_landing(spark, f"{landing_dir}/{source}")).dropna(subset="snapshot_ts")
+        state = F.bit_xor(F.xxhash64("file_id", "landed_at", "size", F.lit(rules))).alias("state")
+        self.downloads = self.files.groupBy("file_name").agg(state)
+        earlier = RefreshableTable(spark, f"{raw_dir}/verdicts/{source}")
+        self.judged = self.downloads.withColumn("problem", F.lit("")).limit(0)
+        if earlier.exists():
+            self.judged = earlier.read().join(self.downloads, ["file_name", "state"], "left_semi")
+
+    def open_candidates(self) -> DataFrame:
+        """The files of the downloads that have no verdict yet or may be chosen, with their bytes."""
+        settled = self.judged.join(latest_downloads(self.judged.where("problem IS NULL")), "file_name", "left_anti")
+        return open_files(self.files.join(settled.select("file_name"), "file_name", "left_anti"))
+
+    def choose(self, opened: DataFrame, strict: bool) -> DataFrame:
+        """Store the verdicts (file_name, problem), report all problems, and return each prefix's newest sound name."""
+        unopened = self.judged.join(opened.select("file_name"), "file_name", "left_anti")
+        verdicts = self.downloads.join(opened, "file_name").unionByName(unopened)
+        verdicts = publish(verdicts, f"{self.raw_dir}/verdicts/{self.source}")
+        report_rejected(verdicts.dropna(subset="problem"), self.source, f"{self.raw_dir}/rejected/{self.source}", strict)
+        return latest_downloads(verdicts.where("problem IS NULL"))

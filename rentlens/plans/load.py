@@ -3,12 +3,15 @@
 A run writes its rows as one batch of each table and then writes the same batch of the ledger. Readers
 see only batches that the ledger names, so a run that stops in between has loaded nothing, and the next
 run writes that batch again. One loader at a time may work on a store.
+
+The ledger also gives each file its snapshot: all that one run delivers for a table is one snapshot, and a later
+run can add to it by naming it. A table with a snapshot_ts column of its own keeps those times instead.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
+from functools import cache, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,20 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlens.functions.labels import table_name
-from rentlens.functions.text import quoted
+from rentlens.functions.periods import quarters_in
 from rentlens.operators.columns import conform, lower_case_columns, union_all
 from rentlens.operators.joins import splittable_join
-from rentlens.operators.snapshots import time_literal
+from rentlens.operators.snapshots import newest_snapshot, time_literal
 from rentlens.session import run_together
 from rentlens.sources import extracts
 from rentlens.sources.batches import BatchTable
-from rentlens.sources.landing import report_rejected, scan_landing
+from rentlens.sources.landing import list_landing, open_files, report_rejected
 from rentlens.sources.storage import matching_paths, materialize, path_exists
 from rentlens.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
 
-MAX_TABLES = 10_000
 _LEDGER = (
     "file_id bigint, file_name string, table_name string, status string, rows_loaded bigint, "
     "landed_at timestamp_ntz, digest string, problem string"
@@ -55,81 +57,97 @@ class RawStore:
         self._ledger = BatchTable(spark, f"{root}/ledger")
 
     def ledger(self) -> DataFrame:
-        """One row per file ever seen: 'LOADED', 'SKIPPED' or 'FAILED', its rows and any problem."""
+        """One row per file ever seen: 'LOADED', 'SKIPPED' or 'FAILED', its rows, any problem, and its snapshot_ts."""
         batches = self._ledger.batches()
         if not batches:
-            return self.spark.createDataFrame([], f"{_LEDGER}, load_batch int").limit(0)
+            return self.spark.createDataFrame([], f"{_LEDGER}, snapshot_ts timestamp_ntz, load_batch int").limit(0)
         return self._ledger.read_batches(batches)
 
     def tables(self) -> dict[str, DataFrame]:
         """The raw tables by name; `_file_id` and `_landed_at` trace each row to its delivery."""
-        return {name: rows.drop("load_batch") for name, rows in self._batched_tables().items()}
+        return {name: self._read(name, batches).drop("load_batch") for name, batches in self._batches().items()}
 
     def raw_tables(self) -> RawTables:
-        """The tables as the models read them, each delivery being one snapshot."""
-        tables = self._batched_tables()
+        """The tables as the models read them. The newest snapshot is the ledger's, even if it has no rows."""
+        batches, ledger = self._batches(), self.ledger()
 
-        def snapshots(name: str) -> DataFrame:
-            if name.upper() not in tables:
+        @cache
+        def stored(name: str) -> DataFrame:
+            if name.upper() not in batches:
                 raise FileNotFoundError(f"No table {name.upper()} has been loaded into {self.root}")
-            rows = tables[name.upper()].drop("_file_id").withColumnRenamed("_landed_at", "snapshot_ts")
-            return lower_case_columns(rows)
-
-        return RawTables(snapshots)
-
-    def load_folder(self, inbox: str, strict: bool = True) -> DataFrame:
+            return lower_case_columns(self._read(name.upper(), batches[name.upper()]))
+
+        def history(name: str) -> DataFrame:
+            rows = stored(name)
+            if "snapshot_ts" not in rows.columns:
+                rows = rows.join(_snapshot_files(ledger, name.upper()), ["_file_id", "load_batch"])
+            return rows.drop(*extracts.RESERVED)
+
+        def current(name: str) -> DataFrame:
+            if "snapshot_ts" in stored(name).columns:
+                return newest_snapshot(history(name))
+            files = _snapshot_files(ledger, name.upper())
+            snapshots = files.groupBy("snapshot_ts").agg(F.collect_set("load_batch"))
+            moment, needed = snapshots.orderBy(F.desc("snapshot_ts")).first()
+            newest = files.where(F.col("snapshot_ts") == time_literal(moment))
+            rows = lower_case_columns(self._read(name.upper(), sorted(needed)))
+            return rows.join(newest, ["_file_id", "load_batch"]).drop(*extracts.RESERVED)
+
+        return RawTables(history, current, quarters=())
+
+    def load_folder(self, inbox: str, strict: bool = True, snapshot: datetime | None = None) -> DataFrame:
         """Load the Parquet files in `inbox` that the ledger does not know, and return the ledger.
 
-        A failed file does not stop the others and stays where it is for inspection. At the end the run's
-        failed files are named in a RejectedInputError, or in a warning if not `strict`.
+        They form a new snapshot, or join the one whose time is given. A failed file does not stop the others
+        and stays where it is for inspection. At the end the run's failed files are named in warnings, and in
+        a RejectedInputError if `strict`.
         """
         pending = self.write_rows(inbox)
         if pending:
-            self.record(pending, strict)
+            self.record(pending, strict, snapshot)
         return self.ledger()
 
     def write_rows(self, inbox: str) -> PendingLoad | None:
-        """The first half of a load; None if there is nothing new."""
-        deliveries = extracts.parquet_deliveries(scan_landing(self.spark, inbox))
+        """The first half of a load; None if there is nothing new. Files that the ledger knows are not opened."""
+        deliveries = extracts.parquet_deliveries(list_landing(self.spark, inbox))
         unseen = deliveries.join(self.ledger().select("file_id"), "file_id", "left_anti")
-        waiting, oldest = unseen.agg(F.count("*"), F.min("landed_at")).first()
-        if not waiting:
+        files = materialize(extracts.inspect_extracts(open_files(unseen)), "extracts")
+        if files.isEmpty():
             log.warning("No new Parquet files in %s", inbox)
             return None
-        # Files that landed before the oldest new one are not even opened, however long the inbox's history.
-        recent = F.col("landed_at").isNull() | (F.col("landed_at") >= time_literal(oldest or datetime.max))
-        deliveries = deliveries.where(recent)
-        files = materialize(extracts.inspect_extracts(unseen.where(recent)), "extracts")
 
         batch, schemas = self._ledger.next_batch(), self._schemas()
         first_copy = F.min_by("file_id", F.struct(*extracts.LOAD_ORDER)).alias("file_id")
         new_content = splittable_join(files.where("problem is null"), self._loaded(), _CONTENT, "left_anti")
-        attempts = materialize(new_content.groupBy(*_CONTENT).agg(first_copy).select("file_id"), "attempts")
+        attempts = new_content.groupBy(*_CONTENT).agg(first_copy).select("file_id")
+        attempts = materialize(deliveries.join(attempts, "file_id", "left_semi"), "attempts")
 
         def append(name: str, schema: StructType) -> DataFrame:
-            own = deliveries.where(F.col("table_name") == name).join(attempts, "file_id", "left_semi")
-            return self._write_batch(name, batch, extracts.extract_rows(own, schema))
+            own = open_files(attempts.where(F.col("table_name") == name))
+            self._table(name).write(batch, extracts.extract_rows(own, schema))
+            return self._read(name, [batch]).select(F.col("_file_id").alias("file_id"), F.lit(1).alias("written"))
 
         appends = {
-            name: partial(append, name, schemas.get(name) or _schema_of(columns))
-            for name, columns in _per_table(extracts.first_schemas(new_content))
+            first.table_name: partial(append, first.table_name, schemas.get(first.table_name) or extracts.schema_of(first))
+            for first in extracts.first_schemas(new_content).toLocalIterator()
         }
-        written = [attempts.withColumn("written", F.lit(0)), *run_together(self.spark, appends).values()]
+        written = [attempts.select("file_id", F.lit(0).alias("written")), *run_together(self.spark, appends).values()]
         counts = union_all(written).groupBy("file_id").agg(F.sum("written").alias("written"))
         return PendingLoad(batch, _outcomes(files.join(counts, "file_id", "left")))
 
-    def record(self, pending: PendingLoad, strict: bool = True) -> None:
+    def record(self, pending: PendingLoad, strict: bool = True, snapshot: datetime | None = None) -> None:
         """The second half of a load: write the ledger, which makes the rows visible, and report failures."""
-        self._ledger.write(pending.batch, pending.outcomes.to(StructType.fromDDL(_LEDGER)))
+        outcomes = pending.outcomes.to(StructType.fromDDL(_LEDGER))
+        self._ledger.write(pending.batch, outcomes.withColumn("snapshot_ts", time_literal(snapshot or _now())))
         failed = self._ledger.read_batches([pending.batch]).where(F.col("status") == "FAILED")
-        report_rejected(failed, "extracts", strict)
+        report_rejected(failed, "extracts", f"{self.root}/rejected/{pending.batch}", strict)
 
     def load_datasets(self, raw_dir: str) -> DataFrame:
         """Load each `<name>.parquet` dataset of an ingest as one snapshot, and return the ledger.
 
-        Spark reads a dataset of any size in parallel. One with the same rows as its table's latest load
-        is skipped. A failed one does not stop the others, is named in a RejectedInputError at the end, and
-        is tried again by the next run.
+        Spark reads a dataset of any size in parallel, and a table gains the quarter columns that are new in it.
+        A dataset with the same rows as its table's latest load is skipped. A failed one does not stop the
+        others, is named in a RejectedInputError at the end, and is tried again by the next run.
         """
         if not path_exists(self.spark, raw_dir):
             raise FileNotFoundError(f"No raw folder at {raw_dir}")
@@ -137,9 +155,8 @@ class RawStore:
         if not paths:
             log.warning("No Parquet datasets in %s", raw_dir)
             return self.ledger()
-        batch, schemas = self._ledger.next_batch(), self._schemas()
-        latest = dict(_per_table(self._loaded().groupBy("table_name").agg(F.max_by("digest", "landed_at"))))
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        batch, schemas, now = self._ledger.next_batch(), self._schemas(), _now()
+        latest = dict(self._loaded().groupBy("table_name").agg(F.max_by("digest", "load_batch")).toLocalIterator())
 
         def append(path: str) -> tuple:
             file_name = path.rpartition("/")[2]
@@ -147,10 +164,11 @@ class RawStore:
             lineage = {"_file_id": F.lit(file_id).cast("bigint"), "_landed_at": time_literal(now)}
             try:
                 rows = self.spark.read.parquet(path)
+                rows = rows.toDF(*map(extracts.stored_name, rows.columns))
                 count, digest = _measure_dataset(rows)
                 if latest.get(name) == digest:
                     return file_id, file_name, name, "SKIPPED", 0, now, digest, None
-                matched = conform(rows, schemas[name]) if name in schemas else rows
+                matched = conform(rows, _with_quarters_of(rows, schemas[name])) if name in schemas else rows
                 self._table(name).write(batch, matched.withColumns(lineage))
             except (PySparkException, Py4JJavaError) as error:
                 log.debug("Could not load %s", path, exc_info=True)
@@ -159,27 +177,37 @@ class RawStore:
             return file_id, file_name, name, "LOADED", count, now, digest, None
 
         outcomes = run_together(self.spark, {path: partial(append, path) for path in paths})
-        self.record(PendingLoad(batch, self.spark.createDataFrame(list(outcomes.values()), _LEDGER)))
+        self.record(PendingLoad(batch, self.spark.createDataFrame(list(outcomes.values()), _LEDGER).coalesce(1)))
         return self.ledger()
 
     def _table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.root}/tables/{name}")
 
+    def _read(self, name: str, batches: list[int]) -> DataFrame:
+        return self._table(name).read_batches(batches, merge_columns=len(batches) > 1)
+
     def _loaded(self) -> DataFrame:
         return self.ledger().where(F.col("status") == "LOADED")
 
-    def _batched_tables(self) -> dict[str, DataFrame]:
-        loaded = self._loaded().groupBy("table_name").agg(F.collect_set("load_batch"))
-        return {name: self._table(name).read_batches(sorted(batches)) for name, batches in _per_table(loaded)}
+    def _batches(self) -> dict[str, list[int]]:
+        per_table = self._loaded().groupBy("table_name").agg(F.sort_array(F.collect_set("load_batch")))
+        return dict(per_table.toLocalIterator())
 
     def _schemas(self) -> dict[str, StructType]:
-        return {name: rows.drop(*extracts.LINEAGE.names).schema for name, rows in self.tables().items()}
+        return {name: rows.drop(*extracts.RESERVED).schema for name, rows in self.tables().items()}
+
 
-    def _write_batch(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
-        """Write a table's batch, and read back a (file_id, written) row for each row stored."""
-        table = self._table(name)
-        table.write(batch, rows)
-        return table.read_batches([batch]).select(F.col("_file_id").alias("file_id"), F.lit(1).alias("written"))
+def _snapshot_files(ledger: DataFrame, table: str) -> DataFrame:
+    """(snapshot_ts, _file_id, load_batch): where the rows of each snapshot of a table are stored.
+
+    A file that was skipped as unchanged is part of its snapshot through the earlier copy. A run that brought
+    nothing but such files is no snapshot.
+    """
+    own, loaded = ledger.where((F.col("table_name") == table) & (F.col("status") != "FAILED")), "status = 'LOADED'"
+    copy = F.max(F.struct("load_batch", F.col("file_id").alias("_file_id"))).alias("copy")
+    delivered = own.join(own.where(loaded).select("snapshot_ts").distinct(), "snapshot_ts", "left_semi")
+    contents = delivered.select("snapshot_ts", *_CONTENT).distinct()
+    return contents.join(own.where(loaded).groupBy(*_CONTENT).agg(copy), _CONTENT).select("snapshot_ts", "copy.*")
 
 
 def _outcomes(files: DataFrame) -> DataFrame:
@@ -197,6 +225,13 @@ def _outcomes(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_quarters_of(dataset: DataFrame, table: StructType) -> StructType:
+    """A table's other columns and the dataset's quarters, in the table's spelling and type where it has them."""
+    known = {field.name.upper(): field for field in table}
+    quarters = [known.get(field.name.upper(), field) for field in dataset.schema if quarters_in([field.name])]
+    return StructType([field for field in table if not quarters_in([field.name])] + quarters)
+
+
 def _identify_dataset(spark: SparkSession, file_name: str, batch: int) -> tuple[int, str]:
     """The file_id and table_name of a dataset in one run."""
     name = F.lit(file_name)
@@ -204,18 +239,11 @@ def _identify_dataset(spark: SparkSession, file_name: str, batch: int) -> tuple[
 
 
 def _measure_dataset(rows: DataFrame) -> tuple[int, str]:
-    """The row count, and a digest that ignores row order and file layout."""
+    """The row count, and a digest of columns and rows that ignores row order and file layout."""
     content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
-    return tuple(rows.agg(F.count("*"), F.sha2(F.concat_ws(":", F.count("*"), content), 256)).first())
-
-
-def _schema_of(columns: list) -> StructType:
-    return StructType.fromDDL(", ".join(f"{quoted(column['name'])} {column['type']}" for column in columns))
+    summary = F.concat_ws(":", F.lit(",".join(rows.columns)), F.count("*"), content)
+    return tuple(rows.agg(F.count("*"), F.sha2(summary, 256)).first())
 
 
-def _per_table(summary: DataFrame) -> list:
-    """Collect a summary that has one row per table."""
-    rows = summary.orderBy("table_name").take(MAX_TABLES + 1)
-    if len(rows) > MAX_TABLES:
-        raise ValueError(f"A store holds at most {MAX_TABLES} tables")
-    return rows
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -3,24 +3,30 @@
 Like SQL, the marts keep repeats: they are reported by the assertions, not silently resolved here.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.labels import bedroom_key
 from rentlens.functions.periods import Quarter
+from rentlens.operators.columns import union_all
 from rentlens.operators.joins import null_safe_join, pad_unmatched
-from rentlens.operators.reshape import repeat_rows, unpivot_quarters
+from rentlens.operators.reshape import COPIES, repeat_rows, unpivot_quarters
 from rentlens.plans import staging
 from rentlens.plans.staging import SERIES
 from rentlens.settings import DEFAULT_CITY, City
+from rentlens.sources.storage import materialize
 from rentlens.sources.tables import SHEET_MEASURES, RawTables
 
 MEASURES = list(SHEET_MEASURES.values())
 HOUSING_COLUMNS = [*SERIES, "dwelling_scope", "quarter", "quarter_date", "year", *MEASURES]
 BOND_TABLES = ("sub_all_bonds", "sub_new_bonds")
 MATCH_KEY = ["suburb", "dwelling_type", "bedroom_key"]
+# A key with more rows than this in the three sheets together is hot; an ordinary one has three.
+HOT_ROWS = 64
 
 
 def with_match_key(series: DataFrame) -> DataFrame:
@@ -28,25 +34,55 @@ def with_match_key(series: DataFrame) -> DataFrame:
     return series.withColumn("bedroom_key", bedroom_key(F.col("bedrooms")))
 
 
-def housing_fact(raw: RawTables, city: City = DEFAULT_CITY, quarters: Sequence[Quarter] | None = None) -> DataFrame:
+def housing_fact(
+    raw: RawTables, city: City = DEFAULT_CITY, quarters: Sequence[Quarter] | None = None, weighted: bool = False
+) -> DataFrame:
     """Rent, bonds held and new bonds side by side, for all quarters or only the given ones.
 
-    The rows are those of left-joining the staged rents to both staged bond sheets and to the suburb
-    list. The joins run on whole series, and the copies that a repeated list entry causes in each of the
-    four are made afterwards, so neither quarters nor copies are shuffled.
+    The rows are those of left-joining the staged rents to both staged bond sheets and to the suburb list. The joins
+    run on whole series, and the copies that a repeated list entry causes in each of the four are only counted. A
+    `weighted` fact keeps that count in COPIES, for work that counts rows; otherwise they are made last.
     """
+    raw.pin(*SHEET_MEASURES, "raw_suburbs")
     quarters = staging.sheet_quarters(raw) if quarters is None else quarters
     sheets = {table: with_match_key(staging.sheet_series(raw, table, quarters, city)) for table in SHEET_MEASURES}
-    bonds = [sheets[table].drop("bedrooms").dropna(subset="dwelling_type") for table in BOND_TABLES]
-    series = staging.with_list_entries(sheets["sub_rents"], staging.list_entries(raw))
-    for padded in pad_unmatched(sheets["sub_rents"], bonds, MATCH_KEY):
-        series = null_safe_join(series, padded, MATCH_KEY)
-
-    series = repeat_rows(series, F.col("list_entries"))
-    matched_bonds = [F.col(f"{SHEET_MEASURES[table]}_series").isNotNull() for table in BOND_TABLES]
-    for matched in (*matched_bonds, F.col("suburb") == F.col("listed_as")):
-        series = repeat_rows(series, F.when(matched, F.col("list_entries")).otherwise(1))
-    return unpivot_quarters(staging.with_scope(series), quarters, MEASURES).select(*HOUSING_COLUMNS)
+    bonds = [sheets[table].drop("bedrooms").dropna(subset=MATCH_KEY) for table in BOND_TABLES]
+    entries = staging.list_entries(raw)
+    rents = staging.with_list_entries(sheets["sub_rents"], entries)
+
+    census = union_all(sheet.select(*MATCH_KEY) for sheet in sheets.values()).groupBy(*MATCH_KEY).count()
+    sizes = union_all([census.select("count"), entries.select("list_entries")])
+    most_rows, most_entries = sizes.agg(F.max("count"), F.max("list_entries")).first() if quarters else (0, 0)
+    if (most_rows or 0) > HOT_ROWS:
+        series = _aligned_around(rents, bonds, materialize(census.where(F.col("count") > HOT_ROWS), "hot-keys"))
+    else:
+        series = _aligned(rents, bonds)
+
+    matches = [F.col(f"{SHEET_MEASURES[table]}_series").isNotNull() for table in BOND_TABLES]
+    matches.append(F.col("suburb") == F.col("listed_as"))
+    listed = F.col("list_entries")
+    series = series.withColumn(COPIES, math.prod((F.when(match, listed).otherwise(1) for match in matches), start=listed))
+    if not weighted:
+        series = repeat_rows(series, most=(most_entries or 1) ** 4)
+    rows = unpivot_quarters(staging.with_scope(series), quarters, MEASURES)
+    return rows.select(*HOUSING_COLUMNS, *([COPIES] if weighted else []))
+
+
+def _aligned(rents: DataFrame, bonds: list[DataFrame]) -> DataFrame:
+    """Left joins that share one partitioning."""
+    return reduce(lambda series, sheet: series.join(sheet, MATCH_KEY, "left"), bonds, rents)
+
+
+def _aligned_around(rents: DataFrame, bonds: list[DataFrame], hot_keys: DataFrame) -> DataFrame:
+    """The same rows as `_aligned`, with the hot keys in joins that Spark can split on either side."""
+
+    def part(how: str) -> list[DataFrame]:
+        return [null_safe_join(sheet, hot_keys, MATCH_KEY, how) for sheet in (rents, *bonds)]
+
+    (cool_rents, *cool_bonds), (hot, *hot_bonds) = part("left_anti"), part("left_semi")
+    for padded in pad_unmatched(hot, hot_bonds, MATCH_KEY):
+        hot = null_safe_join(hot, padded, MATCH_KEY)
+    return _aligned(cool_rents, cool_bonds).unionByName(hot)
 
 
 def suburb_dimension(raw: RawTables, city: City = DEFAULT_CITY) -> DataFrame:

@@ -51,8 +51,11 @@ class Panel:
         Each sheet is reduced to its grain before any join, so repeats never multiply. The arrays are made
         last, which lets Spark read and shuffle only the quarters that an analysis looks at.
         """
-        quarters = tuple(staging.sheet_quarters(raw) if quarters is None else quarters)
         tables = ["sub_rents", *(table for table in BOND_TABLES if SHEET_MEASURES[table] in bonds)]
+        raw.pin(*tables, "raw_suburbs")
+        quarters = tuple(staging.sheet_quarters(raw) if quarters is None else quarters)
+        # Looking back by position needs a calendar without gaps.
+        quarters = quarters and quarters[0].through(quarters[-1])
         figures = {table: [f"{table}_{quarter.column}" for quarter in quarters] for table in tables}
 
         def reduced(table: str, keys: list[str]) -> DataFrame:
@@ -69,18 +72,26 @@ class Panel:
         return cls(series.select(*SERIES, *arrays), quarters)
 
     @classmethod
-    def from_fact(cls, fact: DataFrame) -> Panel:
-        """Build the panel from a stored housing fact that has rows."""
-        first, last = fact.agg(F.min("quarter"), F.max("quarter")).first()
-        if first is None:
-            raise ValueError("The housing fact is empty")
-        quarters = Quarter.from_label(first).through(Quarter.from_label(last))
+    def from_fact(cls, fact: DataFrame, quarters: tuple[Quarter, ...] | None = None) -> Panel:
+        """Build the panel from a stored housing fact.
+
+        Given consecutive `quarters`, only those are read, for the series that have a row in the last of them.
+        Otherwise it is the whole fact, which must have rows.
+        """
+        needed = quarters[-1].label if quarters else ""
+        if not quarters:
+            first, last = fact.agg(F.min("quarter"), F.max("quarter")).first()
+            if first is None:
+                raise ValueError("The housing fact is empty")
+            quarters = Quarter.from_label(first).through(Quarter.from_label(last))
 
         def figures(measure: str) -> Column:
             cells = (greatest_valid(measure, f"if(quarter = '{q.label}', {measure}, null)") for q in quarters)
             return F.expr(f"array({', '.join(cells)}) as {measure}_series")
 
-        return cls(fact.dropna(subset="dwelling_type").groupBy(*SERIES).agg(*map(figures, MEASURES)), quarters)
+        rows = fact.where(F.col("quarter").between(quarters[0].label, quarters[-1].label)).dropna(subset="dwelling_type")
+        series = rows.groupBy(*SERIES).agg(*map(figures, MEASURES), F.bool_or(F.col("quarter") >= needed).alias("wanted"))
+        return cls(series.where("wanted").drop("wanted"), quarters)
 
     def overall(self) -> Panel:
         """Only the published all-dwellings subtotals: one series per suburb."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.labels import ALL_DWELLINGS
 from rentlens.operators.checks import AcceptedValues, ExactRowCount, NotNull, Rule, Unique, suspect_values
 from rentlens.operators.columns import union_all
+from rentlens.operators.reshape import COPIES, copies_of
 from rentlens.plans.marts import MEASURES
 from rentlens.plans.staging import SERIES, with_list_entries
 from rentlens.settings import DEFAULT_CITY, City
@@ -65,7 +66,7 @@ def null_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> D
         )
         for table in dict.fromkeys(rule.table for rule in rules)
     )
-    return nulls.groupBy("table_name", "column_name", "member").agg(F.count("*").alias("failing_rows"))
+    return nulls.groupBy("table_name", "column_name", "member").agg(F.sum(COPIES).alias("failing_rows"))
 
 
 def repeated_values(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
@@ -88,7 +89,7 @@ def unaccepted_values(fact: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return (
         suspect_values(fact, rules, "suburb")
         .groupBy("column_name", F.col("value").alias("bad_value"))
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("suburb").alias("suburbs"))
+        .agg(F.sum(COPIES).alias("occurrences"), F.count_distinct("suburb").alias("suburbs"))
     )
 
 
@@ -100,7 +101,7 @@ def grain_violations(fact: DataFrame, entries: DataFrame) -> DataFrame:
     key = [*SERIES, "quarter"]
     repeated = (
         fact.groupBy(*key, *MEASURES)
-        .count()
+        .agg(F.sum(copies_of(fact)).alias("count"))
         .groupBy(*key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
         .where(F.col("row_count") > 1)

@@ -10,7 +10,7 @@ from rentlens.functions.numbers import percent_of, sorted_median
 from rentlens.functions.text import title_case
 from rentlens.operators.columns import restrict_to
 from rentlens.operators.joins import null_safe_join
-from rentlens.operators.ranking import first_per_group, value_distribution
+from rentlens.operators.ranking import exact_medians, first_per_group, value_distribution
 from rentlens.plans.panel import Panel, earlier
 from rentlens.plans.staging import SEGMENT, SERIES
 
@@ -49,11 +49,16 @@ def rent_trend(panel: Panel, suburbs: Sequence[str] | None = None) -> DataFrame:
 
 def rent_by_dwelling(panel: Panel, quarter: str | None = None, suburbs: Sequence[str] | None = None) -> DataFrame:
     """Rents per suburb and property type, with a column for each of one to four bedrooms."""
+    return bedroom_rents(restrict_to(panel.detailed().at(quarter), "suburb", suburbs)).drop("quarter")
+
+
+def bedroom_rents(detailed: DataFrame) -> DataFrame:
+    """`rent_by_dwelling` for each quarter of the given detailed panel rows."""
     rents = [
         F.max(F.when(F.col("bedrooms") == count, F.col("median_rent"))).alias(f"rent_{count}_bed")
         for count in (1, 2, 3, 4)
     ]
-    return restrict_to(panel.detailed().at(quarter), "suburb", suburbs).groupBy("suburb", "dwelling_type").agg(*rents)
+    return detailed.groupBy("suburb", "quarter", "dwelling_type").agg(*rents)
 
 
 def cheapest_and_dearest(panel: Panel, places: int = 10) -> DataFrame:
@@ -163,7 +168,7 @@ def rental_yield(panel: Panel, sales: DataFrame) -> DataFrame:
             "price",
         )
     )
-    prices = value_distribution(recent, market, "price").where(F.col("below") == 0)
+    prices = exact_medians(recent, market, "price")
     rents = panel.detailed().at().dropna(subset="median_rent").withColumn("listed_as", title_case(F.col("suburb")))
     return null_safe_join(rents, prices, market).select(
         *SERIES,

@@ -57,14 +57,8 @@ def with_scope(rows: DataFrame) -> DataFrame:
 
 
 def sheet_quarters(raw: RawTables, table: str = "sub_rents") -> tuple[Quarter, ...]:
-    """The quarters of a bond sheet, found by column name; SchemaError if there are none or one is left out."""
-    found = quarters_in(raw.history(table).columns)
-    if not found:
-        raise SchemaError(f"{table} has no quarter columns")
-    missing = [quarter.column for quarter in found[0].through(found[-1]) if quarter not in found]
-    if missing:
-        raise SchemaError(f"{table} lacks required columns: {', '.join(missing)}")
-    return found
+    """The quarters of a bond sheet's current snapshot, found by column name."""
+    return quarters_in(raw.current(table).columns)
 
 
 def sheet_series(raw: RawTables, table: str, quarters: Sequence[Quarter], city: City = DEFAULT_CITY) -> DataFrame:
@@ -79,6 +73,7 @@ def stage_sheet(raw: RawTables, table: str, city: City = DEFAULT_CITY) -> DataFr
 
     A sheet row is emitted once per list entry of its suburb. Only rents carry a quarter_date.
     """
+    raw.pin(table, "raw_suburbs")
     measure, quarters = SHEET_MEASURES[table], sheet_quarters(raw, table)
     every_entry = stage_suburbs(raw).select(F.col("suburb").alias("listed_as"))
     listed = with_list_entries(sheet_series(raw, table, quarters, city), every_entry)

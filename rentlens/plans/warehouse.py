@@ -1,7 +1,9 @@
 """Transform and test: publish the staging views and mart tables, and run everything end to end."""
 
+import json
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.errors import PySparkException
@@ -18,8 +20,10 @@ from rentlens.plans.load import RawStore
 from rentlens.plans.quality import failed_rules, mart_rules
 from rentlens.session import run_together
 from rentlens.settings import DEFAULT_CITY, City
-from rentlens.sources.storage import replace_table
-from rentlens.sources.tables import RawTables
+from rentlens.sources.batches import RefreshableTable, publish
+from rentlens.sources.sheets import BOND_LAYOUT, SheetLayout
+from rentlens.sources.storage import path_exists, read_text, write_text
+from rentlens.sources.tables import REQUIRED_COLUMNS, RawTables
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +42,15 @@ MARTS = {
     "dim_occupations": ("stg_occupations",),
     "dim_sa_geography": ("stg_occupations",),
 }
+# The figure that a model is about; the others only describe.
+MEASURE_OF = {
+    "stg_rents": "median_rent",
+    "stg_all_bonds": "total_bonds",
+    "stg_new_bonds": "new_bonds",
+    "stg_occupations": "projected_workers",
+    "fct_housing": "median_rent",
+    "fct_occupations": "projected_workers",
+}
 
 
 def model_builders(raw: RawTables, city: City = DEFAULT_CITY) -> dict[str, Callable[[], DataFrame]]:
@@ -67,12 +80,22 @@ class Warehouse:
 
     def mart(self, name: str) -> DataFrame:
         """A stored mart, in any session."""
-        return self.housing.read() if name == "fct_housing" else self.spark.read.parquet(f"{self.root}/{name}")
+        return self._table(name).read()
+
+    def attach(self, raw: RawTables) -> None:
+        """Give the session the ten names, building nothing: views on `raw`, and the marts as last built."""
+        builders = model_builders(raw, self.city)
+        raw.pin(*REQUIRED_COLUMNS)
+        for name in VIEWS:
+            builders[name]().createOrReplaceTempView(name)
+        for name in MARTS:
+            self.mart(name).createOrReplaceTempView(name)
 
     def build(self, raw: RawTables, full_refresh: bool = False) -> None:
         """Publish the views, rebuild four marts and append the housing fact's new quarters.
 
         Models that depend on a failed one are skipped and the rest are built; StepsFailedError names both.
+        A mart whose rebuild fails stays as it was.
         """
         builders = model_builders(raw, self.city)
         published, failures = set(), {}
@@ -89,7 +112,7 @@ class Warehouse:
                 append_new_quarters(raw, self.housing, self.city, full_refresh=full_refresh)
                 stored = self.housing.read()
             else:
-                stored = replace_table(builders[name](), f"{self.root}/{name}")
+                stored = publish(builders[name](), f"{self.root}/{name}")
             stored.createOrReplaceTempView(name)
             published.add(name)
 
@@ -104,23 +127,28 @@ class Warehouse:
     def test(self) -> DataFrame:
         """Evaluate every assertion on the stored marts; the report is stored as `test_report` and returned."""
         report = check_report({name: self.mart(name) for name in MARTS}, mart_rules(self.city))
-        return with_verdict(replace_table(report, f"{self.root}/test_report"))
+        return with_verdict(publish(report, f"{self.root}/test_report"))
 
     def summary(self) -> DataFrame:
-        """Each published relation with its kind, and its numbers of rows and of distinct rows."""
+        """Each published relation with its kind, its numbers of rows and of distinct rows, and its measure's sum."""
 
         def counted(name: str) -> DataFrame:
             rows = self.spark.table(name)
             copies = rows.groupBy(*rows.columns).count()
+            measure = F.col(MEASURE_OF[name]) if name in MEASURE_OF else F.lit(None)
             return copies.agg(
                 F.lit(name).alias("relation"),
-                F.lit("view" if name in VIEWS else "table").alias("kind"),
+                F.lit("table" if self._table(name).exists() else "view").alias("kind"),
                 F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
                 F.count("*").alias("distinct_rows"),
+                F.sum(measure.cast("double") * F.col("count")).alias("measure_total"),
             )
 
         return union_all(map(counted, [*VIEWS, *MARTS]))
 
+    def _table(self, name: str) -> RefreshableTable:
+        return self.housing if name == "fct_housing" else RefreshableTable(self.spark, f"{self.root}/{name}")
+
 
 def with_verdict(report: DataFrame) -> DataFrame:
     """Log the overall verdict of a stored test report, and hand the report on."""
@@ -132,16 +160,45 @@ def with_verdict(report: DataFrame) -> DataFrame:
     return report
 
 
+class Project:
+    """A folder with the ingested datasets in `raw/`, the raw tables in `store/` and the `marts/`.
+
+    It remembers the city of its last build, so its location is all that another session needs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, city: City | None = None):
+        self.spark, self.raw_dir, self._settings = spark, f"{root}/raw", f"{root}/city.json"
+        if city is None and path_exists(spark, self._settings):
+            city = City(**json.loads(read_text(spark, self._settings)))
+        self.store = RawStore(spark, f"{root}/store")
+        self.warehouse = Warehouse(spark, f"{root}/marts", city or DEFAULT_CITY)
+
+    def build(self, full_refresh: bool = False) -> None:
+        """Build the models from what has been loaded."""
+        write_text(self.spark, self._settings, json.dumps(asdict(self.warehouse.city)))
+        self.warehouse.build(self.store.raw_tables(), full_refresh)
+
+    def attach(self) -> Warehouse:
+        """Let SQL in this session name the ten models. The views show all loads so far, the marts their last build."""
+        self.warehouse.attach(self.store.raw_tables())
+        return self.warehouse
+
+
 def refresh(
-    spark: SparkSession, landing_dir: str, root: str, city: City = DEFAULT_CITY, strict: bool = False
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    city: City | None = None,
+    strict: bool = False,
+    layout: SheetLayout = BOND_LAYOUT,
 ) -> tuple[Warehouse, DataFrame]:
-    """Ingest, load, transform and test; returns the warehouse and its test report.
+    """Ingest, load, transform and test the project at `root`; returns the warehouse and its test report.
 
     Every stage may be repeated, so after a stop the same call finishes the work and loads nothing twice.
+    With an open-ended layout, a newly published quarter reaches the housing fact by itself.
     """
-    ingest_all(spark, landing_dir, f"{root}/raw", strict)
-    store = RawStore(spark, f"{root}/store")
-    store.load_datasets(f"{root}/raw")
-    warehouse = Warehouse(spark, f"{root}/marts", city)
-    warehouse.build(store.raw_tables())
-    return warehouse, warehouse.test()
+    project = Project(spark, root, city)
+    ingest_all(spark, landing_dir, project.raw_dir, strict, layout)
+    project.store.load_datasets(project.raw_dir)
+    project.build()
+    return project.warehouse, project.warehouse.test()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.plans import monitoring
+from rentlens.queries.results import publish_result, results_folder
 from rentlens.sources import sheets
 from rentlens.sources.landing import report_rejected
-from rentlens.sources.storage import materialize
 from rentlens.sources.tables import read_table
 from rentlens.sources.xlsx import decode_workbooks
 
@@ -18,9 +18,10 @@ def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell on the bond sheets of every workbook; unreadable files are named in a warning."""
+    """Every cell on the bond sheets of every workbook; unreadable files are logged and stored by name."""
     books = decode_workbooks(read_table(spark, data_dir, "workbooks"), sheets.BOND_SHEETS)
-    report_rejected(books.files.where(F.col("problem").startswith("unreadable")), "workbooks")
+    unreadable = books.files.where(F.col("problem").startswith("unreadable"))
+    report_rejected(unreadable, "workbooks", f"{results_folder(spark, data_dir)}/unreadable_workbooks")
     return books.cells
 
 
@@ -36,7 +37,8 @@ def sheet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that cleaning would silently lose, with the reason, as a stored quarantine table."""
-    return materialize(sheets.rejected_cells(read_table(spark, data_dir, "sheet_cells")), "quarantine")
+    rejected = sheets.rejected_cells(read_table(spark, data_dir, "sheet_cells"))
+    return publish_result(rejected, data_dir, "sheet_rejected_cells")
 
 
 def sheet_all_quarters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,13 +28,13 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dwelling types and bedroom counts of the housing fact outside the accepted lists."""
-    return quality.unaccepted_values(marts.housing_fact(RawTables.in_folder(spark, data_dir)), quality.mart_rules())
+    return quality.unaccepted_values(_models(spark, data_dir, "fct_housing")["fct_housing"], quality.mart_rules())
 
 
 def housing_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that the housing fact holds more than once, as plain copies or with conflicting figures."""
     raw = RawTables.in_folder(spark, data_dir)
-    return quality.grain_violations(marts.housing_fact(raw), staging.list_entries(raw))
+    return quality.grain_violations(marts.housing_fact(raw, weighted=True), staging.list_entries(raw))
 
 
 def suburb_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +73,7 @@ def approx_snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _models(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    builders = model_builders(RawTables.in_folder(spark, data_dir))
+    """The named models. Assertions only count rows, so the housing fact stays weighted."""
+    raw = RawTables.in_folder(spark, data_dir)
+    builders = model_builders(raw) | {"fct_housing": lambda: marts.housing_fact(raw, weighted=True)}
     return {name: builders[name]() for name in names}

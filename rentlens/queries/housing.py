@@ -1,17 +1,13 @@
 """Questions about rents and rental demand."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.plans import dashboard, demand, estimation, marts, nearby, rents
 from rentlens.plans.panel import Panel
-from rentlens.sources.storage import materialize, work_folder
+from rentlens.queries.results import publish_result, results_folder
 from rentlens.sources.tables import RawTables, read_table
 
-log = logging.getLogger(__name__)
-
 
 def rent_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each suburb's rent compares with the market average in the latest quarter."""
@@ -55,7 +51,8 @@ def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suburb_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored dashboard row per suburb."""
-    return materialize(dashboard.scorecard(_panel(spark, data_dir, "total_bonds", "new_bonds").stored()), "scorecard")
+    panel = _panel(spark, data_dir, "total_bonds", "new_bonds").stored()
+    return publish_result(dashboard.scorecard(panel), data_dir, "suburb_scorecard")
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,22 +125,23 @@ def rent_neighbour_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rents up to four quarters ahead, with a back-test whose errors are logged."""
-    forecasts = materialize(estimation.forecast_rents(_panel(spark, data_dir)), "forecasts")
-    log.info("Forecast back-test: %s", estimation.backtest_errors(forecasts).first().asDict())
+    """Rents up to four quarters ahead, with a back-test whose errors are stored beside them."""
+    forecasts = publish_result(estimation.forecast_rents(_panel(spark, data_dir)), data_dir, "rent_forecast")
+    publish_result(estimation.backtest_errors(forecasts), data_dir, "rent_forecast_errors")
     return forecasts
 
 
 def suppressed_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the suppressed detailed rents, and of held-out ones whose errors are logged."""
-    estimates = materialize(estimation.estimate_suppressed(_panel(spark, data_dir)), "estimates")
-    log.info("Held-out rents: %s", estimation.holdout_errors(estimates).first().asDict())
+    """Estimates of the suppressed detailed rents, and of held-out ones whose errors are stored beside them."""
+    estimates = publish_result(estimation.estimate_suppressed(_panel(spark, data_dir)), data_dir, "rent_estimates")
+    publish_result(estimation.holdout_errors(estimates), data_dir, "rent_estimate_errors")
     return estimates.where(F.col("role") != "train")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extracts behind both dashboards, and list them with their columns and sizes."""
-    return dashboard.refresh_extracts(RawTables.in_folder(spark, data_dir), work_folder(spark, "dashboards"))
+    folder = f"{results_folder(spark, data_dir)}/dashboards"
+    return dashboard.refresh_extracts(RawTables.in_folder(spark, data_dir), folder)
 
 
 def _panel(spark: SparkSession, data_dir: str, *bonds: str) -> Panel:

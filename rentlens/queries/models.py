@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.plans import history, incremental, marts, staging
 from rentlens.plans.panel import Panel
 from rentlens.plans.warehouse import Warehouse
-from rentlens.sources.storage import materialize, work_folder
+from rentlens.queries.results import publish_result
+from rentlens.sources.storage import work_folder
 from rentlens.sources.tables import RawTables
 
 
@@ -36,27 +37,27 @@ def stg_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The housing fact, built in full and stored: rent, bonds held and new bonds side by side."""
-    return materialize(marts.housing_fact(RawTables.in_folder(spark, data_dir)), "fct_housing")
+    return publish_result(marts.housing_fact(RawTables.in_folder(spark, data_dir)), data_dir, "fct_housing")
 
 
 def dim_suburbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored suburb dimension: every suburb with rent rows, and its coordinates."""
-    return materialize(marts.suburb_dimension(RawTables.in_folder(spark, data_dir)), "dim_suburbs")
+    return publish_result(marts.suburb_dimension(RawTables.in_folder(spark, data_dir)), data_dir, "dim_suburbs")
 
 
 def fct_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored occupation fact: projected workers by area, detailed occupation and year."""
-    return materialize(marts.occupation_fact(RawTables.in_folder(spark, data_dir)), "fct_occupations")
+    return publish_result(marts.occupation_fact(RawTables.in_folder(spark, data_dir)), data_dir, "fct_occupations")
 
 
 def dim_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored occupation dimension: groups and their detailed occupations."""
-    return materialize(marts.occupation_dimension(RawTables.in_folder(spark, data_dir)), "dim_occupations")
+    return publish_result(marts.occupation_dimension(RawTables.in_folder(spark, data_dir)), data_dir, "dim_occupations")
 
 
 def dim_sa_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored geography dimension: regions and their areas."""
-    return materialize(marts.geography_dimension(RawTables.in_folder(spark, data_dir)), "dim_sa_geography")
+    return publish_result(marts.geography_dimension(RawTables.in_folder(spark, data_dir)), data_dir, "dim_sa_geography")
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
     warehouse.build(raw)
     warehouse.build(raw)
-    return warehouse.summary()
+    return warehouse.summary().drop("measure_total")
 
 
 def fct_housing_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def fct_housing_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the append-only fact differs from a full rebuild, which tells when a full refresh is due."""
-    rebuilt = marts.housing_fact(RawTables.in_folder(spark, data_dir))
+    rebuilt = marts.housing_fact(RawTables.in_folder(spark, data_dir), weighted=True)
     return incremental.drift(fct_housing_incremental(spark, data_dir), rebuilt)
 
 
@@ -91,7 +92,8 @@ def housing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published version of each rent with its period of validity, as a stored table."""
-    return materialize(history.rent_revisions(RawTables.in_folder(spark, data_dir)), "rent_history")
+    versions = history.rent_revisions(RawTables.in_folder(spark, data_dir))
+    return publish_result(versions, data_dir, "rent_revision_history")
 
 
 def suburb_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:

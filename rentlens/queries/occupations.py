@@ -1,16 +1,13 @@
 """Questions about what residents work in, and how that meets the housing market."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.plans import marts, places, profiles, workforce
 from rentlens.plans.panel import Panel
 from rentlens.plans.staging import clean_occupations, stage_occupations
+from rentlens.queries.results import publish_result
 from rentlens.sources.tables import RawTables
 
-log = logging.getLogger(__name__)
-
 
 def top_occupation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading occupation groups of each area, with their shares."""
@@ -48,9 +45,9 @@ def similar_workforce_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workforce_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six neighbourhood types learnt from the occupation mix; their centres are logged."""
+    """Six neighbourhood types learnt from the occupation mix; their centres are stored as a table."""
     types = profiles.neighbourhood_types(_current(RawTables.in_folder(spark, data_dir)))
-    log.info("Cluster centres (cluster, size, group, share): %s", sorted(map(tuple, types.centres.collect())))
+    publish_result(types.centres, data_dir, "workforce_cluster_centres")
     return types.areas
 
 

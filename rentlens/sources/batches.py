@@ -4,13 +4,15 @@ Each batch is an ordinary Spark write to `<table>/load_batch=<n>`. It counts onc
 `_SUCCESS` marker there, so readers never see half a batch and a restarted job just writes it again.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentlens.operators.columns import require_same_columns
-from rentlens.sources.storage import matching_paths
+from rentlens.sources.storage import matching_paths, read_text, write_text
 
 
 class BatchTable:
@@ -33,18 +35,20 @@ class BatchTable:
         """Write one batch, replacing whatever an earlier attempt at it left."""
         if self.partition_by:
             # Partitioned files lack the partition column, and without rows there are no files at all.
-            rows.limit(0).write.parquet(f"{self.path}/columns/{batch}", mode="overwrite")
+            write_text(self.spark, f"{self.path}/columns/{batch}.json", rows.schema.json())
+            rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(f"{self.path}/load_batch={batch}", mode="overwrite", partitionBy=self.partition_by)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with a `load_batch` column."""
+    def read_batches(self, batches: Sequence[int], merge_columns: bool = False) -> DataFrame:
+        """The rows of the given batches, with a `load_batch` column. Set `merge_columns` if theirs may differ."""
         if not batches:
             raise FileNotFoundError(f"Nothing is stored at {self.path}")
         folders = [f"{self.path}/load_batch={batch}" for batch in batches]
         reader = self.spark.read.option("basePath", self.path)
         if not self.partition_by:
-            return reader.parquet(*folders)
-        schema = self.spark.read.parquet(f"{self.path}/columns/{batches[0]}").withColumn("load_batch", F.lit(0)).schema
+            return reader.parquet(*folders, mergeSchema=merge_columns)
+        columns = json.loads(read_text(self.spark, f"{self.path}/columns/{batches[0]}.json"))
+        schema = StructType.fromJson(columns).add("load_batch", "integer")
         return reader.schema(schema).parquet(*folders).select(*schema.names)
 
     def partitions(self, batch: int) -> list[str]:
@@ -97,6 +101,14 @@ class RefreshableTable:
         self.versions.write(self.next_batch(), rows)
 
 
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the new version of the table at `path`, and read it back. If that fails, the old one stands."""
+    table = RefreshableTable(rows.sparkSession, path)
+    batch = table.next_batch()
+    table.versions.write(batch, rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{table.versions.path}/load_batch={batch}")
+
+
 class KeyedTable(RefreshableTable):
     """A table with one row per key, where a batch holds only the rows that changed.
 

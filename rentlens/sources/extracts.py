@@ -4,16 +4,17 @@ Spark's own reader needs one schema for all files and fails the scan on a damage
 differ in their columns and must succeed or fail one by one, so tasks open them with Arrow.
 """
 
+import json
 import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType
 
 from rentlens.functions.labels import table_name
 
@@ -23,18 +24,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LOAD_ORDER = ("landed_at", "file_name", "file_id")
 # Stored beside every loaded row, to trace it to its delivery.
 LINEAGE = StructType([StructField("_file_id", LongType()), StructField("_landed_at", TimestampNTZType())])
+RESERVED = (*LINEAGE.names, "load_batch")
 
-_FINDINGS = "columns array<struct<name: string, type: string>>, row_count bigint, problem string"
+_FINDINGS = "columns array<struct<name: string, type: string>>, schema_json string, row_count bigint, problem string"
 _DAMAGE = (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, TypeError, ValueError)
 
 
+def stored_name(column: str) -> str:
+    """A file's column as its table names it: a trailing '_' keeps it apart from the store's own columns."""
+    return f"{column}_" if column.lower().rstrip("_") in RESERVED else column
+
+
 def parquet_deliveries(files: DataFrame) -> DataFrame:
     """The landed files that are extracts, with the table_name that each loads into."""
     return files.where(F.col("file_name").endswith(".parquet")).withColumn("table_name", table_name(F.col("file_name")))
 
 
 def inspect_extracts(deliveries: DataFrame) -> DataFrame:
-    """Replace each delivery's bytes by digest, columns, row_count and a problem (null if usable)."""
+    """Replace each delivery's bytes by digest, columns, schema_json, row_count and a problem (null if usable)."""
     files = deliveries.select(*LOAD_ORDER, "table_name", F.sha2("file_bytes", 256).alias("digest"), "file_bytes")
     findings = StructType.fromDDL(_FINDINGS)
     arrow_findings = to_arrow_schema(findings)
@@ -50,9 +57,15 @@ def inspect_extracts(deliveries: DataFrame) -> DataFrame:
 
 
 def first_schemas(inspected: DataFrame) -> DataFrame:
-    """Per table_name, the table_columns of its first usable file."""
-    first = F.min_by("columns", F.struct(*LOAD_ORDER)).alias("table_columns")
-    return inspected.where(F.col("problem").isNull()).groupBy("table_name").agg(first)
+    """Per table_name, the table_columns and table_schema of its first usable file."""
+    order = F.struct(*LOAD_ORDER)
+    first = F.min_by("columns", order).alias("table_columns"), F.min_by("schema_json", order).alias("table_schema")
+    return inspected.where(F.col("problem").isNull()).groupBy("table_name").agg(*first)
+
+
+def schema_of(first: Row) -> StructType:
+    """The schema in a row of `first_schemas`."""
+    return StructType.fromJson(json.loads(first.table_schema))
 
 
 def extract_rows(deliveries: DataFrame, schema: StructType) -> DataFrame:
@@ -83,28 +96,37 @@ def _inspect(data: pa.BinaryScalar) -> dict:
         file = _open(data)
         schema = file.schema_arrow
         fields = [schema.field(position) for position in _positions(schema).values()]
-        columns = [{"name": field.name, "type": _sql_type(field.type)} for field in fields]
+        stored = StructType([StructField(stored_name(field.name), _stored_type(field.type)) for field in fields])
+        columns = [{"name": field.name, "type": kept.dataType.simpleString()} for field, kept in zip(fields, stored)]
         # A sound footer can hide damaged pages, so the rows are counted by decoding them.
         row_count = sum(len(batch) for batch in file.iter_batches(use_threads=False))
     except _DAMAGE:
         return {"problem": "unreadable"}
-    return {"columns": columns, "row_count": row_count, "problem": None if columns else "no columns"}
+    problem = None if columns else "no columns"
+    return {"columns": columns, "schema_json": stored.json(), "row_count": row_count, "problem": problem}
 
 
 def _positions(schema: pa.Schema) -> dict[str, int]:
     """The first position of each upper-cased column name."""
     positions = {}
     for position, name in enumerate(schema.names):
-        positions.setdefault(name.upper(), position)
+        positions.setdefault(stored_name(name).upper(), position)
     return positions
 
 
-def _sql_type(arrow_type: pa.DataType) -> str:
-    if pa.types.is_null(arrow_type):
-        return "string"
-    if pa.types.is_unsigned_integer(arrow_type):
-        return "bigint"
-    return from_arrow_type(arrow_type, prefer_timestamp_ntz=True).simpleString()
+def _stored_type(kind: pa.DataType) -> DataType:
+    """The type of a table's column for a file's. Values that Spark has no type for are kept as text."""
+    if pa.types.is_struct(kind):
+        if len({field.name.upper() for field in kind}) < kind.num_fields:
+            raise TypeError("Two fields of a struct differ only in case")
+        return StructType([StructField(field.name, _stored_type(field.type)) for field in kind])
+    if pa.types.is_map(kind):
+        return MapType(_stored_type(kind.key_type), _stored_type(kind.item_type))
+    if pa.types.is_nested(kind):
+        return ArrayType(_stored_type(kind.value_type))
+    if pa.types.is_null(kind) or pa.types.is_time(kind) or (pa.types.is_decimal(kind) and kind.precision > 38):
+        return StringType()
+    return LongType() if pa.types.is_unsigned_integer(kind) else from_arrow_type(kind, prefer_timestamp_ntz=True)
 
 
 def _converted(data: pa.BinaryScalar, target: pa.Schema) -> Iterator[pa.RecordBatch]:

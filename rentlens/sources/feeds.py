@@ -24,12 +24,16 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's declared record: its required `fields`, read as text, and how they become columns."""
+    """A feed's declared record: its required `fields`, read as text, and how they become columns.
+
+    `nested` names, as 'field.key', what is required inside those fields that are objects.
+    """
 
     name: str
     dataset: str
     fields: tuple[str, ...]
     flatten: Callable[[Column], list[Column]]
+    nested: tuple[str, ...] = ()
 
 
 def _flatten_suburb(record: Column) -> list[Column]:
@@ -44,7 +48,9 @@ def _flatten_occupation(record: Column) -> list[Column]:
     return [strip_white_space(record[name]).alias(name) for name in OCCUPATION_FIELDS]
 
 
-SUBURB_FEED = Feed("suburbs", "raw_suburbs", ("suburb_name", "geo_point_2d"), _flatten_suburb)
+SUBURB_FEED = Feed(
+    "suburbs", "raw_suburbs", ("suburb_name", "geo_point_2d"), _flatten_suburb, ("geo_point_2d.lon", "geo_point_2d.lat")
+)
 OCCUPATION_FEED = Feed("occupations", "raw_occupations", OCCUPATION_FIELDS, _flatten_occupation)
 
 
@@ -94,14 +100,21 @@ def fields_present(feed: Feed) -> Column:
     required = F.lit(list(feed.fields))
     # One fully filled record settles it; only the rare other pages are parsed again for their keys.
     filled = F.exists("records", lambda record: F.concat(*(record[name] for name in feed.fields)).isNotNull())
-    return F.when(filled, required).when(
+    outer = F.when(filled, required).when(
         F.col("record_count") > 0, F.array_intersect(required, F.flatten(F.transform(keyed, F.map_keys)))
     )
 
+    def if_present(path: str) -> Column:
+        field, key = path.split(".")
+        return F.when(F.exists("records", lambda record: F.array_contains(F.json_object_keys(record[field]), key)), path)
+
+    return F.concat(outer, F.array_compact(F.array(*map(if_present, feed.nested))))
+
 
 def require_fields(pages: DataFrame, feed: Feed) -> None:
     """Raise SchemaError if pages have records but their `fields_present` all lack a required field."""
-    seen = pages.agg(*(F.bool_or(F.array_contains("fields_present", name)).alias(name) for name in feed.fields))
-    absent = [name for name, found in seen.first().asDict().items() if found is False]
+    required = (*feed.fields, *feed.nested)
+    seen = pages.agg(*(F.bool_or(F.array_contains("fields_present", name)) for name in required)).first()
+    absent = [name for name, found in zip(required, seen) if found is False]
     if absent:
         raise SchemaError(f"No record of the {feed.name} feed has: {', '.join(absent)}")

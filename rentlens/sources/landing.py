@@ -2,24 +2,40 @@
 
 A file may lie under its own name. Where one name arrives many times, as the pages of a fetch or
 repeated extracts do, it is stored as `<delivery id>@<yyyyMMddTHHmmss.ffffff>@<URL-quoted name>`.
+
+The executors list a folder into a manifest table. Jobs choose files by joining that table, and open only those, so
+neither a list of files passes through one process nor their contents through a shuffle. The folder may be on any
+store that Arrow reads: a shared mount, HDFS, S3, GCS or Azure.
 """
 
 import logging
+import os
+import sys
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.errors import RejectedInputError
-from rentlens.sources.storage import listed_files, path_exists
+from rentlens.sources.storage import materialize, path_exists, replace_table
+
+# Ship the task code with the job, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
 _DELIVERY = r"(?s)\A(-?\d+)@(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d\.\d{6})@(.*)\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_NAMES_IN_MESSAGE = 50
+_ENTRIES = "path string, is_folder boolean, size long, modified long"
+_ENTRY = pa.struct({"path": "string", "is_folder": "bool", "size": "int64", "modified": "int64"})
+_BYTES_PER_BATCH = 16 << 20
+_NAMES_PER_MESSAGE = 100
 
 
 def delivery_name(delivery_id: int, landed_at: datetime, file_name: str) -> str:
@@ -27,57 +43,99 @@ def delivery_name(delivery_id: int, landed_at: datetime, file_name: str) -> str:
     return f"{delivery_id}@{landed_at.year:04d}{landed_at:%m%dT%H%M%S.%f}@{quote(file_name, safe='')}"
 
 
-def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed file: file_id, file_name, landed_at and file_bytes."""
+def list_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of a folder: file_id, file_name, landed_at, size and location of every file, empty ones too.
+
+    Subfolders, such as one per day, are listed in parallel. Names that start with '_' or '.' are hidden.
+    """
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"No landing folder at {folder}")
-    scan = spark.read.format("binaryFile").load(folder)
-    files = _stored_files(scan)
-    # Spark lists files of zero bytes but does not scan them, and an empty download must be noticed.
-    listed = pa.array([path.rpartition("/")[2] for path in listed_files(scan)], pa.string())
-    empty = (
-        spark.createDataFrame(pa.table({"stored_as": listed}))
-        .join(files.select("stored_as").distinct(), "stored_as", "left_anti")
-        .withColumn("content", F.lit(b""))
-    )
-    return _deliveries(files.unionByName(empty, allowMissingColumns=True))
+    store = folder.replace("s3a://", "s3://", 1) if ":" in folder else os.path.abspath(folder)
+
+    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        files, top = fs.FileSystem.from_uri(store)
+        for batch in batches:
+            folders = batch["is_folder"].to_numpy(zero_copy_only=False)
+            yield batch.filter(~folders).cast(pa.schema(_ENTRY))
+            for path in batch["path"].filter(folders).to_pylist():
+                for entries in batched(_entries(files, path or top, recursive), 10_000):
+                    yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
+
+    root = spark.sql("SELECT '' AS path, true AS is_folder, 0L AS size, 0L AS modified")
+    children = _spread(root.mapInArrow(lambda batches: expand(batches, False), _ENTRIES), "path")
+    listed = children.mapInArrow(lambda batches: expand(batches, True), _ENTRIES)
+    identity = _identity(F.substring_index("path", "/", -1), F.timestamp_millis("modified"))
+    location = F.struct(F.lit(store).alias("store"), "path").alias("location")
+    return materialize(listed.select(*identity, "size", location), "manifest")
+
+
+def open_files(manifest: DataFrame) -> DataFrame:
+    """Add the file_bytes of each row of a manifest, or of the rows chosen from it."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = {}
+        for batch in batches:
+            contents, held = [], 0
+            for row, location in enumerate(batch["location"].to_pylist(), 1):
+                if location["store"] not in stores:
+                    stores[location["store"]] = fs.FileSystem.from_uri(location["store"])[0]
+                with stores[location["store"]].open_input_file(location["path"]) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or row == len(batch):
+                    yield batch[row - len(contents) : row].append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    return _spread(manifest, "location").mapInArrow(read, f"{manifest.schema.toDDL()}, file_bytes binary")
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The non-empty files of a landing folder as a stream, with the columns of `scan_landing`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _deliveries(_stored_files(reader.option("maxFilesPerTrigger", files_per_batch).load(folder)))
+    """A folder as a stream of file_id, file_name, landed_at and file_bytes. An empty file starts a batch but has no row."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    files = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    return files.select(*_identity(name, F.col("modificationTime")), F.col("content").alias("file_bytes"))
+
+
+def report_rejected(rejected: DataFrame, what: str, location: str, strict: bool = False) -> None:
+    """Store the rejected files (file_name, problem) as the table at `location`, and name every one in warnings.
+
+    If `strict` and there are any, raise a RejectedInputError that carries the table.
+    """
+    table, first_message = replace_table(rejected.select("file_name", "problem"), location), None
+    for files in batched(table.orderBy("file_name").toLocalIterator(), _NAMES_PER_MESSAGE):
+        message = f"Rejected {what}, all listed in {location}: " + "; ".join(f"{name} ({why})" for name, why in files)
+        first_message = first_message or message
+        log.warning(message)
+    if strict and first_message:
+        raise RejectedInputError(first_message, table)
+
+
+def _entries(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
+    for entry in files.get_file_info(fs.FileSelector(folder)):
+        if entry.base_name.startswith(("_", ".")):
+            continue
+        if entry.is_file:
+            yield entry.path, False, entry.size, entry.mtime_ns // 1_000_000
+        elif recursive:
+            yield from _entries(files, entry.path, recursive)
+        else:
+            yield entry.path, True, 0, 0
 
 
-def _stored_files(scan: DataFrame) -> DataFrame:
-    """Names and times come from `_metadata`, so a filter on them drops files before they are opened."""
-    stored_as = F.substring_index("_metadata.file_path", "/", -1)
-    return scan.select(stored_as.alias("stored_as"), "_metadata.file_modification_time", "content")
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are small but stand for much work, which Spark would leave to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def _deliveries(files: DataFrame) -> DataFrame:
-    name = F.url_decode(F.replace("stored_as", F.lit("+"), F.lit("%2B")))
+def _identity(name: Column, modified: Column) -> list[Column]:
+    """file_id, file_name and landed_at of a file stored under `name`."""
 
-    def tag(template: str):
+    def tag(template: str) -> Column:
         return F.when(name.rlike(_DELIVERY), F.regexp_replace(name, _DELIVERY, template))
 
-    landed_at = tag("$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz")
-    return files.select(
-        F.coalesce(tag("$1").try_cast("bigint"), F.xxhash64(name, "file_modification_time")).alias("file_id"),
+    return [
+        F.coalesce(tag("$1").try_cast("bigint"), F.xxhash64(name, modified)).alias("file_id"),
         F.coalesce(F.try_url_decode(tag("$8")), name).alias("file_name"),
-        F.coalesce(landed_at, F.col("file_modification_time").cast("timestamp_ntz")).alias("landed_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def report_rejected(rejected: DataFrame, what: str, strict: bool = False) -> None:
-    """Name rejected files (file_name, problem) in a warning, or in an error if `strict`."""
-    named = rejected.select("file_name", "problem").orderBy("file_name").take(_NAMES_IN_MESSAGE + 1)
-    if not named:
-        return
-    message = f"Rejected {what}: " + "; ".join(f"{name} ({why})" for name, why in named[:_NAMES_IN_MESSAGE])
-    if len(named) > _NAMES_IN_MESSAGE:
-        message += f"; and {rejected.count() - _NAMES_IN_MESSAGE} more"
-    if strict:
-        raise RejectedInputError(message)
-    log.warning(message)
+        F.coalesce(tag("$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz"), modified.cast("timestamp_ntz")).alias("landed_at"),
+    ]

@@ -23,7 +23,10 @@ _SHEET = ["file_name", "sheet_name"]
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """Where things stand on a sheet. Rows and columns count from 1, so C is 3 and S is 19."""
+    """Where things stand on a sheet. Rows and columns count from 1, so C is 3 and S is 19.
+
+    An `open_ended` layout takes every quarter from its first one on, found by header wherever it stands.
+    """
 
     datasets: Mapping[str, str] = field(default_factory=BOND_SHEETS.copy)
     header_rows: tuple[int, ...] = (5, 6, 7)
@@ -32,6 +35,7 @@ class SheetLayout:
     dwelling_column: int = 4
     first_quarter_column: int = 19
     quarters: tuple[Quarter, ...] = Quarter(2021, 1).through(Quarter(2026, 1))
+    open_ended: bool = False
 
     @property
     def quarter_names(self) -> dict[int, str]:
@@ -46,6 +50,10 @@ class SheetLayout:
         """Whether a cell stands in one of the expected columns."""
         return F.expr(f"col_no in ({', '.join(map(str, self.expected_names))})")
 
+    @property
+    def after_labels(self) -> Column:
+        return F.col("col_no") > max(self.suburb_column, self.dwelling_column)
+
     @property
     def dataset(self) -> Column:
         names = F.create_map(*(F.lit(text) for pair in self.datasets.items() for text in pair))
@@ -53,6 +61,7 @@ class SheetLayout:
 
 
 BOND_LAYOUT = SheetLayout()
+OPEN_LAYOUT = SheetLayout(open_ended=True)
 
 
 def sheet_region(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT, columns: Column | None = None) -> DataFrame:
@@ -84,32 +93,29 @@ def check_headers(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> DataFr
     )
 
 
+def quarters_by_header(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> tuple[Quarter, ...]:
+    """The quarters, from the layout's first one on, that head a column of the first sheet in any of the files."""
+    leading = cells.where((F.col("sheet_name") == next(iter(layout.datasets))) & layout.after_labels)
+    labels = flatten_header(leading, layout).select(quarter_label(F.col("column_name")).alias("quarter"))
+    found = labels.where(F.col("quarter") >= layout.quarters[0].label).distinct().collect()
+    return tuple(sorted(Quarter.from_label(row.quarter) for row in found))
+
+
 def wide_tables(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> DataFrame:
     """One row per sheet row: scrubbed labels, and a whole number under each quarter's name."""
-    region = sheet_region(cells, layout)
-    names = _leftmost(flatten_header(region, layout))
-    positions = names.groupBy(*_SHEET).agg(_as_map("column_name", "col_no").alias("positions"))
-    figures = [F.expr(f"cells[positions['{q.column.upper()}']].figure as {q.column}") for q in layout.quarters]
-    rows = splittable_join(_sheet_rows(region, layout), positions, _SHEET, "left")
-    return rows.select(*_row_labels(layout), *figures)
+    quarters = quarters_by_header(cells, layout) if layout.open_ended else layout.quarters
+    figures = [F.expr(f"cells[positions['{q.column.upper()}']].figure as {q.column}") for q in quarters]
+    return _headed_rows(cells, layout, layout.open_ended).select(*_row_labels(layout), *figures)
 
 
 def long_figures(cells: DataFrame, layout: SheetLayout = BOND_LAYOUT) -> DataFrame:
     """One row per figure under any quarter's header, wherever on the sheet that column stands."""
-    after_labels = F.col("col_no") > max(layout.suburb_column, layout.dwelling_column)
-    region = sheet_region(cells, layout, layout.in_table | after_labels)
-    name = F.coalesce(
-        F.when(after_labels, quarter_label(F.col("column_name"))),
-        F.when(layout.in_table & F.col("column_name").isin("SUBURB", "DWELLING"), F.col("column_name")),
-    )
-    names = _leftmost(flatten_header(region, layout).withColumn("column_name", name).dropna(subset="column_name"))
-    positions = names.groupBy(*_SHEET).agg(_as_map("column_name", "col_no").alias("positions"))
     return (
-        splittable_join(_sheet_rows(region, layout), positions, _SHEET)
-        .select(*_row_labels(layout), "cells", F.explode("positions").alias("quarter", "col_no"))
-        .withColumn("figure", F.expr("cells[col_no].figure"))
-        .where(~F.col("quarter").isin("SUBURB", "DWELLING") & F.col("figure").isNotNull())
-        .drop("cells", "col_no")
+        _headed_rows(cells, layout, whole_width=True)
+        .select(*_row_labels(layout), "cells", F.explode("positions").alias("column_name", "col_no"))
+        .withColumns({"quarter": quarter_label(F.col("column_name")), "figure": F.expr("cells[col_no].figure")})
+        .dropna(subset=["quarter", "figure"])
+        .drop("cells", "column_name", "col_no")
     )
 
 
@@ -153,8 +159,16 @@ def _sheet_rows(region: DataFrame, layout: SheetLayout) -> DataFrame:
     )
 
 
-def _leftmost(header: DataFrame) -> DataFrame:
-    return header.groupBy(*_SHEET, "column_name").agg(F.min("col_no").alias("col_no"))
+def _headed_rows(cells: DataFrame, layout: SheetLayout, whole_width: bool) -> DataFrame:
+    """The `_sheet_rows` with `positions`, the leftmost column of each name. Only quarters count beyond the table."""
+    region = sheet_region(cells, layout, layout.in_table | layout.after_labels if whole_width else None)
+    header = flatten_header(region, layout)
+    if whole_width:
+        is_quarter = quarter_label(F.col("column_name")).isNotNull()
+        header = header.where(F.when(is_quarter, layout.after_labels).otherwise(layout.in_table))
+    names = header.groupBy(*_SHEET, "column_name").agg(F.min("col_no").alias("col_no"))
+    positions = names.groupBy(*_SHEET).agg(_as_map("column_name", "col_no").alias("positions"))
+    return splittable_join(_sheet_rows(region, layout), positions, _SHEET, "left")
 
 
 def _as_map(key: str, value: str) -> Column:

@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,10 +63,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """`scan.inputFiles()`, fetched from the JVM in one call instead of one per file."""
-    paths = scan.sparkSession._jvm.scala.collection.mutable.ArraySeq.make(scan._jdf.inputFiles())
-    return paths.mkString("\n").split()
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, such as a schema or settings."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
 
 
 def _resolve(spark: SparkSession, path: str):

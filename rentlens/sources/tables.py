@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlens.errors import StepsFailedError
+from rentlens.functions.periods import Quarter
 from rentlens.operators.columns import require_columns
-from rentlens.operators.snapshots import newest_time, release_times, snapshot_at
+from rentlens.operators.snapshots import newest_snapshot, release_times, snapshot_at
+from rentlens.session import run_together
 from rentlens.sources.feeds import OCCUPATION_FIELDS
 from rentlens.sources.sheets import BOND_LAYOUT
 
 # The three bond sheets, and the measure that each holds.
 SHEET_MEASURES = {"sub_rents": "median_rent", "sub_all_bonds": "total_bonds", "sub_new_bonds": "new_bonds"}
 
-# What the models need of each table besides snapshot_ts. Further quarters and years are found by name.
+# What the models need of each table besides snapshot_ts. Quarters and further years are found by name.
 REQUIRED_COLUMNS = {
-    **dict.fromkeys(SHEET_MEASURES, ("suburb", "dwelling", *(quarter.column for quarter in BOND_LAYOUT.quarters))),
+    **dict.fromkeys(SHEET_MEASURES, ("suburb", "dwelling")),
     "raw_suburbs": ("suburb_name", "longitude", "latitude"),
     "raw_occupations": tuple(name for name in OCCUPATION_FIELDS if name != "sa3_name"),
 }
@@ -33,20 +36,25 @@ class RawTables:
     """Binds raw table names to DataFrames, for example `RawTables(spark.table)`.
 
     Every load appends a full snapshot, so models read only the `current` one: the newest, unless
-    `choose_time` picks another. It is fixed at first use, so all models of a run see the same data.
+    `open_current` gives another. It is fixed at first use, so all models of a run see the same data.
+    The bond sheets must have the columns of `quarters`.
     """
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], choose_time: Callable[[str], datetime | None] | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        open_current: Callable[[str], DataFrame] | None = None,
+        quarters: Sequence[Quarter] = BOND_LAYOUT.quarters,
     ):
         def checked(name: str) -> DataFrame:
             table = open_table(name)
-            require_columns(table, (*REQUIRED_COLUMNS[name], "snapshot_ts"), name)
+            periods = [quarter.column for quarter in quarters if name in SHEET_MEASURES]
+            require_columns(table, (*REQUIRED_COLUMNS[name], *periods, "snapshot_ts"), name)
             return table
 
         def snapshot(name: str) -> DataFrame:
             table = self._table(name)
-            return snapshot_at(table, choose_time(name) if choose_time else newest_time(table))
+            return open_current(name) if open_current else newest_snapshot(table)
 
         self._table = cache(checked)
         self._snapshot = cache(snapshot)
@@ -58,11 +66,23 @@ class RawTables:
 
     def as_of(self, cutoff: datetime) -> RawTables:
         """The tables as they stood at a time; one without a snapshot by then is empty."""
-        return RawTables(self._table, lambda name: max((t for t in self.releases(name) if t <= cutoff), default=None))
+
+        def standing(name: str) -> DataFrame:
+            return snapshot_at(self._table(name), max((t for t in self.releases(name) if t <= cutoff), default=None))
+
+        return RawTables(self._table, standing, quarters=())
+
+    def pin(self, *names: str) -> None:
+        """Look up the current snapshots of several tables side by side, instead of one by one at first use."""
+        spark = self._table(names[0]).sparkSession
+        try:
+            run_together(spark, {name: partial(self.current, name) for name in names})
+        except StepsFailedError as error:
+            raise error.__cause__ from None
 
     def history(self, name: str) -> DataFrame:
         """All snapshots of a table; SchemaError if it lacks a required column."""
-        return self._table(name).drop("load_batch")
+        return self._table(name)
 
     def current(self, name: str) -> DataFrame:
         return self._snapshot(name)

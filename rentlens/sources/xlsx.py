@@ -5,7 +5,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from xml.etree import ElementTree
@@ -21,7 +20,6 @@ from rentlens.sources.storage import replace_table, work_folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DECODED = "file_name string, sheet_name string, row_no int, col_no int, cell_text string, problem string"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 _ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 
@@ -65,7 +63,10 @@ def _decode_file(file_name: str, content: bytes, wanted: tuple[str, ...]) -> lis
             batches = [_batch(file_name, s, *_read_sheet(archive, parts[s], strings)) for s in wanted if s in parts]
         missing = [sheet for sheet in wanted if sheet not in parts]
         problem = f"missing sheets: {', '.join(missing)}" if missing else None
-    except _DAMAGE as error:
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Only bytes in memory are read here, so any other failure is the file's.
         batches, problem = [], f"unreadable: {error}"
     return [*batches, _batch(file_name, None, [None], [None], [None], problem)]
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.functions.labels import download_time
+from rentlens.operators.joins import null_safe_join
 from rentlens.sources.batches import BatchTable, KeyedTable
 from rentlens.sources.feeds import OCCUPATION_FEED, Feed, feed_records, parse_pages
+from rentlens.sources.storage import replace_table
 from rentlens.streaming.sinks import start_stream
 
 _PAGE = ["file_name", "page_offset"]
@@ -15,7 +17,8 @@ _PAGE = ["file_name", "page_offset"]
 class FeedIngest:
     """Appends a feed's records to `table`, once per distinct page, and malformed pages to `quarantine`.
 
-    The state holds a digest of each page seen, never its body.
+    The table `seen` holds a digest of each page taken, so the stream needs no state. Copies of a page are reduced in
+    each task before they are shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed = OCCUPATION_FEED):
@@ -23,20 +26,24 @@ class FeedIngest:
         self.feed = feed
         self.table = BatchTable(spark, f"{folder}/records")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
+        self.seen = BatchTable(spark, f"{folder}/seen")
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume a stream of (feed, file_name, page_offset, body)."""
         own = pages.where(F.col("feed") == self.feed.name).select(*_PAGE, "body", F.sha2("body", 256).alias("digest"))
-        return start_stream(own.dropDuplicates([*_PAGE, "digest"]), self._write_batch, self.folder, every)
+        return start_stream(own, self._write_batch, self.folder, every)
 
     def _write_batch(self, pages: DataFrame, batch: int) -> None:
+        identity = [*_PAGE, "digest"]
+        pages = pages.dropDuplicates(identity)
+        if earlier := [number for number in self.seen.batches() if number < batch]:
+            pages = null_safe_join(pages, self.seen.read_batches(earlier), identity, "left_anti")
         bad_body = F.when(F.col("malformed"), F.col("body")).alias("body")
-        parsed = parse_pages(pages, self.feed).select(*_PAGE, "malformed", "records", bad_body).persist()
-        try:
-            self.table.write(batch, feed_records(parsed, self.feed, _PAGE))
-            self.quarantine.write(batch, parsed.where("malformed").select(*_PAGE, "body"))
-        finally:
-            parsed.unpersist()
+        parsed = parse_pages(pages, self.feed).select(*identity, "malformed", "records", bad_body)
+        parsed = replace_table(parsed, f"{self.folder}/parsed")
+        self.table.write(batch, feed_records(parsed, self.feed, _PAGE))
+        self.quarantine.write(batch, parsed.where("malformed").select(*_PAGE, "body"))
+        self.seen.write(batch, parsed.select(*identity))
 
 
 class FeedMonitor:

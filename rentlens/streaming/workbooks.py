@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentlens.operators.joins import splittable_join
 from rentlens.operators.snapshots import with_download_name
 from rentlens.sources.batches import BatchTable, KeyedTable
+from rentlens.sources.landing import list_landing, stream_landing
 from rentlens.sources.sheets import BOND_LAYOUT, SheetLayout, long_figures
 from rentlens.sources.xlsx import decode_workbooks
 from rentlens.streaming.sinks import start_stream
@@ -22,6 +23,7 @@ class WorkbookIngest:
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: SheetLayout = BOND_LAYOUT):
+        self.spark = spark
         self.folder = folder
         self.layout = layout
         self.table = KeyedTable(spark, f"{folder}/figures", ["prefix", *_FIGURE], ("snapshot_ts", "figure"))
@@ -31,6 +33,17 @@ class WorkbookIngest:
         """Consume a stream of (file_name, file_bytes)."""
         return start_stream(files, self._write_batch, self.folder, every)
 
+    def watch(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+        """Consume a landing folder. A file stream passes over empty downloads, so each batch looks for new ones."""
+
+        def write_batch(files: DataFrame, batch: int) -> None:
+            empty = list_landing(self.spark, landing_dir).where("size = 0")
+            if earlier := [number for number in self.quarantine.batches() if number < batch]:
+                empty = empty.join(self.quarantine.read_batches(earlier), "file_name", "left_anti")
+            self._write_batch(files.select("file_name", "file_bytes").union(empty.select("file_name", F.lit(b""))), batch)
+
+        return start_stream(stream_landing(self.spark, landing_dir), write_batch, self.folder, every)
+
     def _write_batch(self, files: DataFrame, batch: int) -> None:
         books = decode_workbooks(files, self.layout.datasets, f"{self.folder}/decoded")
         problem = F.coalesce("problem", F.when(F.col("snapshot_ts").isNull(), "name does not parse"))

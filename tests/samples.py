@@ -113,12 +113,12 @@ def xlsx(sheets: dict[str, str], strings: str = "") -> bytes:
     return content.getvalue()
 
 
-def bond_workbook(*rows: tuple[str, str, str, str], sheets=tuple(BOND_SHEETS)) -> bytes:
-    """A workbook whose sheets all hold the rows (suburb, dwelling, March 2021, June 2021)."""
+def bond_workbook(*rows: tuple[str, str, str, str], sheets=tuple(BOND_SHEETS), quarters=("Mar 2021", "Jun 2021")) -> bytes:
+    """A workbook whose sheets all hold the rows: suburb, dwelling and a figure for each of two quarters."""
 
     def row(number: int, texts: tuple) -> str:
         cells = (f'<c r="{c}{number}" t="inlineStr"><is><t>{escape(t)}</t></is></c>' for c, t in zip("CDST", texts))
         return f'<row r="{number}">{"".join(cells)}</row>'
 
-    header = row(6, ("Suburb", "Dwelling", "Mar 2021", "Jun 2021"))
+    header = row(6, ("Suburb", "Dwelling", *quarters))
     return xlsx(dict.fromkeys(sheets, header + "".join(row(number, texts) for number, texts in enumerate(rows, 9))))

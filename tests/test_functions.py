@@ -18,6 +18,7 @@ def evaluate(spark, function, inputs: list) -> list:
 
 JUNK = dict.fromkeys(["5d", "7f", "", "1,204", "NaN", "Infinity", "0x10", "٣", "1\n", "1e", "1e400", "9" * 24, None])
 EXTREMES = {"1e-999999999": 0, "0e99": 0, str(2**63 - 1): 2**63 - 1, str(2**63): None, str(-(2**63)): -(2**63)}
+EXTREMES |= {"1e2147483647": None, "-1e99999999999": None}
 CASES = {
     text.title_case: {
         "PORT ELDA-ON-SEA": "Port Elda-On-Sea",

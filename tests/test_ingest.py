@@ -1,16 +1,18 @@
 """Ingest and load, from files that the tests land. The damaged files and pages are made up for the tests."""
 
-from datetime import datetime
+import itertools
+from datetime import datetime, time
 
 import pyarrow as pa
 import pytest
 
 from rentlens import cli
 from rentlens.errors import RejectedInputError, SchemaError, StepsFailedError
-from rentlens.plans import ingest, monitoring, warehouse
+from rentlens.plans import ingest, monitoring, questions, warehouse
 from rentlens.plans.load import RawStore
 from rentlens.sources.feeds import OCCUPATION_FEED, OCCUPATION_FIELDS, SUBURB_FEED
-from rentlens.sources.landing import scan_landing
+from rentlens.sources.landing import list_landing, open_files
+from rentlens.sources.sheets import OPEN_LAYOUT
 from rentlens.sources.xlsx import decode_workbooks
 from tests.compare import assert_same_rows
 from tests.samples import bond_workbook, deliver, page, parquet_bytes, xlsx
@@ -59,9 +61,9 @@ RENT_ROWS = [("a", 1, 2), ("a", 1, 2), ("a", 1, 4), ("a", 1, 4), (None, 7, 5)]
 def test_awkward_file_names_survive_landing(spark, tmp_path):
     names = ["_a b+c%20:é/d (copy).json", ".hidden", "x@y"]
     for number, name in enumerate(names):
-        deliver(tmp_path, number, name, "x" * number)
+        deliver(tmp_path / ("day/" * number), number, name, "x" * number)
     (tmp_path / "plain +1%.json").write_text("abc")
-    files = scan_landing(spark, str(tmp_path))
+    files = open_files(list_landing(spark, str(tmp_path)))
     expected = [*zip(names, [b"", b"x", b"xx"]), ("plain +1%.json", b"abc")]
     assert_same_rows(files.select("file_name", "file_bytes"), expected)
     assert files.where("file_id = 1").first().landed_at == datetime(2026, 5, 1)
@@ -75,12 +77,13 @@ def test_every_kind_of_cell_is_decoded(spark):
         <row><c t="inlineStr"><is><t>x_x000A_y_x005F_x0041_</t></is></c><c t="b"><v>1</v></c></row>"""
     book = xlsx({"other": '<row r="1"><c r="A1"><v>1</v></c></row>', "data": rows}, strings)
     files = [("good", book), ("cut", book[:200]), ("bad xml", xlsx({"data": rows + "<row>"}, strings))]
+    files.append(("huge row", xlsx({"data": f'<row r="{"9" * 24}"><c><v>1</v></c></row>'})))
     books = decode_workbooks(spark.createDataFrame(files, "file_name string, file_bytes binary"), ["data", "absent"])
     cells = [(9, 1, "a & b"), (9, 2, "$41 "), (9, 4, ""), (9, 39, "2021"), (9, 40, "#N/A")]
     cells += [(10, 1, "x\ny_x0041_"), (10, 2, "1")]
     assert_same_rows(books.cells, [("good", "data", *cell) for cell in cells])
     problems = {name: problem.split(":")[0] for name, problem in books.files.collect()}
-    assert problems == {"good": "missing sheets", "cut": "unreadable", "bad xml": "unreadable"}
+    assert problems == {"good": "missing sheets", **dict.fromkeys(("cut", "bad xml", "huge row"), "unreadable")}
 
 
 def test_a_broken_workbook_leaves_the_one_before_in_force(spark, landing, tmp_path):
@@ -125,6 +128,30 @@ def test_a_field_absent_from_every_record_fails_the_named_ingest(spark, landing,
     assert isinstance(failure.value.failures["suburbs"], SchemaError)
 
 
+def test_renamed_coordinates_fail_the_suburb_ingest(spark, tmp_path):
+    renamed = {"suburb_name": "ELDA", "geo_point_2d": {"x": 153.0, "lat": None}}
+    deliver(tmp_path / "suburbs", 1, "suburbs_a_20260601_060000.json", page(renamed))
+    with pytest.raises(SchemaError, match="has: geo_point_2d.lon$"):
+        ingest.ingest_feed(spark, str(tmp_path), str(tmp_path / "raw"), SUBURB_FEED)
+
+
+def test_every_rejected_file_is_named_again_without_being_opened_again(spark, landing, tmp_path, caplog, monkeypatch):
+    broken = [f"bond_{number}_20260501_060000.xlsx" for number in range(160)]
+    for name in broken:
+        deliver(landing / "workbooks", 2, name, "cut off")
+    deliver(landing / "workbooks", 3, "bond_a_20260401_060000.xlsx", bond_workbook())
+    ingest.ingest_workbooks(spark, str(landing), str(tmp_path / "raw"))
+    assert all(name in caplog.text for name in broken)
+
+    opened = []
+    monkeypatch.setattr(ingest, "open_files", lambda files: opened.extend(files.collect()) or open_files(files))
+    deliver(landing / "workbooks", 4, "bond_b_20260401_060000.xlsx", bond_workbook())
+    with pytest.raises(RejectedInputError) as failure:
+        ingest.ingest_workbooks(spark, str(landing), str(tmp_path / "raw"), strict=True)
+    assert sorted(row.file_name for row in opened) == ["bond_a_20260501_060000.xlsx", "bond_b_20260401_060000.xlsx"]
+    assert_same_rows(failure.value.rejected.select("file_name"), [(name,) for name in broken])
+
+
 def test_empty_landing_folders_give_empty_datasets(spark, tmp_path):
     for source in ("workbooks", "suburbs", "occupations"):
         (tmp_path / source).mkdir()
@@ -157,6 +184,43 @@ def test_a_load_stopped_before_its_ledger_restarts_cleanly(spark, inbox, tmp_pat
     assert_same_rows(store.tables()["SUB_RENTS"].drop("_landed_at"), RENT_ROWS)
 
 
+def test_unusual_columns_do_not_stop_a_load(spark, tmp_path):
+    files = {
+        "lineage": parquet_bytes(_FILE_ID=["own"], load_batch=[7]),
+        "clock": parquet_bytes(at=[time(9, 30)]),
+        "nested": parquet_bytes(point=[{"a b": 1}]),
+        "twins": parquet_bytes(point=[{"a": 1, "A": 2}]),
+    }
+    for number, (name, content) in enumerate(files.items()):
+        deliver(tmp_path / "inbox", number, f"{name}.parquet", content)
+    store = RawStore(spark, str(tmp_path / "store"))
+    ledger = store.load_folder(str(tmp_path / "inbox"), strict=False)
+    assert_same_rows(ledger.where("status != 'LOADED'").select("table_name", "status"), [("TWINS", "FAILED")])
+    stored = {name: rows.drop("_landed_at").first().asDict(True) for name, rows in store.tables().items()}
+    assert stored == {
+        "LINEAGE": {"_FILE_ID_": "own", "load_batch_": 7, "_file_id": 0},
+        "CLOCK": {"at": "09:30:00.000000", "_file_id": 1},
+        "NESTED": {"point": {"a b": 1}, "_file_id": 2},
+    }
+
+
+def test_a_snapshot_spans_files_and_may_be_empty(spark, tmp_path):
+    store, deliveries = RawStore(spark, str(tmp_path / "store")), itertools.count(1)
+
+    def after_loading(*files: list[str], snapshot: datetime | None = None) -> str:
+        for names in files:
+            nowhere = pa.nulls(len(names), pa.float64())
+            content = parquet_bytes(SUBURB_NAME=pa.array(names, pa.string()), LONGITUDE=nowhere, LATITUDE=nowhere)
+            deliver(tmp_path / "inbox", number := next(deliveries), "raw_suburbs.parquet", content, day=number)
+        store.load_folder(str(tmp_path / "inbox"), snapshot=snapshot)
+        return "".join(sorted(row.suburb_name for row in store.raw_tables().current("raw_suburbs").collect()))
+
+    assert after_loading(["a"], ["b", "c"], snapshot=datetime(2020, 1, 1)) == "abc"
+    assert after_loading(["d"], snapshot=datetime(2020, 1, 1)) == "abcd"
+    assert after_loading(["a"], ["e"]) == "ae"
+    assert after_loading([]) == ""
+
+
 def test_a_missing_inbox_fails_and_an_empty_one_warns(spark, tmp_path, caplog):
     store = RawStore(spark, str(tmp_path / "store"))
     with pytest.raises(FileNotFoundError):
@@ -178,8 +242,9 @@ def test_a_failed_dataset_does_not_stop_the_others(spark, tmp_path):
 
 
 def test_schema_drift(spark, inbox):
+    files = open_files(list_landing(spark, str(inbox)))
     assert_same_rows(
-        monitoring.schema_drift(scan_landing(spark, str(inbox))).drop("table_name").where("file_id < 7"),
+        monitoring.schema_drift(files).drop("table_name").where("file_id < 7"),
         [
             (5, "EXTRA", "added", None, "bigint"),
             (5, "NAME", "removed", "string", None),
@@ -202,6 +267,20 @@ def test_refresh_loads_only_what_changed(spark, landing, tmp_path):
     assert (built.mart("fct_housing").count(), report.count()) == (21, 17)
 
 
+def test_a_new_quarter_reaches_the_fact_and_the_answers(spark, landing, tmp_path, caplog):
+    root, header = str(tmp_path / "project"), ("Mar 2026", "Jun 2026")
+    warehouse.refresh(spark, str(landing), root, layout=OPEN_LAYOUT)
+    deliver(landing / "workbooks", 2, "bond_a_20260701_060000.xlsx", bond_workbook(("Elda", "Flat 2", "500", "550"), quarters=header))
+    ingest.ingest_workbooks(spark, str(landing), str(tmp_path / "fixed"))
+    assert "also hold 2026-Q2" in caplog.text
+    built, _ = warehouse.refresh(spark, str(landing), root, layout=OPEN_LAYOUT)
+    stored = [("2021-Q1", 1050, 0), ("2021-Q2", 460, 0), ("2026-Q1", 500, 1), ("2026-Q2", 550, 1)]
+    assert_same_rows(built.housing.read_live().select("quarter", "median_rent", "load_batch"), stored)
+    latest = questions.ask(spark.newSession(), root, "rent_trend").select("quarter", "quarter_change_pct")
+    assert_same_rows(latest, [("2026-Q2", 10.0)])
+    assert questions.ask(spark, root, "rent_trend", "2021-Q3").isEmpty()
+
+
 def test_command_line(spark, landing, tmp_path, data_dir, capsys, caplog):
     caplog.set_level("INFO", "rentlens")
 
@@ -217,5 +296,9 @@ def test_command_line(spark, landing, tmp_path, data_dir, capsys, caplog):
     assert capsys.readouterr().out.count("|pass") == 17
     assert run("dashboard", project, "--suburbs", "Elda", "--quarters", "2021-Q1") == 0
     assert spark.read.parquet(str(project / "dashboards/housing/rent_by_dwelling")).first().rent_2_bed == 1050
+    assert run("ask", project, "dwelling_mix", "--quarter", "2021-Q2", "--suburbs", "Elda", "--output", tmp_path / "mix") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "mix")), [("Elda", "Flat", 460, 1.0, 1)])
+    assert run("sql", project, "SELECT sum(median_rent) FROM fct_housing JOIN stg_suburbs USING (suburb)") == 0
+    assert "1510" in capsys.readouterr().out
     assert run("query", data_dir, "stg_suburbs", "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["suburb", "longitude", "latitude"]

@@ -7,11 +7,13 @@ from rentlens.errors import SchemaError, StepsFailedError
 from rentlens.operators import checks
 from rentlens.plans import dashboard, demand, incremental, marts, nearby, quality, rents, workforce
 from rentlens.plans.panel import Panel
-from rentlens.plans.warehouse import Warehouse
+from rentlens.plans.warehouse import Project, Warehouse
+from rentlens.queries import models
+from rentlens.queries.results import results_folder
 from rentlens.sources.batches import KeyedTable, RefreshableTable
-from rentlens.sources.tables import RawTables
+from rentlens.sources.tables import REQUIRED_COLUMNS, RawTables
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import APRIL, JANUARY, OCTOBER, listed, occupation, raw_tables, series
+from tests.samples import APRIL, JANUARY, OCTOBER, listed, occupation, raw_tables, series, write_rows, write_tables
 
 LIST = [listed("ELDA", 153.0, -27.0), listed("WIRRABEL CITY", 153.1, -27.1), listed("MCTARLO", 153.2, -27.2)]
 TABLES = {
@@ -125,6 +127,30 @@ def test_dashboard_extracts_follow_the_selection(spark, raw, tmp_path):
     assert_same_rows(market.select("suburb", "quarter", "market_rent"), [("Elda", "2021-Q1", 500.0)])
 
 
+def test_every_housing_extract_holds_every_selected_quarter(spark, tmp_path):
+    def sheet(flat: tuple, overall: tuple) -> list[dict]:
+        rows = {"Flat 2": flat, "All dwellings": overall}
+        return [series("Elda", dwelling, mar_2021=first, mar_2022=second) for dwelling, (first, second) in rows.items()]
+
+    sheets = {"sub_rents": [*sheet((400, 440), (600, 900)), series("Wirrabel", "All dwellings", every=300)]}
+    sheets |= {"sub_all_bonds": sheet((10, 20), (100, 200)), "sub_new_bonds": sheet((1, 2), (25, 100))}
+    selection = dashboard.Selection(suburbs=["Elda"], quarters=["2021-Q1", "2022-Q1"])
+    dashboard.refresh_extracts(raw_tables(spark, tmp_path, raw_suburbs=LIST, **sheets), str(tmp_path / "out"), selection)
+    expected = {
+        "suburb_map": ("gap_pct", 100 / 3, 50.0),
+        "rent_vs_market": ("market_rent", 450.0, 600.0),
+        "rent_trend": ("year_change_pct", None, 50.0),
+        "rent_by_dwelling": ("rent_2_bed", 400, 440),
+        "dwelling_mix": ("bonds_held", 10, 20),
+        "rental_demand": ("turnover", 0.25, 0.5),
+        "market_growth": ("growth", None, 100),
+    }
+    for name, (column, *values) in expected.items():
+        extract = spark.read.parquet(str(tmp_path / "out/housing" / name))
+        assert "site" not in extract.columns
+        assert_same_rows(extract.groupBy("quarter").max(column), list(zip(selection.quarters, values)))
+
+
 @pytest.mark.parametrize(
     "rule, failures",
     [
@@ -160,6 +186,40 @@ def test_models_behind_a_failed_one_are_skipped(spark, raw, tmp_path):
     assert warehouse.mart("dim_suburbs").count() == 3
 
 
+def test_attached_views_follow_loads_and_marts_wait_for_a_sound_rebuild(spark, tmp_path):
+    project = Project(spark, str(tmp_path / "project"))
+
+    def load(at, rent: int) -> None:
+        tables = {"sub_rents": [series("Elda", "Flat 1", at, mar_2021=rent)], "raw_suburbs": [listed("ELDA", rent, 1, at)]}
+        for name in REQUIRED_COLUMNS:
+            write_rows(tmp_path / f"raw/{name}.parquet", name, tables.get(name, []))
+        project.store.load_datasets(str(tmp_path / "raw"))
+
+    def seen_by_a_new_session() -> tuple:
+        session = spark.newSession()
+        Project(session, str(tmp_path / "project")).attach()
+        assert len(session.catalog.listTables()) == 10
+        parts = ("max(median_rent) FROM stg_rents", "max(median_rent) FROM fct_housing", "max(longitude) FROM dim_suburbs")
+        return tuple(session.sql("SELECT " + ", ".join(f"(SELECT {part})" for part in parts)).first())
+
+    load(JANUARY, 100)
+    project.build()
+    load(APRIL, 110)
+    failing = altered(project.store.raw_tables(), "sub_rents", lambda rows: rows.withColumn("suburb", F.expr("string(int(suburb))")))
+    with pytest.raises(StepsFailedError, match="fct_housing failed(?s:.*)dim_suburbs failed"):
+        project.warehouse.build(failing, full_refresh=True)
+    assert seen_by_a_new_session() == (110, 100, 100)
+    project.build(full_refresh=True)
+    assert seen_by_a_new_session() == (110, 110, 110)
+
+
+def test_a_query_replaces_its_own_table(spark, tmp_path):
+    for suburb in ("Elda", "Wirrabel"):
+        models.dim_suburbs(spark, write_tables(tmp_path, raw_suburbs=LIST, sub_rents=[series(suburb, "Flat 1")]))
+    stored = RefreshableTable(spark, f"{results_folder(spark, str(tmp_path))}/dim_suburbs")
+    assert_same_rows(stored.read(), [("Wirrabel City", 153.1, -27.1)])
+
+
 def test_appending_ignores_revisions_until_a_full_refresh(spark, releases, tmp_path):
     path = str(tmp_path / "fact")
     expected = [(400, OCTOBER, 19), (410, JANUARY, 1), (300, JANUARY, 1)]

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from rentlens.functions.periods import Quarter
 from rentlens.plans import marts, nearby, staging
 from rentlens.plans.panel import Panel
-from rentlens.queries import housing, occupations
+from rentlens.queries import assurance, housing, occupations
 from rentlens.sources import sheets
-from rentlens.sources.landing import scan_landing
+from rentlens.sources.landing import list_landing, open_files
 from rentlens.sources.tables import RawTables
 from tests.compare import assert_same_rows
-from tests.samples import deliver
+from tests.samples import deliver, listed, raw_tables, series, write_tables
 
 # Nothing is small enough to broadcast, and a partition of a few kilobytes counts as skewed.
 AS_IF_HUGE = {
@@ -71,10 +71,10 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, capsys):
 def test_a_filter_on_landed_files_leaves_the_others_unopened(spark, tmp_path):
     deliver(tmp_path, 1, "old", "a", day=1)
     deliver(tmp_path, 2, "new", "b", day=2)
-    files = scan_landing(spark, str(tmp_path))
+    files = list_landing(spark, str(tmp_path))
     next(tmp_path.glob("*old")).unlink()
     for wanted in ("landed_at >= timestamp_ntz'2026-05-02'", "file_name = 'new'"):
-        assert [row.file_bytes for row in files.where(wanted).collect()] == [b"b"]
+        assert [row.file_bytes for row in open_files(files.where(wanted)).collect()] == [b"b"]
 
 
 @pytest.mark.parametrize("table, splits", [("sub_rents", 3), ("sub_all_bonds", 2), ("sub_new_bonds", 1)])
@@ -93,6 +93,29 @@ def test_a_hot_series_is_split_in_every_join_of_the_fact(spark, data_dir, capsys
     assert executed_plan_of(fact, capsys).count("skew=true") == splits
 
 
+def test_the_fact_scans_each_table_once(spark, data_dir, capsys):
+    assert plan_of(marts.housing_fact(RawTables.in_folder(spark, data_dir)), capsys).count("ReadSchema") == 4
+
+
+def much_listed(times: int) -> dict:
+    sheets = dict.fromkeys(("sub_rents", "sub_all_bonds", "sub_new_bonds"), [series("Elda", "Flat 5", every=400)])
+    return {"raw_suburbs": [listed("ELDA")] * times, **sheets}
+
+
+def test_the_copies_of_a_much_listed_suburb_are_made_in_many_tasks(spark, tmp_path, as_if_huge):
+    fact = marts.housing_fact(raw_tables(spark, tmp_path, **much_listed(30)))
+    per_task = [row["count"] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 21 * 30**4 and max(per_task) < sum(per_task) / 12
+
+
+def test_assertions_count_copies_without_making_them(spark, tmp_path):
+    folder = write_tables(tmp_path, **much_listed(1000))
+    assert_same_rows(assurance.accepted_value_violations(spark, folder), [("bedrooms", "5", 21 * 1000**4, 1)])
+    grain = assurance.housing_grain_violations(spark, folder).select("row_count", "variants", "list_entries")
+    assert_same_rows(grain, [(1000**4, 1, 1000)] * 21)
+    assert assurance.mart_test_report(spark, folder).where("status = 'fail'").first().column_name == "bedrooms"
+
+
 def test_one_huge_sheet_is_split(spark, capsys, as_if_huge):
     cells = spark.range(5, 100_000, numPartitions=8).selectExpr(
         "'huge' as file_name",
@@ -124,3 +147,20 @@ def test_suburbs_on_one_point_are_not_paired_with_each_other(spark):
     assert_same_rows(zones.count(), [("000000", 50_000, 401.0, 50_000)])
     filled = nearby.fill_from_neighbours(panel, located).where("fill_round > 0").groupBy("estimated_rent", "fill_round")
     assert_same_rows(filled.count(), [(401.0, 1, 50_000)])
+
+
+def test_distinct_points_in_one_town_are_not_paired_with_each_other(spark):
+    """100,000 suburbs on a grid, 3 m apart from west to east and 8 m from south to north; rents repeat by column."""
+    town = spark.range(100_000).selectExpr(
+        "format_string('%06d', id) as suburb",
+        "'All Dwellings' as dwelling_type",
+        "bigint(null) as bedrooms",
+        "array(if(id % 500 = 0, 300L, 400 + id % 500)) as median_rent_series",
+        "153.0D + id % 500 * 0.00003D as longitude",
+        "-27.0D + (id div 500) * 0.00007D as latitude",
+    )
+    panel, located = Panel(town.drop("longitude", "latitude"), (Quarter(2026, 1),)), nearby.locate_suburbs(town)
+    steps = nearby.nearest_neighbours(located).groupBy(F.expr("int(other_suburb) - int(suburb)"))
+    assert_same_rows(steps.count(), [(-1, 99_800), (1, 200)])
+    assert_same_rows(nearby.cheaper_neighbours(panel, located).groupBy("neighbour_rent").count(), [(300, 3 * 99_800)])
+    assert_same_rows(nearby.rent_zones(panel, located).groupBy("zone").count(), [("000000", 200), ("000001", 99_800)])

@@ -40,12 +40,15 @@ def test_workbooks(spark, tmp_path):
     forget_first_commit(job)
     deliver(inbox, 3, "a_20260501_000000.xlsx", bond_workbook(("Elda", "Flat 1", "900", "410")))
     deliver(inbox, 4, "misnamed.xlsx", bond_workbook(("Elda", "Flat 1", "1", "1")))
-    job.start(stream_landing(spark, str(inbox))).awaitTermination()
+    job.watch(str(inbox)).awaitTermination()
+    deliver(inbox, 5, "a_20260801_000000.xlsx", "")
+    job.watch(str(inbox)).awaitTermination()
     assert_same_rows(
         job.table.read().where("dataset = 'sub_rents'").select("quarter", "figure", "snapshot_ts"),
         [("2021-Q1", 400, datetime(2026, 6, 1)), ("2021-Q2", 410, datetime(2026, 5, 1))],
     )
-    assert_same_rows(job.quarantine.read().select("file_name"), [("a_20260701_000000.xlsx",), ("misnamed.xlsx",)])
+    unusable = [("a_20260701_000000.xlsx",), ("misnamed.xlsx",), ("a_20260801_000000.xlsx",)]
+    assert_same_rows(job.quarantine.read().select("file_name"), unusable)
 
 
 def test_feed_pages_count_once(spark, tmp_path):
