@@ -1,7 +1,7 @@
 """Iterative graph operators. Every pass is written to shared storage, so lineage never grows."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -73,22 +73,24 @@ def _local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def spread_values(rows: DataFrame, edges: DataFrame, layer: Sequence[str]) -> DataFrame:
-    """Fill null values outward along the edges (node, other), separately within each `layer`.
+def spread_values(
+    rows: DataFrame, adjacent: Callable[[DataFrame, DataFrame], DataFrame], layer: Sequence[str]
+) -> DataFrame:
+    """Fill null values outward from node to node, separately within each `layer`.
 
     `rows` has node, the layer columns and value, and a node may have many rows. At each step a row without
     a value takes the mean of the rows valued before at its node's neighbours. The result adds `step`: 0 if
     given, null if never reached. Only the last step's rows can reach new ones, so each step joins just that
-    frontier, summed per node.
+    frontier, summed per node: `adjacent(gaps, frontier)` gives each gap the total and weight of its neighbours.
     """
     spark, key, value = rows.sparkSession, ["node", *layer], F.col("value")
     tallies = F.sum(value).alias("total"), F.count(value).alias("weight"), F.count_if(value.isNull()).alias("gaps")
     nodes = rows.groupBy(*key).agg(*tallies)
-    waiting = all_waiting = materialize(nodes.where("gaps > 0").select(*key, "gaps").join(edges, "node"), "waiting")
+    waiting = all_waiting = materialize(nodes.where("gaps > 0").select(*key, "gaps"), "waiting")
     frontier = nodes.where("weight > 0").drop("gaps")
     folder = work_folder(spark, "spread")
     for step in count(1):
-        offers = null_safe_join(waiting, frontier.withColumnRenamed("node", "other"), ["other", *layer])
+        offers = adjacent(waiting, frontier)
         means = offers.groupBy(*key, "gaps").agg((F.sum("total") / F.sum("weight")).alias("mean"))
         filled = replace_table(means, f"{folder}/step={step}")
         reached = spark.read.schema(filled.schema).parquet(folder)

@@ -1,46 +1,122 @@
-"""Radius search between points."""
+"""Radius and best-neighbour search between points, given as rows with longitude and latitude.
 
-from pyspark.sql import DataFrame
+Space is cut into cubes twice the radius wide. A point lives in one and looks into the eight that its radius touches.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.geo import cartesian_km, great_circle_km
-from rentlens.operators.joins import splittable_join
+from rentlens.operators.joins import null_safe_join
+from rentlens.operators.ranking import first_per_group
+from rentlens.sources.storage import materialize
 
-_CELL = ["x", "y", "z"]
+CUBE = ["x", "y", "z"]
+_AS_OTHER = {"longitude": "other_longitude", "latitude": "other_latitude"}
+# Allows for floating-point error wherever a distance only rules points out.
+_SLACK_KM = 1e-6
 
 
-def pairs_within(points: DataFrame, radius_km: float, points_per_shard: int = 500) -> DataFrame:
-    """Every ordered pair (name, other, distance_km) in reach of (name, longitude, latitude) rows, (a, a) too.
+def cube_of(side_km: float) -> dict[str, Column]:
+    """The CUBE columns of a point, for cubes of the given size."""
+    return {axis: F.floor(position / side_km) for axis, position in _position().items()}
+
+
+def with_cubes_in_reach(points: DataFrame, radius_km: float) -> DataFrame:
+    """A row for each point and each cube, twice the radius wide, that its radius touches."""
+    for axis, position in _position().items():
+        first, last = (F.floor((position + sign * (radius_km + _SLACK_KM)) / (2 * radius_km)) for sign in (-1, 1))
+        points = points.withColumn(axis, F.explode(F.sequence(first, last)))
+    return points
+
 
-    Space is cut into cubes twice the radius wide. A point lives in one and looks into the eight that
-    its radius touches, so the work follows the number of near pairs. A crowded cube is split into
-    shards, each visited separately, so that it does not fall to one task.
+def join_within(
+    visitors: DataFrame, residents: DataFrame, radius_km: float, same: Sequence[str] = (), points_per_shard: int = 500
+) -> DataFrame:
+    """Every visitor beside each resident in reach that agrees in the `same` columns, with distance_km.
+
+    The work follows the number of near pairs. A crowded cube is split into shards, each visited separately, so
+    that it does not fall to one task.
     """
-    points = points.toDF("name", "longitude", "latitude")
-    reach = radius_km + 1e-6
-    axes = cartesian_km(F.col("longitude"), F.col("latitude"))
-
-    def cube(position):
-        return F.floor(position / (2 * reach))
-
-    homes = points.withColumns({axis: cube(position) for axis, position in axes.items()})
-    crowding = homes.groupBy(*_CELL).agg(F.ceil(F.count("*") / points_per_shard).alias("shards"))
-    residents = splittable_join(homes, crowding, _CELL).select(
-        *_CELL,
-        F.pmod(F.xxhash64("name"), "shards").alias("shard"),
-        F.col("name").alias("other"),
-        F.col("longitude").alias("other_longitude"),
-        F.col("latitude").alias("other_latitude"),
-    )
-    visitors = points
-    for axis, position in axes.items():
-        visitors = visitors.withColumn(axis, F.explode(F.sequence(cube(position - reach), cube(position + reach))))
+    keys, homes = [*CUBE, *same], residents.withColumns(cube_of(2 * radius_km))
+    crowding = homes.groupBy(*keys).agg(F.ceil(F.count("*") / points_per_shard).alias("shards"))
+    sharded = null_safe_join(homes, crowding, keys).withColumn("shard", F.pmod(F.xxhash64(*residents.columns), "shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    visitors = splittable_join(visitors, crowding, _CELL).withColumn("shard", every_shard)
-
-    distance = great_circle_km(*map(F.col, ("longitude", "latitude", "other_longitude", "other_latitude")))
-    return (
-        visitors.join(residents, [*_CELL, "shard"])
-        .select("name", "other", distance.alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
-    )
+    visits = null_safe_join(with_cubes_in_reach(visitors, radius_km), crowding, keys).withColumn("shard", every_shard)
+    met = null_safe_join(visits, sharded.drop("shards").withColumnsRenamed(_AS_OTHER), [*keys, "shard"])
+    return _in_reach(met, radius_km).drop(*CUBE, "shard", "shards")
+
+
+def pairs_within(points: DataFrame, radius_km: float, points_per_shard: int = 500) -> DataFrame:
+    """Every ordered pair (name, other, distance_km) in reach of (name, longitude, latitude) rows, (a, a) too."""
+    sides = (points.toDF(name, "longitude", "latitude") for name in ("name", "other"))
+    return join_within(*sides, radius_km, points_per_shard=points_per_shard).select("name", "other", "distance_km")
+
+
+def best_within(
+    seekers: DataFrame,
+    offers: DataFrame,
+    radius_km: float,
+    count: int,
+    same: Sequence[str] = (),
+    any_will_do: bool = False,
+) -> DataFrame:
+    """Each seeker's best `count` offers in reach: seeker, the `same` columns, offer, price, distance_km and choice.
+
+    Seekers have a `seeker` name and a highest price, `bar`; offers have an `offer` name and a `price`. Both are
+    unique by name and the `same` columns, in which they must agree. Offers rank by price, distance to the metre
+    and name. With `any_will_do`, a search ends with the first `count` found.
+
+    This is branch and bound, so a dense town is never paired with itself. Each pass cuts the cubes into quarters
+    per axis and shows their visitors the few cheapest offers of every part. A seeker goes on only into the parts
+    whose remaining offers could still beat its last choice.
+    """
+    key, part = ["seeker", *same], [f"part_{axis}" for axis in CUBE]
+    order = ["price", F.round(F.col("distance_km") * 1000), "offer"]
+    visits = with_cubes_in_reach(seekers.withColumn("bar_km", F.lit(radius_km)), radius_km)
+    pool, side_km, best = offers.withColumns(cube_of(2 * radius_km)), 2 * radius_km, None
+
+    def beats_bar(distance_km: Column) -> Column:
+        # A metre more keeps the offers that tie with the bar once rounded.
+        return (F.col("price") < F.col("bar")) | ((F.col("price") == F.col("bar")) & (distance_km <= F.col("bar_km") + 0.001))
+
+    while True:
+        side_km /= 4
+        pool = pool.withColumns(dict(zip(part, cube_of(max(side_km, _SLACK_KM)).values())))
+        shown = materialize(first_per_group(pool, [*same, *part], ["price", "offer"], count + 3), "shown")
+        met = null_safe_join(visits, shown.withColumnsRenamed(_AS_OTHER), [*same, *CUBE]).where("price <= bar")
+        found = _in_reach(met, radius_km).where(beats_bar(F.col("distance_km"))).select(*key, "offer", "price", "distance_km")
+        found = found if best is None else found.unionByName(best.drop("choice"))
+        best = materialize(first_per_group(found, key, order, count, "choice"), "best")
+
+        pool = materialize(null_safe_join(pool, shown.select(*same, "offer"), [*same, "offer"], "left_anti"), "pool")
+        corners = [bound(at).alias(f"{bound.__name__}_{axis}") for axis, at in _position().items() for bound in (F.min, F.max)]
+        boxes = pool.groupBy(*same, *CUBE, *part).agg(F.min("price").alias("price"), *corners)
+        last = best.where(F.col("choice") == count).selectExpr(*key, "price AS last_price", "distance_km AS last_km")
+        raised = {"bar": F.coalesce("last_price", "bar"), "bar_km": F.coalesce("last_km", "bar_km")}
+        searching = null_safe_join(visits, last, key, "left").withColumns(raised)
+        searching = searching.where("last_price IS NULL") if any_will_do else searching
+        ahead = null_safe_join(searching, boxes, [*same, *CUBE]).where("price <= bar")
+        promising = ahead.where((_box_distance() <= radius_km) & beats_bar(_box_distance()))
+        descend = dict(zip(CUBE, map(F.col, part)))
+        visits = materialize(promising.withColumns(descend).select(*visits.columns), "visits")
+        if visits.isEmpty():
+            return best
+        pool = pool.withColumns(descend)
+
+
+def _position() -> dict[str, Column]:
+    return cartesian_km(F.col("longitude"), F.col("latitude"))
+
+
+def _in_reach(pairs: DataFrame, radius_km: float) -> DataFrame:
+    distance = great_circle_km(*map(F.col, (*_AS_OTHER, *_AS_OTHER.values())))
+    return pairs.withColumn("distance_km", distance).where(F.col("distance_km") <= radius_km).drop(*_AS_OTHER.values())
+
+
+def _box_distance() -> Column:
+    """The straight line from a point to a bounding box, which no way over the surface undercuts."""
+    gaps = [F.greatest(F.col(f"min_{axis}") - at, at - F.col(f"max_{axis}"), F.lit(0.0)) for axis, at in _position().items()]
+    return F.sqrt(sum(F.pow(gap, 2) for gap in gaps)) - _SLACK_KM

@@ -1,9 +1,10 @@
 """Comparing suburbs with those around them. `located` is the result of `locate_suburbs`.
 
-Many suburbs may share one point, such as a geocoder's default. Only `neighbours`, whose rows are the pairs,
-pairs them all. The other analyses pair distinct sites and reduce each site's suburbs first, exactly.
+Only `neighbours`, whose rows are the pairs, pairs all suburbs in reach. The other analyses search for what
+they need, and first reduce the suburbs that share one point, such as a geocoder's default, exactly.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +15,12 @@ from rentlens.operators.graph import connected_components, spread_values
 from rentlens.operators.joins import null_safe_join, splittable_join
 from rentlens.operators.ranking import first_per_group
 from rentlens.operators.reshape import unpivot_quarters
-from rentlens.operators.spatial import pairs_within
+from rentlens.operators.spatial import CUBE, best_within, cube_of, join_within, pairs_within, with_cubes_in_reach
 from rentlens.plans.panel import Panel
 from rentlens.plans.staging import SEGMENT, SERIES
 from rentlens.sources.storage import materialize
 
+_POINT = ["longitude", "latitude"]
 NEIGHBOURHOOD_KM = 3.0
 
 
@@ -39,7 +41,7 @@ def neighbours(located: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataF
 def nearest_neighbours(located: DataFrame, radius_km: float = NEIGHBOURHOOD_KM) -> DataFrame:
     """Each suburb with its nearest neighbour, as (suburb, other_suburb)."""
     # Two candidates serve all suburbs of a site, as at most one of them is the suburb itself.
-    candidates = _best_around(located.select("suburb", "site"), _site_pairs(located, radius_km), [], [], 2)
+    candidates = _best_around(located.withColumns({"price": F.lit(0), "bar": F.lit(0)}), [], 2, radius_km)
     others = splittable_join(located, candidates, ["site"]).where(F.col("suburb") != F.col("neighbour"))
     return others.groupBy("suburb").agg(F.min_by("neighbour", "choice").alias("other_suburb"))
 
@@ -64,10 +66,10 @@ def cheaper_neighbours(
     panel: Panel, located: DataFrame, choices: int = 3, quarter: str | None = None, radius_km: float = NEIGHBOURHOOD_KM
 ) -> DataFrame:
     """For each series, the neighbouring suburbs where that kind of dwelling rents for least, if for less."""
-    rents = panel.at(quarter).join(located, "suburb").select(*SERIES, "site", "median_rent")
-    rents = rents.dropna(subset="median_rent")
-    offers = rents.withColumnRenamed("median_rent", "neighbour_rent")
-    cheapest = _best_around(offers, _site_pairs(located, radius_km), SEGMENT, ["neighbour_rent"], choices)
+    rents = panel.at(quarter).join(located, "suburb").select(*SERIES, "site", *_POINT, "median_rent")
+    rents = materialize(rents.dropna(subset="median_rent"), "rents")
+    priced = rents.withColumns({"price": F.col("median_rent"), "bar": F.col("median_rent") - 1})
+    cheapest = _best_around(priced, SEGMENT, choices, radius_km).withColumnRenamed("price", "neighbour_rent")
     return (
         null_safe_join(rents, cheapest, ["site", *SEGMENT])
         .select(*SERIES, "choice", "median_rent", "neighbour", "neighbour_rent", "distance_km")
@@ -85,14 +87,28 @@ def rent_zones(
 ) -> DataFrame:
     """Contiguous market areas: chains of neighbours whose overall rents are within the tolerance.
 
-    A zone is named after its first suburb, and an unlinked suburb is a zone by itself.
+    A zone is named after its first suburb, and an unlinked suburb is a zone by itself. Suburbs in one small cube
+    and one narrow band of rents are all linked, so they form one node. One link between two nodes is enough.
     """
+    rent = F.col("median_rent")
+    band = F.floor(F.log(rent) / (0.99 * math.log1p(tolerance_pct / 100))) if tolerance_pct else rent
+    node = F.concat_ws(" ", band, *cube_of(radius_km / 2).values())
     rents = panel.overall().at(quarter).select("suburb", "median_rent").dropna(subset="median_rent")
-    taken = materialize(rents.join(located, "suburb").withColumn("node", F.concat("site", "median_rent")), "members")
-    nodes = taken.select(F.struct("node", "median_rent").alias("name"), "longitude", "latitude").distinct()
-    rent, other = (F.col(f"{end}.median_rent").cast("decimal(20,0)") for end in ("name", "other"))
-    links = pairs_within(nodes, radius_km).where(100 * F.abs(rent - other) <= tolerance_pct * F.least(rent, other))
-    components = connected_components(links.selectExpr("name.node", "other.node as other"))
+    taken = materialize(rents.join(located, "suburb").withColumns({"band": band, "node": node}), "members")
+
+    points = taken.select(F.concat("site", rent).alias("point"), "node", "band", "median_rent", *_POINT).distinct()
+    nodes = points.withColumns(cube_of(2 * radius_km)).groupBy(*CUBE, "band", F.col("node").alias("other"))
+    highest = F.floor(rent.cast("decimal(22,0)") * (100 + tolerance_pct) / 100)
+    upwards = points.withColumn("bar", highest).withColumn("step", F.explode(F.lit([0, 1, 2])))
+    looking = with_cubes_in_reach(upwards.withColumn("band", F.try_add("band", "step")), radius_km)
+    wanted = splittable_join(looking, nodes.agg(F.min(rent).alias("cheapest")), [*CUBE, "band"])
+    seekers = wanted.where("cheapest <= bar AND (step > 0 OR node < other)").select("point", "other", "bar", *_POINT)
+    offers = points.selectExpr("point AS offer", "node AS other", "median_rent AS price", *_POINT)
+    seekers = materialize(seekers.withColumnRenamed("point", "seeker"), "seekers")
+    found = best_within(seekers, offers, radius_km, 1, ["other"], any_will_do=True)
+    links = found.join(points.selectExpr("point AS seeker", "node"), "seeker").select("node", "other")
+    components = connected_components(materialize(links.union(points.select("node", "node")).distinct(), "links"))
+
     members = splittable_join(taken.select("suburb", "median_rent", "node"), components, ["node"])
     zones = members.groupBy("component").agg(
         F.min("suburb").alias("zone"), F.count("*").alias("zone_size"), F.avg("median_rent").alias("zone_rent")
@@ -103,24 +119,26 @@ def rent_zones(
 def fill_from_neighbours(
     panel: Panel, located: DataFrame, quarter: str | None = None, radius_km: float = NEIGHBOURHOOD_KM
 ) -> DataFrame:
-    """Estimate suppressed rents by spreading known ones outward, suburb by suburb, within each segment."""
-    placed = panel.at(quarter).join(located, "suburb", "left")
-    rents = materialize(placed.selectExpr(*SERIES, "site as node", "double(median_rent) as value"), "rents")
-    spread = spread_values(rents, _site_pairs(located, radius_km).selectExpr("site node", "near_site other"), SEGMENT)
-    return spread.selectExpr(*SERIES, "value as estimated_rent", "step as fill_round")
+    """Estimate suppressed rents by spreading known ones outward, suburb by suburb, within each segment.
 
+    A mean needs every pair, but each step pairs only the remaining gaps with the sites valued in the step before.
+    """
 
-def _site_pairs(located: DataFrame, radius_km: float) -> DataFrame:
-    """Every (site, near_site, distance_km) within the radius, each site being near itself."""
-    sites = located.select("site", "longitude", "latitude").distinct()
-    return pairs_within(sites, radius_km).toDF("site", "near_site", "distance_km")
+    def adjacent(gaps: DataFrame, frontier: DataFrame) -> DataFrame:
+        return join_within(gaps.select("*", "node.*"), frontier.select("*", "node.*").drop("node"), radius_km, SEGMENT)
+
+    placed = panel.at(quarter).join(located, "suburb", "left")
+    rents = placed.select(*SERIES, F.struct(*_POINT).alias("node"), F.col("median_rent").cast("double").alias("value"))
+    spread = spread_values(materialize(rents, "rents"), adjacent, SEGMENT)
+    return spread.selectExpr(*SERIES, "value as estimated_rent", "step as fill_round")
 
 
-def _best_around(offers: DataFrame, site_pairs: DataFrame, kind: list[str], order: list[str], count: int) -> DataFrame:
-    """Per site and kind, the first `count` offers in reach as `neighbour` and `choice`, ties to the nearest."""
-    per_site = first_per_group(offers, ["site", *kind], [*order, "suburb"], count).drop("place")
-    around = site_pairs.join(per_site.withColumnsRenamed({"site": "near_site", "suburb": "neighbour"}), "near_site")
-    return first_per_group(around, ["site", *kind], [*order, *_nearest_first()], count, "choice")
+def _best_around(suburbs: DataFrame, kind: list[str], count: int, radius_km: float) -> DataFrame:
+    """Per site and kind, the `count` cheapest suburbs in reach that some `bar` there allows, as neighbour and choice."""
+    seekers = suburbs.groupBy(F.col("site").alias("seeker"), *kind, *_POINT).agg(F.max("bar").alias("bar"))
+    per_site = first_per_group(suburbs, ["site", *kind], ["price", "suburb"], count)
+    offers = per_site.select(F.col("suburb").alias("offer"), "price", *kind, *_POINT)
+    return best_within(seekers, offers, radius_km, count, kind).withColumnsRenamed({"seeker": "site", "offer": "neighbour"})
 
 
 def _nearest_first() -> list[Column]:

@@ -1,135 +1,38 @@
-"""Areas as vectors of their residents' occupations: look-alikes and neighbourhood types."""
+"""Areas as sparse vectors of their residents' occupations: look-alikes and neighbourhood types."""
 
-import math
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.ranking import bounded_values, first_per_group
+from rentlens.operators.similarity import most_similar
 from rentlens.plans.workforce import CURRENT_YEAR, DETAIL_CODE, GROUP_CODE, employed_in, workers_by
-from rentlens.sources.storage import materialize
+from rentlens.sources.storage import materialize, work_folder
 
-# Ship the task code with the job, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Together these bound the broadcast cell centres, whatever the number of areas.
-MAX_CODES = 4096
-MAX_CELLS = 4096
-# A task compares at most about this many areas with as many others.
-BLOCK_SIZE = 2000
-
-_MATCH = "sa2_area string, similar_area string, similarity double"
-_SIMILAR = ("sa2_area", "place", "similar_area", "similarity")
-
-
-def area_profiles(staged: DataFrame, code: str, year: int = CURRENT_YEAR) -> tuple[DataFrame, list[str]]:
-    """Per sa2_area a `profile`: each code's share of its workers. Also the codes, in that order."""
+def area_profiles(staged: DataFrame, code: str, year: int, norm: int) -> DataFrame:
+    """Per sa2_area its `entries`, the (code, value) of its workers in order, scaled to a 1-norm or 2-norm of one."""
+    length = F.pow(F.sum(F.pow("workers", F.lit(norm))).over(Window.partitionBy("sa2_area")), 1 / norm)
     totals = workers_by(employed_in(staged, year), "sa2_area", code)
-    counts = F.map_from_entries(F.collect_list(F.struct(code, "workers"))).alias("counts")
-    areas = materialize(totals.groupBy("sa2_area").agg(counts, F.sum("workers").alias("workers")), "profiles")
-    codes = bounded_values(areas.select(F.explode(F.map_keys("counts")).alias(code)), code, MAX_CODES)
-    shares = F.transform(
-        F.lit(codes).cast("array<string>"), lambda name: F.coalesce(F.col("counts")[name], F.lit(0)) / F.col("workers")
-    )
-    return areas.select("sa2_area", shares.alias("profile")), codes
+    scaled = totals.select("sa2_area", F.col(code).alias("code"), (F.col("workers") / length).alias("value"))
+    entries = F.sort_array(F.collect_list(F.struct("code", "value"))).alias("entries")
+    return materialize(scaled.groupBy("sa2_area").agg(entries), "profiles")
 
 
-def similar_areas(staged: DataFrame, count: int = 5, probes: int = 12, year: int = CURRENT_YEAR) -> DataFrame:
+def similar_areas(staged: DataFrame, count: int = 5, year: int = CURRENT_YEAR) -> DataFrame:
     """For each area the `count` others with the most similar mix of detailed occupations, by cosine.
 
-    This is an inverted-file search. Areas are filed under the nearest of about sqrt(n) k-means centres,
-    and each is compared only with the areas under its `probes` nearest centres, or more if those hold
-    too few. Similarities are exact, while the choice of areas is approximate.
+    Similarities are exact. The choice of areas is approximate, to the accuracy that `most_similar` checks.
     """
-    profiles, codes = area_profiles(staged, DETAIL_CODE, year)
-    norms = F.array_repeat(_length(F.col("profile")), len(codes))
-    unit = F.zip_with("profile", norms, lambda share, norm: share / norm)
-    areas = materialize(profiles.select("sa2_area", unit.alias("unit")), "areas")
-    # Areas with one and the same profile tie everywhere, so count + 1 of them answer for all.
-    members = materialize(first_per_group(areas, ["unit"], ["sa2_area"], count + 1).drop("place"), "members")
-    total = members.count()
-    if total < 2:
-        return staged.sparkSession.createDataFrame([], f"{_MATCH}, place int").select(*_SIMILAR)
-
-    members = members.withColumn("features", array_to_vector(F.col("unit")))
-    cells = min(MAX_CELLS, max(2, math.isqrt(total)))
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=1, predictionCol="cell").fit(members)
-    filed = materialize(model.transform(members).drop("features"), "cells")
-    sizes = dict(filed.groupBy("cell").count().collect())
-
-    visits = materialize(_nearest_cells(areas, model.clusterCenters(), sizes, probes, count + 1), "visits")
-    # Busy cells are cut into blocks on both sides; this has a row per cell, so at most MAX_CELLS.
-    blocks = F.broadcast(_blocks_per_cell(visits, "visit").join(_blocks_per_cell(filed, "member"), "cell"))
-    left = _in_blocks(visits.join(blocks, "cell"), own="visit", other="member")
-    right = _in_blocks(filed.join(blocks, "cell"), own="member", other="visit")
-
-    def best_in_block(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        return _best_matches(visitors, residents, count + 1)
-
-    matches = left.cogroup(right).applyInPandas(best_in_block, _MATCH)
-    best = first_per_group(matches, ["sa2_area"], [F.desc("similarity"), "similar_area"], count)
-    return best.select(*_SIMILAR)
-
-
-def _nearest_cells(areas: DataFrame, centres: list, sizes: dict[int, int], probes: int, needed: int) -> DataFrame:
-    """A row per area and `cell` that it visits: the nearest `probes`, and on until `needed` members are in."""
-    used = np.array(sorted(sizes), dtype=np.int32)
-    index = areas.sparkSession.sparkContext.broadcast((np.array(centres)[used], np.array([sizes[c] for c in used])))
-
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        points, held = index.value
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_SIZE):
-                block = batch.iloc[start : start + BLOCK_SIZE]
-                order = np.argsort((points**2).sum(axis=1) - 2 * np.stack(block["unit"].to_numpy()) @ points.T, axis=1)
-                passed = np.cumsum(held[order], axis=1) - held[order]
-                area, rank = np.nonzero((passed < needed) | (np.arange(len(used)) < probes))
-                yield block.iloc[area].assign(cell=used[order[area, rank]])
-
-    return areas.mapInPandas(visit, "sa2_area string, unit array<double>, cell int")
-
-
-def _blocks_per_cell(rows: DataFrame, side: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias(f"{side}_blocks"))
-
-
-def _in_blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
-    """Group rows so that each of a cell's blocks on this side meets each block of the other side."""
-    return (
-        rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("sa2_area"), f"{own}_blocks"))
-        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        .drop("visit_blocks", "member_blocks")
-        .groupBy("cell", "visit_block", "member_block")
-    )
-
-
-def _best_matches(visitors: pd.DataFrame, residents: pd.DataFrame, keep: int) -> pd.DataFrame:
-    if visitors.empty or residents.empty:
-        return pd.DataFrame()
-    cosines = np.stack(visitors["unit"].to_numpy()) @ np.stack(residents["unit"].to_numpy()).T
-    keep = min(keep, len(residents))
-    best = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
-    matches = pd.DataFrame(
-        {
-            "sa2_area": visitors["sa2_area"].to_numpy().repeat(keep),
-            "similar_area": residents["sa2_area"].to_numpy()[best.ravel()],
-            "similarity": np.minimum(np.take_along_axis(cosines, best, axis=1).ravel(), 1.0),
-        }
-    )
-    return matches[matches["sa2_area"] != matches["similar_area"]]
+    found = most_similar(area_profiles(staged, DETAIL_CODE, year, norm=2).toDF("name", "entries"), count)
+    return found.selectExpr("name as sa2_area", "place", "other as similar_area", "similarity")
 
 
 @dataclass(frozen=True)
 class NeighbourhoodTypes:
-    """areas: sa2_area, cluster, cluster_size, distance. centres: each cluster's mean share of each group."""
+    """areas: sa2_area, cluster, cluster_size, distance. centres: each cluster's mean share of each group in it."""
 
     areas: DataFrame
     centres: DataFrame
@@ -138,32 +41,63 @@ class NeighbourhoodTypes:
 def neighbourhood_types(
     staged: DataFrame, clusters: int = 6, starts: int = 3, year: int = CURRENT_YEAR
 ) -> NeighbourhoodTypes:
-    """Cluster areas by their mix of occupation groups, keeping the best of several k-means starts."""
-    profiles, codes = area_profiles(staged, GROUP_CODE, year)
-    total = profiles.count()
+    """Cluster areas by their mix of occupation groups, keeping the best of several k-means starts.
+
+    Equal profiles are fitted once, with a weight. While a cluster is unused, it is seeded at the farthest profile.
+    """
+    areas = area_profiles(staged, GROUP_CODE, year, norm=1).withColumn("profile", F.md5(F.to_json("entries")))
+    distinct = areas.groupBy("profile").agg(F.first("entries").alias("entries"), F.count("*").alias("weight"))
+    total = distinct.count()
+    assigned = _k_means(distinct, total, clusters, starts) if total else distinct.withColumn("cluster", F.lit(0))
+    used = {row.cluster for row in assigned.select("cluster").distinct().collect()}
+    for unused in sorted(set(range(clusters)) - used)[: total - len(used)]:
+        farthest = _with_distances(assigned).orderBy(F.desc("distance"), "profile").limit(1)
+        seed = farthest.select(F.map_from_entries("entries")).scalar()
+        gaps = F.map_zip_with(F.map_from_entries("entries"), "seed", lambda _, a, b: F.zeroifnull(a) - F.zeroifnull(b))
+        to_seed = F.sqrt(F.aggregate(F.map_values(gaps), F.lit(0.0), lambda sum_, gap: sum_ + gap * gap))
+        moved = F.when(to_seed < F.col("distance"), unused).otherwise(F.col("cluster"))
+        reseeded = _with_distances(assigned).withColumn("seed", seed).withColumn("cluster", moved)
+        assigned = materialize(reseeded.select(*assigned.columns), "clusters")
+    placed = areas.select("sa2_area", "profile").join(materialize(_with_distances(assigned), "distances"), "profile")
+    return NeighbourhoodTypes(
+        areas=placed.select("sa2_area", "cluster", "cluster_size", "distance"),
+        centres=_centres(assigned).withColumnRenamed("code", GROUP_CODE),
+    )
+
+
+def _k_means(distinct: DataFrame, total: int, clusters: int, starts: int) -> DataFrame:
+    """The weighted profiles with their `cluster`."""
+    entries = distinct.select("profile", F.inline("entries"))
+    codes = entries.select("code").distinct().withColumn("at", F.row_number().over(Window.orderBy("code")) - 1)
+    cells = entries.join(codes, "code").groupBy("profile").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("c"))
+    # This is how MLlib stores a sparse vector, so the column is read back as one without any Python.
+    vector = F.expr(f"named_struct('type', 0Y, 'size', {codes.count()}, 'indices', c.at, 'values', c.value)")
+    spark, path = distinct.sparkSession, work_folder(distinct.sparkSession, "vectors")
+    distinct.join(cells, "profile").select(*distinct.columns, vector.alias("features")).write.parquet(path)
+    vectors = spark.read.schema(distinct.schema[:].add("features", VectorUDT())).parquet(path)
     # Seeded k-means repeats itself only if the rows lie in the same partitions and order.
-    ordered = profiles.repartition(8 + total // 500_000, "sa2_area").sortWithinPartitions("sa2_area")
-    points = ordered.withColumn("features", array_to_vector(F.col("profile"))).persist()
+    points = vectors.repartition(4 + total // 500_000, "profile").sortWithinPartitions("profile").persist()
     try:
-        assigned = points.withColumn("cluster", F.lit(0))
-        if total:
-            trainer = KMeans(k=clusters, initSteps=3, maxIter=100, tol=1e-5, predictionCol="cluster")
-            models = [trainer.setSeed(seed).fit(points) for seed in range(starts)]
-            best = min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
-            assigned = best.transform(points)
-        assigned = materialize(assigned.drop("features"), "clusters")
+        trainer = KMeans(k=clusters, initSteps=3, maxIter=100, tol=1e-5, weightCol="weight", predictionCol="cluster")
+        best = min((trainer.setSeed(seed).fit(points) for seed in range(starts)), key=lambda fit: fit.summary.trainingCost)
+        return materialize(best.transform(points).drop("features"), "clusters")
     finally:
         points.unpersist()
 
-    means = F.array(*(F.avg(F.col("profile")[at]) for at in range(len(codes)))).cast("array<double>")
-    centres = assigned.groupBy("cluster").agg(F.count("*").alias("cluster_size"), means.alias("centre"))
-    distance = _length(F.zip_with("profile", "centre", lambda share, mean: share - mean)).alias("distance")
-    shares = F.explode(F.map_from_arrays(F.lit(codes).cast("array<string>"), "centre")).alias(GROUP_CODE, "share")
-    return NeighbourhoodTypes(
-        areas=assigned.join(F.broadcast(centres), "cluster").select("sa2_area", "cluster", "cluster_size", distance),
-        centres=centres.select("cluster", "cluster_size", shares),
-    )
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy("cluster").agg(F.sum("weight").alias("cluster_size"))
+    entries = assigned.select("cluster", "weight", F.inline("entries"))
+    sums = entries.groupBy("cluster", "code").agg(F.sum(F.col("value") * F.col("weight")).alias("total"))
+    return sums.join(F.broadcast(sizes), "cluster").selectExpr("cluster", "cluster_size", "code", "total / cluster_size share")
 
 
-def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Add cluster_size and the distance to the centre, whose codes that a profile lacks count in full."""
+    centres, share = _centres(assigned), F.col("share")
+    whole = centres.groupBy("cluster", "cluster_size").agg(F.sum(share * share).alias("all"), F.count("*").alias("codes"))
+    paired = assigned.select("profile", "cluster", F.inline("entries")).join(centres, ["cluster", "code"])
+    sums = paired.groupBy("profile").agg(F.sum((F.col("value") - share) ** 2).alias("apart"), F.sum(share * share).alias("met"))
+    unmet = F.when(F.size("entries") < F.col("codes"), F.abs(F.col("all") - F.col("met"))).otherwise(0.0)
+    measured = assigned.join(sums, "profile").join(F.broadcast(whole), "cluster")
+    return measured.select(*assigned.columns, "cluster_size", F.sqrt(F.col("apart") + unmet).alias("distance"))

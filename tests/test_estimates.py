@@ -2,9 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.operators import similarity
 from rentlens.plans import estimation, profiles
 from rentlens.plans.panel import Panel
 from rentlens.plans.staging import SEGMENT, SERIES
@@ -74,7 +76,7 @@ def test_snapshot_coverage_is_within_five_percent(spark, folder):
 
 @pytest.mark.parametrize("block_size", [2000, 8])
 def test_similar_areas_against_all_pairs(spark, folder, monkeypatch, block_size):
-    monkeypatch.setattr(profiles, "BLOCK_SIZE", block_size)
+    monkeypatch.setattr(similarity, "BLOCK_SIZE", block_size)
     matrix = worker_matrix(spark, folder, "occupation_detail_code")
     units = matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
     cosines = units @ units.T
@@ -86,6 +88,34 @@ def test_similar_areas_against_all_pairs(spark, folder, monkeypatch, block_size)
     assert np.mean([row.similarity >= best[row.sa2_area][row.place - 1] - 0.005 for row in found]) >= 0.98
 
 
+def staged(spark, counts: np.ndarray):
+    """Staged occupations with an area for each row of counts, and a code and group for each column."""
+    areas, codes = np.nonzero(counts)
+    names = dict.fromkeys(("occupation_detail_code", "occupation_group_code"), codes.astype(str))
+    columns = {"sa2_area": areas.astype(str), **names, "projected_workers": counts[areas, codes]}
+    return spark.createDataFrame(pa.table(columns)).withColumn("year", F.lit(2026))
+
+
+@pytest.mark.parametrize("areas, codes", [(10_000, 56), (12, 5000)])
+def test_similar_areas_among_random_profiles(spark, areas, codes):
+    counts = np.random.default_rng(1).integers(1, 200, (areas, codes))
+    units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    best = np.concatenate([np.sort(part @ units.T)[:, ::-1][:, :6].copy() for part in np.array_split(units, 10)])
+    found = profiles.similar_areas(staged(spark, counts)).toPandas()
+    assert len(found) == 5 * areas
+    assert np.mean(found.similarity >= best[found.sa2_area.astype(int), found.place] - 0.005) >= 0.95
+
+
+@pytest.mark.parametrize("fitted", [6, 4])
+def test_six_profiles_give_six_clusters_however_rare(spark, monkeypatch, fitted):
+    k_means = profiles._k_means
+    monkeypatch.setattr(profiles, "_k_means", lambda rows, total, _, starts: k_means(rows, total, fitted, starts))
+    sizes = [1000, 1000, 300, 30, 3, 1]
+    first = np.repeat([900, 100, 800, 880, 895, 899], sizes)
+    found = profiles.neighbourhood_types(staged(spark, np.stack([first, 1000 - first], axis=1)), starts=1).areas
+    assert_same_rows(found.groupBy("cluster", "cluster_size").count().drop("cluster"), list(zip(sizes, sizes)))
+
+
 def test_clusters_are_tight_and_repeatable(spark, folder):
     matrix = worker_matrix(spark, folder, "occupation_group_code")
     shares = matrix.div(matrix.sum(axis=1), axis=0)

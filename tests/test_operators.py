@@ -8,10 +8,12 @@ import statistics
 import pytest
 from pyspark.sql.types import StructType
 
+from rentlens.operators import graph
 from rentlens.operators.columns import conform
 from rentlens.operators.graph import connected_components, spread_values
-from rentlens.operators.ranking import bounded_values, value_distribution
-from rentlens.operators.spatial import pairs_within
+from rentlens.operators.joins import null_safe_join
+from rentlens.operators.ranking import exact_medians, value_distribution
+from rentlens.operators.spatial import best_within, pairs_within
 from rentlens.operators.spelling import one_edit_pairs
 from tests.compare import assert_same_rows
 
@@ -33,7 +35,8 @@ def test_radius_search_at_the_pole_the_date_line_and_in_a_crowd(spark):
     assert_same_rows(pairs_within(frame, 3.0, points_per_shard=4), expected)
 
 
-def test_components_far_larger_than_a_batch(spark):
+def test_components_far_larger_than_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_BATCH", 16)
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     star = [("star", f"star{n}") for n in range(150)]
     edges = chain + star + [("pair1", "pair2"), ("pair1", "pair2"), ("loop", "loop")]
@@ -51,11 +54,12 @@ def test_values_spread_one_step_at_a_time_within_their_layer(spark):
     values = {"a": 100.0, "b": None, "c": None, "d": None, "e": 200.0, "island": None}
     nodes = [(node, None, value) for node, value in values.items()] + [("b", 1, None)]
     edges = [edge for pair in itertools.pairwise("abcde") for edge in (pair, pair[::-1])]
-    spread = spread_values(
-        spark.createDataFrame(nodes, "node string, layer int, value double"),
-        spark.createDataFrame(edges, "node string, other string"),
-        ["layer"],
-    )
+    links = spark.createDataFrame(edges, "node string, other string")
+
+    def adjacent(gaps, frontier):
+        return null_safe_join(gaps.join(links, "node"), frontier.withColumnRenamed("node", "other"), ["other", "layer"])
+
+    spread = spread_values(spark.createDataFrame(nodes, "node string, layer int, value double"), adjacent, ["layer"])
     reached = [("a", 100.0, 0), ("b", 100.0, 1), ("c", 150.0, 2), ("d", 200.0, 1), ("e", 200.0, 0)]
     cut_off = [("island", None, None, None), ("b", 1, None, None)]
     assert_same_rows(spread, [(node, None, value, step) for node, value, step in reached] + cut_off)
@@ -87,14 +91,32 @@ def test_value_distribution(spark):
     assert_same_rows(value_distribution(rows, ["key"], "n"), expected)
 
 
-def test_a_code_list_beyond_its_bound_is_an_error_and_not_a_truncation(spark):
-    assert bounded_values(spark.range(3), "id", 3) == [0, 1, 2]
-    with pytest.raises(ValueError):
-        bounded_values(spark.range(4), "id", 3)
+def test_medians_within_and_between_bands(spark):
+    source = random.Random(5)
+    groups = {"hot": [source.randint(500_000, 503_000) for _ in range(2000)], "split": [1, 10, 1000, 1001], None: [7, 7, 9]}
+    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value long")
+    expected = [(key, len(values), float(statistics.median(values))) for key, values in groups.items()]
+    assert_same_rows(exact_medians(rows, ["key"], "value"), expected)
+
+
+def test_best_offers_against_all_pairs(spark):
+    source = random.Random(6)
+    spots = [(source.gauss(153, spread), source.gauss(-27, spread)) for spread in (0.03, 0.001) for _ in range(150)]
+    rows = [(f"{number:03d}", *spot, source.randint(1, 4)) for number, spot in enumerate(spots + spots[-3:] * 3)]
+    points = spark.createDataFrame(rows, "offer string, longitude double, latitude double, price long").checkpoint()
+    prices, reachable = {row[0]: row[3] for row in rows}, {}
+    for name, other, km in pairs_within(points.drop("price"), 3.0).collect():
+        if prices[other] < prices[name]:
+            reachable.setdefault(name, []).append((prices[other], math.floor(km * 1000 + 0.5), other))
+    expected = [(name, best[2], n) for name, found in reachable.items() for n, best in enumerate(sorted(found)[:3], 1)]
+    seekers = points.selectExpr("offer AS seeker", "longitude", "latitude", "price - 1 AS bar")
+    assert_same_rows(best_within(seekers, points, 3.0, 3).select("seeker", "offer", "choice"), expected)
 
 
 def test_conform_matches_by_name_and_refuses_bad_values(spark):
     schema = StructType.fromDDL("RENT bigint, SUBURB string")
     assert_same_rows(conform(spark.sql("SELECT 0 AS extra, '7' AS rent"), schema), [(7, None)])
-    with pytest.raises(Exception, match="RENT does not convert"):
-        conform(spark.sql("SELECT 'n.a.' AS rent"), schema).collect()
+    assert_same_rows(conform(spark.sql("SELECT 12.0D AS rent, 5 AS suburb"), schema), [(12, "5")])
+    for value in ("'n.a.'", "12.9D", "'12.9'"):
+        with pytest.raises(Exception, match="RENT does not convert"):
+            conform(spark.sql(f"SELECT {value} AS rent"), schema).collect()
