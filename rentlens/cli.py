@@ -125,7 +125,9 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (build, test, refresh, extracts):
         sub.add_argument("--city", type=City.from_file, help="a JSON file of city settings")
     load.add_argument("--inbox", help="a folder of Parquet extracts to load instead of the ingested datasets")
-    load.add_argument("--snapshot", type=datetime.fromisoformat, help="the UTC time of the snapshot that the inbox adds to")
+    load.add_argument(
+        "--snapshot", type=datetime.fromisoformat, help="the UTC time of the snapshot that the inbox adds to"
+    )
     build.add_argument("--full-refresh", action="store_true", help="rebuild the housing fact instead of appending")
     for choice in ("suburbs", "areas", "quarters", "years"):
         extracts.add_argument(f"--{choice}", nargs="+", type=int if choice == "years" else str)

@@ -60,9 +60,13 @@ def most_similar(vectors: DataFrame, count: int, tolerance: float = 0.005, recal
     best = spark.createDataFrame([], _MATCH)
     for step in counter():
         orders = vectors.withColumn("seed", F.explode(F.sequence(F.lit(1 << step), F.lit((2 << step) - 1))))
-        coded = orders.mapInArrow(lambda batches: _with_sides(batches, sample.value), f"{orders.schema.toDDL()}, sides long")
+        coded = orders.mapInArrow(
+            lambda batches: _with_sides(batches, sample.value), f"{orders.schema.toDDL()}, sides long"
+        )
         tasks = (total << step) // (8 * size) + 1
-        in_order = coded.repartitionByRange(tasks, "seed", "sides", "name").sortWithinPartitions("seed", "sides", "name")
+        in_order = coded.repartitionByRange(
+            tasks, "seed", "sides", "name"
+        ).sortWithinPartitions("seed", "sides", "name")
         best = ranked(in_order.mapInArrow(within_blocks, _MATCH).unionByName(best.drop("place")))
         close = truth.join(best, ["name", "place"]).where(F.col("similarity") >= F.col("wanted") - tolerance)
         if close.count() >= recall * count * len(sample.value) and best.count() == count * total:
@@ -95,7 +99,9 @@ def _with_sides(batches: Iterator[pa.RecordBatch], sample: pa.Table) -> Iterator
     def heights(vectors: pa.Table | pa.RecordBatch, seed: int) -> np.ndarray:
         rows, codes, values = _entries(vectors)
         signs = pd.util.hash_array(codes + np.uint64(seed))
-        return np.stack([np.bincount(rows, np.where(signs >> np.uint64(bit) & 1, values, -values)) for bit in range(32)])
+        return np.stack(
+            [np.bincount(rows, np.where(signs >> np.uint64(bit) & 1, values, -values)) for bit in range(32)]
+        )
 
     medians = {}
     for batch in batches:

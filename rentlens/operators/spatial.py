@@ -42,7 +42,9 @@ def join_within(
     """
     keys, homes = [*CUBE, *same], residents.withColumns(cube_of(2 * radius_km))
     crowding = homes.groupBy(*keys).agg(F.ceil(F.count("*") / points_per_shard).alias("shards"))
-    sharded = null_safe_join(homes, crowding, keys).withColumn("shard", F.pmod(F.xxhash64(*residents.columns), "shards"))
+    sharded = null_safe_join(homes, crowding, keys).withColumn(
+        "shard", F.pmod(F.xxhash64(*residents.columns), "shards")
+    )
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     visits = null_safe_join(with_cubes_in_reach(visitors, radius_km), crowding, keys).withColumn("shard", every_shard)
     met = null_safe_join(visits, sharded.drop("shards").withColumnsRenamed(_AS_OTHER), [*keys, "shard"])
@@ -80,19 +82,25 @@ def best_within(
 
     def beats_bar(distance_km: Column) -> Column:
         # A metre more keeps the offers that tie with the bar once rounded.
-        return (F.col("price") < F.col("bar")) | ((F.col("price") == F.col("bar")) & (distance_km <= F.col("bar_km") + 0.001))
+        return (F.col("price") < F.col("bar")) | (
+            (F.col("price") == F.col("bar")) & (distance_km <= F.col("bar_km") + 0.001)
+        )
 
     while True:
         side_km /= 4
         pool = pool.withColumns(dict(zip(part, cube_of(max(side_km, _SLACK_KM)).values())))
         shown = materialize(first_per_group(pool, [*same, *part], ["price", "offer"], count + 3), "shown")
         met = null_safe_join(visits, shown.withColumnsRenamed(_AS_OTHER), [*same, *CUBE]).where("price <= bar")
-        found = _in_reach(met, radius_km).where(beats_bar(F.col("distance_km"))).select(*key, "offer", "price", "distance_km")
+        found = _in_reach(met, radius_km).where(beats_bar(F.col("distance_km"))).select(
+            *key, "offer", "price", "distance_km"
+        )
         found = found if best is None else found.unionByName(best.drop("choice"))
         best = materialize(first_per_group(found, key, order, count, "choice"), "best")
 
         pool = materialize(null_safe_join(pool, shown.select(*same, "offer"), [*same, "offer"], "left_anti"), "pool")
-        corners = [bound(at).alias(f"{bound.__name__}_{axis}") for axis, at in _position().items() for bound in (F.min, F.max)]
+        corners = [
+            bound(at).alias(f"{bound.__name__}_{axis}") for axis, at in _position().items() for bound in (F.min, F.max)
+        ]
         boxes = pool.groupBy(*same, *CUBE, *part).agg(F.min("price").alias("price"), *corners)
         last = best.where(F.col("choice") == count).selectExpr(*key, "price AS last_price", "distance_km AS last_km")
         raised = {"bar": F.coalesce("last_price", "bar"), "bar_km": F.coalesce("last_km", "bar_km")}
@@ -118,5 +126,7 @@ def _in_reach(pairs: DataFrame, radius_km: float) -> DataFrame:
 
 def _box_distance() -> Column:
     """The straight line from a point to a bounding box, which no way over the surface undercuts."""
-    gaps = [F.greatest(F.col(f"min_{axis}") - at, at - F.col(f"max_{axis}"), F.lit(0.0)) for axis, at in _position().items()]
+    gaps = [
+        F.greatest(F.col(f"min_{axis}") - at, at - F.col(f"max_{axis}"), F.lit(0.0)) for axis, at in _position().items()
+    ]
     return F.sqrt(sum(F.pow(gap, 2) for gap in gaps)) - _SLACK_KM

@@ -106,7 +106,9 @@ def ingest_all(
 
 
 def _warn_of_later_quarters(cells: DataFrame, layout: SheetLayout) -> None:
-    later = [] if layout.open_ended else [q.label for q in quarters_by_header(cells, layout) if q not in layout.quarters]
+    later = [] if layout.open_ended else [
+        q.label for q in quarters_by_header(cells, layout) if q not in layout.quarters
+    ]
     if later:
         log.warning("The workbooks also hold %s; an open-ended layout (--new-quarters) takes them in", ", ".join(later))
 
@@ -134,5 +136,7 @@ class _Archive:
         unopened = self.judged.join(opened.select("file_name"), "file_name", "left_anti")
         verdicts = self.downloads.join(opened, "file_name").unionByName(unopened)
         verdicts = publish(verdicts, f"{self.raw_dir}/verdicts/{self.source}")
-        report_rejected(verdicts.dropna(subset="problem"), self.source, f"{self.raw_dir}/rejected/{self.source}", strict)
+        report_rejected(
+            verdicts.dropna(subset="problem"), self.source, f"{self.raw_dir}/rejected/{self.source}", strict
+        )
         return latest_downloads(verdicts.where("problem IS NULL"))

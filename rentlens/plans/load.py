@@ -128,7 +128,9 @@ class RawStore:
             return self._read(name, [batch]).select(F.col("_file_id").alias("file_id"), F.lit(1).alias("written"))
 
         appends = {
-            first.table_name: partial(append, first.table_name, schemas.get(first.table_name) or extracts.schema_of(first))
+            first.table_name: partial(
+                append, first.table_name, schemas.get(first.table_name) or extracts.schema_of(first)
+            )
             for first in extracts.first_schemas(new_content).toLocalIterator()
         }
         written = [attempts.select("file_id", F.lit(0).alias("written")), *run_together(self.spark, appends).values()]

@@ -61,7 +61,9 @@ def housing_fact(
     matches = [F.col(f"{SHEET_MEASURES[table]}_series").isNotNull() for table in BOND_TABLES]
     matches.append(F.col("suburb") == F.col("listed_as"))
     listed = F.col("list_entries")
-    series = series.withColumn(COPIES, math.prod((F.when(match, listed).otherwise(1) for match in matches), start=listed))
+    series = series.withColumn(
+        COPIES, math.prod((F.when(match, listed).otherwise(1) for match in matches), start=listed)
+    )
     if not weighted:
         series = repeat_rows(series, most=(most_entries or 1) ** 4)
     rows = unpivot_quarters(staging.with_scope(series), quarters, MEASURES)

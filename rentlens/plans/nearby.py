@@ -134,11 +134,13 @@ def fill_from_neighbours(
 
 
 def _best_around(suburbs: DataFrame, kind: list[str], count: int, radius_km: float) -> DataFrame:
-    """Per site and kind, the `count` cheapest suburbs in reach that some `bar` there allows, as neighbour and choice."""
+    """Per site and kind, the `count` cheapest suburbs in reach that some `bar` there allows, by `choice`."""
     seekers = suburbs.groupBy(F.col("site").alias("seeker"), *kind, *_POINT).agg(F.max("bar").alias("bar"))
     per_site = first_per_group(suburbs, ["site", *kind], ["price", "suburb"], count)
     offers = per_site.select(F.col("suburb").alias("offer"), "price", *kind, *_POINT)
-    return best_within(seekers, offers, radius_km, count, kind).withColumnsRenamed({"seeker": "site", "offer": "neighbour"})
+    return best_within(seekers, offers, radius_km, count, kind).withColumnsRenamed(
+        {"seeker": "site", "offer": "neighbour"}
+    )
 
 
 def _nearest_first() -> list[Column]:

@@ -69,7 +69,9 @@ def _k_means(distinct: DataFrame, total: int, clusters: int, starts: int) -> Dat
     """The weighted profiles with their `cluster`."""
     entries = distinct.select("profile", F.inline("entries"))
     codes = entries.select("code").distinct().withColumn("at", F.row_number().over(Window.orderBy("code")) - 1)
-    cells = entries.join(codes, "code").groupBy("profile").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("c"))
+    cells = entries.join(codes, "code").groupBy("profile").agg(
+        F.sort_array(F.collect_list(F.struct("at", "value"))).alias("c")
+    )
     # This is how MLlib stores a sparse vector, so the column is read back as one without any Python.
     vector = F.expr(f"named_struct('type', 0Y, 'size', {codes.count()}, 'indices', c.at, 'values', c.value)")
     spark, path = distinct.sparkSession, work_folder(distinct.sparkSession, "vectors")
@@ -79,7 +81,9 @@ def _k_means(distinct: DataFrame, total: int, clusters: int, starts: int) -> Dat
     points = vectors.repartition(4 + total // 500_000, "profile").sortWithinPartitions("profile").persist()
     try:
         trainer = KMeans(k=clusters, initSteps=3, maxIter=100, tol=1e-5, weightCol="weight", predictionCol="cluster")
-        best = min((trainer.setSeed(seed).fit(points) for seed in range(starts)), key=lambda fit: fit.summary.trainingCost)
+        best = min(
+            (trainer.setSeed(seed).fit(points) for seed in range(starts)), key=lambda fit: fit.summary.trainingCost
+        )
         return materialize(best.transform(points).drop("features"), "clusters")
     finally:
         points.unpersist()
@@ -89,15 +93,21 @@ def _centres(assigned: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("cluster").agg(F.sum("weight").alias("cluster_size"))
     entries = assigned.select("cluster", "weight", F.inline("entries"))
     sums = entries.groupBy("cluster", "code").agg(F.sum(F.col("value") * F.col("weight")).alias("total"))
-    return sums.join(F.broadcast(sizes), "cluster").selectExpr("cluster", "cluster_size", "code", "total / cluster_size share")
+    return sums.join(F.broadcast(sizes), "cluster").selectExpr(
+        "cluster", "cluster_size", "code", "total / cluster_size share"
+    )
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
     """Add cluster_size and the distance to the centre, whose codes that a profile lacks count in full."""
     centres, share = _centres(assigned), F.col("share")
-    whole = centres.groupBy("cluster", "cluster_size").agg(F.sum(share * share).alias("all"), F.count("*").alias("codes"))
+    whole = centres.groupBy("cluster", "cluster_size").agg(
+        F.sum(share * share).alias("all"), F.count("*").alias("codes")
+    )
     paired = assigned.select("profile", "cluster", F.inline("entries")).join(centres, ["cluster", "code"])
-    sums = paired.groupBy("profile").agg(F.sum((F.col("value") - share) ** 2).alias("apart"), F.sum(share * share).alias("met"))
+    sums = paired.groupBy("profile").agg(
+        F.sum((F.col("value") - share) ** 2).alias("apart"), F.sum(share * share).alias("met")
+    )
     unmet = F.when(F.size("entries") < F.col("codes"), F.abs(F.col("all") - F.col("met"))).otherwise(0.0)
     measured = assigned.join(sums, "profile").join(F.broadcast(whole), "cluster")
     return measured.select(*assigned.columns, "cluster_size", F.sqrt(F.col("apart") + unmet).alias("distance"))

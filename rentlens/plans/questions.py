@@ -38,7 +38,9 @@ def ask(
         raise ValueError(f"{question!r} is not one of: {', '.join(QUESTIONS)}")
     warehouse = Project(spark, root).warehouse
     if question not in HOUSING_QUESTIONS:
-        return workforce.top_groups(warehouse.mart("fct_occupations"), warehouse.mart("dim_occupations"), year, areas=areas)
+        return workforce.top_groups(
+            warehouse.mart("fct_occupations"), warehouse.mart("dim_occupations"), year, areas=areas
+        )
     asked = Quarter.from_label(quarter or warehouse.housing.high_water_mark() or BOND_LAYOUT.quarters[-1].label)
     panel = Panel.from_fact(warehouse.mart("fct_housing"), asked.plus(-4).through(asked))
     answer = HOUSING_QUESTIONS[question](panel, suburbs=suburbs)

@@ -106,7 +106,9 @@ def fields_present(feed: Feed) -> Column:
 
     def if_present(path: str) -> Column:
         field, key = path.split(".")
-        return F.when(F.exists("records", lambda record: F.array_contains(F.json_object_keys(record[field]), key)), path)
+        return F.when(
+            F.exists("records", lambda record: F.array_contains(F.json_object_keys(record[field]), key)), path
+        )
 
     return F.concat(outer, F.array_compact(F.array(*map(if_present, feed.nested))))
 

@@ -90,7 +90,7 @@ def open_files(manifest: DataFrame) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """A folder as a stream of file_id, file_name, landed_at and file_bytes. An empty file starts a batch but has no row."""
+    """A stream of file_id, file_name, landed_at and file_bytes. An empty file starts a batch but gives no row."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
     name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B")))
     files = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
@@ -137,5 +137,7 @@ def _identity(name: Column, modified: Column) -> list[Column]:
     return [
         F.coalesce(tag("$1").try_cast("bigint"), F.xxhash64(name, modified)).alias("file_id"),
         F.coalesce(F.try_url_decode(tag("$8")), name).alias("file_name"),
-        F.coalesce(tag("$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz"), modified.cast("timestamp_ntz")).alias("landed_at"),
+        F.coalesce(
+            tag("$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz"), modified.cast("timestamp_ntz")
+        ).alias("landed_at"),
     ]

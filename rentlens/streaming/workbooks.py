@@ -40,7 +40,9 @@ class WorkbookIngest:
             empty = list_landing(self.spark, landing_dir).where("size = 0")
             if earlier := [number for number in self.quarantine.batches() if number < batch]:
                 empty = empty.join(self.quarantine.read_batches(earlier), "file_name", "left_anti")
-            self._write_batch(files.select("file_name", "file_bytes").union(empty.select("file_name", F.lit(b""))), batch)
+            self._write_batch(
+                files.select("file_name", "file_bytes").union(empty.select("file_name", F.lit(b""))), batch
+            )
 
         return start_stream(stream_landing(self.spark, landing_dir), write_batch, self.folder, every)
 

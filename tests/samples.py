@@ -113,7 +113,9 @@ def xlsx(sheets: dict[str, str], strings: str = "") -> bytes:
     return content.getvalue()
 
 
-def bond_workbook(*rows: tuple[str, str, str, str], sheets=tuple(BOND_SHEETS), quarters=("Mar 2021", "Jun 2021")) -> bytes:
+def bond_workbook(
+    *rows: tuple[str, str, str, str], sheets=tuple(BOND_SHEETS), quarters=("Mar 2021", "Jun 2021")
+) -> bytes:
     """A workbook whose sheets all hold the rows: suburb, dwelling and a figure for each of two quarters."""
 
     def row(number: int, texts: tuple) -> str:

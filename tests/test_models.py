@@ -135,7 +135,9 @@ def test_every_housing_extract_holds_every_selected_quarter(spark, tmp_path):
     sheets = {"sub_rents": [*sheet((400, 440), (600, 900)), series("Wirrabel", "All dwellings", every=300)]}
     sheets |= {"sub_all_bonds": sheet((10, 20), (100, 200)), "sub_new_bonds": sheet((1, 2), (25, 100))}
     selection = dashboard.Selection(suburbs=["Elda"], quarters=["2021-Q1", "2022-Q1"])
-    dashboard.refresh_extracts(raw_tables(spark, tmp_path, raw_suburbs=LIST, **sheets), str(tmp_path / "out"), selection)
+    dashboard.refresh_extracts(
+        raw_tables(spark, tmp_path, raw_suburbs=LIST, **sheets), str(tmp_path / "out"), selection
+    )
     expected = {
         "suburb_map": ("gap_pct", 100 / 3, 50.0),
         "rent_vs_market": ("market_rent", 450.0, 600.0),
@@ -190,7 +192,9 @@ def test_attached_views_follow_loads_and_marts_wait_for_a_sound_rebuild(spark, t
     project = Project(spark, str(tmp_path / "project"))
 
     def load(at, rent: int) -> None:
-        tables = {"sub_rents": [series("Elda", "Flat 1", at, mar_2021=rent)], "raw_suburbs": [listed("ELDA", rent, 1, at)]}
+        tables = {
+            "sub_rents": [series("Elda", "Flat 1", at, mar_2021=rent)], "raw_suburbs": [listed("ELDA", rent, 1, at)]
+        }
         for name in REQUIRED_COLUMNS:
             write_rows(tmp_path / f"raw/{name}.parquet", name, tables.get(name, []))
         project.store.load_datasets(str(tmp_path / "raw"))
@@ -199,13 +203,17 @@ def test_attached_views_follow_loads_and_marts_wait_for_a_sound_rebuild(spark, t
         session = spark.newSession()
         Project(session, str(tmp_path / "project")).attach()
         assert len(session.catalog.listTables()) == 10
-        parts = ("max(median_rent) FROM stg_rents", "max(median_rent) FROM fct_housing", "max(longitude) FROM dim_suburbs")
+        parts = (
+            "max(median_rent) FROM stg_rents", "max(median_rent) FROM fct_housing", "max(longitude) FROM dim_suburbs"
+        )
         return tuple(session.sql("SELECT " + ", ".join(f"(SELECT {part})" for part in parts)).first())
 
     load(JANUARY, 100)
     project.build()
     load(APRIL, 110)
-    failing = altered(project.store.raw_tables(), "sub_rents", lambda rows: rows.withColumn("suburb", F.expr("string(int(suburb))")))
+    failing = altered(
+        project.store.raw_tables(), "sub_rents", lambda rows: rows.withColumn("suburb", F.expr("string(int(suburb))"))
+    )
     with pytest.raises(StepsFailedError, match="fct_housing failed(?s:.*)dim_suburbs failed"):
         project.warehouse.build(failing, full_refresh=True)
     assert seen_by_a_new_session() == (110, 100, 100)

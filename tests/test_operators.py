@@ -93,8 +93,12 @@ def test_value_distribution(spark):
 
 def test_medians_within_and_between_bands(spark):
     source = random.Random(5)
-    groups = {"hot": [source.randint(500_000, 503_000) for _ in range(2000)], "split": [1, 10, 1000, 1001], None: [7, 7, 9]}
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value long")
+    groups = {
+        "hot": [source.randint(500_000, 503_000) for _ in range(2000)], "split": [1, 10, 1000, 1001], None: [7, 7, 9]
+    }
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key string, value long"
+    )
     expected = [(key, len(values), float(statistics.median(values))) for key, values in groups.items()]
     assert_same_rows(exact_medians(rows, ["key"], "value"), expected)
 

@@ -63,7 +63,9 @@ WORKED = {
         [(*ELDA, "2021-Q4", 480.0, "interpolated", 2), (*ELDA, "2023-Q1", 500.0, "carried", 4)],
     ),
     "rent_outliers": ("true", [("Elda", "Flat", 2, "2023-Q3", 5000, 500.0, 0.0, "high")]),
-    "chained_rent_index": ("dwelling_type = 'All Dwellings' AND link > 0", [("All Dwellings", "2021-Q2", 2, 1.18, 118.0)]),
+    "chained_rent_index": (
+        "dwelling_type = 'All Dwellings' AND link > 0", [("All Dwellings", "2021-Q2", 2, 1.18, 118.0)]
+    ),
     "demand_seasonality": (
         "quarter_of_year < 4",
         [("Elda", 1, 1, 10, 0.5, False), ("Elda", 2, 1, 30, 1.5, True), ("Elda", 3, 1, 30, 1.5, False)],
