@@ -23,8 +23,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop texts in which no language holds a confident majority, null and letterless ones too; fill in a null lang."""
     docs = unique_documents(docs)
     found = LanguageModel.fit(docs).predict(spark, F.col("text"))
-    kept = docs.select(F.struct("*").alias("doc"), found.alias("found")).where(F.col("found.score") >= MIN_LANGUAGE_SCORE)
-    return kept.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang_pred")).alias("doc")).select("doc.*")
+    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    labelled = F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang_pred"))
+    return judged.where(F.col("found.score") >= MIN_LANGUAGE_SCORE).select(labelled.alias("doc")).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark"), slop=0).where("size(hit_positions) > 0"))
+    found = contamination(docs, read_table(spark, sf_dir, "benchmark"), slop=0)
+    return _without(docs, found.where("size(hit_positions) > 0"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
