@@ -66,13 +66,13 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     """One row per doc_id, for operators whose results refer to other documents.
 
     A row without an id cannot be referred to and is left out. Rows that share an id are one document, and the
-    greatest by the remaining columns stands for it. Only ids are shuffled unless some repeat.
+    one with the greatest text stands for it. Only ids are shuffled unless some repeat.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
-    others = F.struct(*(name for name in docs.columns if name != "doc_id"))
-    return docs.groupBy("doc_id").agg(F.max(others).alias("row")).select("doc_id", "row.*")
+    standing = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
+    return docs.groupBy("doc_id").agg(standing.alias("row")).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:

@@ -36,7 +36,9 @@ class PositionalIndex:
         words of where that start puts it, and `distance` is the furthest that one has moved: 0 for the exact
         phrase. The second rarest term goes first, so the long lists are read only for documents that passed it.
         """
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        terms = phrases.select(
+            "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+        )
         # In rows of 32 bytes, so that long terms count against the broadcast limit too.
         volume = terms.agg(F.sum(F.ceil(F.octet_length("term") / 32) + 1)).first()[0] or 0
         frequencies = self._lists(terms, volume).groupBy("term").count()
@@ -79,7 +81,9 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """(item_id, phrase_id, terms) for each `width` consecutive words of an item; a shorter item is one window."""
     items = benchmark.select("item_id", terms_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    windows = items.select("item_id", F.explode(F.transform(firsts, lambda at: F.slice("words", at, width))).alias("terms"))
+    windows = items.select(
+        "item_id", F.explode(F.transform(firsts, lambda at: F.slice("words", at, width))).alias("terms")
+    )
     return windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " ")))).distinct()
 
 
@@ -106,6 +110,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop:
     )
     lengths = index.postings.select("doc_id", F.lit(1).alias("words")).union(docs.select("doc_id", F.lit(0)))
     report = lengths.groupBy("doc_id").agg(F.sum("words").alias("n_words"))
-    lists = {"hit_positions": F.col("hits"), "item_ids": F.col("exact"), "near_item_ids": F.array_except("near", "exact")}
+    lists = {
+        "hit_positions": F.col("hits"), "item_ids": F.col("exact"), "near_item_ids": F.array_except("near", "exact")
+    }
     listed = (F.sort_array(F.coalesce(values, F.array())).alias(name) for name, values in lists.items())
     return report.join(hits, "doc_id", "left").join(items, "doc_id", "left").select("doc_id", "n_words", *listed)

@@ -152,7 +152,9 @@ def _predict(texts: pa.Array, languages: list[str], log_probabilities: np.ndarra
     proportions, scores = np.zeros((len(texts), len(languages) + 1)), np.zeros(len(texts))
     if languages and len(firsts):
         logs = np.stack([np.add.reduceat(row.take(buckets), firsts) for row in log_probabilities]) / _OVERLAP
-        chosen, scores[words > 0] = select_languages(np.exp(logs - logs.max(axis=0)) + _FLOOR, words[words > 0], penalty)
+        chosen, scores[words > 0] = select_languages(
+            np.exp(logs - logs.max(axis=0)) + _FLOOR, words[words > 0], penalty
+        )
         proportions[words > 0, 1:] = chosen.T
     names = pa.array([UNDETERMINED, *languages])
     rows, columns = np.nonzero(proportions)

@@ -83,7 +83,9 @@ def _judged_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     later_run = (F.col("remaining") >= min_lines) & (place > F.col("first_run"))
     deleted_to = F.max(F.when(later_run, F.col("position") + min_lines).otherwise(0)).over(in_order)
     is_copy = (deleted_to > F.col("position")) | (F.col("is_long") & (place > F.col("first_line")))
-    return judged.withColumns({"is_copy": is_copy, "starts_run": F.lag("longest", 1, 0).over(in_order) <= F.col("longest")})
+    return judged.withColumns(
+        {"is_copy": is_copy, "starts_run": F.lag("longest", 1, 0).over(in_order) <= F.col("longest")}
+    )
 
 
 def _segment_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -91,7 +93,9 @@ def _segment_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     def described(line: Column, number: Column) -> Column:
         is_long = (F.length(line) >= min_chars).alias("is_long")
-        return F.when(line.rlike(WORD), F.struct(number.alias("line_no"), F.unhex(F.md5(line)).alias("line_id"), is_long))
+        return F.when(
+            line.rlike(WORD), F.struct(number.alias("line_no"), F.unhex(F.md5(line)).alias("line_id"), is_long)
+        )
 
     filled = F.array_compact(F.transform(F.split("text", "\n"), described))
     lines = docs.select("doc_id", F.posexplode(filled).alias("position", "line"))
@@ -119,7 +123,9 @@ def _ranked_suffixes(suffixes: DataFrame) -> DataFrame:
     in_segment = Window.partitionBy("segment").orderBy("offset")
     settled = F.count_distinct(F.element_at("history", -2)) == F.count_distinct("rank")
     while True:
-        ranks = suffixes.select("prefix").distinct().orderBy("prefix").withColumn("rank", F.monotonically_increasing_id())
+        ranks = suffixes.select("prefix").distinct().orderBy("prefix").withColumn(
+            "rank", F.monotonically_increasing_id()
+        )
         doubled = F.struct(F.col("rank").alias("head"), F.lead("rank", step, -1).over(in_segment).alias("tail"))
         ranked = suffixes.drop("rank").join(ranks, "prefix")
         history = F.array_append("history", F.col("rank"))
@@ -138,7 +144,9 @@ def _suffix_array(suffixes: DataFrame) -> DataFrame:
     distinct = suffixes.groupBy("rank").agg(example.alias("example"), F.sum("copies").alias("copies"))
     # The broadcast has one row per shuffle partition.
     numbered = distinct.withColumn("part", part).join(F.broadcast(firsts), "part")
-    return stored(numbered.select((F.col("first_slot") + row).alias("slot"), "rank", "copies", "example.*"), "suffix-array")
+    return stored(
+        numbered.select((F.col("first_slot") + row).alias("slot"), "rank", "copies", "example.*"), "suffix-array"
+    )
 
 
 def _common_prefixes(array: DataFrame, suffixes: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def lexical_topic(text: Column, topics: int = 8) -> Column:
     def tally(state: Column, word: Column) -> Column:
         run = F.when(word == state.word, state.run + 1).otherwise(1)
         best = F.when(run > state.most, word).otherwise(state.best)
-        return F.struct(word.alias("word"), run.alias("run"), best.alias("best"), F.greatest(run, state.most).alias("most"))
+        return F.struct(
+            word.alias("word"), run.alias("run"), best.alias("best"), F.greatest(run, state.most).alias("most")
+        )
 
     def bucket(state: Column) -> Column:
         return F.when(state.most > 0, F.pmod(F.hash(state.best), F.lit(topics)))
@@ -43,7 +45,9 @@ def lexical_topic(text: Column, topics: int = 8) -> Column:
 def document_profiles(docs: DataFrame) -> DataFrame:
     """doc_id, source, lang, a `lexical_topic`, and n_tokens, counted in words; a null text has none."""
     tokens = F.size(words_of(F.col("text"), WORD)).cast("long").alias("n_tokens")
-    return stored(docs.select("doc_id", "source", "lang", lexical_topic(F.col("text")).alias("topic"), tokens), "profiles")
+    return stored(
+        docs.select("doc_id", "source", "lang", lexical_topic(F.col("text")).alias("topic"), tokens), "profiles"
+    )
 
 
 @self_cleaning

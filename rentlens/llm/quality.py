@@ -110,7 +110,9 @@ def tolerated_rejections(trials: Column, risk: float, error: Column) -> Column:
     def add_block(state: Column, first: Column) -> Column:
         return F.aggregate(F.sequence(first, first + block - 1), state, add_term)
 
-    start = F.struct(trials * math.log1p(-risk), F.lit(0), F.lit(-1)).cast("struct<log_term double, tail double, tolerated long>")
+    start = F.struct(trials * math.log1p(-risk), F.lit(0), F.lit(-1)).cast(
+        "struct<log_term double, tail double, tolerated long>"
+    )
     return F.aggregate(F.sequence(F.lit(0), F.ceil(trials * risk), F.lit(block)), start, add_block).tolerated
 
 

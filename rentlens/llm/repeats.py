@@ -57,7 +57,9 @@ class MaximalRepeats:
         lengths = repeats.groupBy("head").agg(F.collect_set("length").alias("lengths"))
         prefixes = splittable_join(self._suffixes, lengths, ["head"]).withColumn("length", F.explode("lengths"))
         prefixes = prefixes.where(F.col("length") <= F.octet_length("suffix"))
-        named = prefixes.select(F.md5(F.substring("suffix", 1, "length")).alias("repeat_id"), "length", "doc_id", "start")
+        named = prefixes.select(
+            F.md5(F.substring("suffix", 1, "length")).alias("repeat_id"), "length", "doc_id", "start"
+        )
         return splittable_join(named, repeats.select("repeat_id"), ["repeat_id"])
 
     def spans(self) -> DataFrame:
@@ -72,14 +74,18 @@ class MaximalRepeats:
 
     def removed(self) -> DataFrame:
         """Per document: doc_id, n_bytes, the removed `spans`, and the `kept` bytes, which may split a character."""
-        listed = self.spans().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        listed = self.spans().groupBy("doc_id").agg(
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        )
         docs = self._docs.join(listed.hint("shuffle_hash"), "doc_id", "left")
         spans, size = F.coalesce("spans", F.array()), F.octet_length("content").cast("long")
         docs = docs.withColumns({"spans": spans, "n_bytes": size})
         gaps = F.zip_with(
             F.array_prepend("spans.end", F.lit(0).cast("long")),
             F.array_append("spans.start", F.col("n_bytes")),
-            lambda start, end: F.substring("content", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
+            lambda start, end: F.substring(
+                "content", (start + 1).cast("int"), (end - start).cast("int")
+            ).cast("string"),
         )
         return docs.select("doc_id", "n_bytes", "spans", F.array_join(gaps, "").cast("binary").alias("kept"))
 

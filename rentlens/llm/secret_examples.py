@@ -39,17 +39,19 @@ _TELLING = (
 )
 # Look-alikes that are no secrets.
 _DECOYS = (
-    "{l5}.{d2}@mail{d1}.example.com", "{d3}.{d2}.{d1}.{d3}", "+1 ({d3}) 555-{d4}", "20{d2}-0{d1}-1{d1}", "v{d1}.{d2}.{d1}",
-    "https://example.org/{l6}/{d5}", "order {d9}", "{d13}", "#{x6}", "id={d6}", "width = {d3}", 'name = "{l8}"', "{l22}",
-    "the password is required", "password: none", "a token of thanks", "the secret of {l7}", "api key rotation",
-    "getUserAccountSettings", "MAX_RETRY_COUNT", "sha256", "utf8", "x86_64", "model {u5}", "{l7}_{l5}.py",
-    "{x8}-{x4}-{x4}-{x4}-{x12}",
+    "{l5}.{d2}@mail{d1}.example.com", "{d3}.{d2}.{d1}.{d3}", "+1 ({d3}) 555-{d4}", "20{d2}-0{d1}-1{d1}",
+    "v{d1}.{d2}.{d1}", "https://example.org/{l6}/{d5}", "order {d9}", "{d13}", "#{x6}", "id={d6}", "width = {d3}",
+    'name = "{l8}"', "{l22}", "the password is required", "password: none", "a token of thanks", "the secret of {l7}",
+    "api key rotation", "getUserAccountSettings", "MAX_RETRY_COUNT", "sha256", "utf8", "x86_64", "model {u5}",
+    "{l7}_{l5}.py", "{x8}-{x4}-{x4}-{x4}-{x12}",
 )
 
 
 def planted_examples(docs: DataFrame, max_documents: int = 2000, max_examples: int = 3000) -> DataFrame:
     """(text, spans) for about `max_examples` passages of at most `max_documents` documents; spans are code points."""
-    sample = bounded_sample(docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")), max_documents)
+    sample = bounded_sample(
+        docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")), max_documents
+    )
     each = max(max_examples // max(min(docs.count(), max_documents), 1), 1)
     seeded = sample.withColumn("take", F.explode(F.sequence(F.lit(1), F.lit(each))))
     seeded = seeded.withColumn("seed", F.xxhash64("doc_id", "take"))

@@ -59,7 +59,9 @@ class SecretTagger:
                 first, last = np.searchsorted(starts, [offset + len(row.text[:at].encode()) for at in span])
                 tags[first:last] = np.where(np.arange(last - first), crf.INSIDE, crf.BEGIN)
         lengths = np.diff(bounds)
-        return cls(*crf.train(token_features(block, starts, ends, bounds), tags, lengths[lengths > 0], 1 << FEATURE_BITS))
+        return cls(
+            *crf.train(token_features(block, starts, ends, bounds), tags, lengths[lengths > 0], 1 << FEATURE_BITS)
+        )
 
     def spans(self, spark: SparkSession, text: Column) -> Column:
         """All findings as (kind, start, end) in code points, end exclusive, by start and then kind.

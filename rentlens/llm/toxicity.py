@@ -71,7 +71,9 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, ftrl: Ftrl = Ftrl()) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, ftrl: Ftrl = Ftrl()
+    ) -> "ToxicityModel":
         """Learn from the whole texts of at most `max_examples` documents that `labels` (doc_id, toxic) covers.
 
         Null labels and ids are ignored, conflicting labels count as toxic, and repeated rows count once. Without
@@ -115,7 +117,9 @@ def _averaged_weights(examples: DataFrame, ftrl: Ftrl) -> DataFrame:
         kept = np.flatnonzero(weights)
         return pa.table({"feature": kept, "weight": weights[kept].astype(np.float64)})
 
-    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartitionByRange(shards, "shard")
+    dealt = examples.withColumn(
+        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    ).repartitionByRange(shards, "shard")
     learned = dealt.groupBy("shard").applyInArrow(train_shard, "feature long, weight double")
     return learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
 

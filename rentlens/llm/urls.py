@@ -71,7 +71,9 @@ def compile_masks(patterns: Sequence[str]) -> dict[str, np.ndarray]:
     return {"enter": enter, "stay": stay, "start": start, "final": np.array(final, np.int64)}
 
 
-def first_matches(subjects: pa.Array, enter: np.ndarray, stay: np.ndarray, start: np.ndarray, final: np.ndarray) -> pa.Array:
+def first_matches(
+    subjects: pa.Array, enter: np.ndarray, stay: np.ndarray, start: np.ndarray, final: np.ndarray
+) -> pa.Array:
     """For each subject, the index of the first pattern that accepts all of it, or null."""
     block = TextBlock(subjects)
     lengths, accepting, found = np.diff(block.offsets) - 1, np.zeros_like(start), np.full(len(subjects), -1)
@@ -145,7 +147,9 @@ def judge_urls(pages: DataFrame, policy: Sequence[UrlRule] = (), blocklist: Sequ
     host, path = ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     split = split.withColumns({"site": canonical_host(F.col("host")), "place": canonical_path(F.col("path"))})
-    ruled, listed = best_rule(spark, split.host, split.path, policy), best_rule(spark, split.site, split.place, blocklist)
+    ruled, listed = best_rule(spark, split.host, split.path, policy), best_rule(
+        spark, split.site, split.place, blocklist
+    )
     return split.withColumns({"ruled": ruled, "listed": listed}).select(
         "page_id",
         "host",

@@ -36,7 +36,9 @@ def test_odd_documents_and_items(spark):
     found = contamination(documents(spark, rows), with_clashing_columns(spark.createDataFrame(items, ITEMS)), width=4)
     last = len(re.findall("[a-z]+", long))
     expected = [(0, 6, [1, 2, 3, 4, 5], [9, 10], []), (1, 4, [], [], [10]), (2, last + 1, [last], [2], [])]
-    expected += [(3, 1, [], [], []), (4, 0, [], [], []), (5, 0, [], [], []), (6, 4, [0, 1, 2], [], []), (7, 3, [], [], [])]
+    expected += [
+        (3, 1, [], [], []), (4, 0, [], [], []), (5, 0, [], [], []), (6, 4, [0, 1, 2], [], []), (7, 3, [], [], [])
+    ]
     assert_same_rows(found, expected)
 
 

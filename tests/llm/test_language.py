@@ -43,7 +43,9 @@ def test_odd_rows(spark, model):
     assert model.languages == list(ALPHABETS)
     rows = [(1, None), (2, ""), (3, "12 — 😀!"), (None, "αβγ δεζ"), (4, "abc def"), (4, "abc def")]
     found = identify_languages(documents(spark, rows), model).select("doc_id", "lang_pred", F.round("score"))
-    assert_same_rows(found, [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (None, "el", 1.0), *[(4, "aa", 1.0)] * 2])
+    assert_same_rows(
+        found, [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (None, "el", 1.0), *[(4, "aa", 1.0)] * 2]
+    )
 
 
 def test_ties_and_empty_tables(spark, model):
@@ -55,7 +57,9 @@ def test_ties_and_empty_tables(spark, model):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    found = queries.document_languages(spark, data_dir).join(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    found = queries.document_languages(spark, data_dir).join(
+        spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id"
+    )
     held_out = found.where("held_out").select("lang", "lang_pred", "score").toPandas()
     assert len(held_out) > 200 and (held_out["lang"] == held_out["lang_pred"]).mean() >= 0.98
     assert held_out["score"].between(0, 1).all()

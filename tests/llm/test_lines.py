@@ -62,4 +62,6 @@ def test_no_documents(spark):
 
 def test_query_against_brute_force(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
-    assert_same_rows(queries.deduplicated_lines(spark, data_dir), brute_force(dict(zip(table["doc_id"], table["text"])), 2, 40))
+    assert_same_rows(
+        queries.deduplicated_lines(spark, data_dir), brute_force(dict(zip(table["doc_id"], table["text"])), 2, 40)
+    )

@@ -35,12 +35,16 @@ def test_odd_rows(spark):
     topics = dict(profiles.select("doc_id", "topic").collect())
     assert topics[1] == topics[5] is not None and topics[2] is None
     drawn = mix(profiles.withColumn("rate", profiles.lang), dict.fromkeys(BALANCED, 1.0), budget=2.0)
-    expected = [(1, 3, 2.0, 2)] * 2 + [(2, 300_000, 2.0, 2), (3, 0, 0.0, 0), (4, 0, 0.0, 0), (None, 1, 2.0, 2), (5, 2, 2.0, 2)]
+    expected = [(1, 3, 2.0, 2)] * 2 + [
+        (2, 300_000, 2.0, 2), (3, 0, 0.0, 0), (4, 0, 0.0, 0), (None, 1, 2.0, 2), (5, 2, 2.0, 2)
+    ]
     assert_same_rows(drawn.select("doc_id", "n_tokens", "rate", "copies"), expected)
 
 
 def test_contradicting_targets_end_with_a_warning(spark, caplog):
-    rows = spark.createDataFrame([(1, 10, "a", "en"), (2, 10, "b", "fr")], "doc_id long, n_tokens long, source string, lang string")
+    rows = spark.createDataFrame(
+        [(1, 10, "a", "en"), (2, 10, "b", "fr")], "doc_id long, n_tokens long, source string, lang string"
+    )
     drawn = mix(rows, {"source": {"a": 1, "b": 1}, "lang": {"en": 3, "fr": 1}}, budget=1.0, max_sweeps=2)
     assert_same_rows(drawn.select("doc_id", "rate"), [(1, 1.5), (2, 0.5)])
     assert "not met" in caplog.text

@@ -47,7 +47,9 @@ def test_odd_rows(spark):
     judged = quality.judge_quality(documents(spark, rows), with_clashing_columns(spark.createDataFrame(labels, LABELS)))
     assert judged.where("doc_id < 100 AND kept").count() == 100
     verdicts = judged.where("doc_id BETWEEN 100 AND 102").select("doc_id", "base_failed", "kept", "failed_rules")
-    assert_same_rows(verdicts, [(100, False, False, ["symbols"]), (101, False, False, ["symbols"]), (102, False, True, [])])
+    assert_same_rows(
+        verdicts, [(100, False, False, ["symbols"]), (101, False, False, ["symbols"]), (102, False, True, [])]
+    )
     expected = [(103, 0, 0, 0, 0, 0), (104, 0, 0, 0, 0, 0), (None, 2, 5, 2, 0, 0), (105, 19, 19, 0, 2, 18)]
     expected += [(106, 200_000, 200_000, 0, 0, 200_000)] * 2 + [(107, 13, 13, 0, 0, 10)]
     assert_same_rows(judged.where("base_failed AND NOT kept").select("doc_id", *COUNTS), expected)
@@ -56,12 +58,16 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     labels = spark.createDataFrame([], LABELS)
     assert quality.judge_quality(documents(spark, []), labels).isEmpty()
-    assert_same_rows(quality.judge_quality(documents(spark, [prose(random.Random(), 20)]), labels).select("kept"), [(True,)])
+    assert_same_rows(
+        quality.judge_quality(documents(spark, [prose(random.Random(), 20)]), labels).select("kept"), [(True,)]
+    )
 
 
 def test_query_against_sql_and_labels(spark, data_dir):
     judged = queries.quality_verdicts(spark, data_dir)
     assert_matches_sql(judged.select("doc_id", *COUNTS, "base_failed"), sql.TEXT_STATISTICS, data_dir)
-    labelled = judged.where("level > 0 AND NOT base_failed").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labelled = judged.where("level > 0 AND NOT base_failed").join(
+        spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id"
+    )
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.95 and kept[0] < 0.5

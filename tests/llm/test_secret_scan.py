@@ -74,7 +74,9 @@ def test_patterns_and_odd_rows(spark, tagger):
         ("", []),
     ]
     rows = [(None, text) for text, _ in cases]
-    assert [[span for span in spans if span[0] != "crf"] for spans in found_in(spark, tagger, rows)] == [c[1] for c in cases]
+    assert [
+        [span for span in spans if span[0] != "crf"] for spans in found_in(spark, tagger, rows)
+    ] == [c[1] for c in cases]
     tagged = found_in(spark, tagger, [f"{long} {key} and so on", "Plain words from 2024, nothing else."])
     assert tagged == [[("crf", len(long) + 1, len(long) + 1 + len(key))], []]
 
@@ -91,6 +93,8 @@ def test_query_counts_and_digest(spark, data_dir):
     assert len(rows) == len(texts) and sum("crf" in row.spans for row in rows) < 0.01 * len(rows)
     for row in rows:
         base = [span for span in row.spans.split(",") if not span.startswith("crf")]
-        runs = [f"hex:{run.start()}:{run.end()}" for run in re.finditer("[0-9a-f]+", texts[row.doc_id]) if len(run[0]) >= 16]
+        runs = [
+            f"hex:{run.start()}:{run.end()}" for run in re.finditer("[0-9a-f]+", texts[row.doc_id]) if len(run[0]) >= 16
+        ]
         assert [span for span in base if span.startswith("hex")] == runs and row.n_hex == len(runs)
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()

@@ -26,7 +26,9 @@ def test_skip_grams_are_learned_over_several_shards(spark, monkeypatch):
     labelled = with_clashing_columns(spark.createDataFrame(labels, LABELS))
     model = ToxicityModel.fit(documents(spark, rows + rows[:3]), labelled, ftrl=Ftrl(updates=3000))
     assert 0 < len(model.weights) < 50
-    unseen = [(1, text(True).upper()), (2, text(True, 50_000)), (3, text(False, 50_000)), (4, None), (4, None), (None, "")]
+    unseen = [
+        (1, text(True).upper()), (2, text(True, 50_000)), (3, text(False, 50_000)), (4, None), (4, None), (None, "")
+    ]
     scored = score_toxicity(documents(spark, unseen), model).selectExpr("doc_id", "round(score)")
     assert_same_rows(scored, [(1, 1.0), (2, 1.0), (3, 0.0), (4, 0.0), (4, 0.0), (None, 0.0)])
 

@@ -25,7 +25,9 @@ GLOBS = st.builds("{}/{}".format, st.text("ab.*?", max_size=5), st.text("ab/*?",
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(GLOBS, max_size=40), st.lists(st.text("ab./", max_size=12), min_size=1, max_size=20), st.integers(0, 130))
+@given(
+    st.lists(GLOBS, max_size=40), st.lists(st.text("ab./", max_size=12), min_size=1, max_size=20), st.integers(0, 130)
+)
 def test_automaton_agrees_with_regular_expressions(patterns, urls, padding):
     patterns, subjects = ["c" * padding + "/x", *patterns], [f".{url}" for url in [*urls, "c" * padding + "/x"]]
     expected = [
