@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.corpus import WORD, broadcast_within, self_cleaning, stored, uniform, words_of
+from rentlens.llm.corpus import broadcast_within, self_cleaning, stored, uniform, words_of
 from rentlens.operators.joins import null_safe_join
 
 log = logging.getLogger(__name__)
@@ -22,32 +22,30 @@ Target = Mapping[object, float] | float
 BALANCED = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 
 
-def lexical_topic(text: Column, topics: int = 8) -> Column:
-    """A stand-in for a topic label: the text's most frequent word of eight letters or more, hashed into a bucket.
+def lexical_topic(words: Column, topics: int = 8) -> Column:
+    """A stand-in for a topic label: the most frequent word of eight bytes or more, hashed into a bucket.
 
-    Ties go to the first word in sorted order, and a text without such a word has no topic.
+    Ties go to the lowest hash, and a text without such a word has no topic.
     """
 
     def tally(state: Column, word: Column) -> Column:
         run = F.when(word == state.word, state.run + 1).otherwise(1)
-        best = F.when(run > state.most, word).otherwise(state.best)
-        return F.struct(
-            word.alias("word"), run.alias("run"), best.alias("best"), F.greatest(run, state.most).alias("most")
-        )
+        best, most = F.when(run > state.most, word).otherwise(state.best), F.greatest(run, state.most)
+        return F.struct(word.alias("word"), run.alias("run"), best.alias("best"), most.alias("most"))
 
     def bucket(state: Column) -> Column:
-        return F.when(state.most > 0, F.pmod(F.hash(state.best), F.lit(topics)))
+        return F.when(state.most > 0, F.pmod(state.best, F.lit(topics)))
 
-    nothing = F.expr("named_struct('word', '', 'run', 0, 'best', '', 'most', 0)")
-    return F.aggregate(F.sort_array(words_of(text, r"\p{L}{8,}+")), nothing, tally, bucket)
+    hashes = F.transform(F.filter(words, lambda word: F.octet_length(word) >= 8), lambda word: F.hash(word))
+    nothing = F.expr("named_struct('word', 0, 'run', 0, 'best', 0, 'most', 0)")
+    return F.aggregate(F.sort_array(hashes), nothing, tally, bucket)
 
 
 def document_profiles(docs: DataFrame) -> DataFrame:
-    """doc_id, source, lang, a `lexical_topic`, and n_tokens, counted in words; a null text has none."""
-    tokens = F.size(words_of(F.col("text"), WORD)).cast("long").alias("n_tokens")
-    return stored(
-        docs.select("doc_id", "source", "lang", lexical_topic(F.col("text")).alias("topic"), tokens), "profiles"
-    )
+    """doc_id, source, lang, a `lexical_topic`, and n_tokens, counted in words of the whole text; null has none."""
+    split = docs.select("doc_id", "source", "lang", words_of(F.col("text")).alias("words"))
+    measures = {"topic": lexical_topic(F.col("words")), "n_tokens": F.size("words").cast("long")}
+    return stored(split.withColumns(measures).drop("words"), "profiles")
 
 
 @self_cleaning

@@ -87,12 +87,13 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a text, of any length, is toxic. A null or empty one gets the intercept's."""
-        shared = spark.sparkContext.broadcast((self.features, self.weights))
+        shared, unpacked = spark.sparkContext.broadcast((self.features, self.weights)), []
 
         def score_block(texts: pa.Array) -> pa.Array:
-            dense = np.zeros(1 << FEATURE_BITS, np.float32)
-            dense[shared.value[0]] = shared.value[1]
-            return pa.array(_sigmoid(np.array([dense[at].sum(dtype=np.float64) for at in hashed_features(texts)])))
+            if not unpacked:
+                unpacked.append(np.bincount(*shared.value, minlength=1 << FEATURE_BITS).astype(np.float32))
+            logits = [unpacked[0].take(features).sum(dtype=np.float64) for features in hashed_features(texts)]
+            return pa.array(_sigmoid(np.array(logits)))
 
         return map_blocks(score_block, "double", F.make_valid_utf8(text))
 

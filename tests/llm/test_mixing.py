@@ -30,7 +30,7 @@ def test_sample_meets_every_marginal(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "mountain aardvark mountain", "en", "a"), (2, "word " * 300_000), (3, None), (4, ""), (None, "x", "en")]
+    rows = [(1, "umbrella or mountain", "en", "a"), (2, "word " * 300_000), (3, None), (4, ""), (None, "x", "en")]
     profiles = document_profiles(documents(spark, [*rows, rows[0], (5, "mountain umbrella")]))
     topics = dict(profiles.select("doc_id", "topic").collect())
     assert topics[1] == topics[5] is not None and topics[2] is None
