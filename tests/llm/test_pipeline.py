@@ -18,8 +18,9 @@ def write_benchmark(folder) -> str:
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     source = random.Random(15)
     texts, footer = [prose(source, 80) for _ in range(30)], prose(source, 20)
+    texts[1] += f"\n{footer}"
     clean = list(texts)
-    texts[1:3] = [f"{text}\n{footer}" for text in texts[1:3]]
+    texts[2] += f"\n{footer}"
     texts += [None, "12345", texts[3], edited(source, texts[4], 1), f"{prose(source, 40)} {ITEM.upper()}"]
     rows = [(doc_id, text, "xx" if doc_id else None, f"site{doc_id % 2}") for doc_id, text in enumerate(texts)]
     docs, folder = documents(spark, [*rows, rows[5], (None, "no id")]), write_benchmark(tmp_path)
