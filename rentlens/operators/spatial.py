@@ -76,47 +76,36 @@ def best_within(
     whose remaining offers could still beat its last choice.
     """
     key, part = ["seeker", *same], [f"part_{axis}" for axis in CUBE]
-    order = ["price", F.round(F.col("distance_km") * 1000), "offer"]
-    visits = with_cubes_in_reach(seekers.withColumn("bar_km", F.lit(radius_km)), radius_km)
-    pool, side_km, best = offers.withColumns(cube_of(2 * radius_km)), 2 * radius_km, None
-
-    def beats_bar(distance_km: Column) -> Column:
-        # A metre more keeps the offers that tie with the bar once rounded.
-        return (F.col("price") < F.col("bar")) | (
-            (F.col("price") == F.col("bar")) & (distance_km <= F.col("bar_km") + 0.001)
-        )
-
+    order, descend = ["price", F.round(F.col("distance_km") * 1000), "offer"], dict(zip(CUBE, map(F.col, part)))
+    visits = with_cubes_in_reach(seekers.withColumns({"bar_km": F.lit(radius_km), **_position("at_")}), radius_km)
+    # An offer is a box of no extent, so one cheap test serves offers and parts alike.
+    pool = offers.withColumns(cube_of(2 * radius_km) | _position("min_") | _position("max_"))
+    corners = [F.expr(f"{bound}({bound}_{axis}) AS {bound}_{axis}") for bound in ("min", "max") for axis in CUBE]
+    side_km, best = 2 * radius_km, None
     while True:
         side_km /= 4
         pool = pool.withColumns(dict(zip(part, cube_of(max(side_km, _SLACK_KM)).values())))
         shown = materialize(first_per_group(pool, [*same, *part], ["price", "offer"], count + 3), "shown")
-        met = null_safe_join(visits, shown.withColumnsRenamed(_AS_OTHER), [*same, *CUBE]).where("price <= bar")
-        found = _in_reach(met, radius_km).where(beats_bar(F.col("distance_km"))).select(
-            *key, "offer", "price", "distance_km"
-        )
+        met = null_safe_join(visits, shown.withColumnsRenamed(_AS_OTHER), [*same, *CUBE]).where(_promising(radius_km))
+        found = _in_reach(met, radius_km).select(*key, "offer", "price", "distance_km")
         found = found if best is None else found.unionByName(best.drop("choice"))
         best = materialize(first_per_group(found, key, order, count, "choice"), "best")
 
         pool = materialize(null_safe_join(pool, shown.select(*same, "offer"), [*same, "offer"], "left_anti"), "pool")
-        corners = [
-            bound(at).alias(f"{bound.__name__}_{axis}") for axis, at in _position().items() for bound in (F.min, F.max)
-        ]
         boxes = pool.groupBy(*same, *CUBE, *part).agg(F.min("price").alias("price"), *corners)
         last = best.where(F.col("choice") == count).selectExpr(*key, "price AS last_price", "distance_km AS last_km")
         raised = {"bar": F.coalesce("last_price", "bar"), "bar_km": F.coalesce("last_km", "bar_km")}
         searching = null_safe_join(visits, last, key, "left").withColumns(raised)
         searching = searching.where("last_price IS NULL") if any_will_do else searching
-        ahead = null_safe_join(searching, boxes, [*same, *CUBE]).where("price <= bar")
-        promising = ahead.where((_box_distance() <= radius_km) & beats_bar(_box_distance()))
-        descend = dict(zip(CUBE, map(F.col, part)))
-        visits = materialize(promising.withColumns(descend).select(*visits.columns), "visits")
+        ahead = null_safe_join(searching, boxes, [*same, *CUBE]).where(_promising(radius_km))
+        visits = materialize(ahead.withColumns(descend).select(*visits.columns), "visits")
         if visits.isEmpty():
             return best
         pool = pool.withColumns(descend)
 
 
-def _position() -> dict[str, Column]:
-    return cartesian_km(F.col("longitude"), F.col("latitude"))
+def _position(prefix: str = "") -> dict[str, Column]:
+    return {prefix + axis: at for axis, at in cartesian_km(F.col("longitude"), F.col("latitude")).items()}
 
 
 def _in_reach(pairs: DataFrame, radius_km: float) -> DataFrame:
@@ -124,9 +113,11 @@ def _in_reach(pairs: DataFrame, radius_km: float) -> DataFrame:
     return pairs.withColumn("distance_km", distance).where(F.col("distance_km") <= radius_km).drop(*_AS_OTHER.values())
 
 
-def _box_distance() -> Column:
-    """The straight line from a point to a bounding box, which no way over the surface undercuts."""
-    gaps = [
-        F.greatest(F.col(f"min_{axis}") - at, at - F.col(f"max_{axis}"), F.lit(0.0)) for axis, at in _position().items()
-    ]
-    return F.sqrt(sum(F.pow(gap, 2) for gap in gaps)) - _SLACK_KM
+def _promising(radius_km: float) -> Column:
+    """Whether a box with offers from `price` on may hold one in a visitor's reach that is no worse than its bar.
+
+    No way over the surface is shorter than the straight line, and a metre more keeps what ties once rounded.
+    """
+    gaps = (F.expr(f"greatest(min_{axis} - at_{axis}, at_{axis} - max_{axis}, 0D)") for axis in CUBE)
+    limit = F.when(F.col("price") < F.col("bar"), radius_km).otherwise(F.col("bar_km") + 0.001) + _SLACK_KM
+    return (F.col("price") <= F.col("bar")) & (F.sqrt(sum(gap * gap for gap in gaps)) <= limit)

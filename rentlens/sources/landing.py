@@ -103,7 +103,7 @@ def report_rejected(rejected: DataFrame, what: str, location: str, strict: bool
     If `strict` and there are any, raise a RejectedInputError that carries the table.
     """
     table, first_message = replace_table(rejected.select("file_name", "problem"), location), None
-    for files in batched(table.orderBy("file_name").toLocalIterator(), _NAMES_PER_MESSAGE):
+    for files in batched(table.coalesce(1).sortWithinPartitions("file_name").toLocalIterator(), _NAMES_PER_MESSAGE):
         message = f"Rejected {what}, all listed in {location}: " + "; ".join(f"{name} ({why})" for name, why in files)
         first_message = first_message or message
         log.warning(message)

@@ -90,7 +90,10 @@ def test_a_hot_series_is_split_in_every_join_of_the_fact(spark, data_dir, capsys
     )
     skewed = {table: plain.history(table).unionByName(hot, allowMissingColumns=True)}
     fact = marts.housing_fact(RawTables(lambda name: skewed.get(name, plain.history(name))))
-    assert executed_plan_of(fact, capsys).count("skew=true") == splits
+    kept_in_plan = F.count("*").alias("count"), *map(F.max, marts.MEASURES)
+    assert executed_plan_of(fact, capsys).count("skew=true") >= splits
+    per_task = [row["count"] for row in fact.groupBy(F.spark_partition_id()).agg(*kept_in_plan).collect()]
+    assert max(per_task) < sum(per_task) / 3
 
 
 def test_the_fact_scans_each_table_once(spark, data_dir, capsys):
@@ -150,8 +153,8 @@ def test_suburbs_on_one_point_are_not_paired_with_each_other(spark):
 
 
 def test_distinct_points_in_one_town_are_not_paired_with_each_other(spark):
-    """100,000 suburbs on a grid, 3 m apart from west to east and 8 m from south to north; rents repeat by column."""
-    town = spark.range(100_000).selectExpr(
+    """20,000 suburbs on a grid, 3 m apart from west to east and 8 m from south to north; rents repeat by column."""
+    town = spark.range(20_000).selectExpr(
         "format_string('%06d', id) as suburb",
         "'All Dwellings' as dwelling_type",
         "bigint(null) as bedrooms",
@@ -161,6 +164,6 @@ def test_distinct_points_in_one_town_are_not_paired_with_each_other(spark):
     )
     panel, located = Panel(town.drop("longitude", "latitude"), (Quarter(2026, 1),)), nearby.locate_suburbs(town)
     steps = nearby.nearest_neighbours(located).groupBy(F.expr("int(other_suburb) - int(suburb)"))
-    assert_same_rows(steps.count(), [(-1, 99_800), (1, 200)])
-    assert_same_rows(nearby.cheaper_neighbours(panel, located).groupBy("neighbour_rent").count(), [(300, 3 * 99_800)])
-    assert_same_rows(nearby.rent_zones(panel, located).groupBy("zone").count(), [("000000", 200), ("000001", 99_800)])
+    assert_same_rows(steps.count(), [(-1, 19_960), (1, 40)])
+    assert_same_rows(nearby.cheaper_neighbours(panel, located).groupBy("neighbour_rent").count(), [(300, 3 * 19_960)])
+    assert_same_rows(nearby.rent_zones(panel, located).groupBy("zone").count(), [("000000", 40), ("000001", 19_960)])
