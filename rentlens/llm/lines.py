@@ -2,7 +2,7 @@
 
 A document is the sequence of the ids of its non-blank lines. A line that occurs once can be in no repeat, so the
 sequences are cut there into segments, and equal segments are indexed once. Prefix doubling ranks the suffixes of the
-segments. The ranks of all rounds give the longest common prefix (LCP) of neighbours in the array, and an LCP interval
+segments. The ranks of all passes give the longest common prefix (LCP) of neighbours in the array, and an LCP interval
 holds all copies of a run.
 """
 
@@ -114,7 +114,7 @@ def _segment_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def _ranked_suffixes(suffixes: DataFrame) -> DataFrame:
     """Prefix doubling: add `history`, whose entry k ranks a suffix's first 2^k lines, and the last entry as `rank`.
 
-    Ranks keep the order but have gaps. In the end only equal suffixes tie: the rounds stop when they span the
+    Ranks keep the order but have gaps. In the end only equal suffixes tie: the passes stop when they span the
     longest segment, or, if that is far off, when one splits no rank.
     """
     longest = suffixes.agg(F.max("remaining")).first()[0] or 0
@@ -152,7 +152,7 @@ def _suffix_array(suffixes: DataFrame) -> DataFrame:
 def _common_prefixes(array: DataFrame, suffixes: DataFrame) -> DataFrame:
     """(slot, lcp): the lines that a suffix shares with the one in the slot before, for all slots but the first.
 
-    Ranks that agree up to round k prove 2^k common lines but not twice as many. Both suffixes skip those and are
+    Ranks that agree up to pass k prove 2^k common lines but not twice as many. Both suffixes skip those and are
     compared again, so a pair takes one step for each binary one of its LCP.
     """
     own, other = ["segment", "offset", "history"], ["other_segment", "other_offset", "other_history"]
