@@ -29,6 +29,7 @@ BLOCK_SIZE = 1500
 AUDIT_SIZE = 500
 
 _MATCH = "name string, other string, similarity double"
+_ORDER = ("seed", "sides", "name")
 _DENSE_COLUMNS = 1024
 
 
@@ -64,9 +65,7 @@ def most_similar(vectors: DataFrame, count: int, tolerance: float = 0.005, recal
             lambda batches: _with_sides(batches, sample.value), f"{orders.schema.toDDL()}, sides long"
         )
         tasks = (total << step) // (8 * size) + 1
-        in_order = coded.repartitionByRange(
-            tasks, "seed", "sides", "name"
-        ).sortWithinPartitions("seed", "sides", "name")
+        in_order = coded.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
         best = ranked(in_order.mapInArrow(within_blocks, _MATCH).unionByName(best.drop("place")))
         close = truth.join(best, ["name", "place"]).where(F.col("similarity") >= F.col("wanted") - tolerance)
         if close.count() >= recall * count * len(sample.value) and best.count() == count * total:

@@ -50,7 +50,7 @@ def housing_fact(
     entries = staging.list_entries(raw)
     rents = staging.with_list_entries(sheets["sub_rents"], entries)
 
-    census = union_all(sheet.select(*MATCH_KEY) for sheet in sheets.values()).groupBy(*MATCH_KEY).count()
+    census = union_all(sheet.select(*MATCH_KEY) for sheet in (rents, *bonds)).groupBy(*MATCH_KEY).count()
     sizes = union_all([census.select("count"), entries.select("list_entries")])
     most_rows, most_entries = sizes.agg(F.max("count"), F.max("list_entries")).first() if quarters else (0, 0)
     if (most_rows or 0) > HOT_ROWS:

@@ -89,9 +89,8 @@ class Panel:
             cells = (greatest_valid(measure, f"if(quarter = '{q.label}', {measure}, null)") for q in quarters)
             return F.expr(f"array({', '.join(cells)}) as {measure}_series")
 
-        rows = fact.where(
-            F.col("quarter").between(quarters[0].label, quarters[-1].label)
-        ).dropna(subset="dwelling_type")
+        in_period = F.col("quarter").between(quarters[0].label, quarters[-1].label)
+        rows = fact.where(in_period).dropna(subset="dwelling_type")
         series = rows.groupBy(*SERIES).agg(
             *map(figures, MEASURES), F.bool_or(F.col("quarter") >= needed).alias("wanted")
         )

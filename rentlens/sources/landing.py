@@ -134,10 +134,9 @@ def _identity(name: Column, modified: Column) -> list[Column]:
     def tag(template: str) -> Column:
         return F.when(name.rlike(_DELIVERY), F.regexp_replace(name, _DELIVERY, template))
 
+    landed_at = tag("$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz")
     return [
         F.coalesce(tag("$1").try_cast("bigint"), F.xxhash64(name, modified)).alias("file_id"),
         F.coalesce(F.try_url_decode(tag("$8")), name).alias("file_name"),
-        F.coalesce(
-            tag("$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz"), modified.cast("timestamp_ntz")
-        ).alias("landed_at"),
+        F.coalesce(landed_at, modified.cast("timestamp_ntz")).alias("landed_at"),
     ]

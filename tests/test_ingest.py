@@ -270,9 +270,8 @@ def test_refresh_loads_only_what_changed(spark, landing, tmp_path):
 def test_a_new_quarter_reaches_the_fact_and_the_answers(spark, landing, tmp_path, caplog):
     root, header = str(tmp_path / "project"), ("Mar 2026", "Jun 2026")
     warehouse.refresh(spark, str(landing), root, layout=OPEN_LAYOUT)
-    deliver(landing / "workbooks", 2, "bond_a_20260701_060000.xlsx", bond_workbook(
-        ("Elda", "Flat 2", "500", "550"), quarters=header
-    ))
+    july = bond_workbook(("Elda", "Flat 2", "500", "550"), quarters=header)
+    deliver(landing / "workbooks", 2, "bond_a_20260701_060000.xlsx", july)
     ingest.ingest_workbooks(spark, str(landing), str(tmp_path / "fixed"))
     assert "also hold 2026-Q2" in caplog.text
     built, _ = warehouse.refresh(spark, str(landing), root, layout=OPEN_LAYOUT)
@@ -298,9 +297,8 @@ def test_command_line(spark, landing, tmp_path, data_dir, capsys, caplog):
     assert capsys.readouterr().out.count("|pass") == 17
     assert run("dashboard", project, "--suburbs", "Elda", "--quarters", "2021-Q1") == 0
     assert spark.read.parquet(str(project / "dashboards/housing/rent_by_dwelling")).first().rent_2_bed == 1050
-    assert run(
-        "ask", project, "dwelling_mix", "--quarter", "2021-Q2", "--suburbs", "Elda", "--output", tmp_path / "mix"
-    ) == 0
+    question = "dwelling_mix", "--quarter", "2021-Q2", "--suburbs", "Elda"
+    assert run("ask", project, *question, "--output", tmp_path / "mix") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "mix")), [("Elda", "Flat", 460, 1.0, 1)])
     assert run("sql", project, "SELECT sum(median_rent) FROM fct_housing JOIN stg_suburbs USING (suburb)") == 0
     assert "1510" in capsys.readouterr().out
