@@ -118,9 +118,8 @@ def _averaged_weights(examples: DataFrame, ftrl: Ftrl) -> DataFrame:
         kept = np.flatnonzero(weights)
         return pa.table({"feature": kept, "weight": weights[kept].astype(np.float64)})
 
-    dealt = examples.withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-    ).repartitionByRange(shards, "shard")
+    shard_number = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    dealt = examples.withColumn("shard", shard_number).repartitionByRange(shards, "shard")
     learned = dealt.groupBy("shard").applyInArrow(train_shard, "feature long, weight double")
     return learned.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
 

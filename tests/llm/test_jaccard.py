@@ -26,9 +26,10 @@ def brute_force(texts: dict) -> tuple[list[tuple], dict]:
         if common and 100 * common >= 75 * (smaller + larger - common):
             links[one, other] = common / (smaller + larger - common)
             groups |= dict.fromkeys(groups[one] | groups[other], groups[one] | groups[other])
-    rows = [(
-        doc_id, len(own), firsts.setdefault(own or doc_id, doc_id), min(groups[doc_id])
-    ) for doc_id, own in sets.items()]
+    rows = [
+        (doc_id, len(own), firsts.setdefault(own or doc_id, doc_id), min(groups[doc_id]))
+        for doc_id, own in sets.items()
+    ]
     return rows, links
 
 

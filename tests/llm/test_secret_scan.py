@@ -74,9 +74,8 @@ def test_patterns_and_odd_rows(spark, tagger):
         ("", []),
     ]
     rows = [(None, text) for text, _ in cases]
-    assert [
-        [span for span in spans if span[0] != "crf"] for spans in found_in(spark, tagger, rows)
-    ] == [c[1] for c in cases]
+    by_pattern = [[span for span in spans if span[0] != "crf"] for spans in found_in(spark, tagger, rows)]
+    assert by_pattern == [expected for _, expected in cases]
     tagged = found_in(spark, tagger, [f"{long} {key} and so on", "Plain words from 2024, nothing else."])
     assert tagged == [[("crf", len(long) + 1, len(long) + 1 + len(key))], []]
 
