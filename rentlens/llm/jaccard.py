@@ -26,8 +26,8 @@ TOKEN_GROUPS = 64
 # A tile holds about this many tokens, and a set counts as at least _SET_LOAD of them. A cell is one or two tiles.
 TILE_LOAD = 1 << 17
 _SET_LOAD = 256
-# A block of more sets than this is crowded, and a set first tries this many of its crowded blocks.
-_CROWD, _FIRST_TRIES = 16, 3
+# A set first tries this many of its blocks, the most crowded.
+_FIRST_TRIES = 2
 
 
 @self_cleaning
@@ -76,11 +76,12 @@ def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
     sets = shingle_sets(unique_documents(docs.select("doc_id", "text")), width, percent)
     sets = stored(sets.withColumn("digest", F.when(F.size("shingles") > 0, F.md5(F.to_json("shingles")))), "sets")
     linkable = sets.where(F.col("digest").isNotNull())
-    firsts = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
+    shared = (F.first(name).alias(name) for name in ("size", "shingles"))
+    classes = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared), "classes")
     alone = sets.where(F.col("digest").isNull()).select("doc_id", "size", "doc_id")
-    members = linkable.join(firsts, "digest").select("doc_id", "size", "class_id").union(alone)
-    distinct = linkable.join(firsts.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    return members.toDF("doc_id", "n_shingles", "class_id"), stored(bundled(distinct), "bundles")
+    named = linkable.join(classes.selectExpr("digest", "doc_id AS class_id"), "digest")
+    members = named.selectExpr("doc_id", "size AS n_shingles", "class_id").union(alone)
+    return members, stored(bundled(classes), "bundles")
 
 
 def _block_entries(sets: DataFrame, percent: int) -> DataFrame:
@@ -100,13 +101,15 @@ def _tile(tiles: Column) -> Column:
 
 
 def _crowded_cells(entries: DataFrame) -> DataFrame:
-    """A few random tiles for each set in a crowded block. They overlap, and so connect most of a large group."""
+    """A random tile in each set's most crowded blocks. They overlap, and so connect most of a large group."""
     crowds = entries.groupBy("block").agg(F.count("*").alias("sets"), F.ceil(F.sum("load") / TILE_LOAD).alias("tiles"))
-    crowded = splittable_join(entries, crowds.where(F.col("sets") > _CROWD), ["block"])
+    crowded = splittable_join(entries, crowds.where("sets > 1"), ["block"])
     choice = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("sets"), "block"))
     chosen = crowded.withColumn("choice", choice).where(F.col("choice") <= _FIRST_TRIES)
     tiled = chosen.withColumn("tile", _tile(F.col("tiles")))
-    return tiled.selectExpr("doc_id", "block", "tile", "tile AS low", "tile AS high", "size AS reach", "doc_id AS label")
+    return tiled.selectExpr(
+        "doc_id", "block", "tile", "tile AS low", "tile AS high", "size AS reach", "doc_id AS label"
+    )
 
 
 def _open_cells(entries: DataFrame, percent: int) -> DataFrame:
