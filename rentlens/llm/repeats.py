@@ -1,28 +1,33 @@
 """Exact-substring de-duplication from the common-prefix interval tree of a distributed suffix array.
 
-Spark range-sorts the suffixes that can start a repeat into blocks. Each block is read once, in order, with a stack of
-open common-prefix intervals. An interval cannot be extended to the right; if its suffixes do not all follow the same
-byte, it cannot be extended to the left either, and is a maximal repeat. Ranges split a passage that is everywhere over
-many blocks, and each of them borrows a few edge suffixes of the others, so no interval is lost at a boundary.
+Spark deals out the suffixes that can start a repeat by their first window, and sorts them. Each block is read once, in
+order, with a stack of open common-prefix intervals. An interval cannot be extended to the right; if its suffixes do not
+all follow the same byte, it cannot be extended to the left either, and is a maximal repeat. A passage that is
+everywhere is split by range over many blocks, which borrow each other's edge suffixes, so no interval is lost.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import batched, chain, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.blocks import block_slices
 from rentlens.llm.corpus import stored, unique_documents
-from rentlens.llm.suffixes import DIVERSE, repeat_suffixes
+from rentlens.llm.suffixes import CROWDED, DIVERSE, OPEN, repeated_pieces, suffixes_at
 from rentlens.operators.joins import splittable_join
 
-_INTERVALS = "head long, length long, repeat_id string, longest_at array<struct<doc_id: long, start: long>>"
+# The suffixes of a first window with more copies than this are split over several tasks.
+CROWD = 10_000
+
+# The start of a suffix that belongs to another block.
+_BORROWED = -1
+_INTERVALS = "head long, length long, repeat_id string, outermost array<struct<doc_id: long, start: long>>"
 _PLACE = pa.struct({"doc_id": pa.int64(), "start": pa.int64()})
-_INTERVAL = pa.struct({"head": "int64", "length": "int64", "repeat_id": "string", "longest_at": pa.list_(_PLACE)})
+_INTERVAL = pa.struct({"head": "int64", "length": "int64", "repeat_id": "string", "outermost": pa.list_(_PLACE)})
 
 
 class MaximalRepeats:
@@ -39,17 +44,22 @@ class MaximalRepeats:
     def __init__(self, docs: DataFrame, min_bytes: int = 200, starts_per_tile: int = 64):
         content = F.coalesce("text", F.lit("")).cast("binary").alias("content")
         self._docs = unique_documents(docs.select("doc_id", "text")).select("doc_id", content)
-        ranged = repeat_suffixes(self._docs, min_bytes, starts_per_tile).repartitionByRange("suffix", "doc_id", "start")
-        keys = {"head": F.xxhash64(F.substring("suffix", 1, min_bytes)), "block": F.spark_partition_id()}
-        self._suffixes = stored(ranged.sortWithinPartitions("suffix").withColumns(keys), "suffix-array")
+        pieces = repeated_pieces(self._docs, min_bytes, CROWD)
+        ordinary, crowded = (suffixes_at(pieces, state, min_bytes, starts_per_tile) for state in (OPEN, CROWDED))
+        self._suffixes = ordinary.union(crowded)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found in batched(maximal_intervals(_suffix_rows(batches), min_bytes), 4096):
                 yield pa.RecordBatch.from_struct_array(pa.array(found, _INTERVAL))
 
-        blocks = self._suffixes.unionByName(_borrowed_edges(self._suffixes), allowMissingColumns=True)
-        ordered = blocks.repartitionByRange("block").sortWithinPartitions("block", "suffix")
-        self._intervals = stored(ordered.mapInArrow(scan, _INTERVALS), "intervals")
+        ordered = ordinary.repartition("head").sortWithinPartitions("head", "suffix").withColumn("block", F.lit(0))
+        intervals = ordered.mapInArrow(scan, _INTERVALS)
+        if not (crowded := stored(crowded, "crowded-suffixes")).isEmpty():
+            ranged = crowded.repartitionByRange("suffix", "doc_id", "start").withColumn("block", F.spark_partition_id())
+            ranged = stored(ranged, "suffix-ranges")
+            blocks = ranged.unionByName(_borrowed_edges(ranged)).repartitionByRange("block")
+            intervals = intervals.union(blocks.sortWithinPartitions("block", "suffix").mapInArrow(scan, _INTERVALS))
+        self._intervals = stored(intervals, "intervals")
 
     def occurrences(self) -> DataFrame:
         """Every occurrence of every maximal repeat: repeat_id (the MD5 of its bytes), length, doc_id and start."""
@@ -64,7 +74,7 @@ class MaximalRepeats:
 
     def spans(self) -> DataFrame:
         """The maximal runs of bytes that repeats cover: doc_id, start and exclusive end."""
-        places = self._intervals.select("length", F.inline("longest_at"))
+        places = self._intervals.select("length", F.inline("outermost"))
         places = places.withColumn("end", F.col("start") + F.col("length"))
         in_order = Window.partitionBy("doc_id").orderBy("start")
         reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -80,13 +90,13 @@ class MaximalRepeats:
         docs = self._docs.join(listed.hint("shuffle_hash"), "doc_id", "left")
         spans, size = F.coalesce("spans", F.array()), F.octet_length("content").cast("long")
         docs = docs.withColumns({"spans": spans, "n_bytes": size})
-        gaps = F.zip_with(
-            F.array_prepend("spans.end", F.lit(0).cast("long")),
-            F.array_append("spans.start", F.col("n_bytes")),
-            lambda start, end: F.substring(
-                "content", (start + 1).cast("int"), (end - start).cast("int")
-            ).cast("string"),
-        )
+
+        def between(start: Column, end: Column) -> Column:
+            # Spark joins arrays of strings only, and the cast leaves the bytes as they are.
+            return F.substring("content", (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+        starts, ends = F.array_prepend("spans.end", F.expr("0L")), F.array_append("spans.start", F.col("n_bytes"))
+        gaps = F.zip_with(starts, ends, between)
         return docs.select("doc_id", "n_bytes", "spans", F.array_join(gaps, "").cast("binary").alias("kept"))
 
 
@@ -104,63 +114,58 @@ def _borrowed_edges(suffixes: DataFrame) -> DataFrame:
     firsts, lasts = F.sort_array(F.collect_list("first")), F.sort_array(F.collect_list("last"), asc=False)
     edges = ends.groupBy("head", "block").agg(F.array_union(F.slice(firsts, 1, 2), F.slice(lasts, 1, 2)).alias("edges"))
     lent = edges.join(homes, "head").withColumn("block", F.explode(F.array_remove("blocks", F.col("block"))))
-    return lent.select("head", "block", F.inline("edges")).drop("doc_id", "start")
-
-
-@dataclass(slots=True)
-class Suffix:
-    """A row of the suffix array. One without a doc_id is borrowed from another block."""
-
-    block: int
-    head: int
-    suffix: bytes
-    before: int
-    doc_id: int | None
-    start: int | None
+    return lent.select("head", "block", F.inline("edges")).withColumn("start", F.lit(_BORROWED))
 
 
 @dataclass(slots=True)
 class _Interval:
-    """Suffixes with `length` bytes in common, the byte before all of them, and the places not yet in a repeat."""
+    """Suffixes with `length` bytes in common. The masks tell which bytes precede them at least once, and twice."""
 
     length: int
-    before: int
-    places: list[tuple[int, int]]
+    once: int = 0
+    twice: int = 0
+    leaves: list[tuple] = field(default_factory=list)
 
-    def absorb(self, child: "_Interval") -> None:
-        self.before = self.before if self.before == child.before else DIVERSE
-        self.places += child.places
+    def absorb(self, once: int, twice: int = 0) -> None:
+        self.twice |= twice | (self.once & once)
+        self.once |= once
 
 
-def maximal_intervals(suffixes: Iterable[Suffix], min_bytes: int) -> Iterator[tuple]:
-    """Yield (head, length, repeat_id, places) for the left-diverse intervals of sorted suffixes, children first.
+def maximal_intervals(suffixes: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
+    """Yield (head, length, repeat_id, outermost) for the left-diverse intervals, children first.
 
-    Each place is listed once, under the longest maximal repeat that starts there.
+    The suffixes are (block, head, suffix, before, doc_id, start) in sorted order. `outermost` are the places where
+    the repeat lies in no longer one: they are in no child interval, and no other occurrence follows the same byte.
     """
-    stack: list[_Interval] = []
-    for row, following in pairwise(chain(suffixes, [Suffix(-1, 0, b"", DIVERSE, None, None)])):
-        related = row.head == following.head and row.block == following.block
-        common = _common_prefix(row.suffix, following.suffix) if related else 0
-        closed = _Interval(len(row.suffix), row.before, [] if row.doc_id is None else [(row.doc_id, row.start)])
-        while stack and stack[-1].length > common:
-            stack[-1].absorb(closed)
+    stack = [_Interval(0)]
+    for row, following in pairwise(chain(suffixes, [(None, None)])):
+        block, head, suffix, before, doc_id, start = row
+        common = _common_prefix(suffix, following[2]) if head == following[1] and block == following[0] else 0
+        if common > stack[-1].length:
+            stack.append(_Interval(common))
+        stack[-1].absorb(1 << before)
+        if start != _BORROWED and len(stack) > 1:
+            stack[-1].leaves.append((before, (doc_id, start)))
+        while stack[-1].length > common:
             closed = stack.pop()
-            if closed.before == DIVERSE:
-                yield row.head, closed.length, hashlib.md5(row.suffix[: closed.length]).hexdigest(), closed.places
-                closed.places = []
-        if stack and stack[-1].length == common:
-            stack[-1].absorb(closed)
-        elif common >= min_bytes:
-            stack.append(_Interval(common, closed.before, closed.places))
-
-
-def _common_prefix(one: bytes, other: bytes) -> int:
-    size = min(len(one), len(other))
-    difference = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
+            if closed.length >= min_bytes and (closed.once.bit_count() > 1 or closed.once >> DIVERSE):
+                outermost = [place for byte, place in closed.leaves if byte == DIVERSE or not closed.twice >> byte & 1]
+                yield head, closed.length, hashlib.md5(suffix[: closed.length]).hexdigest(), outermost
+            if stack[-1].length < common:
+                stack.append(_Interval(common))
+            stack[-1].absorb(closed.once, closed.twice)
+
+
+def _common_prefix(lesser: bytes, greater: bytes) -> int:
+    if greater.startswith(lesser):
+        return len(lesser)
+    size = min(len(lesser), len(greater))
+    difference = int.from_bytes(lesser[:size]) ^ int.from_bytes(greater[:size])
     return size - (difference.bit_length() + 7) // 8
 
 
-def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffix]:
+def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
+        columns = batch.select(["block", "head", "suffix", "before", "doc_id", "start"]).columns
         for rows in block_slices(batch["suffix"]):
-            yield from map(Suffix, *(batch[name][rows].to_pylist() for name in Suffix.__match_args__))
+            yield from zip(*(column[rows].to_numpy(zero_copy_only=False).tolist() for column in columns))

@@ -3,8 +3,8 @@
 A window is `length` consecutive bytes of one text. A maximal repeat starts with a window that occurs several times,
 not always after the same byte. Equal windows have the same minimiser, their lowest-hashed gram, at the same offset,
 and neighbouring windows mostly share it. So one row per minimiser settles many windows: they are UNIQUE if the
-gram is chosen nowhere else, INNER if it always follows the same bytes, and stay OPEN otherwise. Each pass
-looks at the open windows with a longer gram, and the last one at the windows themselves. No repeat is lost.
+gram is chosen nowhere else, INNER if it always follows the same bytes, and stay OPEN otherwise. A second pass
+judges the open windows one by one, but only once for all equal stretches of text. No repeat is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,37 +17,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.blocks import TextBlock, block_slices, ranges, true_runs
-from rentlens.llm.corpus import stored
+from rentlens.llm.corpus import self_cleaning, stored
+from rentlens.operators.joins import splittable_join
 
-UNIQUE, INNER, OPEN = 0, 1, 2
+# A CROWDED window is an open one with more copies than a task should sort.
+UNIQUE, INNER, OPEN, CROWDED = range(4)
 # Stands for the byte before a suffix where no other suffix can be extended alike, as at the start of a text.
-DIVERSE = -1
+DIVERSE = 256
 
-_ANCHORS = "doc_id long, start long, first int, windows int, gram long, context long"
+# The second pass takes grams this much shorter than a window, so a stretch's windows fit in a bit mask.
+_FLANK = 15
+
+_STRETCHES = "doc_id long, start long, first int, windows int, gram long"
 _PIECES = "doc_id long, start long, content binary, states binary"
-_SUFFIXES = "doc_id long, start long, before int, suffix binary"
+_SUFFIXES = "doc_id long, start long, head long, before int, suffix binary"
 
 
-def repeat_suffixes(docs: DataFrame, length: int, starts_per_tile: int) -> DataFrame:
-    """(doc_id, start, before, suffix) of the texts in `content`; a suffix ends where no repeat can go on."""
+def repeated_pieces(docs: DataFrame, length: int, crowd: int) -> DataFrame:
+    """(doc_id, start, content, states): the parts of the texts that repeats can lie in, with window states."""
     long_enough = docs.where(F.octet_length("content") >= length)
     pieces = long_enough.selectExpr("bigint(doc_id) AS doc_id", "0L AS start", "content", "binary(NULL) AS states")
-    for gram in sorted({length * 2 // 5 + 1, length - length // 14, length}):
-        pieces = _narrowed(pieces, length, gram)
-    return _per_block(pieces, partial(_open_suffixes, length=length, starts_per_tile=starts_per_tile), _SUFFIXES)
+    return _judged_by_window(_judged_by_gram(pieces, length), length, crowd)
+
 
+def suffixes_at(pieces: DataFrame, state: int, length: int, starts_per_tile: int) -> DataFrame:
+    """The suffixes of the pieces that start at windows of one state, with a hash of that window as `head`."""
+    kernel = partial(_open_suffixes, length=length, starts_per_tile=starts_per_tile, state=state)
+    return _per_block(pieces.where(F.contains("states", F.lit(bytes([state])))), kernel, _SUFFIXES)
 
-def _narrowed(pieces: DataFrame, length: int, gram: int) -> DataFrame:
-    """The pieces of text that are left once their open windows are judged by grams of the given size."""
-    anchors = stored(_per_block(pieces, partial(_minimisers, length=length, gram=gram), _ANCHORS), "minimisers")
-    repeated = stored(anchors.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    anchors = stored(anchors.join(repeated.hint("shuffle_hash"), "gram", "left_semi"), "repeated-minimisers")
+
+@self_cleaning
+def _judged_by_gram(pieces: DataFrame, length: int) -> DataFrame:
+    """The pieces that are left once all windows with one minimiser are judged together."""
+    kernel = partial(_with_contexts, length=length, gram=length * 2 // 5 + 1)
+    stretches = stored(_per_block(pieces, kernel, f"{_STRETCHES}, context long"), "minimisers")
     context = F.coalesce("context", F.xxhash64("doc_id", "start", "first"))
-    varied = anchors.groupBy("gram").agg((F.min(context) != F.max(context)).alias("opens"))
-    judged = anchors.join(stored(varied, "gram-contexts"), "gram")
-    verdicts = judged.groupBy("doc_id", "start").agg(F.collect_list(F.struct("first", "windows", "opens")).alias("kept"))
-    alive = pieces.join(verdicts, ["doc_id", "start"], "left").where("states IS NOT NULL OR kept IS NOT NULL")
-    return stored(_per_block(alive, partial(_surviving_pieces, length=length), _PIECES), "pieces")
+    opens = F.when(F.min(context) != F.max(context), -1).otherwise(0)
+    masks = F.struct(F.lit(-1).alias("repeats"), opens.alias("opens")).alias("masks")
+    grams = stretches.groupBy("gram").agg(F.count("*").alias("copies"), masks)
+    repeated = stored(grams.where("copies > 1").drop("copies"), "repeated-grams")
+    return _apply_verdicts(pieces, stretches.join(repeated.hint("shuffle_hash"), "gram"), length)
+
+
+@self_cleaning
+def _judged_by_window(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
+    """The pieces that are left once each open window is judged. It is its minimiser plus a few flanking bytes."""
+    flank = min(_FLANK, length - 1)
+    kernel = partial(_with_flanks, length=length, gram=length - flank)
+    stretches = stored(
+        _per_block(pieces, kernel, f"{_STRETCHES}, lead int, at_edge boolean, flanks binary"), "stretches"
+    )
+    content = ["gram", "windows", "lead", "at_edge", "flanks"]
+    variant, step = F.xxhash64(*content).alias("variant"), F.col("step")
+    variants = stored(stretches.groupBy(*content).count(), "variants")
+    common = variants.groupBy("gram").agg(F.sum("count").alias("copies")).where("copies > 1")
+    variants = splittable_join(variants, common, ["gram"], "left_semi").select("*", variant)
+    windows = variants.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
+        F.xxhash64("gram", F.col("lead") - step, F.substring("flanks", step + 2, flank)).alias("window"),
+        F.when(~F.col("at_edge") | (step > 0), F.hash(F.substring("flanks", step + 1, 1))).alias("before"),
+        F.expr("shiftleft(1, step)").alias("bit"),
+        "variant",
+        "count",
+    )
+    diverse = F.bool_or(F.col("before").isNull()) | (F.min("before") != F.max("before"))
+    copies = F.sum("count")
+    state = F.when(copies == 1, UNIQUE).when(~diverse, INNER).when(copies <= crowd, OPEN).otherwise(CROWDED)
+    repeated = stored(windows.groupBy("window").agg(state.alias("state")).where(F.col("state") > UNIQUE), "windows")
+    masks = F.struct(*(F.expr(f"bit_or(if(state >= {least}, bit, 0))") for least in (INNER, OPEN, CROWDED)))
+    verdicts = windows.join(repeated.hint("shuffle_hash"), "window").groupBy("variant").agg(masks.alias("masks"))
+    judged = stretches.select("*", variant).join(stored(verdicts, "masks").hint("shuffle_hash"), "variant")
+    return _apply_verdicts(pieces, judged, length)
+
+
+def _apply_verdicts(pieces: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """Bit i of each of a stretch's `masks` raises its window i by one state; -1 raises all of them."""
+    kept = F.collect_list(F.struct("first", "windows", "masks.*")).alias("kept")
+    verdicts = stored(stretches.groupBy("doc_id", "start").agg(kept), "verdicts")
+    judged = pieces.join(verdicts.hint("shuffle_hash"), ["doc_id", "start"], "left")
+    alive = judged.where("states IS NOT NULL OR kept IS NOT NULL")
+    return _per_block(alive, partial(_surviving_pieces, length=length), _PIECES)
 
 
 def _per_block(pieces: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -70,8 +118,8 @@ def _with_states(pieces: pa.RecordBatch, length: int) -> tuple[TextBlock, np.nda
     return block, states
 
 
-def _minimisers(pieces: pa.RecordBatch, length: int, gram: int) -> dict:
-    """A row for each run of open windows with one minimiser, with hashes of that gram and of the bytes before it."""
+def _stretches(pieces: pa.RecordBatch, length: int, gram: int) -> tuple[TextBlock, np.ndarray, np.ndarray, dict]:
+    """The runs of open windows with one minimiser: the block, their starts, their grams' starts, and their rows."""
     block, states = _with_states(pieces, length)
     choices, low_bits = length - gram + 1, np.uint64((1 << 32) - 1)
     lowest = block.rolling_hashes(gram) & ~low_bits
@@ -85,15 +133,33 @@ def _minimisers(pieces: pa.RecordBatch, length: int, gram: int) -> dict:
     is_open = chosen[edges[:-1]] >= 0
     firsts, windows = edges[:-1][is_open], np.diff(edges)[is_open]
     at, owners = chosen[firsts], block.owners(firsts)
-    cut_short = at - choices < block.offsets[owners]
-    return {
+    rows = {
         "doc_id": pieces["doc_id"].take(owners),
         "start": pieces["start"].take(owners),
         "first": (firsts - block.offsets[owners]).astype(np.int32),
         "windows": windows.astype(np.int32),
         "gram": block.hashes(at, at + gram).view(np.int64),
-        "context": pa.array(block.hashes(np.maximum(at - choices, 0), at).view(np.int64), mask=cut_short),
     }
+    return block, firsts, at, rows
+
+
+def _with_contexts(pieces: pa.RecordBatch, length: int, gram: int) -> dict:
+    """Stretches with a hash of all bytes that can precede a window around their gram; null if the piece has fewer."""
+    block, firsts, at, rows = _stretches(pieces, length, gram)
+    earliest = at - (length - gram + 1)
+    contexts = block.hashes(np.maximum(earliest, 0), at).view(np.int64)
+    return rows | {"context": pa.array(contexts, mask=earliest < firsts - rows["first"])}
+
+
+def _with_flanks(pieces: pa.RecordBatch, length: int, gram: int) -> dict:
+    """Stretches with their `flanks`: the byte before them, the `lead` bytes before the gram, and those after it."""
+    block, firsts, at, rows = _stretches(pieces, length, gram)
+    sizes = rows["windows"] + (length - gram)
+    positions = ranges(firsts - 1, sizes)
+    positions += gram * (positions >= np.repeat(at, sizes))
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.py_buffer(block.data[positions])]
+    flanks = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    return rows | {"lead": (at - firsts).astype(np.int32), "at_edge": rows["first"] == 0, "flanks": flanks}
 
 
 def _surviving_pieces(pieces: pa.RecordBatch, length: int) -> dict:
@@ -101,17 +167,20 @@ def _surviving_pieces(pieces: pa.RecordBatch, length: int) -> dict:
     block, states = _with_states(pieces, length)
     states[states == OPEN] = UNIQUE
     owners, kept = pc.list_parent_indices(pieces["kept"]).to_numpy(), pieces["kept"].flatten()
-    firsts, windows, opens = (field.to_numpy(zero_copy_only=False) for field in kept.flatten())
-    states[ranges(block.offsets[owners] + firsts, windows)] = np.repeat(np.where(opens, OPEN, INNER), windows)
+    firsts, windows, *masks = (field.to_numpy() for field in kept.flatten())
+    bits = np.minimum(ranges(np.zeros_like(firsts), windows), 31)
+    states[ranges(block.offsets[owners] + firsts, windows)] = sum(
+        np.repeat(mask, windows) >> bits & 1 for mask in masks
+    )
     starts, ends = true_runs(states != UNIQUE)
     ends = ends + length - 1
     cuts = {"content": _cut(block.data, starts, ends), "states": _cut(states, starts, ends)}
     return _places(pieces, block, starts) | cuts
 
 
-def _open_suffixes(pieces: pa.RecordBatch, length: int, starts_per_tile: int) -> dict:
+def _open_suffixes(pieces: pa.RecordBatch, length: int, starts_per_tile: int, state: int) -> dict:
     block, states = _with_states(pieces, length)
-    starts = np.flatnonzero(states == OPEN)
+    starts = np.flatnonzero(states >= OPEN)
     owners, bounds, index = block.owners(starts), np.searchsorted(starts, block.offsets), np.arange(len(starts))
     ordinal = index - bounds[owners]
     next_tile = index + starts_per_tile - ordinal % starts_per_tile
@@ -119,7 +188,9 @@ def _open_suffixes(pieces: pa.RecordBatch, length: int, starts_per_tile: int) ->
     ends = np.where(next_tile < bounds[owners + 1], tile_ends, block.offsets[owners + 1] - 1)
     at_edge = (starts == block.offsets[owners]) | ((ordinal > 0) & (ordinal % starts_per_tile == 0))
     before = np.where(at_edge, DIVERSE, block.data[starts - 1].astype(np.int32))
-    return _places(pieces, block, starts) | {"before": before, "suffix": _cut(block.data, starts, ends)}
+    starts, ends, before = (values[states[starts] == state] for values in (starts, ends, before))
+    heads = block.hashes(starts, starts + length).view(np.int64)
+    return _places(pieces, block, starts) | {"head": heads, "before": before, "suffix": _cut(block.data, starts, ends)}
 
 
 def _places(pieces: pa.RecordBatch, block: TextBlock, positions: np.ndarray) -> dict:

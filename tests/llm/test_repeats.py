@@ -41,7 +41,8 @@ def occurrences_by_brute_force(texts: dict, length: int) -> list[tuple]:
     ]
 
 
-def test_maximal_repeats_and_all_their_occurrences(spark, many_partitions):
+def test_maximal_repeats_and_all_their_occurrences(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("rentlens.llm.repeats.CROWD", 10)
     source = random.Random(1)
     passage, base = prose(source, 9), prose(source, 25, "abcé")
     texts = [f"{prose(source, 1, 'ab')} {passage} {prose(source, 1, 'ab')}" for _ in range(60)]
