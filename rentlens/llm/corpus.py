@@ -1,12 +1,14 @@
 """Table steps that the corpus operators share. All are built-in DataFrame operations."""
 
 import string
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.sources.storage import replace_table, scratch_folder, work_folder
@@ -18,6 +20,8 @@ BROADCAST_ROWS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = threading.Lock()
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:
@@ -31,14 +35,28 @@ def ascii_lower(text: Column) -> Column:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to shared storage and free the shuffle files behind them, which nothing reads again."""
-    settings, folder = rows.sparkSession.conf, _scratch.get()
+    folder = _scratch.get()
     path = f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else work_folder(rows.sparkSession, purpose)
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return replace_table(rows, path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn on the session's shuffle clean-up; the last thread to leave restores the setting."""
+    with _writers_lock:
+        writers, before = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] = writers + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _writers_lock:
+            writers, before = _writers.pop(spark)
+            if writers > 1:
+                _writers[spark] = writers - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def self_cleaning(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
