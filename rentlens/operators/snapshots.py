@@ -39,7 +39,7 @@ def previous_snapshot(rows: DataFrame) -> DataFrame:
 
 def release_times(rows: DataFrame) -> list[datetime]:
     """A table's distinct snapshot times, oldest first, for jobs that run once per release."""
-    return sorted(row.snapshot_ts for row in rows.select("snapshot_ts").distinct().toLocalIterator())
+    return sorted(row.snapshot_ts for row in rows.select("snapshot_ts").distinct().collect())
 
 
 def release_calendar(rows: DataFrame) -> DataFrame:

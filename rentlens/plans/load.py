@@ -131,7 +131,7 @@ class RawStore:
             first.table_name: partial(
                 append, first.table_name, schemas.get(first.table_name) or extracts.schema_of(first)
             )
-            for first in extracts.first_schemas(new_content).toLocalIterator()
+            for first in extracts.first_schemas(new_content).collect()
         }
         written = [attempts.select("file_id", F.lit(0).alias("written")), *run_together(self.spark, appends).values()]
         counts = union_all(written).groupBy("file_id").agg(F.sum("written").alias("written"))
@@ -158,7 +158,7 @@ class RawStore:
             log.warning("No Parquet datasets in %s", raw_dir)
             return self.ledger()
         batch, schemas, now = self._ledger.next_batch(), self._schemas(), _now()
-        latest = dict(self._loaded().groupBy("table_name").agg(F.max_by("digest", "load_batch")).toLocalIterator())
+        latest = dict(self._loaded().groupBy("table_name").agg(F.max_by("digest", "load_batch")).collect())
 
         def append(path: str) -> tuple:
             file_name = path.rpartition("/")[2]
@@ -193,7 +193,7 @@ class RawStore:
 
     def _batches(self) -> dict[str, list[int]]:
         per_table = self._loaded().groupBy("table_name").agg(F.sort_array(F.collect_set("load_batch")))
-        return dict(per_table.toLocalIterator())
+        return dict(per_table.collect())
 
     def _schemas(self) -> dict[str, StructType]:
         return {name: rows.drop(*extracts.RESERVED).schema for name, rows in self.tables().items()}
