@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm.blocks import TextBlock, map_blocks
-from rentlens.llm.corpus import ascii_lower
+from rentlens.llm.corpus import ascii_lower, stored
 
 ALLOW, BLOCK = "allow", "block"
-# Bounds the masks, which are broadcast, to 256 MB.
-MAX_STATES = 1 << 22
+# Bounds an automaton's masks, which are broadcast, to 64 MB. More rules than fit are run in further passes.
+PASS_STATES = 1 << 20
 # State words advanced at once, which bounds a task's memory however many rules there are.
 _STEP_WORDS = 1 << 18
 
@@ -52,8 +52,6 @@ def compile_masks(patterns: Sequence[str]) -> dict[str, np.ndarray]:
     """
     globs = [b"*." + pattern.encode() + b"*" for pattern in patterns]
     states = sum(len(glob) - glob.count(b"*") + 1 for glob in globs)
-    if states > MAX_STATES:
-        raise ValueError(f"The rules need {states} states; split them into lists of at most {MAX_STATES}")
     enter, stay = np.zeros((2, 256, states // 64 + 1), np.uint64)
     start, final, state = np.zeros(states // 64 + 1, np.uint64), [], -1
     for glob in globs:
@@ -99,11 +97,37 @@ def _bit(state):
     return np.uint64(1) << np.uint64(state % 64)
 
 
-def best_rule(spark: SparkSession, host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """A struct of the pattern and verdict of the longest rule that fits, or of nulls. On a tie, block wins."""
+def with_best_rule(rows: DataFrame, name: str, host: str, path: str, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add `name`, a struct of the pattern and verdict of the longest rule that fits, or of nulls. On a tie, block wins.
+
+    There may be any number of rules. The longest go into the first automaton, and each further one makes a pass of
+    its own, in which only the URLs still without a rule are matched.
+    """
     ranked = sorted(rules, key=lambda rule: (-len(rule.pattern), rule.verdict != BLOCK, rule.pattern))
     if unusable := [rule for rule in ranked if "/" not in rule.pattern or rule.verdict not in (ALLOW, BLOCK)]:
         raise ValueError(f"A rule needs a host/path pattern and the verdict allow or block: {unusable}")
+    spark, subject, unmatched = rows.sparkSession, F.concat(F.lit("."), host, path), F.col(name).pattern.isNull()
+    first, *further = _passes(ranked)
+    rows = rows.withColumn(name, _first_fitting(spark, subject, first))
+    for later_rules in further:
+        found = _first_fitting(spark, F.when(unmatched, subject), later_rules)
+        rows = stored(rows, "url-rules").withColumn(name, F.when(unmatched, found).otherwise(F.col(name)))
+    return rows
+
+
+def _passes(ranked: Sequence[UrlRule]) -> list[list[UrlRule]]:
+    """The rules in order, cut into one or more lists of at most PASS_STATES states or of a single rule."""
+    passes, used = [[]], 0
+    for rule in ranked:
+        states = len(rule.pattern.encode()) + 2
+        if passes[-1] and used + states > PASS_STATES:
+            passes, used = [*passes, []], 0
+        passes[-1].append(rule)
+        used += states
+    return passes
+
+
+def _first_fitting(spark: SparkSession, subject: Column, ranked: Sequence[UrlRule]) -> Column:
     fields = {"pattern": [rule.pattern for rule in ranked], "verdict": [rule.verdict for rule in ranked]}
     table = pa.table({name: pa.array(values, pa.string()) for name, values in fields.items()})
     shared = spark.sparkContext.broadcast((table, compile_masks(fields["pattern"])))
@@ -112,7 +136,7 @@ def best_rule(spark: SparkSession, host: Column, path: Column, rules: Sequence[U
         table, masks = shared.value
         return table.take(first_matches(subjects, **masks)).to_struct_array().combine_chunks()
 
-    return map_blocks(judge, "pattern string, verdict string", F.concat(F.lit("."), host, path))
+    return map_blocks(judge, "pattern string, verdict string", subject)
 
 
 def canonical_host(host: Column) -> Column:
@@ -143,14 +167,12 @@ def judge_urls(pages: DataFrame, policy: Sequence[UrlRule] = (), blocklist: Sequ
     A null URL, or one without '://', has an empty host and path. URLs of any length are read whole, every row is
     judged whatever its id, other columns are ignored, and no pages give no rows. Nothing is shuffled.
     """
-    spark, url, parts = pages.sparkSession, F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
+    url, parts = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
     host, path = ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     split = split.withColumns({"site": canonical_host(F.col("host")), "place": canonical_path(F.col("path"))})
-    ruled, listed = best_rule(spark, split.host, split.path, policy), best_rule(
-        spark, split.site, split.place, blocklist
-    )
-    return split.withColumns({"ruled": ruled, "listed": listed}).select(
+    ruled = with_best_rule(split, "ruled", "host", "path", policy)
+    return with_best_rule(ruled, "listed", "site", "place", blocklist).select(
         "page_id",
         "host",
         "path",

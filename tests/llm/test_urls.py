@@ -68,6 +68,15 @@ def test_ties_bad_rules_and_no_pages(spark):
         judge_urls(one, [UrlRule(BLOCK, "no-path")])
 
 
+def test_rules_beyond_one_automaton_give_the_same_verdicts(spark, monkeypatch):
+    # Made-up addresses.
+    hosts, paths = ("example.org", "a.com", "casino.net", "b.xxx", "c.net"), ("/es/", "/en/1", "/de/", "/cgi-bin/", "")
+    rows = pages(spark, list(enumerate([None, *(f"http://{host}{path}" for host in hosts for path in paths)])))
+    expected = judge_urls(rows, queries.SITE_POLICY).collect()
+    monkeypatch.setattr("rentlens.llm.urls.PASS_STATES", 45)
+    assert_same_rows(judge_urls(rows, queries.SITE_POLICY), expected)
+
+
 def test_query_against_sql(spark, data_dir):
     judged = queries.url_verdicts(spark, data_dir)
     assert_matches_sql(judged.select("page_id", "host", "path", "rule"), sql.SITE_POLICY_MATCHES, data_dir)
