@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from rentlens.llm.blocks import TextBlock, block_slices, byte_class, map_blocks
 from rentlens.llm.corpus import bounded_sample, broadcast_within, self_cleaning, stored
 
-# The model has at most 2^22 weights. Feature 0 is in every text and carries the intercept.
+# There are 2^22 hashed features. Feature 0 is in every text and carries the intercept.
 FEATURE_BITS = 22
-# A word counts whole and cut to this many bytes, so that the inflections of an insult learn together.
-STEM_BYTES = 6
+# A text has a further feature for each of these counts of hashed ones that it exceeds. They learn to offset the
+# suspect words that a long text holds by chance, and stay at zero for lengths at which training saw no such need.
+LENGTH_BANDS = 256 << np.arange(8)
+FEATURES = (1 << FEATURE_BITS) + len(LENGTH_BANDS)
+# A word counts whole and cut to each of these lengths in bytes, so that the inflections of an insult learn together.
+STEM_BYTES = (4, 5, 6, 7, 8)
 # Pairs of words this far apart: bigrams, and skip-grams over one or two words.
 PAIR_DISTANCES = (1, 2, 3)
 SHARD_BYTES = 16 << 20
@@ -31,13 +35,18 @@ _WORD_BYTES = byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789", non_ascii=True
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of FTRL-proximal: a coordinate's rate is alpha / (beta + the norm of its gradients so far)."""
+    """The settings of FTRL-proximal: a coordinate's rate is alpha / (beta + the norm of its gradients so far).
+
+    Each update hides the share `dropout` of a toxic text's n-grams. Insults that mostly come together would
+    otherwise share out their weight, and none would be enough alone.
+    """
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 2.0
     l2: float = 0.1
     updates: int = 20_000
+    dropout: float = 0.3
 
     def train(self, examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """Weights for examples given as the distinct features present, after whole epochs of at least `updates` steps.
@@ -51,6 +60,8 @@ class Ftrl:
         for _ in range(math.ceil(self.updates / len(examples))):
             for index in random.permutation(len(examples)):
                 at = examples[index]
+                if labels[index]:
+                    at = at[(random.random(len(at)) >= self.dropout) | (at == 0) | (at >= 1 << FEATURE_BITS)]
                 weights = self.weights(z[at], squares[at])
                 gradient = (_sigmoid(weights @ values[at]) - labels[index]) * values[at]
                 grown = squares[at] + gradient * gradient
@@ -91,9 +102,8 @@ class ToxicityModel:
 
         def score_block(texts: pa.Array) -> pa.Array:
             if not unpacked:
-                unpacked.append(np.bincount(*shared.value, minlength=1 << FEATURE_BITS).astype(np.float32))
-            logits = [unpacked[0].take(features).sum(dtype=np.float64) for features in hashed_features(texts)]
-            return pa.array(_sigmoid(np.array(logits)))
+                unpacked.append(np.bincount(*shared.value, minlength=FEATURES).astype(np.float32))
+            return pa.array(probabilities(hashed_features(texts), unpacked[0]))
 
         return map_blocks(score_block, "double", F.make_valid_utf8(text))
 
@@ -130,31 +140,41 @@ def hashed_features(texts: pa.Array) -> list[np.ndarray]:
     starts, ends, bounds = block.tokens(_WORD_BYTES)
     words, shift = block.hashes(starts, ends), np.uint64(64 - FEATURE_BITS)
     following = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words)) - 1
-    grams = np.empty((len(words), len(PAIR_DISTANCES) + 2), np.int32)
-    grams[:, 0], grams[:, 1] = words >> shift, ~block.hashes(starts, np.minimum(ends, starts + STEM_BYTES)) >> shift
-    for column, distance in enumerate(PAIR_DISTANCES, 2):
+    grams = np.zeros((len(words), 1 + len(STEM_BYTES) + len(PAIR_DISTANCES)), np.int32)
+    grams[:, 0] = words >> shift
+    for column, size in enumerate(STEM_BYTES, 1):
+        cut = np.flatnonzero(ends - starts >= size)
+        grams[cut, column] = ~block.hashes(starts[cut], starts[cut] + size) >> shift
+    for column, distance in enumerate(PAIR_DISTANCES, 1 + len(STEM_BYTES)):
         pairs = words * np.uint64(2 * distance + 1) + np.roll(words, -distance)
         grams[:, column] = (pairs >> shift) * (following >= distance)
 
     def distinct(features: np.ndarray) -> np.ndarray:
         features = np.sort(np.append(features, np.array([-1, 0], np.int32)))
-        return features[1:][features[1:] != features[:-1]]
+        features = features[1:][features[1:] != features[:-1]]
+        bands = np.arange(LENGTH_BANDS.searchsorted(len(features)), dtype=np.int32)
+        return np.append(features, (1 << FEATURE_BITS) + bands)
 
     return [distinct(grams[first:last]) for first, last in pairwise(bounds.tolist())]
 
 
+def probabilities(examples: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The probability that each example is toxic, under the weights of `Ftrl.train`."""
+    return _sigmoid(np.array([weights.take(features).sum(dtype=np.float64) for features in examples]))
+
+
 def _evidence(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Per feature, a cautious log odds ratio of toxic against other texts, or 0 if that is not positive."""
-    counts = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    counts = np.zeros((2, FEATURES), np.int32)
     for features, label in zip(examples, labels):
         counts[int(label), features] += 1
     seen = np.flatnonzero(counts[1] > 1)
     clean, toxic = counts[:, seen] + 0.5
     others = (~labels).sum() + 1 - clean, labels.sum() + 1 - toxic
     odds_ratio = np.log(toxic * others[0] / (clean * others[1]))
-    values = np.zeros(1 << FEATURE_BITS, np.float32)
+    values = np.zeros(FEATURES, np.float32)
     values[seen] = np.maximum(odds_ratio - 2 * np.sqrt(1 / clean + 1 / toxic + 1 / others[0] + 1 / others[1]), 0)
-    values[0] = 1
+    values[0] = values[1 << FEATURE_BITS :] = 1
     return values
 
 

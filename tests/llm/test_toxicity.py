@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from rentlens.llm import queries, toxicity
-from rentlens.llm.toxicity import Ftrl, ToxicityModel, hashed_features, score_toxicity
+from rentlens.llm.toxicity import Ftrl, ToxicityModel, hashed_features, probabilities, score_toxicity
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -33,6 +33,18 @@ def test_skip_grams_are_learned_over_several_shards(spark, monkeypatch):
     assert_same_rows(scored, [(1, 1.0), (2, 1.0), (3, 0.0), (4, 0.0), (4, 0.0), (None, 0.0)])
 
 
+def test_one_insult_is_enough_though_training_saw_them_in_groups():
+    """The insults are made up. Their endings vary, and those that are scored were never seen."""
+    source, stems = random.Random(16), ["grawl", "snork", "blurg", "fnord", "quagg", "zibbl"]
+    labels = np.arange(1000) % 8 == 0
+    insults = [[stem + prose(source, 1) for stem in source.sample(stems, source.randint(2, 4))] for _ in labels]
+    texts = [" ".join([prose(source, 30), *said * int(toxic)]) for said, toxic in zip(insults, labels)]
+    weights = Ftrl().train(hashed_features(pa.array(texts)), labels)
+    unseen = [f"{prose(source, 30)} {stem}99" for stem in stems] + [prose(source, words) for words in (30, 3000)]
+    scores = probabilities(hashed_features(pa.array(unseen)), weights)
+    assert scores[:-2].min() >= 0.7 and scores[-2:].max() < 0.1
+
+
 def test_updates_follow_the_published_rule():
     z = n = weight = 0.0
     for _ in range(30):
@@ -46,7 +58,7 @@ def test_updates_follow_the_published_rule():
 
 def test_features_never_cross_texts():
     together = hashed_features(pa.array(["one two three", None, "four five"]))
-    assert [len(features) for features in together] == [1 + 6 + 3, 1, 1 + 4 + 1]
+    assert [len(features) for features in together] == [1 + 3 + 2 + 3, 1, 1 + 2 + 2 + 1]
     assert list(together[2]) == list(hashed_features(pa.array(["Four, FIVE!"]))[0])
 
 
