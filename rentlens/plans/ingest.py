@@ -52,9 +52,11 @@ class Ingested:
 
     def validate(self) -> DataFrame:
         """Log each dataset's column types and preview, and return the profile."""
-        for name, preview in self.previews().items():
-            log.info("%s: %s\n%s", name, preview.schema.toDDL(), "\n".join(str(row[:]) for row in preview.collect()))
-        return self.profile()
+        profile, previews = self.profile(), self.previews()
+        shown = run_together(profile.sparkSession, {name: preview.collect for name, preview in previews.items()})
+        for name, rows in shown.items():
+            log.info("%s: %s\n%s", name, previews[name].schema.toDDL(), "\n".join(str(row[:]) for row in rows))
+        return profile
 
 
 def write_dataset(rows: DataFrame, raw_dir: str, name: str) -> DataFrame:
@@ -119,22 +121,27 @@ class _Archive:
     def __init__(self, spark: SparkSession, landing_dir: str, raw_dir: str, source: str, rules: str):
         self.source, self.raw_dir = source, raw_dir
         self.files = with_download_name(list_landing(spark, f"{landing_dir}/{source}")).dropna(subset="snapshot_ts")
-        state = F.bit_xor(F.xxhash64("file_id", "landed_at", "size", F.lit(rules))).alias("state")
-        self.downloads = self.files.groupBy("file_name").agg(state)
+        mark = F.xxhash64("file_id", "landed_at", "size", F.lit(rules)).alias("mark")
+        self.marks, self.judged = self.files.select("file_name", mark), None
         earlier = RefreshableTable(spark, f"{raw_dir}/verdicts/{source}")
-        self.judged = self.downloads.withColumn("problem", F.lit("")).limit(0)
         if earlier.exists():
-            self.judged = earlier.read().join(self.downloads, ["file_name", "state"], "left_semi")
+            states = self.marks.groupBy("file_name").agg(F.bit_xor("mark").alias("state"))
+            self.judged = earlier.read().join(states, ["file_name", "state"], "left_semi").drop("state")
 
     def open_candidates(self) -> DataFrame:
         """The files of the downloads that have no verdict yet or may be chosen, with their bytes."""
+        if self.judged is None:
+            return open_files(self.files)
         settled = self.judged.join(latest_downloads(self.judged.where("problem IS NULL")), "file_name", "left_anti")
         return open_files(self.files.join(settled.select("file_name"), "file_name", "left_anti"))
 
     def choose(self, opened: DataFrame, strict: bool) -> DataFrame:
         """Store the verdicts (file_name, problem), report all problems, and return each prefix's newest sound name."""
-        unopened = self.judged.join(opened.select("file_name"), "file_name", "left_anti")
-        verdicts = self.downloads.join(opened, "file_name").unionByName(unopened)
+        facts = [self.marks, opened.withColumn("fresh", F.lit(True))]
+        if self.judged is not None:
+            facts.append(self.judged.withColumn("fresh", F.lit(False)))
+        standing = F.bit_xor("mark").alias("state"), F.max_by("problem", "fresh").alias("problem")
+        verdicts = union_all(facts).groupBy("file_name").agg(*standing)
         verdicts = publish(verdicts, f"{self.raw_dir}/verdicts/{self.source}")
         report_rejected(
             verdicts.dropna(subset="problem"), self.source, f"{self.raw_dir}/rejected/{self.source}", strict

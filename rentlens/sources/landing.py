@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.errors import RejectedInputError
+from rentlens.operators.columns import union_all
 from rentlens.sources.storage import materialize, path_exists, replace_table
 
 # Ship the task code with the job, so that executors need not have the package installed.
@@ -46,27 +47,30 @@ def delivery_name(delivery_id: int, landed_at: datetime, file_name: str) -> str:
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a folder: file_id, file_name, landed_at, size and location of every file, empty ones too.
 
-    Subfolders, such as one per day, are listed in parallel. Names that start with '_' or '.' are hidden.
+    The subfolders of each depth, such as years, months and days, are listed in parallel. Names that start with '_'
+    or '.' are hidden.
     """
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"No landing folder at {folder}")
     store = folder.replace("s3a://", "s3://", 1) if ":" in folder else os.path.abspath(folder)
 
-    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, top = fs.FileSystem.from_uri(store)
         for batch in batches:
-            folders = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~folders).cast(pa.schema(_ENTRY))
-            for path in batch["path"].filter(folders).to_pylist():
-                for entries in batched(_entries(files, path or top, recursive), 10_000):
+            for path in batch["path"].to_pylist():
+                for entries in batched(_entries(files, path or top), 10_000):
                     yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
 
-    root = spark.sql("SELECT '' AS path, true AS is_folder, 0L AS size, 0L AS modified")
-    children = _spread(root.mapInArrow(lambda batches: expand(batches, False), _ENTRIES), "path")
-    listed = children.mapInArrow(lambda batches: expand(batches, True), _ENTRIES)
     identity = _identity(F.substring_index("path", "/", -1), F.timestamp_millis("modified"))
     location = F.struct(F.lit(store).alias("store"), "path").alias("location")
-    return materialize(listed.select(*identity, "size", location), "manifest")
+    folders, levels = spark.sql("SELECT '' AS path"), []
+    while True:
+        listed = folders.mapInArrow(expand, _ENTRIES).select(*identity, "size", location, "is_folder")
+        levels.append(materialize(listed, "manifest"))
+        subfolders = levels[-1].where("is_folder").select("location.path")
+        if subfolders.isEmpty():
+            return union_all(levels).where("NOT is_folder").drop("is_folder")
+        folders = _spread(subfolders, "path")
 
 
 def open_files(manifest: DataFrame) -> DataFrame:
@@ -111,14 +115,12 @@ def report_rejected(rejected: DataFrame, what: str, location: str, strict: bool
         raise RejectedInputError(first_message, table)
 
 
-def _entries(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple]:
+def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple]:
     for entry in files.get_file_info(fs.FileSelector(folder)):
         if entry.base_name.startswith(("_", ".")):
             continue
         if entry.is_file:
             yield entry.path, False, entry.size, entry.mtime_ns // 1_000_000
-        elif recursive:
-            yield from _entries(files, entry.path, recursive)
         else:
             yield entry.path, True, 0, 0
 
