@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm.blocks import TextBlock, block_slices, byte_class, map_blocks
+from rentlens.llm.blocks import TextBlock, block_slices, byte_class, map_blocks, ranges
 
 BUCKET_BITS = 16
 # Bounds the model, which is broadcast, to 64 MB.
@@ -27,6 +27,9 @@ _LETTER_BYTES = byte_class(b"abcdefghijklmnopqrstuvwxyz", non_ascii=True)
 _OVERLAP = 3.0
 # No word, be it a name or a loan, rules a language out by more than this factor.
 _FLOOR = 1e-3
+# Scripts that put no spaces between words, such as Chinese and Thai, take three bytes or more for a character. In a
+# run of letters, this many such characters count as a word.
+_CHARACTERS_PER_WORD = 3
 _EM_STEPS, _EM_TOLERANCE = 50, 1e-3
 
 
@@ -76,7 +79,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The feature buckets of all words, the index of each word's first one, and the words in each text.
 
-    A word has a trigram around each of its bytes, with spaces beyond its ends, and then itself.
+    A run of letters has a trigram around each of its bytes, with spaces beyond its ends, and then itself. It is one
+    word, unless its script writes whole sentences without a space.
     """
     block = TextBlock(pc.utf8_lower(texts))
     starts, ends, bounds = block.tokens(_LETTER_BYTES)
@@ -86,7 +90,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     buckets = (trigrams * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS)).astype(np.intp)
     buckets[ends], used[ends] = block.hashes(starts, ends) >> np.uint64(64 - BUCKET_BITS), True
     lengths = ends - starts + 1
-    return buckets[used], np.cumsum(lengths) - lengths, np.diff(bounds)
+    wide = np.bincount(np.searchsorted(ends, np.flatnonzero(block.data >= 0xE0)), minlength=len(ends))
+    words = np.maximum(wide // _CHARACTERS_PER_WORD, 1)
+    within = ranges(np.zeros_like(words), words) * np.repeat(lengths, words) // np.repeat(words, words)
+    firsts = np.repeat(np.cumsum(lengths) - lengths, words) + within
+    return buckets[used], firsts, np.diff(np.append(0, np.cumsum(words))[bounds])
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

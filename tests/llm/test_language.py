@@ -31,6 +31,19 @@ def test_proportions_and_language_sets(spark, model):
         assert row.score == pytest.approx(row.languages[row.lang_pred], abs=0.01)
 
 
+def test_a_script_without_spaces_outweighs_a_few_foreign_words(spark):
+    source, characters = random.Random(17), [chr(point) for point in range(0x4E00, 0x4F00)]
+
+    def unspaced(length: int) -> str:
+        return "".join(source.choices(characters, k=length))
+
+    model = LanguageModel.fit(documents(spark, [(1, unspaced(9000), "zh"), (2, prose(source, 3000), "en")]))
+    texts = [f"{unspaced(270)} {prose(source, 10)}", f"{prose(source, 90)} {unspaced(30)}", unspaced(2)]
+    found = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == ["zh", "en", "zh"]
+    assert [row.languages["zh"] for row in found] == pytest.approx([0.9, 0.1, 1.0], abs=0.02)
+
+
 def test_em_reaches_the_maximum_that_a_grid_finds():
     likelihoods, grid = np.random.default_rng(12).random((2, 500)) ** 4, np.linspace(0.001, 0.999, 999)
     scores = [np.log(share * likelihoods[0] + (1 - share) * likelihoods[1]).sum() for share in grid]
