@@ -22,14 +22,16 @@ _ROW_BITS = 33
 _LONG_RUN = 64
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Delete the later copies of repeated runs of lines: doc_id, text, n_lines, n_removed and runs.
 
-    A run counts if it has `min_lines` lines, or is a single line of `min_chars` characters, so a short heading
-    or a closing brace stays unless its neighbours repeat with it. A copy is later if the run also starts in a
+    Every repeated run counts, down to one short line such as a footer. A copy is later if the run also starts in a
     smaller doc_id, or earlier in the same text; the first occurrence of any line therefore always stays. `runs`
     lists the text's maximal repeated runs of any size, first copies included, as (line_no from 0, n_lines).
 
+    To spare short lines, such as closing braces in code, raise both `min_lines` and `min_chars`: a run is then
+    deleted only if it has `min_lines` lines, or is a single line of `min_chars` characters.
+
     Lines end at line feeds and are compared exactly. Blank ones neither break a run nor are deleted. A null text
     stays null, with no lines, and texts of any length are read whole. Null and repeated ids follow
     `unique_documents`, other columns are ignored, and no documents give no rows.
@@ -37,7 +39,7 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 40)
     return _cleaned(docs.select("doc_id", "text"), min_lines, min_chars).select("doc.*", "n_lines", "n_removed", "runs")
 
 
-def without_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """The documents with all their own columns, whatever those are named, and the text of `drop_repeated_runs`."""
     return _cleaned(docs, min_lines, min_chars).select("doc.*")
 

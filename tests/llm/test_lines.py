@@ -46,16 +46,25 @@ def test_runs_in_odd_texts(spark, many_partitions, monkeypatch):
     rows, standing = with_odd_ids([*texts, None, "", "\n\n", "only once"])
     cleaned = lines.drop_repeated_runs(documents(spark, rows), min_lines=3, min_chars=20)
     assert_same_rows(cleaned, brute_force(standing, 3, 20))
+    assert_same_rows(lines.drop_repeated_runs(documents(spark, rows)), brute_force(standing, 1, 1))
 
 
 def test_later_copies_go_and_other_columns_stay(spark):
     docs = documents(spark, ["Home\nAbout\nfirst\n}", "second\nHome\n\nAbout\nend", "}\nHome\nthird"])
-    cleaned = lines.without_repeated_runs(docs)
+    cleaned = lines.without_repeated_runs(docs, min_lines=2, min_chars=40)
     assert cleaned.columns == docs.columns
     expected = [(0, "Home\nAbout\nfirst\n}", "extra"), (1, "second\n\nend", "extra"), (2, "}\nHome\nthird", "extra")]
     assert_same_rows(cleaned.select("doc_id", "text", "lines"), expected)
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark):
+    bodies = [f"story {number}" for number in range(30)]
+    docs = documents(spark, [*(f"{body}\nBack to top" for body in bodies), "}\nonly once\n\n}"])
+    expected = list(enumerate([f"{bodies[0]}\nBack to top", *bodies[1:], "}\nonly once\n"]))
+    for clean in (lines.drop_repeated_runs, lines.without_repeated_runs):
+        assert_same_rows(clean(docs).select("doc_id", "text"), expected)
+
+
 def test_no_documents(spark):
     assert lines.drop_repeated_runs(documents(spark, [])).isEmpty()
 
@@ -63,5 +72,5 @@ def test_no_documents(spark):
 def test_query_against_brute_force(spark, data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
     assert_same_rows(
-        queries.deduplicated_lines(spark, data_dir), brute_force(dict(zip(table["doc_id"], table["text"])), 2, 40)
+        queries.deduplicated_lines(spark, data_dir), brute_force(dict(zip(table["doc_id"], table["text"])), 1, 1)
     )
