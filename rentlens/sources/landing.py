@@ -3,9 +3,10 @@
 A file may lie under its own name. Where one name arrives many times, as the pages of a fetch or
 repeated extracts do, it is stored as `<delivery id>@<yyyyMMddTHHmmss.ffffff>@<URL-quoted name>`.
 
-The executors list a folder into a manifest table. Jobs choose files by joining that table, and open only those, so
-neither a list of files passes through one process nor their contents through a shuffle. The folder may be on any
-store that Arrow reads: a shared mount, HDFS, S3, GCS or Azure.
+The executors list a folder into a manifest table. One task lists the files that lie directly in one folder, so land
+them under `delivery_path`, which deals them into subfolders that are listed in parallel. Jobs choose files by joining
+the manifest, and open only those, so their contents pass through no shuffle. The folder may be on any store that Arrow
+reads: a shared mount, HDFS, S3, GCS or Azure.
 """
 
 import logging
@@ -13,6 +14,7 @@ import os
 import sys
 from collections.abc import Iterator
 from datetime import datetime
+from hashlib import sha256
 from itertools import batched
 from urllib.parse import quote
 
@@ -44,6 +46,12 @@ def delivery_name(delivery_id: int, landed_at: datetime, file_name: str) -> str:
     return f"{delivery_id}@{landed_at.year:04d}{landed_at:%m%dT%H%M%S.%f}@{quote(file_name, safe='')}"
 
 
+def delivery_path(delivery_id: int, landed_at: datetime, file_name: str) -> str:
+    """`delivery_name` in one of 256 subfolders, chosen by its hash so that a retried delivery lands on itself."""
+    name = delivery_name(delivery_id, landed_at, file_name)
+    return f"{sha256(name.encode()).hexdigest()[:2]}/{name}"
+
+
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a folder: file_id, file_name, landed_at, size and location of every file, empty ones too.
 
