@@ -21,12 +21,12 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.errors import RejectedInputError
 from rentlens.operators.columns import union_all
-from rentlens.sources.storage import materialize, path_exists, replace_table
+from rentlens.sources.storage import matching_paths, materialize, path_exists, replace_table
 
 # Ship the task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -114,8 +114,8 @@ def report_rejected(rejected: DataFrame, what: str, location: str, strict: bool
 
     If `strict` and there are any, raise a RejectedInputError that carries the table.
     """
-    table, first_message = replace_table(rejected.select("file_name", "problem"), location), None
-    for files in batched(table.coalesce(1).sortWithinPartitions("file_name").toLocalIterator(), _NAMES_PER_MESSAGE):
+    table, first_message = replace_table(rejected.select("file_name", "problem").orderBy("file_name"), location), None
+    for files in batched(_rows_as_written(table, location), _NAMES_PER_MESSAGE):
         message = f"Rejected {what}, all listed in {location}: " + "; ".join(f"{name} ({why})" for name, why in files)
         first_message = first_message or message
         log.warning(message)
@@ -123,6 +123,13 @@ def report_rejected(rejected: DataFrame, what: str, location: str, strict: bool
         raise RejectedInputError(first_message, table)
 
 
+def _rows_as_written(table: DataFrame, location: str) -> Iterator[Row]:
+    """A stored table's rows in order, a partition at a time, without a shuffle that clean-up could remove midway."""
+    spark = table.sparkSession
+    for part in sorted(matching_paths(spark, f"{location}/part-*")):
+        yield from spark.read.schema(table.schema).parquet(part).toLocalIterator()
+
+
 def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple]:
     for entry in files.get_file_info(fs.FileSelector(folder)):
         if entry.base_name.startswith(("_", ".")):

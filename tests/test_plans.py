@@ -11,7 +11,7 @@ from rentlens.plans import marts, nearby, staging
 from rentlens.plans.panel import Panel
 from rentlens.queries import assurance, housing, occupations
 from rentlens.sources import sheets
-from rentlens.sources.landing import list_landing, open_files
+from rentlens.sources.landing import list_landing, open_files, report_rejected
 from rentlens.sources.tables import RawTables
 from tests.compare import assert_same_rows
 from tests.samples import deliver, listed, raw_tables, series, write_tables
@@ -77,6 +77,21 @@ def test_a_filter_on_landed_files_leaves_the_others_unopened(spark, tmp_path):
         assert [row.file_bytes for row in open_files(files.where(wanted)).collect()] == [b"b"]
 
 
+def test_rejected_files_are_named_in_order_a_part_at_a_time(spark, tmp_path, caplog, monkeypatch, as_if_huge):
+    # The names and problems are made up for the test.
+    rejected = spark.range(20_000).selectExpr("md5(string(id)) as file_name", "'cut off' as problem")
+    fetch, part_sizes = type(rejected).toLocalIterator, []
+
+    def counted(rows: DataFrame):
+        part_sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fetch(rows)
+
+    monkeypatch.setattr(type(rejected), "toLocalIterator", counted)
+    report_rejected(rejected, "workbooks", str(tmp_path / "rejected files"))
+    assert re.findall(r"(\w+) \(cut off\)", caplog.text) == sorted(row.file_name for row in rejected.collect())
+    assert max(part_sizes) < 5_000
+
+
 @pytest.mark.parametrize("table, splits", [("sub_rents", 3), ("sub_all_bonds", 2), ("sub_new_bonds", 1)])
 def test_a_hot_series_is_split_in_every_join_of_the_fact(spark, data_dir, capsys, as_if_huge, table, splits):
     plain = RawTables.in_folder(spark, data_dir)
