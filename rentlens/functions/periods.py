@@ -68,6 +68,11 @@ def quarter_label(name: Column) -> Column:
     return F.when(name.rlike(rf"\A{_PERIOD_NAME}\z"), label)
 
 
+def quarter_number(label: Column) -> Column:
+    """'2021-Q1' as a number that is one greater for each later quarter."""
+    return 4 * F.substring(label, 1, 4).try_cast("int") + F.substring(label, 7, 1).try_cast("int")
+
+
 def label_at(quarters: Sequence[Quarter], position: Column) -> Column:
     """The label of the quarter at a zero-based position of the calendar; null outside it."""
     labels = ", ".join(f"'{quarter.label}'" for quarter in quarters)

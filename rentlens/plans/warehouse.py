@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.errors import SchemaError, StepsFailedError
+from rentlens.functions.periods import quarter_number
 from rentlens.operators.checks import check_report
 from rentlens.operators.columns import union_all
+from rentlens.operators.counting import count_rows, count_series_rows
 from rentlens.plans import marts, staging
 from rentlens.plans.incremental import StoredFact, append_new_quarters
 from rentlens.plans.ingest import ingest_all
@@ -51,6 +53,7 @@ MEASURE_OF = {
     "fct_housing": "median_rent",
     "fct_occupations": "projected_workers",
 }
+OCCUPATION_SERIES = ["sa2_area", "occupation_detail_code"]
 
 
 def model_builders(raw: RawTables, city: City = DEFAULT_CITY) -> dict[str, Callable[[], DataFrame]]:
@@ -134,17 +137,16 @@ class Warehouse:
 
         def counted(name: str) -> DataFrame:
             rows = self.spark.table(name)
-            copies = rows.groupBy(*rows.columns).count()
-            measure = F.col(MEASURE_OF[name]) if name in MEASURE_OF else F.lit(None)
-            return copies.agg(
-                F.lit(name).alias("relation"),
-                F.lit("table" if self._table(name).exists() else "view").alias("kind"),
-                F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-                F.count("*").alias("distinct_rows"),
-                F.sum(measure.cast("double") * F.col("count")).alias("measure_total"),
-            )
-
-        return union_all(map(counted, [*VIEWS, *MARTS]))
+            if name not in MEASURE_OF:
+                counts = count_rows(rows).withColumn("measure_total", F.lit(None).cast("double"))
+            elif "quarter" in rows.columns:
+                counts = count_series_rows(rows, staging.SERIES, quarter_number(F.col("quarter")), MEASURE_OF[name])
+            else:
+                counts = count_series_rows(rows, OCCUPATION_SERIES, F.col("year"), MEASURE_OF[name])
+            kind = "table" if self._table(name).exists() else "view"
+            return counts.select(F.lit(name).alias("relation"), F.lit(kind).alias("kind"), "*")
+
+        return union_all(run_together(self.spark, {name: partial(counted, name) for name in VIEWS | MARTS}).values())
 
     def _table(self, name: str) -> RefreshableTable:
         return self.housing if name == "fct_housing" else RefreshableTable(self.spark, f"{self.root}/{name}")
