@@ -50,9 +50,10 @@ def housing_fact(
     entries = staging.list_entries(raw)
     rents = staging.with_list_entries(sheets["sub_rents"], entries)
 
-    census = union_all(sheet.select(*MATCH_KEY) for sheet in (rents, *bonds)).groupBy(*MATCH_KEY).count()
-    sizes = union_all([census.select("count"), entries.select("list_entries")])
-    most_rows, most_entries = sizes.agg(F.max("count"), F.max("list_entries")).first() if quarters else (0, 0)
+    # Only list entries that a rent row meets cause copies; blank names may stand in the list any number of times.
+    keys = union_all([rents.select(*MATCH_KEY, "list_entries"), *(sheet.select(*MATCH_KEY) for sheet in bonds)])
+    census = keys.groupBy(*MATCH_KEY).agg(F.count("*").alias("count"), F.max("list_entries").alias("list_entries"))
+    most_rows, most_entries = census.agg(F.max("count"), F.max("list_entries")).first() if quarters else (0, 0)
     if (most_rows or 0) > HOT_ROWS:
         series = _aligned_around(rents, bonds, materialize(census.where(F.col("count") > HOT_ROWS), "hot-keys"))
     else:
