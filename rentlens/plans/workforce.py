@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.columns import restrict_to
+from rentlens.operators.columns import restrict_to, union_all
+from rentlens.operators.partitioning import tasks_for
 from rentlens.operators.ranking import with_share_and_rank
 from rentlens.plans.staging import projection_years, unpivot_years
 from rentlens.sources.storage import materialize
@@ -59,21 +60,32 @@ def top_region_details(fact: DataFrame, occupations: DataFrame, geography: DataF
 def rollup(cleaned: DataFrame) -> DataFrame:
     """Workers per year at all nine pairings of place level and occupation level, for drill-down.
 
-    Takes the wide rows of `clean_occupations`, so that all years share one pass through the nine groupings.
+    Takes the wide rows of `clean_occupations`, so that all years share one pass. Nearly every row is a group of its
+    own, so rows are dealt out by area before anything is summed, over more tasks the more there are. A task then
+    holds the totals of its own areas only, and the coarser levels are summed from those.
     """
     places, occupations = ["sa4_area", "sa2_area"], [GROUP_CODE, DETAIL_CODE]
-    pairings = [[*places[:place], *occupations[:job]] for place in range(3) for job in range(3)]
     years = projection_years(cleaned.columns)
-
-    def level(columns: list[str], coarse: str, fine: str) -> Column:
-        return F.when(F.grouping(columns[1]) == 0, fine).when(F.grouping(columns[0]) == 0, coarse).otherwise("all")
-
-    totals = cleaned.groupingSets(pairings, *places, *occupations).agg(
-        level(places, "region", "area").alias("place_level"),
-        level(occupations, "group", "detail").alias("occupation_level"),
-        *(F.sum(f"sc2_{year}").alias(f"sc2_{year}") for year in years),
-        *(F.count_if(F.isnull(f"sc2_{year}")).alias(f"missing_{year}") for year in years),
+    missing = {f"missing_{year}": F.isnull(f"sc2_{year}").cast("bigint") for year in years}
+    sums = [F.sum(name).alias(name) for name in (*(f"sc2_{year}" for year in years), *missing)]
+
+    def per_occupation_level(rows: DataFrame, *keys: str) -> DataFrame:
+        level = F.col("occupation_level")
+        kept = {GROUP_CODE: level != "all", DETAIL_CODE: level == "detail"}
+        return (
+            rows.withColumn("occupation_level", F.explode(F.lit(["detail", "group", "all"])))
+            .withColumns({code: F.when(is_kept, F.col(code)) for code, is_kept in kept.items()})
+            .groupBy(*keys, "occupation_level", *occupations)
+            .agg(*sums)
+        )
+
+    dealt = cleaned.repartition(tasks_for(cleaned), *places).withColumns(missing)
+    areas = dealt.groupBy(*places, *occupations).agg(*sums)
+    wider = areas.groupingSets([["sa4_area", *occupations], occupations], "sa4_area", *occupations).agg(
+        F.when(F.grouping("sa4_area") == 0, "region").otherwise("all").alias("place_level"), *sums
     )
+    by_area = per_occupation_level(areas, *places).withColumn("place_level", F.lit("area"))
+    totals = union_all([by_area, per_occupation_level(wider, "place_level", "sa4_area")])
     return unpivot_years(totals, workers="sc2", missing_counts="missing").select(
         "year", "place_level", "occupation_level", *places, *occupations, "workers", "missing_counts"
     )
