@@ -77,21 +77,26 @@ class RawStore:
                 raise FileNotFoundError(f"No table {name.upper()} has been loaded into {self.root}")
             return lower_case_columns(self._read(name.upper(), batches[name.upper()]))
 
+        @cache
+        def files(name: str) -> DataFrame:
+            # Stored, or Spark would overrate this list and broadcast the table's rows to it instead.
+            return materialize(_snapshot_files(ledger, name.upper()), "snapshot-files")
+
         def history(name: str) -> DataFrame:
             rows = stored(name)
             if "snapshot_ts" not in rows.columns:
-                rows = rows.join(_snapshot_files(ledger, name.upper()), ["_file_id", "load_batch"])
+                rows = rows.join(files(name), ["_file_id", "load_batch"])
             return rows.drop(*extracts.RESERVED)
 
         def current(name: str) -> DataFrame:
             if "snapshot_ts" in stored(name).columns:
                 return newest_snapshot(history(name))
-            files = _snapshot_files(ledger, name.upper())
-            snapshots = files.groupBy("snapshot_ts").agg(F.collect_set("load_batch"))
+            snapshots = files(name).groupBy("snapshot_ts").agg(F.collect_set("load_batch"))
             moment, needed = snapshots.orderBy(F.desc("snapshot_ts")).first()
-            newest = files.where(F.col("snapshot_ts") == time_literal(moment))
+            newest = files(name).where(F.col("snapshot_ts") == time_literal(moment))
             rows = lower_case_columns(self._read(name.upper(), sorted(needed)))
-            return rows.join(newest, ["_file_id", "load_batch"]).drop(*extracts.RESERVED)
+            chosen = rows.join(newest, ["_file_id", "load_batch"], "left_semi")
+            return chosen.withColumn("snapshot_ts", time_literal(moment)).drop(*extracts.RESERVED)
 
         return RawTables(history, current, quarters=())
 
