@@ -10,6 +10,7 @@ reads: a shared mount, HDFS, S3, GCS or Azure.
 """
 
 import logging
+import math
 import os
 import sys
 from collections.abc import Iterator
@@ -38,6 +39,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 _ENTRIES = "path string, is_folder boolean, size long, modified long"
 _ENTRY = pa.struct({"path": "string", "is_folder": "bool", "size": "int64", "modified": "int64"})
 _BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_TASK = 4 << 20
 _NAMES_PER_MESSAGE = 100
 
 
@@ -82,7 +84,11 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_files(manifest: DataFrame) -> DataFrame:
-    """Add the file_bytes of each row of a manifest, or of the rows chosen from it."""
+    """Add the file_bytes of each row of a manifest, or of the rows chosen from it.
+
+    Spark hands a task's files on to the next Python step in large batches, whatever batches they were read in. So
+    more bytes get more tasks, and the memory of a worker does not grow with the archive.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = {}
@@ -98,7 +104,8 @@ def open_files(manifest: DataFrame) -> DataFrame:
                     yield batch[row - len(contents) : row].append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    return _spread(manifest, "location").mapInArrow(read, f"{manifest.schema.toDDL()}, file_bytes binary")
+    tasks = math.ceil((manifest.agg(F.sum("size")).first()[0] or 0) / _BYTES_PER_TASK)
+    return _spread(manifest, "location", tasks).mapInArrow(read, f"{manifest.schema.toDDL()}, file_bytes binary")
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -140,9 +147,9 @@ def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple]:
             yield entry.path, True, 0, 0
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
+def _spread(rows: DataFrame, key: str, least_tasks: int = 1) -> DataFrame:
     """Deal out rows that are small but stand for much work, which Spark would leave to one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, least_tasks), key)
 
 
 def _identity(name: Column, modified: Column) -> list[Column]:
