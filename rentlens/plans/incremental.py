@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.functions.periods import Quarter
-from rentlens.operators.joins import null_safe_join
+from rentlens.functions.periods import Quarter, quarter_number
 from rentlens.operators.reshape import copies_of
 from rentlens.operators.snapshots import time_literal
-from rentlens.plans.marts import MEASURES, housing_fact
+from rentlens.plans.marts import MATCH_KEY, MEASURES, housing_fact, with_match_key
 from rentlens.plans.panel import Panel
 from rentlens.plans.staging import SERIES, sheet_quarters
 from rentlens.settings import DEFAULT_CITY, City
@@ -81,7 +80,7 @@ def merge_release(raw: RawTables, table: KeyedTable, release: datetime, city: Ci
     Keys that the release lacks stay. Raises SchemaError before writing if the columns have changed.
     """
     raw = raw.as_of(release)
-    panel = Panel.from_raw(raw, city, published_quarters(sheet_quarters(raw), release))
+    panel = Panel.from_raw(raw, city, published_quarters(sheet_quarters(raw), release), keyed=True)
     moment = time_literal(release)
     tracking = {"first_seen_ts": moment, "last_changed_ts": moment, "revisions": F.lit(0).cast("bigint")}
     changes = panel.long().select(*HOUSING_KEY, *MEASURES).withColumns(tracking)
@@ -89,7 +88,7 @@ def merge_release(raw: RawTables, table: KeyedTable, release: datetime, city: Ci
         table.require_columns_of(changes)
         changes = (
             _beside_stored(panel, table)
-            .where(~F.col("stored.figures").eqNullSafe(F.struct(*MEASURES)))
+            .where(" OR ".join(["stored IS NULL", *(f"NOT stored.{name} <=> {name}" for name in MEASURES)]))
             .withColumns(tracking)
             .withColumn("first_seen_ts", F.coalesce("stored.first_seen_ts", "first_seen_ts"))
             .withColumn("revisions", F.coalesce(F.col("stored.revisions") + 1, "revisions"))
@@ -101,14 +100,18 @@ def merge_release(raw: RawTables, table: KeyedTable, release: datetime, city: Ci
 def _beside_stored(panel: Panel, table: KeyedTable) -> DataFrame:
     """The panel's rows, each with the `stored` row of its key or null.
 
-    The two meet as whole series, which shuffles far less than a join by quarter. A series has at most one
-    stored row per quarter and batch since the table was last compacted.
+    The two meet as whole series, which shuffles far less than a join by quarter, and on the key that the panel's
+    sheets met on, so that neither side is shuffled again. A series has at most one stored row per quarter and
+    batch since the table was last compacted.
     """
-    version = F.struct("load_batch", "quarter", F.struct(*MEASURES).alias("figures"), "first_seen_ts", "revisions")
+    # MATCH_KEY takes unknown bedrooms for -1, so the two get different slots.
+    slot = 2 * quarter_number(F.col("quarter")) + F.isnull("bedrooms").cast("int")
+    version = F.struct("load_batch", slot.alias("slot"), *MEASURES, "first_seen_ts", "revisions")
     newest_first = F.sort_array(F.collect_list(version), asc=False).alias("versions")
-    series = null_safe_join(panel.series, table.read_live().groupBy(*SERIES).agg(newest_first), SERIES, "left")
-    rows = Panel(series.withColumn("stored_quarters", F.col("versions.quarter")), panel.quarters).long()
-    return rows.withColumn("stored", F.expr("get(versions, int(array_position(stored_quarters, quarter)) - 1)"))
+    stored = with_match_key(table.read_live()).groupBy(*MATCH_KEY).agg(newest_first)
+    series = panel.series.join(stored, MATCH_KEY, "left")
+    rows = Panel(series.withColumn("slots", F.col("versions.slot")), panel.quarters).long()
+    return rows.withColumn("stored", F.get("versions", F.array_position("slots", slot).cast("int") - 1))
 
 
 def merge_releases(spark: SparkSession, raw: RawTables, path: str, city: City = DEFAULT_CITY) -> DataFrame:

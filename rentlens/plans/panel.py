@@ -45,11 +45,13 @@ class Panel:
         city: City = DEFAULT_CITY,
         quarters: Sequence[Quarter] | None = None,
         bonds: Sequence[str] = ("total_bonds", "new_bonds"),
+        keyed: bool = False,
     ) -> Panel:
         """Build the panel straight from the sheets, with the rents and the measures named in `bonds`.
 
         Each sheet is reduced to its grain before any join, so repeats never multiply. The arrays are made
-        last, which lets Spark read and shuffle only the quarters that an analysis looks at.
+        last, which lets Spark read and shuffle only the quarters that an analysis looks at. A `keyed` panel keeps
+        all of MATCH_KEY, on which it can be joined without another shuffle.
         """
         tables = ["sub_rents", *(table for table in BOND_TABLES if SHEET_MEASURES[table] in bonds)]
         raw.pin(*tables, "raw_suburbs")
@@ -69,7 +71,7 @@ class Panel:
         for table in tables[1:]:
             series = series.join(reduced(table, MATCH_KEY), MATCH_KEY, "left")
         arrays = (array_of(names).alias(f"{SHEET_MEASURES[table]}_series") for table, names in figures.items())
-        return cls(series.select(*SERIES, *arrays), quarters)
+        return cls(series.select(*SERIES, *(["bedroom_key"] if keyed else []), *arrays), quarters)
 
     @classmethod
     def from_fact(cls, fact: DataFrame, quarters: tuple[Quarter, ...] | None = None) -> Panel:
