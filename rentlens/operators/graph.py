@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.operators.columns import union_all
 from rentlens.operators.joins import null_safe_join, splittable_join
 from rentlens.sources.storage import materialize, replace_table, work_folder
 
@@ -85,19 +86,20 @@ def spread_values(
     """
     spark, key, value = rows.sparkSession, ["node", *layer], F.col("value")
     tallies = F.sum(value).alias("total"), F.count(value).alias("weight"), F.count_if(value.isNull()).alias("gaps")
-    nodes = rows.groupBy(*key).agg(*tallies)
-    waiting = all_waiting = materialize(nodes.where("gaps > 0").select(*key, "gaps"), "waiting")
-    frontier = nodes.where("weight > 0").drop("gaps")
+    nodes = materialize(rows.groupBy(*key).agg(*tallies), "nodes")
+    waiting, frontier = nodes.where("gaps > 0").select(*key, "gaps"), nodes.where("weight > 0").drop("gaps")
     folder = work_folder(spark, "spread")
     for step in count(1):
-        offers = adjacent(waiting, frontier)
+        # A gap without offers is stored with a null mean, so no step has to look back at what is filled.
+        offers = union_all([waiting, adjacent(waiting, frontier).select(*waiting.columns, "total", "weight")])
         means = offers.groupBy(*key, "gaps").agg((F.sum("total") / F.sum("weight")).alias("mean"))
-        filled = replace_table(means, f"{folder}/step={step}")
-        reached = spark.read.schema(filled.schema).parquet(folder)
+        means = replace_table(means, f"{folder}/step={step}")
+        filled = means.where("mean IS NOT NULL")
         if filled.isEmpty():
             break
         frontier = filled.selectExpr(*key, "mean * gaps as total", "gaps as weight")
-        waiting = null_safe_join(all_waiting, reached.select(*key), key, "left_anti")
+        waiting = means.where("mean IS NULL").drop("mean")
 
+    reached = spark.read.schema(means.schema).parquet(folder).where("mean IS NOT NULL")
     outcome = {"value": F.coalesce(value, "mean"), "step": F.when(value.isNull(), F.col("step")).otherwise(0)}
-    return null_safe_join(rows, reached, key, "left").withColumns(outcome).drop("gaps", "mean")
+    return null_safe_join(rows, reached.hint("merge"), key, "left").withColumns(outcome).drop("gaps", "mean")

@@ -38,17 +38,21 @@ def join_within(
     """Every visitor beside each resident in reach that agrees in the `same` columns, with distance_km.
 
     The work follows the number of near pairs. A crowded cube is split into shards, each visited separately, so
-    that it does not fall to one task.
+    that it does not fall to one task. Only the list of crowded cubes may be broadcast; the points meet in a shuffle,
+    since Spark does not reckon with a visitor's eight cubes when it judges a side to be small.
     """
     keys, homes = [*CUBE, *same], residents.withColumns(cube_of(2 * radius_km))
-    crowding = homes.groupBy(*keys).agg(F.ceil(F.count("*") / points_per_shard).alias("shards"))
-    sharded = null_safe_join(homes, crowding, keys).withColumn(
-        "shard", F.pmod(F.xxhash64(*residents.columns), "shards")
-    )
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    visits = null_safe_join(with_cubes_in_reach(visitors, radius_km), crowding, keys).withColumn("shard", every_shard)
-    met = null_safe_join(visits, sharded.drop("shards").withColumnsRenamed(_AS_OTHER), [*keys, "shard"])
-    return _in_reach(met, radius_km).drop(*CUBE, "shard", "shards")
+    crowded = homes.groupBy(*keys).agg(F.ceil(F.count("*") / points_per_shard).alias("shards")).where("shards > 1")
+    crowded, shards = materialize(crowded, "crowded"), F.coalesce("shards", F.lit(1))
+    own_shard, every_shard = F.pmod(F.xxhash64(*residents.columns), shards), F.explode(F.sequence(F.lit(0), shards - 1))
+
+    def sharded(points: DataFrame, shard: Column) -> DataFrame:
+        return null_safe_join(points, crowded, keys, "left").withColumn("shard", shard).drop("shards")
+
+    visits = sharded(with_cubes_in_reach(visitors, radius_km), every_shard)
+    hosts = sharded(homes, own_shard).withColumnsRenamed(_AS_OTHER)
+    met = null_safe_join(visits, hosts.hint("merge"), [*keys, "shard"])
+    return _in_reach(met, radius_km).drop(*CUBE, "shard")
 
 
 def pairs_within(points: DataFrame, radius_km: float, points_per_shard: int = 500) -> DataFrame:
